@@ -29,20 +29,22 @@ def parse_strictly(text: str, data_type: DataType, *, subseconds: bool = False)
     converted = f"try_cast({text} AS {type_name(data_type)})"
     local_time = _LOCAL_TIME + (_FRACTION if subseconds else "")
     if isinstance(data_type, IntegralType):
-        return _if_shaped(text, _INTEGER, converted)
-    if isinstance(data_type, FractionalType):
-        return _if_shaped(text, _NUMBER, f"IF({is_finite(converted)}, {converted}, NULL)")
-    if isinstance(data_type, DateType):
-        return _if_shaped(text, _DATE, converted)
-    if isinstance(data_type, TimestampNTZType):
-        return _if_shaped(text, local_time, converted)
-    if isinstance(data_type, TimestampType):
+        is_proper = _has_shape(text, _INTEGER)
+    elif isinstance(data_type, FractionalType):
+        is_proper = f"{is_finite(converted)} AND {_has_shape(text, _NUMBER)}"
+    elif isinstance(data_type, DateType):
+        is_proper = _has_shape(text, _DATE)
+    elif isinstance(data_type, TimestampNTZType):
+        is_proper = _has_shape(text, local_time)
+    elif isinstance(data_type, TimestampType):
+        is_proper = _has_shape(text, local_time + _ZONE)
         has_zone = f"endswith({text}, 'Z') OR substr({text}, -6, 1) IN ('+', '-')"
-        zoned = f"IF({has_zone}, {text}, concat({text}, 'Z'))"
-        return _if_shaped(text, local_time + _ZONE, f"try_cast({zoned} AS TIMESTAMP_LTZ)")
-    return converted
+        converted = f"try_cast(IF({has_zone}, {text}, concat({text}, 'Z')) AS TIMESTAMP_LTZ)"
+    else:
+        return converted
+    return f"IF({is_proper}, {converted}, NULL)"
 
 
-def _if_shaped(text: str, shape: str, value: str) -> str:
+def _has_shape(text: str, shape: str) -> str:
     whole = literal(rf"\A{shape}\z")
-    return f"IF({text} RLIKE {whole}, {value}, NULL)"
+    return f"{text} RLIKE {whole}"

@@ -50,9 +50,10 @@ def ride_clusters(trips: DataFrame, cut: LineageCut) -> DataFrame:
 def connected_components(pairs: DataFrame, cut: LineageCut) -> DataFrame:
     """Label each ``node`` that the two columns of ``pairs`` link to another with its ``component``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node joins
-    the one with the least hash among itself and its neighbours. The graph shrinks by a constant
-    factor whatever its shape, so chains of any length take logarithmically many steps.
+    This is contraction in Boruvka's manner, with random priorities. In each step every node points
+    to its neighbour of least hash, and takes the name of that neighbour or of the one that this
+    points to, whichever hash is less. Stars collapse at once and chains shrink by a constant
+    factor, so those of any length take logarithmically many steps.
     """
     links = pairs.toDF("a", "b").where("a <> b")
     edges = cut(links.selectExpr("stack(2, a, b, b, a) AS (node, other)").distinct())
@@ -62,9 +63,10 @@ def connected_components(pairs: DataFrame, cut: LineageCut) -> DataFrame:
         profile = profile_keys(edges, ["node"])
         if not profile.rows:
             break
-        own, other = f"xxhash64(node, {step})", f"xxhash64(other, {step})"
-        choice = f"IF(min({other}) < {own}, min_by(other, {other}), node) AS component"
-        leaders = cut(edges.groupBy("node").agg(F.expr(choice)))
+        pointers = edges.groupBy("node").agg(F.expr(f"min_by(other, xxhash64(other, {step})) AS next"))
+        two_hops = lookup(pointers.toDF("origin", "node"), pointers, ["node"], "inner", profile=profile)
+        lesser = f"IF(xxhash64(node, {step}) < xxhash64(next, {step}), node, next)"
+        leaders = cut(two_hops.selectExpr("origin AS node", f"{lesser} AS component"))
         steps.append(leaders)
         for _end in range(2):
             relabelled = lookup(edges, leaders, ["node"], "inner", profile=profile)

@@ -8,24 +8,25 @@ from pyspark.sql import DataFrame
 
 from terrace.functions.sqltext import quote_all
 from terrace.operators.columns import require_columns, require_keys
-from terrace.operators.joins import lookup, possible_matches, profile_keys
+from terrace.operators.joins import possible_matches
 from terrace.schemas import ARRIVAL_ORDER
 
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """Keep each key's row that is greatest in the ``order`` columns."""
-    return _keep_top(rows, keys, order, "DESC")
+def keep_latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER, *, unless_in: DataFrame | None = None
+) -> DataFrame:
+    """Keep each key's row that is greatest in the ``order`` columns; without any, one of its rows.
 
-
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """Keep each key's row that is least in the ``order`` columns."""
-    return _keep_top(rows, keys, order, "ASC NULLS LAST")
+    Keys that the table ``unless_in`` has are left out altogether, within the same single shuffle.
+    """
+    return _keep_top(rows, keys, order, "DESC", unless_in)
 
 
-def keep_one(rows: DataFrame, keys: Sequence[str], latest_by: Sequence[str] = ()) -> DataFrame:
-    """Keep each key's latest row if an order is given, else any one of its rows."""
-    require_keys(rows.columns, keys, "the batch")
-    return keep_latest(rows, keys, latest_by) if latest_by else rows.dropDuplicates(list(keys))
+def keep_first(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER, *, unless_in: DataFrame | None = None
+) -> DataFrame:
+    """Like ``keep_latest``, but keep the least row."""
+    return _keep_top(rows, keys, order, "ASC NULLS LAST", unless_in)
 
 
 def once_per_record(rows: DataFrame, *columns: str) -> DataFrame:
@@ -33,21 +34,22 @@ def once_per_record(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.selectExpr("record_id", *columns).distinct()
 
 
-def without_known_keys(batch: DataFrame, known: DataFrame, keys: Sequence[str], *, null_safe: bool) -> DataFrame:
-    """The rows of ``batch`` whose key is not in ``known``, of which only the key columns are read.
-
-    The batch is read more than once, so cache it if it is costly to compute.
-    """
-    profile = profile_keys(batch, keys)
-    taken = possible_matches(known.select(*quote_all(keys)), batch, keys, profile.rows).distinct()
-    return lookup(batch, taken, keys, "left_anti", null_safe=null_safe, profile=profile)
-
-
-def _keep_top(rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: str) -> DataFrame:
+def _keep_top(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: str, known: DataFrame | None
+) -> DataFrame:
     require_keys(rows.columns, keys, "the batch")
     require_columns(rows.columns, order, "the batch")
-    ordering = ", ".join(f"{column} {direction}" for column in quote_all(order))
+    ordering = [f"{column} {direction}" for column in quote_all(order or keys)]
+    if known is None:
+        return _first_per_key(rows, keys, ordering)
+    # Each known key takes part as an otherwise empty row that beats all others.
+    markers = possible_matches(known.selectExpr(*quote_all(keys), "true AS _known"), rows, keys, rows.count())
+    winners = _first_per_key(rows.unionByName(markers, allowMissingColumns=True), keys, ["_known DESC", *ordering])
+    return winners.where("_known IS NULL").drop("_known")
+
+
+def _first_per_key(rows: DataFrame, keys: Sequence[str], ordering: Sequence[str]) -> DataFrame:
     # Spark applies "place = 1" before the shuffle too (a partial WindowGroupLimit), so however hot a
     # key is, each input task sends on only one of its rows.
-    place = f"row_number() OVER (PARTITION BY {', '.join(quote_all(keys))} ORDER BY {ordering})"
+    place = f"row_number() OVER (PARTITION BY {', '.join(quote_all(keys))} ORDER BY {', '.join(ordering)})"
     return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")

@@ -11,11 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
-from terrace.functions.sqltext import is_among, quote, quote_all
+from terrace.functions.sqltext import is_among, quote, quote_all, type_name
 
-# Key hashes take 8 bytes each, so this bounds their broadcast at 32 MB plus the hash table.
-MAX_BROADCAST_KEYS = 4_000_000
+# The most that this library ever asks Spark to broadcast. A key hash takes about 64 bytes in a join.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_KEYS = MAX_BROADCAST_BYTES // 64
 
 # One task merges the sketches of a global aggregate, so their number must not grow with the data.
 MAX_SKETCHES = 10_000
@@ -26,21 +28,22 @@ _MOST_HOT_KEYS = 500
 
 @dataclass(frozen=True)
 class KeyProfile:
-    """A table's row count, and the hashes of the keys that are too frequent for one task."""
+    """A table's rows, their bytes in memory if measured, and the hashes of the keys too frequent for one task."""
 
     rows: int
-    hot: tuple[int, ...] = ()
+    bytes: int | None
+    hot: tuple[int, ...]
 
 
-def profile_keys(rows: DataFrame, keys: Sequence[str]) -> KeyProfile:
+def profile_keys(rows: DataFrame, keys: Sequence[str], *, measure_bytes: bool = False) -> KeyProfile:
     """Read the key columns once, with a frequent-items sketch and without shuffling them."""
-    hashes = rows.selectExpr(f"{_key_hash(keys)} AS hash").coalesce(MAX_SKETCHES)
+    size = " + ".join(_bytes(quote(c.name), c.dataType) for c in rows.schema) if measure_bytes else "0"
+    hashes = rows.selectExpr(f"{_key_hash(rows, keys)} AS hash", f"{size} AS size").coalesce(MAX_SKETCHES)
     sketch = f"approx_top_k(hash, {_MOST_HOT_KEYS}, {6 * _MOST_HOT_KEYS})"
-    [(count, frequent)] = hashes.selectExpr(
-        "count(1)", f"filter({sketch}, key -> key.count >= {_LEAST_HOT_ROWS})"
-    ).collect()
-    too_many = count / min(2 * _shuffle_tasks(rows), _MOST_HOT_KEYS)
-    return KeyProfile(count, tuple(key_hash for key_hash, times in frequent if times > too_many))
+    [(count, total, frequent)] = hashes.selectExpr("count(1)", "coalesce(sum(size), 0)", sketch).collect()
+    too_many = max(count / min(2 * _shuffle_tasks(rows), _MOST_HOT_KEYS), _LEAST_HOT_ROWS)
+    hot = tuple(key_hash for key_hash, times in frequent if times > too_many)
+    return KeyProfile(count, total if measure_bytes else None, hot)
 
 
 def lookup(
@@ -62,9 +65,7 @@ def lookup(
     hot = (profile or profile_keys(rows, keys)).hot
     if not hot:
         return join_on(rows, side, keys, how, null_safe=null_safe)
-    if rows.select(*quote_all(keys)).dtypes != side.select(*quote_all(keys)).dtypes:
-        raise ValueError(f"the keys {list(keys)} must have the same types on both sides")
-    is_hot, salts = is_among(_key_hash(keys), hot), 4 * _shuffle_tasks(rows)
+    is_hot, salts = is_among(_key_hash(rows, keys), hot), 4 * _shuffle_tasks(rows)
     salted = rows.selectExpr("*", f"IF({is_hot}, pmod(spark_partition_id(), {salts}), 0) AS _salt")
     copied = side.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
     return join_on(salted, copied, [*keys, "_salt"], how, null_safe=null_safe).drop("_salt")
@@ -83,17 +84,29 @@ def join_on(
 def possible_matches(table: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
     """Narrow a large table, before any shuffle, to a superset of the rows whose key is in a batch.
 
-    A batch too large for its key hashes to be broadcast leaves the table as it is. The keys must
-    have the same types on both sides.
+    A batch too large for its key hashes to be broadcast leaves the table as it is.
     """
     if batch_rows > MAX_BROADCAST_KEYS:
         return table
-    hashes = F.broadcast(batch.selectExpr(f"{_key_hash(keys)} AS _batch_key"))
-    return table.join(hashes, F.expr(f"{_key_hash(keys)} = _batch_key"), "left_semi")
+    key_hash = _key_hash(table, keys)
+    hashes = F.broadcast(batch.selectExpr(f"{key_hash} AS _batch_key"))
+    return table.join(hashes, F.expr(f"{key_hash} = _batch_key"), "left_semi")
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(quote_all(keys))})"
+def _key_hash(typed_like: DataFrame, keys: Sequence[str]) -> str:
+    """Hashes depend on types, so both sides of a join hash their keys in the types of one of them."""
+    types = {column.name.lower(): type_name(column.dataType) for column in typed_like.schema}
+    return "xxhash64(" + ", ".join(f"try_cast({quote(key)} AS {types[key.lower()]})" for key in keys) + ")"
+
+
+def _bytes(value: str, data_type: DataType) -> str:
+    if isinstance(data_type, StructType):
+        return " + ".join(["16L", *(_bytes(f"{value}.{quote(f.name)}", f.dataType) for f in data_type)])
+    if isinstance(data_type, (StringType, BinaryType)):
+        return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, (ArrayType, MapType, VariantType)):
+        return f"32L + 8L * coalesce(octet_length(string({value})), 0)"
+    return "8L"
 
 
 def _shuffle_tasks(rows: DataFrame) -> int:

@@ -41,9 +41,14 @@ def group_totals(silver: DataFrame, fact: Fact = TRIPS) -> DataFrame:
 
 def combine_totals(totals: DataFrame, fact: Fact = TRIPS) -> DataFrame:
     """Reduce several totals per group to one."""
-    combined = [f"{money.merged_tally(name)} AS {name}" for name in ("_amount", "_ratio", "_quantity")]
-    latest = ["max(_latest) AS _latest"] if fact.time else []
-    return totals.groupBy(*quote_all(fact.group)).agg(*map(F.expr, ["sum(_rows) AS _rows", *combined, *latest]))
+    return totals.groupBy(*quote_all(fact.group)).agg(*map(F.expr, _combined(fact)))
+
+
+def revise_totals(earlier: DataFrame, added: DataFrame, fact: Fact = TRIPS) -> DataFrame:
+    """The combined totals of only those groups that ``added`` has."""
+    both = added.selectExpr("*", "true AS _added").union(earlier.selectExpr(*quote_all(added.columns), "false"))
+    combined = both.groupBy(*quote_all(fact.group)).agg(*map(F.expr, [*_combined(fact), "max(_added) AS _added"]))
+    return combined.where("_added").drop("_added")
 
 
 def finish_totals(totals: DataFrame, fact: Fact = TRIPS, *, keep_totals: bool = False) -> DataFrame:
@@ -62,6 +67,14 @@ def _totals(fact: Fact) -> list[str]:
     ]
 
 
+def _combined(fact: Fact) -> list[str]:
+    return [
+        "sum(_rows) AS _rows",
+        *(f"{money.merged_tally(name)} AS {name}" for name in ("_amount", "_ratio", "_quantity")),
+        *(["max(_latest) AS _latest"] if fact.time else []),
+    ]
+
+
 def _metrics(fact: Fact) -> list[str]:
     return [
         *quote_all(fact.group),

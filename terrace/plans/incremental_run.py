@@ -20,7 +20,6 @@ from terrace.plans.run_log import expectation_notes
 from terrace.plans.running_totals import GOLD_TOTALS, follow_appends, publish_gold
 from terrace.schemas import ARRIVAL_ORDER, TRIPS, Fact
 from terrace.sources.named import Source, read_source
-from terrace.tables.merge import insert_missing
 from terrace.tables.store import Store
 
 
@@ -64,13 +63,9 @@ def update_silver(
     notes = {"run_time": run_time.isoformat(), **expectation_notes({BRONZE: pending.rows}, expectations)}
     rows = to_silver(pending.rows, run_time, fact, expectations)
     if keys:
-        rows = keep_first(rows, keys, order)
-    if pending.is_whole:
-        silver.overwrite(rows, progress=pending.progress, notes=notes)
-    elif keys:
-        insert_missing(silver, rows, keys, null_safe=True, progress=pending.progress, notes=notes)
-    else:
-        silver.append(rows, progress=pending.progress, notes=notes)
+        rows = keep_first(rows, keys, order, unless_in=None if pending.is_whole else silver.read())
+    write = silver.overwrite if pending.is_whole else silver.append
+    write(rows, progress=pending.progress, notes=notes)
 
 
 def update_gold(store: Store, fact: Fact = TRIPS) -> None:

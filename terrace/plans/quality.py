@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.sqltext import quote_all
 from terrace.operators.cleaning import is_clean, with_ratio
-from terrace.operators.dedup import keep_latest, keep_one
+from terrace.operators.dedup import keep_latest
 from terrace.operators.expectations import TRIP_EXPECTATIONS, Expectation, failing_rows, fails_any, meets_all
 from terrace.operators.joins import lookup, profile_keys
 from terrace.plans.layers import BRONZE, GOLD, SILVER
@@ -36,7 +36,7 @@ def split_off_quarantine(
     """
     failing = failing_rows(bronze, expectations)
     store.table(SILVER).overwrite(with_ratio(bronze.where(meets_all(expectations))))
-    store.table(QUARANTINE).overwrite(keep_one(failing, once_per) if once_per else failing)
+    store.table(QUARANTINE).overwrite(keep_latest(failing, once_per, order=()) if once_per else failing)
 
 
 def replay_quarantine(

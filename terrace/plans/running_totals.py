@@ -10,12 +10,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from terrace.functions.sqltext import quote_all
-from terrace.operators.joins import join_on, possible_matches
-from terrace.operators.metrics import combine_totals, finish_totals, group_totals
+from terrace.operators.metrics import combine_totals, finish_totals, group_totals, revise_totals
 from terrace.plans.following import backlog, rebuild_if_stale
 from terrace.schemas import Fact
-from terrace.session import cached
 from terrace.tables.layout import FILE
 from terrace.tables.merge import upsert
 from terrace.tables.table import Progress, Table
@@ -42,17 +39,10 @@ def add_to_metrics(metrics: Table, silver_batch: DataFrame, fact: Fact, progress
     """
     if metrics.has_reached(progress):
         return
-    added = group_totals(silver_batch, fact)
-    if not metrics.exists():
-        metrics.append(finish_totals(added, fact, keep_totals=True), progress=progress)
-        return
-    with cached(added):
-        touched = added.selectExpr(*quote_all(fact.group))
-        stored = metrics.read().selectExpr(*quote_all(added.columns))
-        candidates = possible_matches(stored, touched, fact.group, touched.count())
-        earlier = join_on(candidates, touched, fact.group, "left_semi", null_safe=True)
-        revised = finish_totals(combine_totals(earlier.union(added), fact), fact, keep_totals=True)
-        upsert(metrics, revised, fact.group, null_safe=True, progress=progress)
+    totals = group_totals(silver_batch, fact)
+    if metrics.exists():
+        totals = revise_totals(metrics.read(), totals, fact)
+    upsert(metrics, finish_totals(totals, fact, keep_totals=True), fact.group, null_safe=True, progress=progress)
 
 
 def follow_appends(silver: Table, totals: Table, fact: Fact) -> None:

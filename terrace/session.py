@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +48,12 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
                 spark.conf.set(key, value)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """List files with two tasks per core. Spark would start one per folder or file."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows inside the block. Their lineage stays, so a lost executor only costs recomputation."""

@@ -5,6 +5,7 @@ Fields are taken as text first and converted one by one, so that a bad value cos
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,14 +18,14 @@ OK = "ok"
 BAD_TYPE = "bad_type"
 MALFORMED = "malformed"
 
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+
 
 def parse_json_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each file's ``content`` by ``objects``, which is null unless it is one array of objects."""
-    parsed = _parse_whole("content", f"ARRAY<{_text_fields(columns)}>")
     carried = quote_all(name for name in files.columns if name != "content")
-    return files.selectExpr(*carried, f"{parsed} AS _items").selectExpr(
-        *carried, "IF(exists(_items, item -> item IS NULL), NULL, _items) AS objects"
-    )
+    parsed = files.selectExpr(*carried, f"{_parse_whole('content', columns, in_array=True)} AS _items")
+    return parsed.selectExpr(*carried, "IF(exists(_items, item -> item IS NULL), NULL, _items) AS objects")
 
 
 def json_records(parsed_files: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     carried = quote_all(lines.columns)
     fields = (
         lines.where("trim(payload) <> ''")
-        .selectExpr("*", f"{_parse_whole('payload', _text_fields(schema.names))} AS _object")
+        .selectExpr("*", f"{_parse_whole('payload', schema.names, in_array=False)} AS _object")
         .selectExpr(*carried, "_object IS NULL AS _malformed", "_object.*")
     )
     status = f"CASE WHEN _malformed THEN '{MALFORMED}' WHEN _failures > 0 THEN '{BAD_TYPE}' ELSE '{OK}' END"
@@ -49,18 +50,20 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return typed.selectExpr(*carried, f"{status} AS status", *quote_all(schema.names))
 
 
-def _text_fields(columns: Sequence[str]) -> str:
-    return "STRUCT<" + ", ".join(f"{quote(name)}: STRING" for name in columns) + ">"
-
-
-def _parse_whole(text: str, as_type: str) -> str:
-    """Parse text that is exactly one JSON value of the given shape; anything else gives null.
+def _parse_whole(text: str, columns: Sequence[str], *, in_array: bool) -> str:
+    """Parse text that is exactly one object, or one array of them; anything else gives null.
 
     Spark stops at the end of the first value and ignores what follows. So the text is parsed as
-    ``[text, seal]``, where the seal comes second only if nothing followed. The seal is the text's own
-    hash, which the text cannot imitate.
+    ``[text, seal]``, where the seal comes second only if nothing followed. The seal holds the text's
+    own hash, which the text cannot imitate.
     """
-    seal = f"xxhash64({text})"
-    sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
-    value = f"try_variant_get(pair, '$[0]', {literal(as_type)})"
-    return f"transform(array({sealed}), pair -> IF(try_variant_get(pair, '$[1]', 'BIGINT') = {seal}, {value}, NULL))[0]"
+    shape = "STRUCT<" + ", ".join(f"{quote(name)}: STRING" for name in columns) + ">"
+    seal_start, seal_end, seal = "{" + json.dumps(columns[0]) + ':"', '"}', "parsed.pair[1]"
+    if in_array:
+        shape, seal_start, seal_end, seal = f"ARRAY<{shape}>", f"[{seal_start}", f"{seal_end}]", f"get({seal}, 0)"
+    text_hash = f"string(xxhash64({text}))"
+    pieces = (literal('{"pair":['), text, literal("," + seal_start), text_hash, literal(seal_end + "]}"))
+    parsed = f"from_json(concat({', '.join(pieces)}), {literal(f'pair ARRAY<{shape}>, corrupt STRING')}, {_STRICT})"
+    is_whole = f"parsed.corrupt IS NULL AND size(parsed.pair) = 2 AND {seal}.{quote(columns[0])} = {text_hash}"
+    # The one-element array gives the parsed value a name, so that it is computed once.
+    return f"transform(array({parsed}), parsed -> IF({is_whole}, parsed.pair[0], NULL))[0]"

@@ -5,11 +5,12 @@ A file is parsed by one task, so a feed has to grow in files and not in file siz
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrace.session import temporary_settings
+from terrace.session import few_listing_tasks, temporary_settings
 from terrace.tables.folders import listed_paths
 
 IS_CSV = "endswith(lower(file_name), '.csv')"
@@ -40,15 +41,11 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     return listed.join(_name_and_text(files).select("file_name"), "file_name", "left_anti")
 
 
-def many_files_per_task(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for tiny files, of which Spark would otherwise read 32, and list one, per task."""
-    return temporary_settings(
-        spark,
-        {
-            "spark.sql.files.openCostInBytes": 64 * 1024,
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism,
-        },
-    )
+@contextmanager
+def many_files_per_task(spark: SparkSession) -> Iterator[None]:
+    """Settings for tiny files, of which Spark would otherwise read only 32 per task."""
+    with few_listing_tasks(spark), temporary_settings(spark, {"spark.sql.files.openCostInBytes": 64 * 1024}):
+        yield
 
 
 def _name_and_text(files: DataFrame) -> DataFrame:

@@ -1,28 +1,22 @@
-"""Drop repeated keys from a stream, with the keys already seen held in Spark's state store.
-
-Streaming deduplication has no map-side step, so a hot key's rows would all go to one task. Both
-operators therefore first deduplicate within slices of the input, which leaves only a few rows of
-any key per batch for the step that decides.
-"""
+"""Drop repeated keys from a stream, with the keys already seen held in Spark's state store."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from terrace.functions.sqltext import quote_all
 from terrace.functions.utc import to_micros
 from terrace.operators.columns import require_keys
 
 
 def first_ever(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let one row per key through, however late its repeats come. State holds every key, not its row."""
-    require_keys(rows.columns, keys, "the stream")
-    # The slices' state expires by the time of the batch, so no clock in the data can make a row late.
-    timed = rows.withColumn("_batch_time", F.current_timestamp()).withWatermark("_batch_time", "1 hour")
-    return _thin_out(timed, keys).drop("_batch_time").dropDuplicates(list(keys))
+    return _thin_out(rows, keys).dropDuplicates(list(keys))
 
 
 def first_within(rows: DataFrame, keys: Sequence[str], horizon: timedelta, arrival: str = "received_at") -> DataFrame:
@@ -30,13 +24,25 @@ def first_within(rows: DataFrame, keys: Sequence[str], horizon: timedelta, arriv
 
     Batches must come in the order of ``arrival``; rows more than the horizon behind are dropped.
     """
-    require_keys(rows.columns, keys, "the stream")
     if horizon <= timedelta(0):
         raise ValueError("the horizon must be positive")
-    timed = rows.withWatermark(arrival, f"{to_micros(horizon)} microseconds")
-    return _thin_out(timed, keys).dropDuplicatesWithinWatermark(list(keys))
+    timed = _thin_out(rows, keys).withWatermark(arrival, f"{to_micros(horizon)} microseconds")
+    return timed.dropDuplicatesWithinWatermark(list(keys))
+
+
+def _thin_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key in each Arrow batch, before the shuffle.
+
+    Streaming deduplication has no map-side step, and streams allow no stateless built-in that could
+    be one. Without this, all rows of a hot key would go to a single task.
+    """
+    require_keys(rows.columns, keys, "the stream")
+    names = rows.selectExpr(*quote_all(keys)).columns
 
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(names)).append_column("_row", pa.array(np.arange(len(batch))))
+            kept = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(kept["_row_min"].to_numpy())
 
-def _thin_out(timed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sliced = timed.withColumn("_slice", F.spark_partition_id())
-    return sliced.dropDuplicatesWithinWatermark([*keys, "_slice"]).drop("_slice")
+    return rows.mapInArrow(firsts, rows.schema)

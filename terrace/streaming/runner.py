@@ -19,13 +19,12 @@ BatchHandler = Callable[[DataFrame, Progress], None]
 # Every batch leaves files of its own, so the tables that batches append to compact themselves.
 STREAM_PROPERTIES = {AUTO_COMPACT: "true"}
 
-# Used wherever the session has no setting of its own: state lives on disk and only its changes are
-# uploaded, and expired state is removed by the next batch instead of by an extra, empty one.
+# Used wherever the session has no setting of its own: state is not limited by the executors'
+# memory, and expired state is removed by the next batch instead of by an extra, empty one.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructField, StructType
 
 from terrace.functions.sqltext import type_name
 
-# Table properties that the writers act on.
+# Table properties that the writers act on: join the files of a write that came out as many small
+# ones, join small files across writes, and the size to aim for.
 SIZED_WRITES = "terrace.sizedWrites"
 AUTO_COMPACT = "terrace.autoCompact"
 FILE_BYTES = "terrace.fileBytes"

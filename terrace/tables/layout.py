@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from terrace.functions.sqltext import literal, quote, quote_all
-from terrace.session import temporary_settings
+from terrace.session import few_listing_tasks, temporary_settings
 from terrace.tables.definition import Definition
 
 # The column that names a row's file, relative to the table: "<write>/<partition folders>/<file>".
@@ -32,14 +32,15 @@ def write_folder(write: str) -> str:
 def write_files(rows: DataFrame, definition: Definition, folder: str, file_bytes: int | None) -> None:
     """Write rows to a new folder.
 
-    With ``file_bytes``, a rebalancing shuffle first gathers each partition's rows, joining small
-    tasks and splitting hot partitions, so that files come out near that size and not above it.
-    Without it, every task writes what it holds.
+    With partitions or ``file_bytes``, a rebalancing shuffle first gathers each partition's rows,
+    joining small tasks and splitting hot partitions, so that files come out near that size.
+    Otherwise every task writes what it holds.
     """
     partition_by = definition.partition_by
     # Unlike Spark's default timestamps, these carry statistics that let time filters skip files.
     settings = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-    if file_bytes:
+    if file_bytes or partition_by:
+        file_bytes = file_bytes or definition.file_bytes
         rows = rows.hint("rebalance", *(F.col(name) for name in quote_all(partition_by)))
         # Tasks of a partitioned write hold different folders, so more of them do not mean more files.
         least_task_bytes = 1 if partition_by else max(file_bytes // 8, 1)
@@ -64,7 +65,8 @@ def read_files(spark: SparkSession, definition: Definition, table_path: str, wri
     folders = [f"{table_path}/{write_folder(write)}" for write in writes]
     if folders and definition.partition_by:
         reader = reader.option("basePath", f"{table_path}/data")
-    stored = reader.parquet(*folders)
+    with few_listing_tasks(spark):
+        stored = reader.parquet(*folders)
     names = definition.schema.names
     if not spares:
         return stored.selectExpr(*quote_all(names), _FILE_NAME)
@@ -82,7 +84,8 @@ def read_files(spark: SparkSession, definition: Definition, table_path: str, wri
 def list_files(spark: SparkSession, table_path: str, writes: Iterable[str]) -> DataFrame:
     """The files of some writes as ``FILE`` and ``bytes``, without opening them."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    listing = reader.load([f"{table_path}/{write_folder(write)}" for write in writes])
+    with few_listing_tasks(spark):
+        listing = reader.load([f"{table_path}/{write_folder(write)}" for write in writes])
     return listing.selectExpr(_FILE_NAME, "length AS bytes")
 
 

@@ -1,4 +1,8 @@
-"""Merge a batch into a stored table, rewriting only the files that hold its keys."""
+"""Merge a batch into a stored table, rewriting only the files that hold its keys.
+
+A merge first reads the table's key columns alone, to find where the batch's keys are stored. A batch
+that is measured to be small is then broadcast, so the table is never shuffled; a large one is joined.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +15,7 @@ from pyspark.sql.types import StructType
 from terrace.functions.sqltext import is_among, quote, quote_all
 from terrace.operators.changes import ambiguous_keys
 from terrace.operators.columns import conform, require_columns, require_keys
-from terrace.operators.dedup import without_known_keys
-from terrace.operators.joins import join_on, lookup, possible_matches, profile_keys
+from terrace.operators.joins import MAX_BROADCAST_BYTES, join_on, lookup, possible_matches, profile_keys
 from terrace.session import cached
 from terrace.tables.definition import Definition
 from terrace.tables.layout import FILE
@@ -28,13 +31,7 @@ class AmbiguousMergeError(ValueError):
 
 
 def insert_missing(
-    target: Table,
-    source: DataFrame,
-    keys: Sequence[str],
-    *,
-    null_safe: bool = False,
-    progress: Progress | None = None,
-    notes: Mapping[str, object] | None = None,
+    target: Table, source: DataFrame, keys: Sequence[str], *, null_safe: bool = False, progress: Progress | None = None
 ) -> None:
     """Append all source rows whose key the target lacks, creating the target if need be.
 
@@ -43,16 +40,14 @@ def insert_missing(
     require_keys(source.columns, keys, "the source")
     if target.has_reached(progress):
         return
-    base = target.latest()
-    if base.definition:
-        require_columns(base.definition.schema.names, keys, "the target")
-        source = _in_stored_types(source, base.definition)
-    if not base.writes:
-        target.append(source, progress=progress, notes=notes)
-        return
-    with cached(source) as batch:
-        unknown = without_known_keys(batch, target.read(base), keys, null_safe=null_safe)
-        target.append(unknown, progress=progress, notes=notes)
+    if target.exists():
+        stored = target.read()
+        require_columns(stored.columns, keys, "the target")
+        source = _in_stored_types(source, target.current().definition)
+        profile = profile_keys(source, keys)
+        taken = possible_matches(stored.selectExpr(*quote_all(keys)), source, keys, profile.rows).distinct()
+        source = lookup(source, taken, keys, "left_anti", null_safe=null_safe, profile=profile)
+    target.append(source, progress=progress)
 
 
 def upsert(
@@ -71,10 +66,11 @@ def upsert(
     """Update the target rows that a source row matches on ``keys``, and insert the other source rows.
 
     ``update`` lists the columns that matched rows take, by default the source's non-key columns.
-    ``insert`` lists those that new rows get, by default all the source's; the rest are null.
-    ``only_when``, a SQL condition over ``source.x`` and ``target.x``, limits which matched rows change.
-    ``delete_when``, a SQL condition over the source's columns, marks rows that remove their match
-    and are never inserted. A null key matches nothing unless ``null_safe`` is set.
+    ``insert`` lists those that new rows get, by default all the source's; the rest are null, and an
+    empty list inserts no rows. ``only_when``, a SQL condition over ``source.x`` and ``target.x``,
+    limits which matched rows change. ``delete_when``, a SQL condition over the source's columns,
+    marks rows that remove their match and are never inserted. A null key matches nothing unless
+    ``null_safe`` is set.
 
     Bad arguments raise ValueError, and several source rows for one stored key raise
     AmbiguousMergeError, before anything is written. A missing target is created.
@@ -89,19 +85,14 @@ def upsert(
         return
 
     source = _in_stored_types(source, definition).selectExpr("*", f"({delete_when}) IS TRUE AS _delete")
-    target.create(definition)
-    base = target.current()
-
-    def as_inserted(rows: DataFrame) -> DataFrame:
-        return conform(rows.where("NOT _delete").selectExpr(*quote_all(insert)), definition.schema)
-
+    base = target.latest()
     if not base.writes:
-        target.append(as_inserted(source), progress=progress, notes=notes)
+        target.append(_as_new_rows(source, insert, definition), progress=progress, notes=notes)
         return
 
     stored = target.read_with_files(base)
     with cached(source) as batch:
-        profile = profile_keys(batch, keys)
+        profile = profile_keys(batch, keys, measure_bytes=True)
         if not (profile.rows or progress or notes):
             return
         with cached(_locate(stored, batch, keys, profile.rows, null_safe)) as places:
@@ -111,10 +102,16 @@ def upsert(
                     f"several source rows match one row of {target.name} on {list(keys)}; deduplicate the source",
                     ambiguous_keys(stored, source, keys, null_safe=null_safe),
                 )
-            routed = lookup(batch, places.drop("_claims"), keys, null_safe=null_safe, profile=profile)
-            updated = _apply(stored.where(is_among(FILE, touched)), routed, keys, update, only_when, null_safe)
-            inserted = as_inserted(routed.where(f"{FILE} IS NULL"))
-            target.replace_files(base, touched, updated.union(inserted), progress=progress, notes=notes)
+            unmatched = lookup(batch, places, keys, "left_anti", null_safe=null_safe, profile=profile)
+            if profile.bytes <= MAX_BROADCAST_BYTES:
+                changes, match_on, unmatched = F.broadcast(batch), keys, unmatched.coalesce(1)
+            else:
+                # Joining on the file as well splits a key that is hot in the table by its files.
+                changes = lookup(batch, places, keys, "inner", null_safe=null_safe, profile=profile)
+                match_on = [*keys, FILE]
+            kept = _apply(stored.where(is_among(FILE, touched)), changes, match_on, update, only_when, null_safe)
+            rows = kept.union(_as_new_rows(unmatched, insert, definition))
+            target.replace_files(base, touched, rows, progress=progress, notes=notes)
 
 
 def replace_where(target: Table, rows: DataFrame, condition: str) -> None:
@@ -141,13 +138,13 @@ def _locate(stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows
 
 
 def _apply(
-    stored: DataFrame, routed: DataFrame, keys: Sequence[str], update: Sequence[str], only_when: str, null_safe: bool
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], update: Sequence[str], only_when: str, null_safe: bool
 ) -> DataFrame:
-    """The stored rows after the merge. Joining on the file as well splits a hot key by its files."""
+    """The stored rows that remain after the changes, with their new values."""
     equals = "<=>" if null_safe else "="
-    matches = [f"target.{FILE} = source.{FILE}", *(f"target.{key} {equals} source.{key}" for key in quote_all(keys))]
-    joined = stored.alias("target").join(routed.alias("source"), F.expr(" AND ".join(matches)), "left")
-    applies = f"source.{FILE} IS NOT NULL AND ({only_when})"
+    matches = " AND ".join(f"target.{key} {equals} source.{key}" for key in quote_all(keys))
+    joined = stored.alias("target").join(changes.alias("source"), F.expr(matches), "left")
+    applies = f"source._delete IS NOT NULL AND ({only_when})"
     unchanged = _others(stored.columns, update)
     values = [
         f"target.{quote(name)}"
@@ -158,6 +155,11 @@ def _apply(
     return joined.where(f"({applies} AND source._delete) IS NOT TRUE").selectExpr(*values)
 
 
+def _as_new_rows(unmatched: DataFrame, insert: Sequence[str], definition: Definition) -> DataFrame:
+    rows = unmatched.where("NOT _delete" if insert else "false")
+    return conform(rows.drop(*_others(rows.columns, insert)), definition.schema)
+
+
 def _in_stored_types(source: DataFrame, definition: Definition) -> DataFrame:
     """Give the source's columns the table's types, refusing those that do not fit."""
     stored = {column.name.lower(): column for column in definition.widened(source.schema).schema}

@@ -28,8 +28,8 @@ from terrace.tables.layout import FILE
 # How far each feed has been loaded: a batch number, a time mark or an upstream version per feed name.
 Progress = Mapping[str, int]
 
-# Automatic compaction starts at this many files that are each under that fraction of the file size.
-_AUTO_COMPACT_FILES = 32
+# Files are joined unasked once there are this many that would all fit into one.
+_TOO_MANY_FILES = 32
 
 # Bounds the list of file names that one compaction step broadcasts.
 _FILES_PER_COMPACTION = 100_000
@@ -192,9 +192,6 @@ class Table:
             return
         base = self._latest
         definition = (base.definition or Definition(rows.schema)).widened(rows.schema)
-        # Later appends tend to be thin slices of many input splits; a first load fills its tasks anyway.
-        if definition.partition_by or (definition.is_on(SIZED_WRITES) and base.writes):
-            file_bytes = file_bytes or definition.file_bytes
         self._write(replace(base, definition=definition), "append", rows, file_bytes, progress, notes)
 
     def overwrite(
@@ -209,8 +206,6 @@ class Table:
         """Replace all rows and all progress. The stored definition is widened, unless one is given."""
         base = self.latest()
         definition = (definition or base.definition or Definition(rows.schema)).widened(rows.schema)
-        if definition.partition_by:
-            file_bytes = file_bytes or definition.file_bytes
         emptied = Version(base.number, definition=definition, drops=base.drops)
         self._write(emptied, "overwrite", rows, file_bytes, progress, notes)
 
@@ -224,24 +219,36 @@ class Table:
         notes: Mapping[str, object] | None = None,
     ) -> None:
         """Swap some files of ``base``, which must still be current, for ``rows`` in one step."""
-        file_bytes = base.definition.file_bytes if base.definition.partition_by else None
-        self._write(base.without(files), "rewrite" if files else "append", rows, file_bytes, progress, notes)
+        self._write(base.without(files), "rewrite" if files else "append", rows, None, progress, notes)
 
-    def compact(self, file_bytes: int | None = None, *, least_files: int = 2) -> CompactionReport:
-        """Join files wherever ``least_files`` or more of a partition fit into ``file_bytes`` together.
+    def compact(self, file_bytes: int | None = None) -> CompactionReport:
+        """Join files wherever several of a partition fit into ``file_bytes`` together.
 
         Only those files are read, and each pack of them is written by its own task.
         """
         base = self.current()
         before = self.file_sizes(base)
-        packs = layout.pack_files(before, file_bytes or base.definition.file_bytes)
-        packs = [pack for pack in packs if len(pack) >= least_files]
+        self._join_files(base, before, file_bytes or base.definition.file_bytes, least_files=2)
+        after = self.file_sizes()
+        return CompactionReport(len(before), sum(before.values()), len(after), sum(after.values()))
+
+    def _tidy_up(self) -> None:
+        """After a write, join small files as far as the table's properties ask for it."""
+        base = self._latest
+        definition = base.definition
+        if not (definition.is_on(AUTO_COMPACT) or definition.is_on(SIZED_WRITES)):
+            return
+        scope = base if definition.is_on(AUTO_COMPACT) else base.written_after(base.number - 1)
+        small_bytes = definition.file_bytes / _TOO_MANY_FILES
+        if sum(files for files, size in scope.writes.values() if size < files * small_bytes) >= _TOO_MANY_FILES:
+            self._join_files(base, self.file_sizes(scope), definition.file_bytes, least_files=_TOO_MANY_FILES // 2)
+
+    def _join_files(self, base: Version, sizes: Mapping[str, int], file_bytes: int, least_files: int) -> None:
+        packs = [pack for pack in layout.pack_files(sizes, file_bytes) if len(pack) >= least_files]
         placed = [(file, number) for number, pack in enumerate(packs) for file in pack]
         for start in range(0, len(placed), _FILES_PER_COMPACTION):
             self._write_packs(base, dict(placed[start : start + _FILES_PER_COMPACTION]))
             base = self._latest
-        after = self.file_sizes(base) if packs else before
-        return CompactionReport(len(before), sum(before.values()), len(after), sum(after.values()))
 
     def _write_packs(self, base: Version, pack_of: Mapping[str, int]) -> None:
         entries = F.explode(F.from_json(F.lit(json.dumps(pack_of)), "MAP<STRING, INT>"))
@@ -266,11 +273,8 @@ class Table:
         writes = {**base.writes, write: self._folder.usage(folder)}
         written = replace(base, writes=writes, progress={**base.progress, **(progress or {})}).without(())
         self._publish(written, operation, notes)
-
-        small_bytes = definition.file_bytes / _AUTO_COMPACT_FILES
-        small_files = sum(files for files, size in writes.values() if size < files * small_bytes)
-        if definition.is_on(AUTO_COMPACT) and operation != "compact" and small_files >= _AUTO_COMPACT_FILES:
-            self.compact(least_files=_AUTO_COMPACT_FILES // 2)
+        if operation != "compact":
+            self._tidy_up()
 
     def _publish(self, state: Version, operation: str, notes: Mapping[str, object] | None = None) -> None:
         version = replace(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from terrace.operators.dedup import keep_one
+from terrace.operators.dedup import keep_latest
 from terrace.schemas import TRIPS
 from terrace.tables.definition import Definition
 from terrace.tables.layout import write_folder
@@ -63,7 +63,7 @@ def write_silver(
 ) -> None:
     """A merge upserts on ``keys``. The other modes first reduce the rows to one per key, if given keys."""
     if keys and mode != "merge":
-        rows = keep_one(rows, keys, latest_by)
+        rows = keep_latest(rows, keys, latest_by)
     write_table(rows, table, mode, keys)
 
 
@@ -94,10 +94,8 @@ def append_deduplicated(
     With ``against_target``, keys that the table holds are left out too, null included, so that
     loading a batch again adds nothing.
     """
-    batch = keep_one(rows, keys, latest_by)
+    known = None
     if table.exists():
-        table.current().definition.require_room_for(batch.schema)
-    if against_target:
-        insert_missing(table, batch, keys, null_safe=True)
-    else:
-        table.append(batch)
+        table.current().definition.require_room_for(rows.schema)
+        known = table.read() if against_target else None
+    table.append(keep_latest(rows, keys, latest_by, unless_in=known))
