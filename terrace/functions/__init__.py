@@ -1,5 +1,5 @@
 """Column-level building blocks.
 
-Each takes and returns Spark SQL text, so that the DataFrame operators and the SQL form of the
-transforms share one definition.
+``utc`` and ``places`` return columns. ``money`` and ``parsing`` return Spark SQL text, so that the
+DataFrame operators and the SQL form of the transforms can share one definition.
 """

@@ -2,17 +2,14 @@
 
 Plain double arithmetic rounds 2.01 / 2 to 1.00 and makes a sum depend on the order of its rows.
 Here a double stands for the decimal number that it prints as, and results are rounded half-up to
-cents once, at the end. Converting a double to a decimal is slow, so only the rows that need it pay
-for it. NaN, the infinities and amounts from 10^12 up follow floating-point rules.
+cents once, at the end. Decimal arithmetic is slow, so only the rows that need it pay for it. NaN,
+the infinities and amounts from 10^12 up follow floating-point rules.
 """
 
 from __future__ import annotations
 
-# With these bounds neither the BIGINT of cents nor the decimal overflows below 9 * 10^12 rows per group.
-_CENTS_BELOW = "1e4"
-_EXACT_BELOW = "1e12"
-_SUM_TYPE = "DECIMAL(37, 12)"
 _OPERAND_TYPE = "DECIMAL(33, 18)"
+_TALLY_FIELDS = ("n", "millions", "units", "micros", "picos", "wild")
 
 
 def rounded_quotient(numerator: str, denominator: str) -> str:
@@ -34,57 +31,62 @@ def rounded_quotient(numerator: str, denominator: str) -> str:
 
 
 def tally(amount: str) -> str:
-    """Aggregate amounts into a tally: an unrounded sum and count that can be stored and merged.
+    """Aggregate amounts into a tally: a count ``n`` and an unrounded sum that can be stored and merged.
 
-    The sum has three parts: ``cents`` for everyday whole-cent amounts, ``fine`` for the others to
-    12 decimal places, and ``wild`` for those that no decimal can hold.
+    An amount is taken to 12 decimal places and cut into four groups of six digits, from ``millions``
+    down to ``picos``. Each group is summed as a BIGINT, which is as fast as a sum of doubles and has
+    room for 9 * 10^12 rows. ``wild`` sums the amounts that those 24 digits cannot hold.
     """
     value = f"CAST({amount} AS DOUBLE)"
-    everyday = f"(abs({value}) < {_CENTS_BELOW} AND rint({value} * 100) / 100 = {value})"
-    wild = f"(abs({value}) >= {_EXACT_BELOW})"
+    has_few_digits = f"(abs({value}) < 1e9 AND rint({value} * 1e6) / 1e6 = {value})"
+    exact_micros = f"(try_cast({value} AS DECIMAL(24, 12)) * 1000000)"
+    micros = f"IF({has_few_digits}, CAST(rint({value} * 1e6) AS BIGINT), CAST({exact_micros} AS BIGINT))"
     return f"""named_struct(
         'n', count({value}),
-        'cents', sum(IF({everyday}, CAST(rint({value} * 100) AS BIGINT), 0)),
-        'fine', sum(IF({everyday} OR {wild}, NULL, try_cast({value} AS {_SUM_TYPE}))),
-        'wild', sum(IF({wild}, {value}, NULL)))"""
+        'millions', sum({micros} DIV 1000000000000),
+        'units', sum({micros} DIV 1000000 % 1000000),
+        'micros', sum({micros} % 1000000),
+        'picos', sum(IF({has_few_digits}, 0, CAST({exact_micros} % 1 * 1000000 AS BIGINT))),
+        'wild', sum(IF(abs({value}) >= 1e12, {value}, NULL)))"""
 
 
 def merged_tally(tallies: str) -> str:
     """Aggregate tallies into the tally of all their amounts."""
-    parts = ", ".join(f"'{part}', sum({tallies}.{part})" for part in ("n", "cents", "fine", "wild"))
-    return f"named_struct({parts})"
+    sums = ", ".join(f"'{name}', sum({tallies}.{name})" for name in _TALLY_FIELDS)
+    return f"named_struct({sums})"
 
 
 def total(tallied: str) -> str:
-    """A tally's sum as the nearest double; null if it holds no amount."""
-    return f"IF({tallied}.n > 0, CAST({_decimal_sum(tallied)} AS DOUBLE) + coalesce({tallied}.wild, 0), NULL)"
+    """A tally's sum in double arithmetic; null if it holds no amount."""
+    tame = f"({tallied}.millions * 1e6 + {tallied}.units + {tallied}.micros / 1e6 + {tallied}.picos / 1e12)"
+    return f"coalesce({tame} + {tallied}.wild, {tame}, {tallied}.wild)"
 
 
 def mean(tallied: str) -> str:
+    """A tally's mean in double arithmetic; null if it holds no amount."""
     return f"try_divide({total(tallied)}, {tallied}.n)"
 
 
 def rounded_total(tallied: str) -> str:
+    """A tally's exact sum, rounded half-up to cents."""
     exact = f"CAST(round({_decimal_sum(tallied)}, 2) AS DOUBLE)"
     return f"IF({_is_decimal(tallied)}, {exact}, round({total(tallied)}, 2))"
 
 
 def rounded_mean(tallied: str) -> str:
+    """A tally's exact mean, rounded half-up to cents."""
     exact = _decimal_quotient(_decimal_sum(tallied), f"{tallied}.n")
     return f"IF({_is_decimal(tallied)}, {exact}, round({mean(tallied)}, 2))"
 
 
-def is_finite(number: str) -> str:
-    """False for NaN too, which Spark orders above infinity."""
-    return f"(abs({number}) < double('Infinity'))"
-
-
 def _is_decimal(tallied: str) -> str:
     return f"{tallied}.n > 0 AND {tallied}.wild IS NULL"
 
 
 def _decimal_sum(tallied: str) -> str:
-    return f"({tallied}.cents * 0.01 + CAST(coalesce({tallied}.fine, 0) AS {_SUM_TYPE}))"
+    to_six_places = f"{tallied}.millions * 1000000BD + {tallied}.units + {tallied}.micros * 0.000001"
+    # The cast leaves room for twelve places within the 38 digits of a decimal.
+    return f"(CAST({to_six_places} AS DECIMAL(31, 6)) + {tallied}.picos * 0.000000000001)"
 
 
 def _decimal_quotient(numerator: str, denominator: str) -> str:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, TimestampNTZType, TimestampType
 
-from terrace.functions.money import is_finite
 from terrace.functions.sqltext import literal, type_name
 
 _INTEGER = r"[+-]?[0-9]++"
@@ -31,7 +30,7 @@ def parse_strictly(text: str, data_type: DataType, *, subseconds: bool = False)
     if isinstance(data_type, IntegralType):
         is_proper = _has_shape(text, _INTEGER)
     elif isinstance(data_type, FractionalType):
-        is_proper = f"{is_finite(converted)} AND {_has_shape(text, _NUMBER)}"
+        is_proper = f"abs({converted}) < double('Infinity') AND {_has_shape(text, _NUMBER)}"
     elif isinstance(data_type, DateType):
         is_proper = _has_shape(text, _DATE)
     elif isinstance(data_type, TimestampNTZType):

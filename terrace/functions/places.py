@@ -1,16 +1,30 @@
-"""Positions in degrees."""
+"""Positions, given as the names of a longitude and a latitude column in degrees."""
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Coordinates = tuple[str, str]
+
+PICKUP: Coordinates = ("pickup_longitude", "pickup_latitude")
+DROPOFF: Coordinates = ("dropoff_longitude", "dropoff_latitude")
+
 _MILES_PER_DEGREE = 69.09
 
 
-def is_position(longitude: str, latitude: str) -> str:
+def is_position(coordinates: Coordinates) -> Column:
     """Within range, and not the (0, 0) that a meter reports when it has no fix."""
-    return f"(abs({longitude}) <= 180 AND abs({latitude}) <= 90 AND ({longitude} <> 0 OR {latitude} <> 0))"
+    longitude, latitude = map(F.abs, coordinates)
+    return (longitude <= 180) & (latitude <= 90) & (longitude + latitude > 0)
 
 
-def miles_between(from_longitude: str, from_latitude: str, to_longitude: str, to_latitude: str) -> str:
+def miles_between(start: Coordinates, end: Coordinates) -> Column:
     """The straight distance on a locally flat earth, which is close enough within a city."""
-    east = f"({to_longitude} - {from_longitude}) * cos(radians({from_latitude}))"
-    return f"({_MILES_PER_DEGREE} * hypot({east}, {to_latitude} - {from_latitude}))"
+    east, north = (F.col(to) - F.col(since) for since, to in zip(start, end))
+    return F.hypot(east * F.cos(F.radians(start[1])), north) * _MILES_PER_DEGREE
+
+
+def grid_cell(coordinates: Coordinates, degrees: float) -> list[Column]:
+    """The column and row of the square, ``degrees`` wide, that a position lies in."""
+    return [F.floor(F.col(name) / degrees) for name in coordinates]

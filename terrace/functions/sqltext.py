@@ -1,9 +1,11 @@
-"""Put names and values into Spark SQL text safely."""
+"""Put names and values into Spark expressions safely."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 
@@ -16,20 +18,20 @@ def quote_all(names: Iterable[str]) -> list[str]:
     return [quote(name) for name in names]
 
 
-def literal(text: str) -> str:
-    """Write text as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{") + "'"
+def named(name: str) -> Column:
+    """The column of exactly this name. ``F.col`` would take a dot in it for a nested field."""
+    return F.col(quote(name))
 
 
-def number(value: float) -> str:
-    """Write a float, finite or not, as a DOUBLE constant."""
-    return f"double('{float(value)!r}')"
+def literal(text: str) -> str:
+    """Write text as a string literal, in which Spark substitutes no ``${variable}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{") + "'"
 
 
-def is_among(value: str, options: Iterable[str | int]) -> str:
-    """A membership test that stays one parse however many options there are."""
+def is_among(expression: str, options: Iterable[str | int]) -> Column:
+    """``isin`` for long lists, for which that would make one call to the JVM per option."""
     listed = ", ".join(literal(option) if isinstance(option, str) else str(option) for option in options)
-    return f"({value} IN ({listed}))" if listed else "false"
+    return F.expr(f"{expression} IN ({listed})" if listed else "false")
 
 
 def type_name(data_type: DataType) -> str:

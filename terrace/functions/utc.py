@@ -1,24 +1,49 @@
-"""UTC days, hours and literals that do not depend on the session's time zone."""
+"""UTC days, moments and durations that do not depend on the session's time zone."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _MICROSECOND = timedelta(microseconds=1)
+_SECONDS_PER_DAY = 24 * 60 * 60
+
 
+def utc_date(timestamp: Column | str) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
 
-def utc_date(timestamp: str) -> str:
-    return f"date_from_unix_date(CAST(floor(unix_seconds({timestamp}) / 86400) AS INT))"
 
+def utc_month(timestamp: Column | str) -> Column:
+    """The year and month as text, like ``2025-01``."""
+    return F.date_format(utc_date(timestamp), "yyyy-MM")
 
-def utc_hour(timestamp: str) -> str:
-    return f"timestamp_seconds(floor(unix_seconds({timestamp}) / 3600) * 3600)"
 
+def instant(moment: datetime) -> Column:
+    """A constant timestamp. A moment without a zone is in UTC."""
+    return F.timestamp_micros(F.lit(to_micros(moment)))
+
+
+def start_of(day: date) -> Column:
+    """The midnight at which a UTC day begins."""
+    return instant(datetime.combine(day, time()))
+
+
+def is_on_days(timestamp: str, first_day: date, last_day: date) -> Column:
+    """Within a range of UTC days, both included. Unlike a test of ``utc_date``, this reaches the files."""
+    moment = F.col(timestamp)
+    return (moment >= start_of(first_day)) & (moment < start_of(last_day + timedelta(days=1)))
 
-def utc_month(timestamp: str) -> str:
-    """The year and month as text, like ``2025-01``."""
-    return f"date_format({utc_date(timestamp)}, 'yyyy-MM')"
+
+def earlier_by(timestamp: Column | str, duration: timedelta) -> Column:
+    """Go back by elapsed time. Subtracting an interval would count local days, which can have 23 or 25 hours."""
+    return F.timestamp_micros(F.unix_micros(timestamp) - to_micros(duration))
+
+
+def minutes_between(start: Column | str, end: Column | str) -> Column:
+    return F.try_subtract(F.unix_micros(end), F.unix_micros(start)) / to_micros(timedelta(minutes=1))
 
 
 def to_micros(value: datetime | timedelta) -> int:
@@ -28,14 +53,5 @@ def to_micros(value: datetime | timedelta) -> int:
     return value // _MICROSECOND
 
 
-def instant(moment: datetime) -> str:
-    return f"timestamp_micros({to_micros(moment)})"
-
-
-def earlier_by(timestamp: str, duration: timedelta) -> str:
-    """Go back by elapsed time. Subtracting an INTERVAL would count local days, which can have 23 or 25 hours."""
-    return f"timestamp_micros(unix_micros({timestamp}) - {to_micros(duration)})"
-
-
 def now() -> datetime:
     return datetime.now(timezone.utc)

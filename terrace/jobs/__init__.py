@@ -1,6 +1,6 @@
 """Ready-made jobs over a folder of Parquet tables. Each takes ``(spark, data_dir)`` and returns its result.
 
 They put the library to work on one quarter of taxi history, with fixed run times so that their
-results can be compared, and each writes to a new store under ``spark.checkpoint.dir``. The ``*_SQL``
-constant beside a job states the same result independently, in DuckDB's SQL, for the tests.
+results can be compared, and each writes to a new store under ``spark.checkpoint.dir``. The ``*_sql``
+module beside each module of jobs states their results independently, in DuckDB's SQL, for the tests.
 """

@@ -5,14 +5,15 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from terrace.functions.places import is_position
+from terrace.functions.places import PICKUP, is_position
 from terrace.functions.utc import instant
 from terrace.jobs.common import MARCH, load, new_store, stored
 from terrace.models.anomalies import score_anomalies
 from terrace.models.demand import forecast_demand
-from terrace.models.fares import IS_PRICEABLE, MINUTES, estimate_fares, fare_errors, fit_fare_model
+from terrace.models.fares import estimate_fares, fare_errors, fit_fare_model, is_priceable, with_minutes
 from terrace.models.flows import rank_zones_by_flow
 from terrace.models.hotspots import learn_pickup_areas
 from terrace.models.zones import fit_zone_model, predict_zones, zone_accuracy
@@ -25,9 +26,6 @@ from terrace.tables.folders import lineage_cutter
 
 _log = logging.getLogger(__name__)
 
-_PICKUP = ("pickup_longitude", "pickup_latitude")
-_IS_TRAINING = f"received_at < {instant(MARCH)} AS is_training"
-
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small summary per zone and day, and estimate distinct trips from the summaries alone."""
@@ -53,8 +51,8 @@ def duplicate_trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_fare_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's mean fare per mile after removing, up to ten times, the values beyond three deviations."""
-    measurable = load(spark, data_dir).where(f"{is_measurable()} AND pickup_zip IS NOT NULL")
-    rates = once_per_record(measurable, "pickup_zip", "fare_amount / trip_distance AS rate")
+    measurable = load(spark, data_dir).where(is_measurable()).where("pickup_zip IS NOT NULL")
+    rates = once_per_record(measurable, "pickup_zip", (F.col("fare_amount") / F.col("trip_distance")).alias("rate"))
     with lineage_cutter(spark, "clipping") as cut:
         zones = clipped_means(rates, ["pickup_zip"], "rate", cut, deviations=3.0, max_passes=10)
         named = zones.toDF("pickup_zip", "kept_trips", "removed_trips", "rounds", "avg_fare_per_mile")
@@ -71,9 +69,9 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_zip_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn zones from the pickups before March, and predict them for later ones and those without a zip."""
     store, zones = new_store(spark), load(spark, data_dir, "zip_zones")
-    located = load(spark, data_dir).where(is_position(*_PICKUP))
+    located = load(spark, data_dir).where(is_position(PICKUP))
     with lineage_cutter(spark, "zones") as cut:
-        pickups = cut(once_per_record(located, "pickup_zip", *_PICKUP, _IS_TRAINING))
+        pickups = cut(once_per_record(located, "pickup_zip", *PICKUP, _is_training()))
         model = fit_zone_model(pickups.where("is_training"), zones)
         predicted = predict_zones(pickups.where("NOT is_training OR pickup_zip IS NULL"), model)
         predicted = stored(predicted.select("record_id", "pickup_zip", "predicted_zip"), store, "predicted_zones")
@@ -84,8 +82,8 @@ def missing_zip_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the tariffs from the trips before March, and say what each later trip should have cost."""
-    store, priceable = new_store(spark), load(spark, data_dir).where(IS_PRICEABLE)
-    columns = ("fare_amount", "trip_distance", "rate_code_id", f"{MINUTES} AS minutes", _IS_TRAINING)
+    store, priceable = new_store(spark), with_minutes(load(spark, data_dir).where(is_priceable()))
+    columns = ("fare_amount", "trip_distance", "rate_code_id", "minutes", _is_training())
     with lineage_cutter(spark, "fares") as cut:
         trips = cut(once_per_record(priceable, *columns))
         estimated = estimate_fares(trips.where("NOT is_training"), fit_fare_model(trips.where("is_training")))
@@ -103,7 +101,7 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn twenty pickup areas from the coordinates, with the trips of each."""
-    pickups = once_per_record(load(spark, data_dir).where(is_position(*_PICKUP)), *_PICKUP)
+    pickups = once_per_record(load(spark, data_dir).where(is_position(PICKUP)), *PICKUP)
     with lineage_cutter(spark, "hotspots") as cut:
         return learn_pickup_areas(pickups, cut, areas=20)
 
@@ -112,3 +110,8 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every valid record by how implausible it is, and name the signal that stands out."""
     with lineage_cutter(spark, "anomalies") as cut:
         return stored(score_anomalies(load(spark, data_dir), cut), new_store(spark), "anomaly_scores")
+
+
+def _is_training() -> Column:
+    """The models learn from the records received before March, and are measured on the others."""
+    return (F.col("received_at") < instant(MARCH)).alias("is_training")

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrace.schemas import RECORD_SCHEMA
 from terrace.session import new_shared_path
 from terrace.sources.replay import split_by_time
 from terrace.tables.store import Store
@@ -14,14 +15,17 @@ from terrace.tables.store import Store
 FEBRUARY = datetime(2025, 2, 1, tzinfo=timezone.utc)
 MARCH = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
-TRIP_KEY = ("trip_id",)
+_DECLARED_SCHEMAS = {"raw_trips": RECORD_SCHEMA, "trip_corrections": RECORD_SCHEMA}
 
 
 def load(spark: SparkSession, data_dir: str, table: str = "raw_trips") -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    """Read an input table, with its declared schema if it has one."""
+    reader = spark.read.schema(_DECLARED_SCHEMAS[table]) if table in _DECLARED_SCHEMAS else spark.read
+    return reader.parquet(f"{data_dir}/{table}.parquet")
 
 
 def new_store(spark: SparkSession) -> Store:
+    """An empty store in the session's shared folder."""
     return Store(spark, new_shared_path(spark, "terrace"))
 
 

@@ -7,8 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrace.jobs import duckdb_sql as sql
-from terrace.jobs.common import TRIP_KEY, deliveries, growing_source, labelled, load, new_store
+from terrace.jobs.common import deliveries, growing_source, labelled, load, new_store
 from terrace.operators.cleaning import valid_rows
 from terrace.operators.dedup import keep_latest
 from terrace.operators.metrics import group_metrics
@@ -17,37 +16,18 @@ from terrace.plans.corrections import correct_silver, refresh_stale_zones, with_
 from terrace.plans.layers import GOLD, SILVER
 from terrace.plans.loads import load_with_lookback, newer_than_target
 from terrace.plans.running_totals import GOLD_TOTALS, add_to_metrics, add_to_totals, publish_gold
-from terrace.schemas import ARRIVAL_ORDER, RIDE_KEY, TRIPS, TRIPS_BY_ARRIVAL, TRIPS_WITHOUT_TIME
+from terrace.schemas import ARRIVAL_ORDER, RIDE_KEY, TRIP_KEY, TRIPS, TRIPS_BY_ARRIVAL, TRIPS_WITHOUT_TIME
 from terrace.tables.writers import append_deduplicated, write_gold, write_silver, write_table
 
-_MARKED_TABLES = ("raw_trips", "trip_corrections")
-_MARKED_COLUMNS = ("received_at", "pickup_datetime", "dropoff_datetime")
-
-HIGH_WATER_MARK_SQL = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, '{column}' AS column_name, max({column}) AS latest_timestamp FROM {table}"
-    for table in _MARKED_TABLES
-    for column in _MARKED_COLUMNS
-)
-
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest value of each time column of the trips and of their corrections."""
+    columns = ("received_at", "pickup_datetime", "dropoff_datetime")
     trips, corrections = (
-        latest_timestamps(load(spark, data_dir, table), _MARKED_COLUMNS).selectExpr(f"'{table}' AS table_name", "*")
-        for table in _MARKED_TABLES
+        labelled(latest_timestamps(load(spark, data_dir, table), columns), table_name=table)
+        for table in ("raw_trips", "trip_corrections")
     )
-    return trips.union(corrections)
-
-
-def _after_mark(number: int) -> str:
-    mark = f"(SELECT max(pickup_datetime) FROM after_{number - 1})"
-    return f"""SELECT * FROM after_{number - 1} UNION ALL SELECT *, {number} FROM raw_trips
-        WHERE {sql.DELIVERY} <= {number} AND ({mark} IS NULL OR pickup_datetime > {mark})"""
-
-
-INCREMENTAL_LOAD_BY_MARK_SQL = f"""
-    WITH after_1 AS (SELECT *, 1 AS load_number FROM raw_trips WHERE {sql.DELIVERY} = 1), after_2 AS ({_after_mark(2)})
-    {_after_mark(3)}"""
+    return trips.union(corrections).select("table_name", "column_name", "latest_timestamp")
 
 
 def incremental_load_by_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,19 +38,6 @@ def incremental_load_by_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
-def _within_lookback(number: int) -> str:
-    mark = f"(SELECT max(epoch_us(pickup_datetime)) FROM after_{number - 1} WHERE pickup_datetime <= received_at)"
-    return f"""SELECT * FROM after_{number - 1} UNION ALL
-        SELECT *, {number} FROM {sql.RECORDS} ANTI JOIN after_{number - 1} USING (record_id)
-        WHERE {sql.DELIVERY} <= {number} AND ({mark} IS NULL OR epoch_us(pickup_datetime) >= {mark} - 259200000000)"""
-
-
-INCREMENTAL_LOAD_WITH_LOOKBACK_SQL = f"""
-    WITH after_1 AS (SELECT *, 1 AS load_number FROM {sql.RECORDS} WHERE {sql.DELIVERY} = 1),
-    after_2 AS ({_within_lookback(2)})
-    {_within_lookback(3)}"""
-
-
 def incremental_load_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each delivery, append the missing records from 72 hours before the latest credible pickup on."""
     target = new_store(spark).table("trips")
@@ -86,10 +53,6 @@ def incremental_load_with_lookback(spark: SparkSession, data_dir: str) -> DataFr
     return target.read()
 
 
-APPEND_DEDUP_WITHIN_BATCH_SQL = f"""
-    SELECT *, {sql.DELIVERY} AS load_number FROM {sql.latest("raw_trips", f"trip_id, {sql.DELIVERY}")}"""
-
-
 def append_dedup_within_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each delivery's latest row per trip, without looking at what the table holds."""
     target = new_store(spark).table("trips")
@@ -98,11 +61,6 @@ def append_dedup_within_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
-APPEND_DEDUP_AGAINST_TARGET_SQL = f"""
-    SELECT * EXCLUDE (load_number), load_number AS delivery_number FROM ({APPEND_DEDUP_WITHIN_BATCH_SQL})
-    QUALIFY load_number = min(load_number) OVER (PARTITION BY trip_id)"""
-
-
 def append_dedup_against_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append only the trips that the table lacks, so that delivery 2 can be loaded twice."""
     target, batches = new_store(spark).table("trips"), deliveries(load(spark, data_dir))
@@ -112,18 +70,11 @@ def append_dedup_against_target(spark: SparkSession, data_dir: str) -> DataFrame
     return target.read()
 
 
-DEDUP_KEEP_LATEST_SQL = f"SELECT * FROM {sql.latest('raw_trips')}"
-
-
 def dedup_keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest row of each trip."""
     return keep_latest(load(spark, data_dir), TRIP_KEY)
 
 
-SILVER_OVERWRITE_DEDUP_COMPOSITE_SQL = f"""
-    SELECT *, {sql.ratio()} AS fare_per_mile FROM {sql.latest("raw_trips", ", ".join(RIDE_KEY), sql.VALID)}"""
-
-
 def silver_overwrite_dedup_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver, then replace it by its own rows reduced to the latest one per ride."""
     silver = new_store(spark).table(SILVER)
@@ -132,9 +83,6 @@ def silver_overwrite_dedup_composite(spark: SparkSession, data_dir: str) -> Data
     return silver.read()
 
 
-GOLD_INCREMENTAL_STATE_SQL = sql.gold("raw_trips", sql.VALID, "received_at")
-
-
 def gold_incremental_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each delivery to stored totals and publish gold. Delivery 2 is offered twice and counts once."""
     store, batches = new_store(spark), deliveries(valid_rows(load(spark, data_dir)))
@@ -144,16 +92,6 @@ def gold_incremental_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(GOLD)
 
 
-GOLD_AFFECTED_ZONE_REFRESH_SQL = f"""
-    WITH corrections AS {sql.latest("trip_corrections", where="trip_id IS NOT NULL")},
-    first_silver AS (SELECT * FROM {sql.latest("raw_trips", where="trip_id IS NOT NULL")} WHERE {sql.VALID}),
-    entered AS (SELECT * FROM corrections WHERE {sql.VALID}),
-    silver AS (SELECT * FROM first_silver ANTI JOIN corrections USING (trip_id) UNION ALL SELECT * FROM entered),
-    affected AS (
-        SELECT pickup_zip FROM first_silver SEMI JOIN corrections USING (trip_id) UNION SELECT pickup_zip FROM entered)
-    SELECT *, pickup_zip IN (SELECT pickup_zip FROM affected) AS refreshed FROM ({sql.gold("silver")})"""
-
-
 def gold_affected_zone_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the corrections to stored silver, and recompute only the zones that rows left or entered."""
     store = new_store(spark)
@@ -168,12 +106,6 @@ def gold_affected_zone_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(GOLD)
 
 
-GOLD_DAILY_ZONE_MERGE_SQL = f"""
-    SELECT {sql.utc_date("pickup_datetime")} AS pickup_date, pickup_zip, {sql.metrics()},
-        max({sql.DELIVERY}) AS last_delivery
-    FROM raw_trips WHERE {sql.VALID} AND pickup_datetime IS NOT NULL GROUP BY 1, 2"""
-
-
 def gold_daily_zone_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep metrics per pickup day and zone, revising the earlier days that late trips belong to."""
     daily = new_store(spark).table("daily_zone_metrics")

@@ -37,35 +37,11 @@ def landed_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(GOLD)
 
 
-_CONVERSIONS = {
-    "string": "{0}",
-    "int": "CASE WHEN regexp_full_match({0}, '[+-]?[0-9]+') THEN TRY_CAST({0} AS INT) END",
-    "double": """CASE WHEN regexp_full_match({0}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
-        AND isfinite(TRY_CAST({0} AS DOUBLE)) THEN TRY_CAST({0} AS DOUBLE) END""",
-    "timestamp": r"""CASE WHEN regexp_full_match({0}, '\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)?')
-        AND {0}[12:13] < '24' THEN TRY_CAST({0} || IF(length({0}) = 19, 'Z', '') AS TIMESTAMPTZ) END""",
-}
-_TEXT = {column.name: f"nullif(trim(source.{column.name}, ' '), '')" for column in TRIP_SCHEMA}
-_TYPED = {c.name: _CONVERSIONS[c.dataType.simpleString()].format(f"({_TEXT[c.name]})") for c in TRIP_SCHEMA}
-
-STANDARDIZE_TRIP_TYPES_SQL = f"""
-    SELECT record_id, {", ".join(f"{value} AS {name}" for name, value in _TYPED.items())}, received_at,
-        {" + ".join(f"CAST({_TEXT[name]} IS NOT NULL AND {_TYPED[name]} IS NULL AS INT)" for name in _TEXT)}
-        AS bad_values
-    FROM text_trips AS source"""
-
-
 def standardize_trip_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the all-text export with the declared types, counting each row's values that do not convert."""
     return stored(standardize_types(load(spark, data_dir, "text_trips"), TRIP_SCHEMA), new_store(spark), "typed_trips")
 
 
-APPEND_SCHEMA_EVOLUTION_SQL = """
-    SELECT *, 1 AS load_number FROM raw_trips
-    UNION ALL BY NAME SELECT *, 2 AS load_number FROM booked_trips
-    UNION ALL BY NAME SELECT *, 3 AS load_number FROM trip_corrections"""
-
-
 def append_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append three sources with differing columns to one bronze table, which widens as needed."""
     bronze = new_store(spark).table(BRONZE)

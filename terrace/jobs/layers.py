@@ -6,9 +6,9 @@ from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from terrace.jobs import duckdb_sql as sql
-from terrace.jobs.common import TRIP_KEY, deliveries, growing_source, load, new_store, run_time
+from terrace.jobs.common import deliveries, growing_source, labelled, load, new_store, run_time
 from terrace.operators.cleaning import clean
 from terrace.operators.expectations import DROP, TRIP_EXPECTATIONS, Expectation
 from terrace.operators.metrics import by_revenue, group_metrics
@@ -18,12 +18,10 @@ from terrace.plans.datasets import Dataset, refresh_datasets
 from terrace.plans.full_refresh import refresh_layers
 from terrace.plans.incremental_run import update_layers, update_silver
 from terrace.plans.layers import BRONZE, GOLD, REPORTING, SILVER
-from terrace.schemas import TRIPS_BY_ARRIVAL, Fact
+from terrace.schemas import TRIP_KEY, TRIPS_BY_ARRIVAL, Fact
 from terrace.sources.named import read_stamped
 from terrace.tables.writers import write_bronze, write_gold
 
-BRONZE_INGEST_SQL = f"SELECT *, {sql.run_time(sql.DELIVERY)} AS ingestion_timestamp FROM raw_trips"
-
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each delivery to bronze as it is, stamped with the time of its run."""
@@ -33,11 +31,6 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.read()
 
 
-SILVER_BUILD_SQL = f"""
-    SELECT *, {sql.run_time(1)} AS ingestion_timestamp, {sql.ratio()} AS fare_per_mile, {sql.run_time(2)} AS updated_at
-    FROM raw_trips WHERE {sql.VALID}"""
-
-
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean stored bronze into silver a day after it was loaded, recording the expectation counts."""
     store = new_store(spark)
@@ -46,11 +39,6 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(SILVER)
 
 
-GOLD_ZONE_METRICS_SQL = f"""
-    SELECT *, CAST(rank() OVER (ORDER BY total_revenue DESC) AS INT) AS revenue_rank
-    FROM ({sql.gold("raw_trips", sql.CLEAN, "received_at")})"""
-
-
 def gold_zone_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store trips, revenue and averages per pickup zone, and return the zones ranked by revenue."""
     gold = new_store(spark).table(GOLD)
@@ -58,9 +46,6 @@ def gold_zone_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_revenue(with_descending_rank(gold.read(), "total_revenue", "revenue_rank"))
 
 
-MEDALLION_FULL_REFRESH_SQL = sql.gold("raw_trips", sql.VALID, sql.run_time(1))
-
-
 def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all four layers from the whole source, and return reporting."""
     store = new_store(spark)
@@ -68,11 +53,6 @@ def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(REPORTING)
 
 
-MEDALLION_INCREMENTAL_RUNS_SQL = sql.gold(
-    sql.latest("raw_trips", where=sql.VALID, direction="ASC"), time=sql.run_time(sql.DELIVERY)
-)
-
-
 def medallion_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled job after each delivery and once more with nothing new, and return reporting."""
     store, trips = new_store(spark), load(spark, data_dir)
@@ -81,14 +61,6 @@ def medallion_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(REPORTING)
 
 
-MEDALLION_MERGE_RUN_SQL = f"""
-    WITH corrections AS {sql.latest("trip_corrections", where=sql.VALID)},
-    silver AS (
-        SELECT *, 1 AS run FROM {sql.latest("raw_trips", where=sql.VALID)} ANTI JOIN corrections USING (trip_id)
-        UNION ALL SELECT *, 2 FROM corrections)
-    {sql.gold("silver", time=sql.run_time("run"))}"""
-
-
 def medallion_merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the trips and, a day later, their corrections into the layers, and return reporting."""
     store = new_store(spark)
@@ -116,13 +88,6 @@ ORDER_LINE_EXPECTATIONS = (
     Expectation("has_supplier", "l_suppkey IS NOT NULL", DROP),
 )
 
-GENERIC_LAYERS_LINEITEM_SQL = f"""
-    SELECT l_suppkey, count(*) AS total_lines, {sql.total("l_extendedprice")} AS total_revenue,
-        {sql.mean("l_extendedprice")} AS avg_price,
-        {sql.mean(sql.ratio("l_extendedprice", "l_quantity"))} AS avg_unit_price,
-        {sql.mean("l_quantity")} AS avg_quantity, max(l_shipdate) AS last_shipped
-    FROM lineitem WHERE l_suppkey IS NOT NULL AND l_extendedprice > 0 AND l_quantity > 0 GROUP BY l_suppkey"""
-
 
 def generic_layers_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same layered job on order lines, and return gold per supplier."""
@@ -131,15 +96,6 @@ def generic_layers_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(GOLD)
 
 
-REFRESH_DEPENDENT_DATASETS_SQL = f"""
-    WITH zones AS (SELECT DISTINCT pickup_zip FROM raw_trips WHERE {sql.CLEAN})
-    SELECT 'bronze' AS dataset, 1 AS built_in_run, count(*) AS rows_before, count(*) AS rows_after FROM raw_trips
-    UNION ALL SELECT 'vendor_counts', 1, count(*), count(*) FROM (SELECT DISTINCT vendor_id FROM raw_trips)
-    UNION ALL SELECT 'silver', 2, count(*), count(pickup_zip) FROM raw_trips WHERE {sql.CLEAN}
-    UNION ALL SELECT 'gold', 2, count(*), count(pickup_zip) FROM zones
-    UNION ALL SELECT 'reporting', 2, count(*), count(pickup_zip) FROM zones"""
-
-
 def refresh_dependent_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build five datasets, tighten silver's rules, and show which tables the second run rebuilt."""
     store, trips = new_store(spark), load(spark, data_dir)
@@ -157,12 +113,12 @@ def refresh_dependent_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def compare(name: str) -> DataFrame:
         table = store.table(name)
-        before, after = table.read(first_versions[name]).selectExpr("1 AS run"), table.read().selectExpr("2 AS run")
-        return before.union(after).selectExpr(
-            f"'{name}' AS dataset",
-            f"{table.current().notes['run']} AS built_in_run",
-            "count_if(run = 1) AS rows_before",
-            "count_if(run = 2) AS rows_after",
+        both = labelled(table.read(first_versions[name]), is_before=True).union(labelled(table.read(), is_before=False))
+        return both.select(
+            F.lit(name).alias("dataset"),
+            F.lit(table.current().notes["run"]).alias("built_in_run"),
+            F.count_if("is_before").alias("rows_before"),
+            F.count_if(~F.col("is_before")).alias("rows_after"),
         )
 
     return reduce(DataFrame.union, map(compare, first_versions))

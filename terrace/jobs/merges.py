@@ -7,23 +7,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.jobs import duckdb_sql as sql
-from terrace.jobs.common import TRIP_KEY, deliveries, labelled, load, new_store, run_time
+from terrace.jobs.common import deliveries, labelled, load, new_store, run_time
 from terrace.operators.changes import ambiguous_keys
 from terrace.operators.cleaning import clean, to_silver
 from terrace.operators.dedup import keep_latest
 from terrace.plans.corrections import upsert_with_audit, with_pickup_date
 from terrace.plans.layers import BRONZE, SILVER
 from terrace.plans.running_totals import add_to_metrics
-from terrace.schemas import TRIP_SCHEMA, TRIPS
+from terrace.schemas import TRIP_KEY, TRIPS
 from terrace.tables.definition import Definition
 from terrace.tables.merge import AmbiguousMergeError, upsert
 from terrace.tables.writers import write_bronze, write_silver, write_table
 
-BRONZE_MERGE_INSERT_ONLY_SQL = """
-    SELECT *, 1 AS load_number FROM raw_trips
-    UNION ALL SELECT *, 2 FROM trip_corrections ANTI JOIN raw_trips USING (trip_id)"""
-
 
 def bronze_merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the corrections into bronze, adding unknown trips and leaving known ones untouched."""
@@ -34,13 +29,6 @@ def bronze_merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.read()
 
 
-SILVER_MERGE_UPSERT_SQL = f"""
-    WITH source AS {sql.latest("trip_corrections", where=sql.VALID)}
-    SELECT *, {sql.ratio()} AS fare_per_mile, {sql.run_time(1)} AS updated_at
-    FROM {sql.latest("raw_trips", where=sql.VALID)} ANTI JOIN source USING (trip_id)
-    UNION ALL SELECT *, {sql.ratio()}, {sql.run_time(2)} FROM source"""
-
-
 def silver_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each trip's latest valid correction into silver, a day after silver was written."""
     silver = new_store(spark).table(SILVER)
@@ -50,35 +38,17 @@ def silver_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read()
 
 
-_BILLED = ("fare_amount", "tip_amount", "total_amount")
-
-MERGE_SELECTED_COLUMNS_SQL = f"""
-    WITH source AS {sql.latest("trip_corrections")}
-    SELECT target.* REPLACE (
-        {", ".join(f"IF(source.trip_id IS NULL, target.{name}, source.{name}) AS {name}" for name in _BILLED)})
-    FROM raw_trips AS target LEFT JOIN source ON target.trip_id = source.trip_id
-    UNION ALL BY NAME
-    SELECT record_id, trip_id, pickup_zip, received_at, {", ".join(_BILLED)}
-    FROM source ANTI JOIN raw_trips USING (trip_id)"""
-
-
 def merge_selected_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take only the billed amounts from the corrections, and insert unknown trips with few columns."""
     target = new_store(spark).table("trips")
     trips, corrections = _trips_and_corrections(spark, data_dir)
     write_table(trips, target)
-    inserted = (*_BILLED, "record_id", "trip_id", "pickup_zip", "received_at")
-    upsert(target, keep_latest(corrections, TRIP_KEY), TRIP_KEY, update=_BILLED, insert=inserted)
+    billed = ("fare_amount", "tip_amount", "total_amount")
+    inserted = (*billed, "record_id", "trip_id", "pickup_zip", "received_at")
+    upsert(target, keep_latest(corrections, TRIP_KEY), TRIP_KEY, update=billed, insert=inserted)
     return target.read()
 
 
-MERGE_COMPOSITE_KEY_SQL = f"""
-    WITH source AS {sql.latest("trip_corrections", "vendor_id, trip_id")}
-    SELECT *, 1 AS load_number
-    FROM {sql.latest("raw_trips", "vendor_id, trip_id")} ANTI JOIN source USING (vendor_id, trip_id)
-    UNION ALL SELECT *, 2 FROM source"""
-
-
 def merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert on vendor and trip id together, since vendors can reuse each other's ids."""
     target, keys = new_store(spark).table("trips"), ["vendor_id", "trip_id"]
@@ -88,12 +58,6 @@ def merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
-MERGE_NULL_SAFE_ROUTES_SQL = f"""
-    SELECT pickup_zip, dropoff_zip, count(*) AS total_trips, {sql.total()} AS total_revenue,
-        max({sql.DELIVERY}) AS last_delivery
-    FROM raw_trips WHERE {sql.CLEAN} GROUP BY 1, 2"""
-
-
 def merge_null_safe_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep totals per route with merges in which null zips match, so that each route has one row."""
     routes = new_store(spark).table("routes")
@@ -103,12 +67,6 @@ def merge_null_safe_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.read().select(*fact.group, fact.count, fact.total, fact.latest)
 
 
-MERGE_AMBIGUITY_GUARD_SQL = """
-    SELECT trip_id, source_rows, target_rows
-    FROM (SELECT trip_id, count(*) AS source_rows FROM trip_corrections GROUP BY trip_id HAVING count(*) > 1)
-    JOIN (SELECT trip_id, count(*) AS target_rows FROM raw_trips GROUP BY trip_id) USING (trip_id)"""
-
-
 def merge_ambiguity_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to upsert the corrections as they are, and return the keys for which the merge was refused."""
     target = new_store(spark).table("trips")
@@ -121,13 +79,6 @@ def merge_ambiguity_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return ambiguous_keys(trips, corrections, TRIP_KEY)
 
 
-MERGE_PARTITIONED_TARGET_SQL = f"""
-    WITH source AS {sql.latest("trip_corrections", where="trip_id IS NOT NULL")}
-    SELECT *, {sql.utc_date("pickup_datetime")} AS pickup_date, 0 AS last_delivery
-    FROM {sql.latest("raw_trips", where="trip_id IS NOT NULL")} ANTI JOIN source USING (trip_id)
-    UNION ALL SELECT *, {sql.utc_date("pickup_datetime")}, {sql.DELIVERY} FROM source"""
-
-
 def merge_partitioned_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each delivery of corrections into a table partitioned by pickup day, moving trips between days."""
     target = new_store(spark).table("trips")
@@ -144,17 +95,6 @@ def merge_partitioned_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
-_DIFFERENCES = ", ".join(f"IF(source.{c} IS DISTINCT FROM target.{c}, '{c}', NULL)" for c in TRIP_SCHEMA.names)
-
-MERGE_CHANGE_AUDIT_SQL = f"""
-    SELECT source.trip_id, source.record_id,
-        CASE WHEN target.trip_id IS NULL THEN 'inserted' WHEN coalesce({_DIFFERENCES}) IS NULL THEN 'unchanged'
-            ELSE 'updated' END AS change_type,
-        IF(change_type = 'updated', concat_ws(',', {_DIFFERENCES}), NULL) AS changed_columns
-    FROM {sql.latest("trip_corrections")} AS source
-    LEFT JOIN {sql.latest("raw_trips")} AS target ON source.trip_id = target.trip_id"""
-
-
 def merge_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the corrections, and return what each one did: inserted, updated in which columns, or nothing."""
     store = new_store(spark)
@@ -164,13 +104,6 @@ def merge_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("audit")
 
 
-GENERIC_UPSERT_ORDERS_SQL = """
-    SELECT coalesce(o_orderkey, l_orderkey) AS o_orderkey, o_custkey, o_orderstatus,
-        IF(l_orderkey IS NULL, o_totalprice, line_total) AS o_totalprice, o_orderdate, o_orderpriority
-    FROM orders FULL JOIN (SELECT l_orderkey, sum(l_extendedprice) AS line_total FROM lineitem GROUP BY l_orderkey)
-    ON o_orderkey = l_orderkey"""
-
-
 def generic_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert order totals, recomputed from their lines, into a stored copy of the orders."""
     orders = new_store(spark).table("orders")

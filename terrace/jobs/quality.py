@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.utc import utc_date
-from terrace.jobs import duckdb_sql as sql
-from terrace.jobs.common import TRIP_KEY, load, new_store, run_time
+from terrace.jobs.common import load, new_store, run_time
 from terrace.operators.cleaning import clean, to_silver
 from terrace.operators.expectations import TRIP_EXPECTATIONS, enforce
 from terrace.operators.joins import join_on
@@ -23,18 +22,10 @@ from terrace.plans.quality import (
     split_off_quarantine,
 )
 from terrace.plans.run_log import expectation_history, expectation_notes
-from terrace.schemas import ARRIVAL_ORDER, RECORD_SCHEMA
+from terrace.schemas import ARRIVAL_ORDER, TRIP_KEY
 from terrace.sources.named import read_stamped
 from terrace.tables.writers import write_bronze, write_gold, write_silver
 
-EXPECTATION_METRICS_SQL = " UNION ALL ".join(
-    f"""SELECT '{stage}' AS stage, '{name}' AS expectation, '{action}' AS action,
-            count(*) FILTER ({condition}) AS passed_rows, count(*) FILTER (({condition}) IS NOT TRUE) AS failed_rows
-        FROM raw_trips WHERE {rows}"""
-    for stage, rows in (("bronze", "true"), ("cleaned", sql.CLEAN))
-    for name, condition, action in sql.EXPECTATIONS
-)
-
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver, and return the expectation counts stored with it, from before and after cleaning."""
@@ -45,12 +36,6 @@ def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return expectation_history(silver).drop("version", "committed_at")
 
 
-EXPECTATION_QUARANTINE_SQL = f"""
-    SELECT *, concat_ws(',', {", ".join(f"IF({test}, NULL, '{name}')" for name, test, _ in sql.EXPECTATIONS)})
-        AS failed_rules
-    FROM raw_trips WHERE {sql.VALID} IS NOT TRUE"""
-
-
 def expectation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the source into silver and quarantine, and return quarantine with the rules each row broke."""
     store = new_store(spark)
@@ -58,31 +43,15 @@ def expectation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(QUARANTINE)
 
 
-EXPECTATION_GATE_BY_DELIVERY_SQL = f"""
-    SELECT {sql.utc_date("received_at")} AS received_date, vendor_id, count(*) AS total_rows,
-        count(*) FILTER ({sql.VALID} IS NOT TRUE) AS failed_rows, 5 * failed_rows <= total_rows AS accepted,
-        IF(accepted, total_rows - failed_rows, 0) AS silver_rows
-    FROM raw_trips GROUP BY 1, 2"""
-
-
 def expectation_gate_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold back each vendor's day in which over a fifth of the rows fail, and report on every delivery."""
     store, delivery = new_store(spark), ["received_date", "vendor_id"]
-    trips = load(spark, data_dir).withColumn("received_date", F.expr(utc_date("received_at")))
+    trips = load(spark, data_dir).withColumn("received_date", utc_date("received_at"))
     gate_deliveries(trips, store, delivery, allowed_failure_share=0.2)
-    admitted = store.read(SILVER).groupBy(*delivery).agg(F.expr("count(1) AS silver_rows"))
+    admitted = store.read(SILVER).groupBy(*delivery).agg(F.count("*").alias("silver_rows"))
     return join_on(store.read(VERDICTS), admitted, delivery, "left", null_safe=True).fillna({"silver_rows": 0})
 
 
-QUARANTINE_REPLAY_SQL = f"""
-    SELECT held.record_id, held.trip_id,
-        CASE WHEN fix.record_id IS NULL THEN 'no_correction' WHEN {sql.VALID} THEN 'released'
-            ELSE 'still_invalid' END AS outcome,
-        fix.record_id AS correction_id, fare_amount, trip_distance, pickup_zip
-    FROM (SELECT record_id, trip_id FROM {sql.RECORDS} WHERE {sql.VALID} IS NOT TRUE) AS held
-    LEFT JOIN {sql.latest("trip_corrections")} AS fix ON held.trip_id = fix.trip_id AND fix.trip_id <> ''"""
-
-
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release the quarantined trips that corrections repair, and return each record's outcome.
 
@@ -95,16 +64,6 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes
 
 
-LAYER_RECONCILIATION_SQL = f"""
-    SELECT pickup_zip, count(*) AS bronze_rows, count(*) FILTER ({sql.CLEAN} IS NOT TRUE) AS dropped_invalid,
-        count(*) FILTER ({sql.CLEAN} AND pickup_zip IS NULL) AS dropped_no_zip,
-        count(*) FILTER ({sql.VALID} AND place > 1) AS dropped_duplicate,
-        count(*) FILTER ({sql.VALID} AND place = 1) AS silver_rows, silver_rows AS gold_trips
-    FROM (SELECT *, row_number() OVER (PARTITION BY trip_id, {sql.VALID} ORDER BY received_at DESC, record_id DESC)
-        AS place FROM raw_trips)
-    GROUP BY pickup_zip"""
-
-
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build deduplicated layers, and account per zone for every bronze row across them."""
     store = new_store(spark)
@@ -115,44 +74,16 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_layers(store, TRIP_KEY)
 
 
-_UNUSABLE = {"double": "NOT isfinite({})", "string": "trim({}, ' ') = ''"}
-
-SOURCE_COLUMN_PROFILE_SQL = " UNION ALL ".join(
-    f"""SELECT '{column.name}' AS column_name, count(*) AS total_rows, count(*) - count({column.name}) AS null_rows,
-            count(*) FILTER ({_UNUSABLE.get(column.dataType.simpleString(), "false").format(column.name)})
-                AS unusable_rows,
-            count(DISTINCT {column.name}) AS distinct_values
-        FROM raw_trips"""
-    for column in RECORD_SCHEMA
-)
-
-
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls, unusable values and distinct values of every source column."""
     return profile_columns(load(spark, data_dir))
 
 
-DUPLICATE_KEY_AUDIT_SQL = f"""
-    SELECT trip_id, count(*) AS row_count, count(DISTINCT record_id) AS record_count,
-        count(DISTINCT row({sql.TRIP_COLUMNS})) AS version_count,
-        min(received_at) AS first_received, max(received_at) AS last_received
-    FROM raw_trips GROUP BY trip_id HAVING count(*) > 1"""
-
-
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated trip ids, telling harmless copies from conflicting versions."""
     return audit_repeated_keys(load(spark, data_dir), TRIP_KEY)
 
 
-LATE_ARRIVAL_REPORT_SQL = f"""
-    SELECT vendor_id,
-        CASE WHEN hours IS NULL THEN 'unknown' WHEN hours < 0 THEN 'future' WHEN hours <= 1 THEN 'hour'
-            WHEN hours <= 24 THEN 'day' WHEN hours <= 72 THEN 'three_days' ELSE 'later' END AS delay_band,
-        count(*) AS record_count, count(*) / sum(count(*)) OVER (PARTITION BY vendor_id) AS vendor_share
-    FROM (SELECT vendor_id, (epoch_us(received_at) - epoch_us(pickup_datetime)) / 3.6e9 AS hours FROM {sql.RECORDS})
-    GROUP BY 1, 2"""
-
-
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per vendor how late records arrive, as a guide to lookbacks and lateness limits."""
     return arrival_delays(load(spark, data_dir))

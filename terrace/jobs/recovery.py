@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from terrace.jobs import duckdb_sql as sql
 from terrace.jobs.common import growing_source, load, new_store, run_time
 from terrace.plans.incremental_run import update_layers
 from terrace.plans.layers import BRONZE, GOLD, REPORTING, SILVER
 from terrace.tables.store import Store
-from terrace.tables.table import Table, Version
+from terrace.tables.table import Table
+from terrace.tables.versions import Notes, Version
 
 
 class RunStoppedError(RuntimeError):
@@ -23,15 +23,15 @@ class RunStoppedError(RuntimeError):
 class StopsAfterWrite(Table):
     """Ends the run as soon as a write to this table is published."""
 
-    def _publish(self, state: Version, operation: str, notes: Mapping[str, object] | None = None) -> None:
-        super()._publish(state, operation, notes)
+    def publish(self, state: Version, operation: str, notes: Notes | None = None) -> Version:
+        super().publish(state, operation, notes)
         raise RunStoppedError(f"stopped after writing {self.name}")
 
 
 class StopsDuringWrite(Table):
     """Ends the run when a write to this table has stored its files but has not published them."""
 
-    def _publish(self, state: Version, operation: str, notes: Mapping[str, object] | None = None) -> None:
+    def publish(self, state: Version, operation: str, notes: Notes | None = None) -> Version:
         raise RunStoppedError(f"stopped while writing {self.name}")
 
 
@@ -46,19 +46,6 @@ class StoppingStore(Store):
         return self._stopping if name == self._stopping.name else super().table(name)
 
 
-MEDALLION_RESTART_AFTER_STOP_SQL = " UNION ALL ".join(
-    f"""SELECT {number} AS run_number, '{layer}' AS layer, {rows} AS row_count, count(*) AS trip_count
-        FROM raw_trips WHERE {sql.DELIVERY} <= {number} AND {condition}"""
-    for number in (1, 2, 3)
-    for layer, rows, condition in (
-        (BRONZE, "count(*)", "true"),
-        (SILVER, "count(*)", sql.VALID),
-        (GOLD, "count(DISTINCT pickup_zip)", sql.VALID),
-        (REPORTING, "count(DISTINCT pickup_zip)", sql.VALID),
-    )
-)
-
-
 def medallion_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop run 2 between bronze and silver and run 3 while it writes gold; count each layer after each run."""
     root = new_store(spark).root
@@ -70,11 +57,15 @@ def medallion_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFram
                 update_layers(source, StoppingStore(Store(spark, root), *stops[number]), run_time(number), keys=())
         store = Store(spark, root)
         update_layers(source, store, run_time(number), keys=())
-        for layer in (BRONZE, SILVER, GOLD, REPORTING):
-            trips = "count(1)" if layer in (BRONZE, SILVER) else "coalesce(sum(total_trips), 0)"
-            counts.append(
-                store.read(layer).selectExpr(
-                    f"{number} AS run_number", f"'{layer}' AS layer", "count(1) AS row_count", f"{trips} AS trip_count"
-                )
-            )
+        counts.extend(_count_layer(store, layer, number) for layer in (BRONZE, SILVER, GOLD, REPORTING))
     return reduce(DataFrame.union, counts)
+
+
+def _count_layer(store: Store, layer: str, run_number: int) -> DataFrame:
+    trips = F.count("*") if layer in (BRONZE, SILVER) else F.zeroifnull(F.sum("total_trips"))
+    return store.read(layer).select(
+        F.lit(run_number).alias("run_number"),
+        F.lit(layer).alias("layer"),
+        F.count("*").alias("row_count"),
+        trips.alias("trip_count"),
+    )

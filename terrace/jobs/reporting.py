@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrace.jobs import duckdb_sql as sql
 from terrace.jobs.common import MARCH, deliveries, load, new_store, stored
 from terrace.operators.cleaning import clean, valid_rows
 from terrace.operators.metrics import finish_totals, group_metrics
@@ -15,8 +14,6 @@ from terrace.schemas import TRIPS_BY_ARRIVAL
 from terrace.sources.replay import split_by_time
 from terrace.tables.writers import export_table, write_gold, write_reporting
 
-REPORTING_OVERWRITE_SQL = sql.gold("raw_trips", f"{sql.VALID} AND {sql.DELIVERY} = 3", "received_at")
-
 
 def reporting_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the metrics of the time before March, then replace them by those of the time since."""
@@ -27,12 +24,6 @@ def reporting_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(REPORTING)
 
 
-REPORTING_MERGE_BY_ZONE_SQL = f"""
-    WITH target AS ({sql.gold("raw_trips", f"{sql.CLEAN} AND {sql.DELIVERY} < 3", "received_at")}),
-    source AS ({sql.gold("raw_trips", f"{sql.CLEAN} AND {sql.DELIVERY} = 3", "received_at")})
-    SELECT * FROM target ANTI JOIN source USING (pickup_zip) UNION ALL SELECT * FROM source"""
-
-
 def reporting_merge_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the metrics since March into gold and reporting, keeping the zones that have had no trips since."""
     store = new_store(spark)
@@ -47,13 +38,6 @@ def reporting_merge_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.read()
 
 
-REPORTING_SNAPSHOT_APPEND_SQL = " UNION ALL ".join(
-    f"""SELECT {number} AS run_number, *
-        FROM ({sql.gold("raw_trips", f"{sql.VALID} AND {sql.DELIVERY} <= {number}", "received_at")})"""
-    for number in (1, 2, 3)
-)
-
-
 def reporting_snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each delivery, append the metrics so far to reporting, as a history of what was published."""
     store = new_store(spark)
@@ -64,9 +48,6 @@ def reporting_snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(REPORTING)
 
 
-GOLD_EXPORT_BY_ZONE_SQL = sql.gold("raw_trips", sql.CLEAN, "received_at")
-
-
 def gold_export_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the zone metrics with one folder per zone, and return the export as read back."""
     export = new_store(spark).table("gold_export")
@@ -74,30 +55,11 @@ def gold_export_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read()
 
 
-TOP_ZONES_PER_DAY_SQL = f"""
-    SELECT pickup_date,
-        CAST(row_number() OVER (PARTITION BY pickup_date ORDER BY total_revenue DESC, pickup_zip) AS INT)
-            AS revenue_rank,
-        pickup_zip, total_trips, total_revenue
-    FROM (
-        SELECT {sql.utc_date("pickup_datetime")} AS pickup_date, pickup_zip, count(*) AS total_trips,
-            {sql.total()} AS total_revenue
-        FROM {sql.RECORDS} WHERE {sql.MEASURABLE} AND pickup_datetime IS NOT NULL GROUP BY 1, 2)
-    QUALIFY revenue_rank <= 10"""
-
-
 def top_zones_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten pickup zones with the highest revenue."""
     return top_zones_by_day(load(spark, data_dir), top=10)
 
 
-REPORTING_DISTRICT_ROLLUP_SQL = f"""
-    SELECT ['zone', 'district', NULL, 'city'][1 + grouping(district, pickup_zip)] AS area_level, district, pickup_zip,
-        count(*) AS total_trips, {sql.total()} AS total_revenue, avg(fare_amount) AS avg_fare
-    FROM {sql.RECORDS} LEFT JOIN zip_zones ON zip = pickup_zip
-    WHERE {sql.MEASURABLE} GROUP BY ROLLUP (district, pickup_zip) HAVING count(*) > 0"""
-
-
 def reporting_district_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish trips and revenue per zone, per district and for the whole city."""
     rollup = district_rollup(load(spark, data_dir), load(spark, data_dir, "zip_zones"))

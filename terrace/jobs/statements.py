@@ -6,9 +6,8 @@ import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from terrace.functions.sqltext import literal
-from terrace.jobs import duckdb_sql as sql
 from terrace.jobs.common import load, new_store, run_time
 from terrace.operators.cleaning import clean_sql
 from terrace.operators.metrics import by_revenue
@@ -19,20 +18,6 @@ from terrace.sources.named import read_stamped
 from terrace.tables.ddl import execute_ddl
 from terrace.tables.writers import write_bronze
 
-CREATE_LAYER_TABLES_SQL = """
-    WITH source AS (
-        SELECT list(column_name || ' ' || CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
-            ELSE lower(split_part(column_type, ' ', 1)) END) || ['ingestion_timestamp timestamp'] AS bronze
-        FROM (DESCRIBE raw_trips)),
-    layers AS (
-        SELECT 'bronze' AS layer, bronze AS entries, (SELECT count(*) FROM raw_trips) AS table_rows FROM source
-        UNION ALL SELECT 'silver', bronze || ['fare_per_mile double', 'updated_at timestamp'], 0 FROM source
-        UNION ALL SELECT 'gold', ['pickup_zip string', 'total_trips bigint', 'total_revenue double', 'avg_fare double',
-            'avg_fare_per_mile double', 'avg_trip_distance double', 'last_updated timestamp'], 0)
-    SELECT layer, split_part(entry, ' ', 1) AS column_name, CAST(ordinal AS INT) AS ordinal,
-        split_part(entry, ' ', 2) AS data_type, true AS is_nullable, table_rows
-    FROM (SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1) AS ordinal FROM layers)"""
-
 
 def create_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the layers from DDL, load bronze, run the DDL again, and describe every stored column."""
@@ -43,22 +28,19 @@ def create_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def describe(name: str) -> DataFrame:
         rows = store.read(name)
-        columns = ", ".join(
-            f"({literal(column.name)}, {ordinal}, {literal(column.dataType.simpleString())}, {column.nullable})"
+        columns = (
+            F.struct(*map(F.lit, (column.name, ordinal, column.dataType.simpleString(), column.nullable)))
             for ordinal, column in enumerate(rows.schema, start=1)
         )
-        return rows.selectExpr("count(1) AS table_rows").selectExpr(
-            f"'{name}' AS layer",
-            f"inline(array({columns})) AS (column_name, ordinal, data_type, is_nullable)",
+        return rows.select(F.count("*").alias("table_rows")).select(
+            F.lit(name).alias("layer"),
+            F.inline(F.array(*columns)).alias("column_name", "ordinal", "data_type", "is_nullable"),
             "table_rows",
         )
 
     return reduce(DataFrame.union, map(describe, store.names()))
 
 
-CLEAN_BOOKED_TRIPS_SQL = f"SELECT *, {sql.ratio()} AS fare_per_mile FROM booked_trips WHERE {sql.CLEAN}"
-
-
 def silver_clean_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean a view of the booked trips through SQL text, keeping the columns of their own layout."""
     view = f"booked_trips_{uuid.uuid4().hex}"
@@ -69,9 +51,6 @@ def silver_clean_sql(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.catalog.dropTempView(view)
 
 
-MEDALLION_SQL_RUN_SQL = sql.gold("raw_trips", sql.CLEAN)
-
-
 def medallion_sql_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill bronze, silver and gold through SQL text, and return gold by revenue."""
     store = new_store(spark)
@@ -85,10 +64,6 @@ VENDOR_SHARES = """
     SELECT pickup_zip, vendor_id, vendor_trips, total_trips AS zone_trips, vendor_trips / total_trips AS vendor_share
     FROM by_vendor JOIN gold USING (pickup_zip)"""
 
-VENDOR_SHARES_SQL = f"""
-    WITH silver AS (SELECT * FROM raw_trips WHERE {sql.VALID}), gold AS ({sql.gold("silver")})
-    SELECT * FROM ({VENDOR_SHARES})"""
-
 
 def run_user_sql(spark: SparkSession, data_dir: str, query: str = VENDOR_SHARES) -> DataFrame:
     """Build the layers and run any SQL query over ``bronze``, ``silver``, ``gold`` and ``reporting``."""

@@ -11,12 +11,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrace.jobs import duckdb_sql as sql
-from terrace.jobs.common import TRIP_KEY, deliveries, load, new_store
+from terrace.jobs.common import deliveries, labelled, load, new_store
 from terrace.operators.dedup import keep_latest
 from terrace.plans.layers import BRONZE, GOLD, REPORTING, SILVER
 from terrace.plans.quality import QUARANTINE
-from terrace.schemas import TRIP_SCHEMA
+from terrace.schemas import TRIP_KEY, TRIP_SCHEMA
 from terrace.sources.json_text import OK
 from terrace.sources.replay import land_rows
 from terrace.streaming.corrections import apply_corrections, as_versions, stream_corrected_gold
@@ -45,13 +44,10 @@ def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark)
     for lines in _arrivals(store, data_dir, "trip_json_lines", _IN_ORDER):
         ingest_json_lines(lines, store.table(BRONZE), store.table(QUARANTINE))
-    parsed = store.read(BRONZE).selectExpr("line_id", f"'{OK}' AS status", *TRIP_SCHEMA.names)
+    parsed = labelled(store.read(BRONZE), status=OK).select("line_id", "status", *TRIP_SCHEMA.names)
     return parsed.unionByName(store.read(QUARANTINE).select("line_id", "status"), allowMissingColumns=True)
 
 
-STREAM_BRONZE_SCHEMA_CHANGE_SQL = "SELECT * FROM raw_trips UNION ALL BY NAME SELECT * FROM booked_trips"
-
-
 def stream_bronze_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one bronze stream going when its folder starts to bring the booking service's layout."""
     store = new_store(spark)
@@ -78,9 +74,6 @@ def stream_dedup_within_horizon(spark: SparkSession, data_dir: str) -> DataFrame
     return store.read("trips")
 
 
-STREAM_MEDALLION_TO_REPORTING_SQL = sql.gold(sql.RECORDS, sql.VALID, "received_at")
-
-
 def stream_medallion_to_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all four layers as a chain of streams, and return reporting."""
     store = new_store(spark)
@@ -89,13 +82,6 @@ def stream_medallion_to_reporting(spark: SparkSession, data_dir: str) -> DataFra
     return store.read(REPORTING)
 
 
-STREAM_CORRECTIONS_UPSERT_SQL = f"""
-    WITH corrections AS {sql.latest("trip_corrections", where="trip_id IS NOT NULL")}
-    SELECT *, false AS corrected
-    FROM {sql.latest("raw_trips", where="trip_id IS NOT NULL")} ANTI JOIN corrections USING (trip_id)
-    UNION ALL SELECT *, true FROM corrections"""
-
-
 def stream_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a stream of corrections to a stored table of trips."""
     store = new_store(spark)
@@ -106,9 +92,6 @@ def stream_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.read()
 
 
-STREAM_GOLD_UNDER_CORRECTIONS_SQL = sql.gold(f"({STREAM_CORRECTIONS_UPSERT_SQL})", sql.VALID)
-
-
 def stream_gold_under_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep gold right while trips and their corrections stream in, some corrections ahead of their trips."""
     store = new_store(spark)
@@ -119,13 +102,6 @@ def stream_gold_under_corrections(spark: SparkSession, data_dir: str) -> DataFra
     return store.read(GOLD)
 
 
-STREAM_HOURLY_ZONE_METRICS_SQL = f"""
-    SELECT to_timestamp(floor(epoch(pickup_datetime) / 3600) * 3600) AS hour_start, pickup_zip,
-        count(*) AS total_trips, {sql.total()} AS total_revenue
-    FROM raw_trips WHERE {sql.VALID} AND epoch_us(received_at) - epoch_us(pickup_datetime) BETWEEN 0 AND 86400000000
-    GROUP BY 1, 2"""
-
-
 def stream_hourly_zone_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep trips and revenue per hour and zone, setting aside rows that come early or over a day late."""
     store = new_store(spark)
@@ -134,14 +110,6 @@ def stream_hourly_zone_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("hourly_metrics")
 
 
-STREAM_EXPECTATION_METRICS_SQL = " UNION ALL ".join(
-    f"""SELECT {sql.utc_date("received_at")} AS received_date, '{name}' AS expectation, count(*) AS checked_rows,
-            count(*) FILTER (({condition}) IS NOT TRUE) AS failed_rows, failed_rows / checked_rows AS failure_rate
-        FROM raw_trips GROUP BY 1"""
-    for name, condition, _ in sql.EXPECTATIONS
-)
-
-
 def stream_expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed silver from a stream, and return each day's failure rate of each expectation."""
     store = new_store(spark)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import logging
 from datetime import date
 from functools import reduce
@@ -11,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.utc import utc_month
-from terrace.jobs import duckdb_sql as sql
 from terrace.jobs.common import MARCH, deliveries, labelled, load, new_store
 from terrace.operators.cleaning import valid_rows
 from terrace.plans.corrections import backfill_days, with_pickup_date
@@ -22,58 +20,40 @@ from terrace.tables.writers import TableExistsError, export_table, write_bronze,
 
 _log = logging.getLogger(__name__)
 
-_WRITES = list(itertools.product(("append", "overwrite", "ignore", "error"), (True, False)))
-
-TABLE_WRITE_MODES_SQL = " UNION ALL ".join(
-    f"""SELECT '{mode}' AS write_mode, {existed} AS target_existed, {existed and mode == "error"} AS refused,
-            count(*) FILTER ({existed and mode != "overwrite"} AND o_orderstatus = 'F') AS old_rows,
-            count(*) FILTER ({not existed or mode in ("append", "overwrite")} AND o_orderstatus IS DISTINCT FROM 'F')
-                AS new_rows
-        FROM orders"""
-    for mode, existed in _WRITES
-)
-
 
 def table_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the open orders in each mode, to a table of finished orders and to a missing one; count the outcome."""
     store, orders = new_store(spark), load(spark, data_dir, "orders")
-    is_old = "o_orderstatus <=> 'F'"
+    is_old = F.col("o_orderstatus").eqNullSafe("F")
 
     def attempt(mode: str, existed: bool) -> DataFrame:
         table, refused = store.table(f"{mode}_{existed}"), False
         if existed:
             write_table(orders.where(is_old), table)
         try:
-            write_table(orders.where(f"NOT {is_old}"), table, mode)
+            write_table(orders.where(~is_old), table, mode)
         except TableExistsError:
             refused = True
-        return table.read().selectExpr(
-            f"'{mode}' AS write_mode",
-            f"{existed} AS target_existed",
-            f"{refused} AS refused",
-            f"count_if({is_old}) AS old_rows",
-            f"count_if(NOT {is_old}) AS new_rows",
+        return table.read().select(
+            F.lit(mode).alias("write_mode"),
+            F.lit(existed).alias("target_existed"),
+            F.lit(refused).alias("refused"),
+            F.count_if(is_old).alias("old_rows"),
+            F.count_if(~is_old).alias("new_rows"),
         )
 
-    return reduce(DataFrame.union, itertools.starmap(attempt, _WRITES))
-
-
-SILVER_EXPORT_BY_MONTH_VENDOR_SQL = f"""
-    SELECT *, {sql.ratio()} AS fare_per_mile, strftime({sql.utc_date("pickup_datetime")}, '%Y-%m') AS pickup_month
-    FROM raw_trips WHERE {sql.VALID}"""
+    modes = ("append", "overwrite", "ignore", "error")
+    return reduce(DataFrame.union, (attempt(mode, existed) for mode in modes for existed in (True, False)))
 
 
 def silver_export_by_month_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the valid trips in folders by month and vendor, and return the export as read back."""
     export = new_store(spark).table("silver_export")
-    trips = valid_rows(load(spark, data_dir)).withColumn("pickup_month", F.expr(utc_month("pickup_datetime")))
+    trips = valid_rows(load(spark, data_dir)).withColumn("pickup_month", utc_month("pickup_datetime"))
     export_table(trips, export, ["pickup_month", "vendor_id"])
     return export.read()
 
 
-COMPACT_TABLE_SQL = "SELECT * FROM raw_trips"
-
-
 def compact_table(spark: SparkSession, data_dir: str, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
     """Load bronze with separate files for each day of arrival, then join them into files of ``file_bytes``."""
     bronze = new_store(spark).table(BRONZE)
@@ -84,12 +64,6 @@ def compact_table(spark: SparkSession, data_dir: str, file_bytes: int = DEFAULT_
     return bronze.read()
 
 
-BACKFILL_DATE_RANGE_SQL = f"""
-    SELECT *, {sql.ratio()} AS fare_per_mile, {sql.utc_date("pickup_datetime")} AS pickup_date,
-        (pickup_date BETWEEN DATE '2025-02-15' AND DATE '2025-03-07') IS TRUE AS backfilled
-    FROM raw_trips WHERE {sql.VALID} AND (backfilled OR {sql.DELIVERY} < 3)"""
-
-
 def backfill_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild February 15 to March 7 in a silver table that was loaded at the end of February."""
     silver, trips = new_store(spark).table(SILVER), valid_rows(load(spark, data_dir))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from terrace.functions.money import is_finite
-from terrace.functions.places import is_position, miles_between
-from terrace.functions.sqltext import literal, number
-from terrace.models.fares import IS_PRICEABLE, MINUTES, estimate_fares, fit_fare_model
+from terrace.functions.numbers import is_finite
+from terrace.functions.places import DROPOFF, PICKUP, is_position, miles_between
+from terrace.models.fares import estimate_fares, fit_fare_model, is_priceable, with_minutes
 from terrace.operators.dedup import once_per_record
 from terrace.operators.expectations import TRIP_EXPECTATIONS, meets_all
 from terrace.operators.joins import MAX_SKETCHES
@@ -20,12 +20,10 @@ TOP_SCORE = 100.0
 # The 5th and 95th percentiles of a normal distribution lie this many deviations from its middle.
 _DEVIATIONS_TO_TAIL = 1.645
 
-_PICKUP, _DROPOFF = ("pickup_longitude", "pickup_latitude"), ("dropoff_longitude", "dropoff_latitude")
-
 
 @dataclass(frozen=True)
 class Signal:
-    """A number that is similar for all normal trips. Spreads below ``least_spread`` count as that."""
+    """A number, given in SQL, that is similar for all normal trips. Spreads below ``least_spread`` count as that."""
 
     name: str
     value: str
@@ -33,7 +31,7 @@ class Signal:
 
 
 SIGNALS = (
-    Signal("fare", f"IF({is_finite('fare_amount')}, ln(fare_amount) - ln(predicted_fare), fare_amount)", 0.1),
+    Signal("fare", "IF(fare_amount >= double('Infinity'), fare_amount, ln(fare_amount) - ln(predicted_fare))", 0.1),
     Signal("distance", "ln(trip_distance)", 0.1),
     Signal("duration", "IF(minutes <= 0, double('-Infinity'), ln(minutes))", 0.1),
     Signal("speed", "ln(trip_distance) - ln(minutes)", 0.1),
@@ -51,38 +49,40 @@ def score_anomalies(trips: DataFrame, cut: LineageCut, threshold: float = 6.0) -
     anomalies themselves hardly move. The score is the greatest number of spreads between a trip and
     the median. Impossible values get the top score, and missing ones say nothing.
     """
-    has_route = f"{is_position(*_PICKUP)} AND {is_position(*_DROPOFF)}"
-    records = cut(
-        once_per_record(
-            trips.where(meets_all(TRIP_EXPECTATIONS)),
-            *("trip_id", "rate_code_id", "fare_amount", "trip_distance", "tip_amount", "passenger_count"),
-            f"{MINUTES} AS minutes",
-            f"{IS_PRICEABLE} AS is_priceable",
-            f"IF({has_route}, {miles_between(*_PICKUP, *_DROPOFF)}, NULL) AS straight_miles",
-            "total_amount - (fare_amount + surcharge + tip_amount + tolls_amount) AS unexplained_amount",
-        )
+    records = cut(_measurements(trips))
+    signals = (
+        estimate_fares(records, fit_fare_model(records.where("is_priceable")))
+        .withColumn("predicted_fare", F.when(F.col("is_priceable"), F.col("predicted_fare")))
+        .withColumns({signal.name: F.expr(signal.value) for signal in SIGNALS})
     )
-    priced = estimate_fares(records, fit_fare_model(records.where("is_priceable")), where="is_priceable")
-    signals = priced.selectExpr("record_id", "trip_id", *(f"{signal.value} AS {signal.name}" for signal in SIGNALS))
-    [normal] = signals.coalesce(MAX_SKETCHES).selectExpr(*map(_normal_range, SIGNALS)).collect()
-    scores = ", ".join(_score(signal, quantiles) for signal, quantiles in zip(SIGNALS, normal))
-    names = ", ".join(literal(signal.name) for signal in SIGNALS)
-    return signals.selectExpr("record_id", "trip_id", f"array({scores}) AS scores").selectExpr(
+    [normal] = signals.coalesce(MAX_SKETCHES).select(*map(_normal_range, SIGNALS)).collect()
+    top, names = F.array_max("scores"), F.lit([signal.name for signal in SIGNALS])
+    return signals.withColumn("scores", F.array(*map(_score, SIGNALS, normal))).select(
         "record_id",
         "trip_id",
-        "array_max(scores) AS anomaly_score",
-        f"element_at(array({names}), int(array_position(scores, array_max(scores)))) AS strongest_signal",
-        f"array_max(scores) > {number(threshold)} AS is_anomaly",
+        top.alias("anomaly_score"),
+        F.element_at(names, F.array_position("scores", top).cast("int")).alias("strongest_signal"),
+        (top > threshold).alias("is_anomaly"),
+    )
+
+
+def _measurements(trips: DataFrame) -> DataFrame:
+    """What the signals need of each valid record."""
+    return once_per_record(
+        with_minutes(trips.where(meets_all(TRIP_EXPECTATIONS))),
+        *("trip_id", "rate_code_id", "fare_amount", "trip_distance", "minutes", "tip_amount", "passenger_count"),
+        is_priceable().alias("is_priceable"),
+        F.when(is_position(PICKUP) & is_position(DROPOFF), miles_between(PICKUP, DROPOFF)).alias("straight_miles"),
+        F.expr("total_amount - (fare_amount + surcharge + tip_amount + tolls_amount)").alias("unexplained_amount"),
     )
 
 
-def _normal_range(signal: Signal) -> str:
-    return f"percentile_approx({signal.name}, array(0.05, 0.5, 0.95), 1000) FILTER (WHERE {is_finite(signal.name)})"
+def _normal_range(signal: Signal) -> Column:
+    return F.percentile_approx(F.when(is_finite(signal.name), F.col(signal.name)), [0.05, 0.5, 0.95], 1000)
 
 
-def _score(signal: Signal, quantiles: list[float] | None) -> str:
+def _score(signal: Signal, quantiles: list[float] | None) -> Column:
     low, middle, high = quantiles or (0.0, 0.0, 0.0)
     below, above = (max(gap / _DEVIATIONS_TO_TAIL, signal.least_spread) for gap in (middle - low, high - middle))
-    offset = f"({signal.name} - {number(middle)})"
-    spread = f"IF({offset} < 0, {number(below)}, {number(above)})"
-    return f"least(coalesce(abs({offset}) / {spread}, 0), {number(TOP_SCORE)})"
+    offset = F.col(signal.name) - middle
+    return F.least(F.greatest(offset / above, offset / -below, F.lit(0.0)), F.lit(TOP_SCORE))

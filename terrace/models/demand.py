@@ -2,20 +2,19 @@
 
 One zone has too few trips to show a weekly rhythm or a trend, so these are learned for the city.
 A zone's share comes from as long a past as is still like its present, which follows zones that open
-or close.
+or close. Days are counted from the first forecast day, so past ones are negative.
 """
 
 from __future__ import annotations
 
 import math
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrace.functions.sqltext import number
-from terrace.functions.utc import instant, utc_date
+from terrace.functions.utc import is_on_days, start_of, utc_date
 from terrace.operators.dedup import once_per_record
 from terrace.session import LineageCut
 
@@ -32,60 +31,57 @@ def forecast_demand(trips: DataFrame, zones: DataFrame, first_day: date, days: i
 
     Predictions use only the rows received before ``first_day``; the actual counts use all rows.
     """
-    counts = cut(_count_trips(trips, zones, first_day, days))
+    counts = cut(_count_trips(trips, first_day, days).join(zones.select("zip"), "zip"))
     history = _without_bursts(counts.where("is_known AND day < 0"))
     seen = np.zeros(_HISTORY_DAYS)
     for day, total in history.groupBy("day").sum("trips").collect():
         seen[day] = total
     city = _extrapolate(seen / _completeness(counts), days)
 
-    spans = history.groupBy("zip").agg(*(F.expr(f"sum(IF(day >= -{span}, trips, 0)) AS in_{span}") for span in _SPANS))
-    actual = counts.where("day >= 0").groupBy("zip", "day").agg(F.expr("sum(trips) AS actual_trips"))
+    shares = history.groupBy("zip").agg(_share(seen).alias("share"))
+    actual = counts.where("day >= 0").groupBy("zip", "day").agg(F.sum("trips").alias("actual_trips"))
     return (
-        zones.select("zip")
-        .join(spans.selectExpr("zip", f"{_share(seen)} AS share"), "zip", "left")
-        .selectExpr("*", f"posexplode(array({', '.join(map(number, city))})) AS (day, city_trips)")
+        zones.select("zip", F.posexplode(F.lit(city)).alias("day", "city_trips"))
+        .join(shares, "zip", "left")
         .join(actual, ["zip", "day"], "left")
-        .selectExpr(
+        .fillna(0)
+        .select(
             "zip",
-            f"date_add(DATE'{first_day}', day) AS forecast_date",
-            "coalesce(actual_trips, 0) AS actual_trips",
-            "coalesce(share, 0) * city_trips AS predicted_trips",
+            F.date_add(F.lit(first_day), "day").alias("forecast_date"),
+            "actual_trips",
+            (F.col("share") * F.col("city_trips")).alias("predicted_trips"),
         )
     )
 
 
-def _count_trips(trips: DataFrame, zones: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Records by zone, ``day`` counted from the first forecast day, and ``lag`` in days until they arrived."""
-    start = datetime.combine(first_day, time())
-    earliest, end = instant(start - timedelta(_HISTORY_DAYS)), instant(start + timedelta(days))
+def _count_trips(trips: DataFrame, first_day: date, days: int) -> DataFrame:
+    """Records by zone, ``day``, ``lag`` in days until they arrived, and whether they are known in time."""
+    is_needed = is_on_days("pickup_datetime", first_day - timedelta(_HISTORY_DAYS), first_day + timedelta(days - 1))
     pickup_day = utc_date("pickup_datetime")
+    lag = F.datediff(utc_date("received_at"), pickup_day)
     records = once_per_record(
-        trips.where(f"pickup_datetime >= {earliest} AND pickup_datetime < {end}"),
-        "pickup_zip AS zip",
-        f"datediff({pickup_day}, DATE'{first_day}') AS day",
-        f"least(greatest(datediff({utc_date('received_at')}, {pickup_day}), 0), {_LONGEST_LAG}) AS lag",
-        f"received_at < {instant(start)} AS is_known",
+        trips.where(is_needed),
+        F.col("pickup_zip").alias("zip"),
+        F.datediff(pickup_day, F.lit(first_day)).alias("day"),
+        F.least(F.greatest(lag, F.lit(0)), F.lit(_LONGEST_LAG)).alias("lag"),
+        (F.col("received_at") < start_of(first_day)).alias("is_known"),
     )
-    counts = records.groupBy("zip", "day", "lag", "is_known").agg(F.expr("count(1) AS trips"))
-    return counts.join(zones.select("zip"), "zip", "left_semi")
+    return records.groupBy("zip", "day", "lag", "is_known").agg(F.count("*").alias("trips"))
 
 
 def _without_bursts(counts: DataFrame) -> DataFrame:
     """Trips by zone and day. A day far above the zone's third busiest, as a stuck meter causes, counts as that."""
-    whole_zone = "PARTITION BY zip ORDER BY trips DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    return (
-        counts.groupBy("zip", "day")
-        .agg(F.expr("sum(trips) AS trips"))
-        .selectExpr("*", f"coalesce(nth_value(trips, 3) OVER ({whole_zone}), min(trips) OVER ({whole_zone})) AS busy")
-        .selectExpr("zip", "day", "IF(trips > 2 * busy + 5, busy, trips) AS trips")
-    )
+    busiest_first = Window.partitionBy("zip").orderBy(F.desc("trips"))
+    all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    trips, busy = F.col("trips"), F.coalesce(F.nth_value("trips", 3).over(all_days), F.min("trips").over(all_days))
+    daily = counts.groupBy("zip", "day").agg(F.sum(trips).alias("trips"))
+    return daily.withColumn("trips", F.when(trips > 2 * busy + 5, busy).otherwise(trips))
 
 
 def _completeness(counts: DataFrame) -> np.ndarray:
     """The share of each past day's trips that has arrived by now, judged by the median older day."""
     arrivals = np.zeros((_HISTORY_DAYS, _LONGEST_LAG + 1))
-    settled = counts.where(f"is_known AND day < -{_LONGEST_LAG}")
+    settled = counts.where(F.col("is_known") & (F.col("day") < -_LONGEST_LAG))
     for day, lag, total in settled.groupBy("day", "lag").sum("trips").collect():
         arrivals[day, lag] = total
     arrived = arrivals[arrivals.any(axis=1)].cumsum(axis=1)
@@ -114,14 +110,18 @@ def _extrapolate(history: np.ndarray, days: int) -> np.ndarray:
     return np.maximum(line, 0) * weeks.mean(axis=0)[ahead % 7] / (levels.mean() or 1)
 
 
-def _share(city_seen: np.ndarray) -> str:
-    """A zone's share over the longest span that predicts its shorter ones to within Poisson noise."""
-    city = {span: number(max(city_seen[-span:].sum(), 1)) for span in _SPANS}
-    cases = []
-    for span in reversed(_SPANS):
-        checks = ["true"]
-        for shorter in _SPANS[: _SPANS.index(span)]:
-            expected = f"in_{span} * {city[shorter]} / {city[span]}"
-            checks.append(f"abs(in_{shorter} - {expected}) <= 3 * sqrt({expected}) + 1")
-        cases.append(f"WHEN {' AND '.join(checks)} THEN in_{span} / {city[span]}")
-    return f"CASE {' '.join(cases)} END"
+def _share(city_seen: np.ndarray) -> Column:
+    """Aggregate a zone's days into its share over the longest span that explains the shorter ones.
+
+    A span does so if their trips differ from what its share predicts by no more than Poisson noise.
+    """
+    city = {span: float(max(city_seen[-span:].sum(), 1)) for span in _SPANS}
+    zone = {span: F.sum(F.when(F.col("day") >= -span, F.col("trips")).otherwise(0)) for span in _SPANS}
+    candidates = []
+    for index, span in enumerate(_SPANS):
+        share, explains = zone[span] / city[span], F.lit(True)
+        for shorter in _SPANS[:index]:
+            expected = share * city[shorter]
+            explains &= F.abs(zone[shorter] - expected) <= 3 * F.sqrt(expected) + 1
+        candidates.append(F.when(explains, share))
+    return F.coalesce(*reversed(candidates))

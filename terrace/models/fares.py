@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-import itertools
+import math
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.sqltext import is_among, number
+from terrace.functions.utc import minutes_between
 from terrace.operators.cleaning import is_measurable
 from terrace.operators.joins import MAX_SKETCHES
 
 # Rate codes: standard, airport flat, van, premium, negotiated and shared.
 TARIFFS = (1, 2, 3, 4, 5, 6)
 
-MINUTES = "((unix_micros(dropoff_datetime) - unix_micros(pickup_datetime)) / 6e7)"
-IS_PRICEABLE = f"({is_measurable()} AND dropoff_datetime > pickup_datetime)"
-
-_INPUTS = ("1D", "trip_distance", "minutes")
+_FENCED = ("fare_amount", "trip_distance", "minutes")
 
 # Per fitting pass, the error that halves a row's weight, as a share of the median fare.
 _ERROR_SCALES = (1.0, 0.25, 0.1)
@@ -29,82 +26,93 @@ _ERROR_SCALES = (1.0, 0.25, 0.1)
 
 @dataclass(frozen=True)
 class FareModel:
-    """Coefficients of (1, miles, minutes) by tariff, with ``general`` ones for all other trips.
+    """The base fare, mile rate and minute rate by tariff, with ``general`` ones for all other trips.
 
     ``median_rate``, the median fare per mile, is the baseline that the model is measured against.
     """
 
     median_rate: float
-    general: Sequence[float]
-    by_tariff: Mapping[int, Sequence[float]] = field(default_factory=dict)
+    general: list[float]
+    by_tariff: Mapping[int, list[float]] = field(default_factory=dict)
+
+    def prediction(self) -> Column:
+        """A finite fare from ``rate_code_id``, ``trip_distance`` and ``minutes``."""
+        tariff = F.col("rate_code_id")
+        own_rates = (F.when(tariff == code, F.lit(fitted)) for code, fitted in self.by_tariff.items())
+        rates = F.coalesce(*own_rates, F.lit(self.general))
+        fare = rates[0] + rates[1] * F.col("trip_distance") + rates[2] * F.col("minutes")
+        return F.least(F.greatest(fare, F.lit(0.0)), F.lit(sys.float_info.max))
+
+
+def is_priceable() -> Column:
+    """The trip has a usable fare, distance and duration."""
+    return is_measurable() & (F.col("dropoff_datetime") > F.col("pickup_datetime"))
 
-    def prediction(self) -> str:
-        """A finite fare as SQL over ``rate_code_id``, ``trip_distance`` and ``minutes``."""
-        cases = "".join(f" WHEN rate_code_id = {code} THEN {_linear(fit)}" for code, fit in self.by_tariff.items())
-        fare = f"CASE{cases} ELSE {_linear(self.general)} END" if cases else _linear(self.general)
-        return f"least(greatest({fare}, 0D), {number(sys.float_info.max)})"
+
+def with_minutes(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("minutes", minutes_between("pickup_datetime", "dropoff_datetime"))
 
 
 def fit_fare_model(trips: DataFrame, tariffs: Sequence[int] = TARIFFS, least_trips: int = 8) -> FareModel | None:
     """Learn from priceable trips with a ``minutes`` column; None if there are none. Pass stored rows.
 
     Rows with absurd values are fenced off by quantiles. The others are fitted by iteratively
-    reweighted least squares with Cauchy weights, so that wrong fares barely count. Each pass is one
-    aggregation into a 3 x 4 matrix of sums per tariff.
+    reweighted least squares with Cauchy weights, so that wrong fares barely count.
     """
-    fenced = ("fare_amount", "trip_distance", "minutes")
-    [(rate, *deciles)] = (
-        trips.coalesce(MAX_SKETCHES)
-        .selectExpr(
-            "percentile_approx(fare_amount / trip_distance, 0.5, 2000)",
-            *(f"percentile_approx(ln({name}), array(0.1, 0.5, 0.9), 500)" for name in fenced),
-        )
-        .collect()
-    )
-    if rate is None:
+    median_rate = F.percentile_approx(F.col("fare_amount") / F.col("trip_distance"), 0.5, 2000)
+    log_deciles = (F.percentile_approx(F.ln(name), [0.1, 0.5, 0.9], 500).alias(name) for name in _FENCED)
+    [typical] = trips.coalesce(MAX_SKETCHES).select(median_rate.alias("rate"), *log_deciles).collect()
+    if typical.rate is None:
         return None
-    for name, (low, _, high) in zip(fenced, deciles):
+    for name in _FENCED:
+        low, _, high = typical[name]
         margin = max(high - low, 1.0)
-        trips = trips.where(f"ln({name}) BETWEEN {number(low - margin)} AND {number(high + margin)}")
-
-    model = FareModel(rate, (0.0, rate, 0.0))
-    tariff = f"IF({is_among('rate_code_id', tariffs)}, rate_code_id, NULL)"
-    sums = ", ".join(f"sum(weight * {a} * {b})" for a, b in itertools.product(_INPUTS, (*_INPUTS, "fare_amount")))
-    for scale in np.exp(deciles[0][1]) * np.array(_ERROR_SCALES):
-        weight = f"1 / (1 + pow((fare_amount - {model.prediction()}) / {number(scale)}, 2))"
-        weighted = trips.selectExpr("*", f"{weight} AS weight").groupBy(F.expr(tariff))
-        groups = weighted.agg(F.expr("count(1)"), F.expr(f"array({sums})")).collect()
-        moments = {code: np.reshape(values, (3, 4)) for code, _, values in groups}
-        if not moments or not np.isfinite(sum(moments.values())).all():
-            break
-        fits = {code: _solve(moments[code]) for code, count, _ in groups if code is not None and count >= least_trips}
-        model = replace(model, general=_solve(sum(moments.values())), by_tariff=fits)
+        trips = trips.where(F.ln(name).between(low - margin, high + margin))
+
+    inputs = [F.lit(1.0), F.col("trip_distance"), F.col("minutes")]
+    weighted, fare = [F.col("weight") * value for value in inputs], F.col("fare_amount")
+    sums = F.array(*(F.sum(left * right) for left in weighted for right in (*inputs, fare)))
+    tariff = F.when(F.col("rate_code_id").isin(*tariffs), F.col("rate_code_id"))
+
+    model, median_fare = FareModel(typical.rate, [0.0, typical.rate, 0.0]), math.exp(typical.fare_amount[1])
+    for scale in _ERROR_SCALES:
+        error = (fare - model.prediction()) / median_fare / scale
+        groups = trips.withColumn("weight", 1 / (1 + error * error)).groupBy(tariff).agg(F.count("*"), sums).collect()
+        model = _refitted(model, groups, least_trips)
     return model
 
 
-def estimate_fares(trips: DataFrame, model: FareModel | None, where: str = "true") -> DataFrame:
-    """Add ``predicted_fare`` and ``baseline_fare``; null without a model or outside ``where``."""
+def estimate_fares(trips: DataFrame, model: FareModel | None) -> DataFrame:
+    """Add ``predicted_fare`` and ``baseline_fare``, which are null without a model."""
     if model is None:
-        return trips.selectExpr("*", "double(NULL) AS predicted_fare", "double(NULL) AS baseline_fare")
-    return trips.selectExpr(
-        "*",
-        f"IF({where}, {model.prediction()}, NULL) AS predicted_fare",
-        f"IF({where}, trip_distance * {number(model.median_rate)}, NULL) AS baseline_fare",
-    )
+        predicted = baseline = F.lit(None).cast("double")
+    else:
+        predicted, baseline = model.prediction(), F.col("trip_distance") * model.median_rate
+    return trips.withColumns({"predicted_fare": predicted, "baseline_fare": baseline})
 
 
 def fare_errors(estimated: DataFrame) -> DataFrame:
     """One row with the median absolute errors of the model and of the baseline."""
-    return estimated.coalesce(MAX_SKETCHES).selectExpr(
-        "count(1) AS trips",
-        "percentile_approx(abs(predicted_fare - fare_amount), 0.5, 2000) AS model_error",
-        "percentile_approx(abs(baseline_fare - fare_amount), 0.5, 2000) AS baseline_error",
+
+    def median_error(estimate: str) -> Column:
+        return F.percentile_approx(F.abs(F.col(estimate) - F.col("fare_amount")), 0.5, 2000)
+
+    return estimated.coalesce(MAX_SKETCHES).select(
+        F.count("*").alias("trips"),
+        median_error("predicted_fare").alias("model_error"),
+        median_error("baseline_fare").alias("baseline_error"),
     )
 
 
-def _solve(moments: np.ndarray) -> list[float]:
-    return np.linalg.lstsq(moments[:, :-1], moments[:, -1], rcond=1e-10)[0].tolist()
+def _refitted(model: FareModel, groups: Sequence[tuple[int | None, int, list[float]]], least_trips: int) -> FareModel:
+    """Solve the normal equations of each (tariff, trips, 3 x 4 weighted sums), and of all together."""
+    moments = {code: np.reshape(sums, (3, 4)) for code, _, sums in groups}
+    overall = sum(moments.values())
+    if not moments or not np.isfinite(overall).all():
+        return model
+    by_tariff = {code: _solve(moments[code]) for code, trips, _ in groups if code is not None and trips >= least_trips}
+    return replace(model, general=_solve(overall), by_tariff=by_tariff)
 
 
-def _linear(coefficients: Sequence[float]) -> str:
-    return " + ".join(f"{number(coefficient)} * {name}" for coefficient, name in zip(coefficients, _INPUTS))
+def _solve(moments: np.ndarray) -> list[float]:
+    return np.linalg.lstsq(moments[:, :-1], moments[:, -1], rcond=1e-10)[0].tolist()

@@ -10,7 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.sqltext import number
 from terrace.operators.cleaning import is_clean
 from terrace.operators.dedup import once_per_record
 from terrace.session import LineageCut
@@ -33,18 +32,18 @@ def rank_zones_by_flow(
     """
     if not 0 < follow < 1:
         raise ValueError("the probability of following a trip must lie strictly between 0 and 1")
-    records = once_per_record(trips.where(is_clean()), "pickup_zip AS origin", "dropoff_zip AS destination")
-    routes = records.groupBy("origin", "destination").agg(F.expr("count(1) AS trips"))
-    for end in ("origin", "destination"):
-        routes = routes.join(zones.selectExpr(f"zip AS {end}"), end, "left_semi")
-    routes = cut(routes)
-    ends = routes.selectExpr("stack(2, origin, trips, 0L, destination, 0L, trips) AS (zip, departures, arrivals)")
-    traffic = (
-        ends.union(zones.selectExpr("zip", "0L", "0L"))
-        .groupBy("zip")
-        .agg(F.expr("sum(departures) AS departures"), F.expr("sum(arrivals) AS arrivals"))
+    zips = zones.select("zip")
+    routes = cut(
+        once_per_record(trips.where(is_clean()), "pickup_zip", "dropoff_zip")
+        .groupBy(F.col("pickup_zip").alias("origin"), F.col("dropoff_zip").alias("destination"))
+        .agg(F.count("*").alias("trips"))
+        .join(zips.toDF("origin"), "origin")
+        .join(zips.toDF("destination"), "destination")
     )
-    if zones.count() <= most_zones_solved:
+    departures = routes.groupBy("origin").sum("trips").toDF("zip", "departures")
+    arrivals = routes.groupBy("destination").sum("trips").toDF("zip", "arrivals")
+    traffic = zips.join(departures, "zip", "left").join(arrivals, "zip", "left").fillna(0)
+    if zips.count() <= most_zones_solved:
         return _solve(routes, traffic, follow)
     return _iterate(routes, cut(traffic), follow, tolerance, cut)
 
@@ -61,14 +60,11 @@ def _solve(routes: DataFrame, traffic: DataFrame, follow: float) -> DataFrame:
 
 def _iterate(routes: DataFrame, traffic: DataFrame, follow: float, tolerance: float, cut: LineageCut) -> DataFrame:
     """The same system by iteration. A zone has at most one route per zone, so neither join has a hot key."""
-    weights = traffic.selectExpr("*", "1D AS weight")
+    inflow = F.sum(F.col("weight") * F.col("trips") / F.col("departures"))
+    weight = 1 + follow * F.zeroifnull("inflow")
+    weights = traffic.withColumn("weight", F.lit(1.0))
     for _ in range(math.ceil(math.log(tolerance, follow))):
-        inflow = (
-            routes.join(weights.withColumnRenamed("zip", "origin"), "origin")
-            .groupBy(F.col("destination").alias("zip"))
-            .agg(F.expr("sum(weight * trips / departures) AS inflow"))
-        )
-        weight = f"1 + {number(follow)} * coalesce(inflow, 0) AS weight"
-        weights = cut(traffic.join(inflow, "zip", "left").selectExpr(*traffic.columns, weight))
+        inflows = routes.join(weights.withColumnRenamed("zip", "origin"), "origin").groupBy("destination").agg(inflow)
+        weights = cut(traffic.join(inflows.toDF("zip", "inflow"), "zip", "left").withColumn("weight", weight))
     [(total,)] = weights.agg(F.sum("weight")).collect()
-    return weights.selectExpr(*traffic.columns, f"weight / {number(total)} AS flow_share")
+    return weights.select(*traffic.columns, (F.col("weight") / total).alias("flow_share"))

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from terrace.functions.sqltext import number
+from terrace.functions.places import PICKUP, grid_cell
 from terrace.session import LineageCut
 
 Position = tuple[float, float]
@@ -30,16 +30,18 @@ _MOST_PASSES = 100
 def learn_pickup_areas(pickups: DataFrame, cut: LineageCut, areas: int = 20, tolerance: float = 0.002) -> DataFrame:
     """One row per area with its center and the number of pickups that are nearest to it.
 
-    MLlib's k-means runs on the distinct positions, weighted by their pickups. It can return too few
-    or unused centers, so exact passes follow until every area has pickups, no more areas can be made,
-    and each center lies within ``tolerance`` degrees of its pickups' mean.
+    MLlib's k-means runs on a fine grid weighted by its pickups, so its many passes cost the same
+    however many trips there are. Exact passes over the pickups follow, usually one or two, until
+    every area has pickups, no more areas can be made, and each center lies within ``tolerance``
+    degrees of its pickups' mean.
     """
-    located = pickups.selectExpr("pickup_longitude AS x", "pickup_latitude AS y")
-    positions = cut(located.groupBy("x", "y").agg(F.expr("count(1) AS trips")))
-    centers = [(row.x, row.y) for row in positions.take(areas + 1)]
+    positions = cut(pickups.select(*PICKUP).toDF("x", "y"))
+    cell_columns = [F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("trips")]
+    cells = cut(positions.groupBy(*grid_cell(("x", "y"), tolerance)).agg(*cell_columns).select("x", "y", "trips"))
+    centers = [(cell.x, cell.y) for cell in cells.take(areas + 1)]
     if len(centers) > areas > 1:
-        points = positions.select(array_to_vector(F.array("x", "y")).alias("features"), "trips")
-        fitted = KMeans(k=areas, weightCol="trips", tol=tolerance, maxIter=_MOST_PASSES, seed=1).fit(points)
+        points = cells.withColumn("features", array_to_vector(F.array("x", "y")))
+        fitted = KMeans(k=areas, weightCol="trips", tol=tolerance / 2, maxIter=_MOST_PASSES, seed=1).fit(points)
         centers = [tuple(center.tolist()) for center in fitted.clusterCenters()]
     settled = _settle(positions, centers[:areas], areas, tolerance) if centers else []
     rows = [dict(zip(_AREAS.names, (index, *center, trips))) for index, (center, trips) in enumerate(sorted(settled))]
@@ -47,29 +49,33 @@ def learn_pickup_areas(pickups: DataFrame, cut: LineageCut, areas: int = 20, tol
 
 
 def _settle(positions: DataFrame, centers: list[Position], areas: int, tolerance: float) -> list[tuple[Position, int]]:
+    """Move centers to their means, and put missing or unused ones on the pickups farthest from any."""
     for _ in range(_MOST_PASSES):
         used = _measure_areas(positions, centers)
-        counted = [(centers[area.center], area.trips) for area in used]
-        outposts = sorted((area.farthest for area in used if area.positions > 1), reverse=True)[: areas - len(used)]
+        outposts = sorted((area.farthest for area in used if area.can_split), reverse=True)[: areas - len(used)]
         if not outposts and all(math.dist(centers[area.center], area.mean) <= tolerance for area in used):
-            break
-        centers = [tuple(area.mean) for area in used] + [(outpost.x, outpost.y) for outpost in outposts]
-    return counted
+            return [(centers[area.center], area.trips) for area in used]
+        centers = [tuple(area.mean) for area in used] + [(x, y) for _, x, y in outposts]
+    raise RuntimeError(f"the areas did not settle within {tolerance} degrees; allow a greater tolerance")
 
 
 def _measure_areas(positions: DataFrame, centers: Sequence[Position]) -> list[Row]:
-    """For each center that is nearest to some position: its pickups, their mean and the farthest one."""
-    offsets = [(f"(x - {number(x)})", f"(y - {number(y)})") for x, y in centers]
-    distances = ", ".join(f"{east} * {east} + {north} * {north}" for east, north in offsets)
+    """For each center that is nearest to some pickups: their number, their mean and the farthest one."""
+    x, y = F.col("x"), F.col("y")
+
+    def squared_distance(center: Position) -> Column:
+        east, north = x - center[0], y - center[1]
+        return east * east + north * north
+
     return (
-        positions.selectExpr("*", f"array({distances}) AS distances")
-        .selectExpr("*", "array_min(distances) AS distance")
-        .groupBy(F.expr("array_position(distances, distance) - 1 AS center"))
+        positions.withColumn("distances", F.array(*map(squared_distance, centers)))
+        .withColumn("distance", F.array_min("distances"))
+        .groupBy((F.array_position("distances", F.col("distance")) - 1).alias("center"))
         .agg(
-            F.expr("sum(trips) AS trips"),
-            F.expr("count(1) AS positions"),
-            F.expr("array(sum(x * trips) / sum(trips), sum(y * trips) / sum(trips)) AS mean"),
-            F.expr("struct(max(distance), max_by(x, distance) AS x, max_by(y, distance) AS y) AS farthest"),
+            F.count("*").alias("trips"),
+            F.array(F.avg(x), F.avg(y)).alias("mean"),
+            F.array(F.max("distance"), F.max_by(x, "distance"), F.max_by(y, "distance")).alias("farthest"),
+            ((F.max("distance") > 0) & ((F.min(x) < F.max(x)) | (F.min(y) < F.max(y)))).alias("can_split"),
         )
         .collect()
     )

@@ -10,12 +10,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrace.functions.places import PICKUP, grid_cell
+
 # Every task holds the whole model. All postal codes of a large country stay well below this.
 MAX_ZONES = 200_000
 
 _PULLS_TO_TRY = (0.0, 0.5, 1.0)
 _DISTANCES_AT_ONCE = 50_000
 
+# Candidate models are compared on squares of about 20 metres, whose number does not grow with the trips.
+_CELL_DEGREES = 0.0002
+
 
 @dataclass(frozen=True)
 class ZoneModel:
@@ -34,6 +39,7 @@ class ZoneModel:
 
     def prediction(self) -> Column:
         """The zone of ``pickup_longitude`` and ``pickup_latitude``."""
+        # The function takes only these arrays with it, so the executors do not need this package.
         zips, longitudes, latitudes = self.zips, self.longitudes, self.latitudes
         bonus, chunk = 2 * self.pull * self.variance * np.log(self.trips), max(_DISTANCES_AT_ONCE // len(zips), 1)
 
@@ -42,11 +48,11 @@ class ZoneModel:
             best = np.empty(len(x), dtype=np.intp)
             for start in range(0, len(x), chunk):
                 rows = slice(start, start + chunk)
-                east, north = (x[rows] - longitudes) * np.cos(np.radians(y[rows])), y[rows] - latitudes
+                east, north = x[rows] - longitudes, y[rows] - latitudes
                 best[rows] = (east * east + north * north - bonus).argmin(axis=1)
             return pd.Series(zips[best])
 
-        return F.pandas_udf(choose, "string")("pickup_longitude", "pickup_latitude")
+        return F.pandas_udf(choose, "string")(*PICKUP)
 
 
 def fit_zone_model(pickups: DataFrame, zones: DataFrame, pulls: Sequence[float] = _PULLS_TO_TRY) -> ZoneModel | None:
@@ -54,11 +60,9 @@ def fit_zone_model(pickups: DataFrame, zones: DataFrame, pulls: Sequence[float]
 
     Of the ``pulls``, the one that places most of these pickups correctly is kept.
     """
-    spread = "var_samp(pickup_longitude) * pow(cos(radians(avg(pickup_latitude))), 2) + var_samp(pickup_latitude)"
-    per_zip = pickups.groupBy("pickup_zip").agg(
-        F.avg("pickup_longitude"), F.avg("pickup_latitude"), F.expr("count(1)"), F.expr(f"({spread}) / 2")
-    )
-    listed = per_zip.join(zones.selectExpr("zip AS pickup_zip"), "pickup_zip", "left_semi").take(MAX_ZONES + 1)
+    summary = [*(F.avg(name).alias(name) for name in PICKUP), F.count("*").alias("trips")]
+    spread = sum(map(F.var_samp, PICKUP)) / 2
+    listed = _listed(pickups.groupBy("pickup_zip").agg(*summary, spread), zones).take(MAX_ZONES + 1)
     if len(listed) > MAX_ZONES:
         raise ValueError(f"more than {MAX_ZONES} zones have pickups; fit one model per region")
     if not listed:
@@ -66,21 +70,28 @@ def fit_zone_model(pickups: DataFrame, zones: DataFrame, pulls: Sequence[float]
     zips, longitudes, latitudes, trips, variances = zip(*sorted(listed))
     variance = float(np.median([value for value in variances if value is not None] or [0.0]))
     nearest = ZoneModel(np.array(zips, dtype=object), *map(np.array, (longitudes, latitudes, trips)), variance)
+
     candidates = [replace(nearest, pull=pull) for pull in pulls]
-    [hits] = pickups.agg(*(F.count_if(model.prediction() == F.col("pickup_zip")) for model in candidates)).collect()
+    cells = pickups.groupBy("pickup_zip", *grid_cell(PICKUP, _CELL_DEGREES)).agg(*summary)
+    placed = (F.when(model.prediction() == F.col("pickup_zip"), F.col("trips")).otherwise(0) for model in candidates)
+    [hits] = cells.agg(*map(F.sum, placed)).collect()
     return candidates[int(np.argmax(list(hits)))]
 
 
 def predict_zones(pickups: DataFrame, model: ZoneModel | None) -> DataFrame:
     """Add ``predicted_zip``, which is null without a model."""
-    return pickups.withColumn("predicted_zip", model.prediction() if model else F.expr("string(NULL)"))
+    return pickups.withColumn("predicted_zip", model.prediction() if model else F.lit(None).cast("string"))
 
 
 def zone_accuracy(predicted: DataFrame, zones: DataFrame) -> DataFrame:
     """One row with the share of right predictions among the records whose zip is listed."""
-    return (
-        predicted.groupBy("pickup_zip")
-        .agg(F.expr("count(1) AS records"), F.expr("count_if(predicted_zip = pickup_zip) AS hits"))
-        .join(zones.selectExpr("zip AS pickup_zip"), "pickup_zip", "left_semi")
-        .selectExpr("coalesce(sum(records), 0) AS checked_records", "sum(hits) / sum(records) AS accuracy")
+    per_zip = predicted.groupBy("pickup_zip").agg(
+        F.count("*").alias("records"), F.count_if(F.col("predicted_zip") == F.col("pickup_zip")).alias("hits")
     )
+    return _listed(per_zip, zones).select(
+        F.zeroifnull(F.sum("records")).alias("checked_records"), (F.sum("hits") / F.sum("records")).alias("accuracy")
+    )
+
+
+def _listed(per_zip: DataFrame, zones: DataFrame) -> DataFrame:
+    return per_zip.join(zones.select(F.col("zip").alias("pickup_zip")), "pickup_zip", "left_semi")

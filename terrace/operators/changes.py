@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.sqltext import literal, quote, quote_all
+from terrace.functions.sqltext import quote, quote_all
+from terrace.operators.columns import columns_except
 from terrace.operators.joins import join_on
 
 
 def ambiguous_keys(target: DataFrame, source: DataFrame, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
     """The target's keys that several source rows have, with ``source_rows`` and ``target_rows``."""
-    repeated = source.groupBy(*quote_all(keys)).agg(F.expr("count(1) AS source_rows")).where("source_rows > 1")
-    stored = target.groupBy(*quote_all(keys)).agg(F.expr("count(1) AS target_rows"))
+    repeated = source.groupBy(*quote_all(keys)).agg(F.count("*").alias("source_rows")).where("source_rows > 1")
+    stored = target.groupBy(*quote_all(keys)).agg(F.count("*").alias("target_rows"))
     return join_on(repeated, stored, keys, null_safe=null_safe)
 
 
@@ -26,15 +27,15 @@ def describe_changes(
     ``change_type`` is inserted, updated or unchanged, and ``changed_columns`` lists an updated
     row's differing columns in table order. The ``ignore`` columns are not compared.
     """
-    compared = [name for name in target.columns if name in source.columns and name not in (*keys, *ignore)]
-    before = target.selectExpr(*quote_all(keys), f"struct({', '.join(quote_all(compared))}) AS _before")
-    names = "".join(f", IF({quote(name)} <=> _before.{quote(name)}, NULL, {literal(name)})" for name in compared)
-    differences = join_on(source, before, keys, "left").selectExpr(
-        "*", f"IF(_before IS NULL, NULL, concat_ws(','{names})) AS _differing"
-    )
-    return differences.selectExpr(
-        *quote_all(source.columns),
-        """CASE WHEN _differing IS NULL THEN 'inserted' WHEN _differing = '' THEN 'unchanged' ELSE 'updated'
-           END AS change_type""",
-        "nullif(_differing, '') AS changed_columns",
+    not_in_source = columns_except(target.columns, source.columns)
+    compared = columns_except(target.columns, [*keys, *ignore, *not_in_source])
+    before = target.select(*quote_all(keys), F.struct(*quote_all(compared)).alias("_before"))
+    differing = (F.when(F.expr(f"{quote(name)} IS DISTINCT FROM _before.{quote(name)}"), name) for name in compared)
+    differences = F.col("_differences")
+    change_type = F.when(differences.isNull(), "inserted").when(differences == "", "unchanged").otherwise("updated")
+    return (
+        join_on(source, before, keys, "left")
+        .withColumn("_differences", F.when(F.isnotnull("_before"), F.concat_ws(",", *differing)))
+        .withColumns({"change_type": change_type, "changed_columns": F.nullif(differences, F.lit(""))})
+        .drop("_before", "_differences")
     )

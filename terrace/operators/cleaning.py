@@ -5,34 +5,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.money import is_finite, rounded_quotient
+from terrace.functions.money import rounded_quotient
+from terrace.functions.numbers import is_finite
 from terrace.functions.sqltext import literal, quote
 from terrace.operators.columns import stamp
 from terrace.operators.expectations import TRIP_EXPECTATIONS, Expectation, enforce
 from terrace.schemas import TRIPS, UPDATED_AT, Fact
 
 
-def is_clean(fact: Fact = TRIPS) -> str:
+def is_clean(fact: Fact = TRIPS) -> Column:
     """Amount and quantity are above 0. Null fails; NaN passes, as Spark orders it above all numbers."""
-    return f"({quote(fact.amount)} > 0 AND {quote(fact.quantity)} > 0)"
+    return F.expr(_is_clean_sql(fact))
 
 
-def is_measurable(fact: Fact = TRIPS) -> str:
+def is_measurable(fact: Fact = TRIPS) -> Column:
     """Amount and quantity are above 0 and finite, as statistics need them."""
-    return f"({is_clean(fact)} AND {is_finite(quote(fact.amount))} AND {is_finite(quote(fact.quantity))})"
-
-
-def unit_price(fact: Fact = TRIPS) -> str:
-    """Amount per quantity, rounded to cents; 0 unless the quantity is above 0."""
-    amount, quantity = quote(fact.amount), quote(fact.quantity)
-    return f"IF({quantity} > 0, {rounded_quotient(amount, quantity)}, 0D)"
+    return is_clean(fact) & is_finite(quote(fact.amount)) & is_finite(quote(fact.quantity))
 
 
 def with_ratio(rows: DataFrame, fact: Fact = TRIPS) -> DataFrame:
-    return rows.withColumn(fact.ratio, F.expr(unit_price(fact)))
+    """Add the amount per quantity, rounded to cents; it is 0 unless the quantity is above 0."""
+    return rows.withColumn(fact.ratio, F.expr(_ratio_sql(fact)))
 
 
 def clean(rows: DataFrame, fact: Fact = TRIPS) -> DataFrame:
@@ -42,8 +38,10 @@ def clean(rows: DataFrame, fact: Fact = TRIPS) -> DataFrame:
 
 def clean_sql(table: str = "bronze", fact: Fact = TRIPS) -> str:
     """``clean`` as a SQL query over the table or view of that name."""
-    columns = f"*, {unit_price(fact)} AS {quote(fact.ratio)}"
-    return f"SELECT {columns}\nFROM IDENTIFIER({literal(table)})\nWHERE {is_clean(fact)}"
+    return f"""
+        SELECT *, {_ratio_sql(fact)} AS {quote(fact.ratio)}
+        FROM IDENTIFIER({literal(table)})
+        WHERE {_is_clean_sql(fact)}"""
 
 
 def valid_rows(
@@ -61,3 +59,12 @@ def to_silver(
 ) -> DataFrame:
     """The valid rows, with the run time as ``updated_at``."""
     return stamp(valid_rows(bronze, fact, expectations), UPDATED_AT, run_time)
+
+
+def _is_clean_sql(fact: Fact) -> str:
+    return f"{quote(fact.amount)} > 0 AND {quote(fact.quantity)} > 0"
+
+
+def _ratio_sql(fact: Fact) -> str:
+    amount, quantity = quote(fact.amount), quote(fact.quantity)
+    return f"IF({quantity} > 0, {rounded_quotient(amount, quantity)}, 0D)"

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.operators.components import connected_components
 from terrace.operators.dedup import once_per_record
 from terrace.operators.joins import lookup, profile_keys
-from terrace.schemas import RIDE_KEY
+from terrace.schemas import ARRIVAL_ORDER, RIDE_KEY
 from terrace.session import LineageCut
 
 
@@ -21,66 +21,48 @@ def ride_clusters(trips: DataFrame, cut: LineageCut) -> DataFrame:
     becomes one node, named by its least record, so no pairs are formed and a stuck meter is a single
     node. Only records that lie in two different groups make an edge.
     """
-    records = cut(once_per_record(trips, "received_at", "nullif(trip_id, '') AS trip_id", *RIDE_KEY))
+    records = cut(once_per_record(trips, "received_at", F.nullif("trip_id", F.lit("")).alias("trip_id"), *RIDE_KEY))
     grouped = records
     for keys, name in ((RIDE_KEY, "ride_group"), (["trip_id"], "id_group")):
-        grouped = lookup(grouped, _repeated(records, keys, name), keys, profile=profile_keys(records, keys))
-    grouped = cut(grouped.select("record_id", "received_at", "id_group", "ride_group"))
+        grouped = lookup(grouped, _shared_keys(records, keys, name), keys, profile=profile_keys(records, keys))
+    grouped = cut(grouped.select(*ARRIVAL_ORDER, "id_group", "ride_group"))
     components = connected_components(grouped.select("id_group", "ride_group"), cut)
 
-    members = grouped.selectExpr("record_id", "received_at", "coalesce(id_group, ride_group) AS node")
+    members = grouped.withColumn("node", F.coalesce("id_group", "ride_group"))
     linked, alone = members.where("node IS NOT NULL"), members.where("node IS NULL")
-    per_node = ("min(record_id) AS least", "count(1) AS size", "max((received_at, record_id)) AS last")
-    nodes = cut(
-        linked.groupBy("node")
-        .agg(*map(F.expr, per_node))
-        .join(components, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    per_cluster = ("min(least) AS cluster_id", "sum(size) AS cluster_size", "max(last).record_id AS latest")
-    clusters = nodes.groupBy("component").agg(*map(F.expr, per_cluster))
-    cluster_of_node = lookup(nodes.select("node", "component"), clusters, ["component"], "inner")
     return (
-        lookup(linked, cluster_of_node, ["node"], "inner")
-        .selectExpr("record_id", "cluster_id", "cluster_size", "record_id = latest AS is_latest")
+        lookup(linked, _cluster_of_node(linked, components, cut), ["node"], "inner")
+        .select("record_id", "cluster_id", "cluster_size", (F.col("record_id") == F.col("latest")).alias("is_latest"))
         .union(alone.selectExpr("record_id", "record_id AS cluster_id", "1L AS cluster_size", "true AS is_latest"))
     )
 
 
-def connected_components(pairs: DataFrame, cut: LineageCut) -> DataFrame:
-    """Label each ``node`` that the two columns of ``pairs`` link to another with its ``component``.
-
-    This is contraction in Boruvka's manner, with random priorities. In each step every node points
-    to its neighbour of least hash, and takes the name of that neighbour or of the one that this
-    points to, whichever hash is less. Stars collapse at once and chains shrink by a constant
-    factor, so those of any length take logarithmically many steps.
-    """
-    links = pairs.toDF("a", "b").where("a <> b")
-    edges = cut(links.selectExpr("stack(2, a, b, b, a) AS (node, other)").distinct())
-    steps = []
-    for step in itertools.count():
-        # Every edge is there in both directions, so this profile holds for either end.
-        profile = profile_keys(edges, ["node"])
-        if not profile.rows:
-            break
-        pointers = edges.groupBy("node").agg(F.expr(f"min_by(other, xxhash64(other, {step})) AS next"))
-        two_hops = lookup(pointers.toDF("origin", "node"), pointers, ["node"], "inner", profile=profile)
-        lesser = f"IF(xxhash64(node, {step}) < xxhash64(next, {step}), node, next)"
-        leaders = cut(two_hops.selectExpr("origin AS node", f"{lesser} AS component"))
-        steps.append(leaders)
-        for _end in range(2):
-            relabelled = lookup(edges, leaders, ["node"], "inner", profile=profile)
-            edges = relabelled.selectExpr("other AS node", "component AS other")
-        edges = cut(edges.where("node <> other").distinct())
-
-    labels = steps.pop() if steps else edges.toDF("node", "component")
-    for leaders in reversed(steps):
-        final = labels.toDF("component", "final")
-        labels = lookup(leaders, final, ["component"]).selectExpr("node", "coalesce(final, component) AS component")
-    return labels
+def _shared_keys(records: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The complete keys that several records share, each with its least record as ``name``."""
+    return (
+        records.dropna(subset=list(keys))
+        .groupBy(*keys)
+        .agg(F.min("record_id").alias(name), F.count("*").alias("size"))
+        .where("size > 1")
+        .drop("size")
+    )
 
 
-def _repeated(records: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The complete keys that several records share, each with its least record as ``name``."""
-    groups = records.dropna(subset=list(keys)).groupBy(*keys)
-    return groups.agg(F.min("record_id").alias(name), F.expr("count(1) AS size")).where("size > 1").drop("size")
+def _cluster_of_node(linked: DataFrame, components: DataFrame, cut: LineageCut) -> DataFrame:
+    """Each ``node`` with the ``cluster_id``, ``cluster_size`` and ``latest`` record of its cluster."""
+    nodes = cut(
+        linked.groupBy("node")
+        .agg(
+            F.min("record_id").alias("least"),
+            F.count("*").alias("size"),
+            F.max(F.struct(*ARRIVAL_ORDER)).alias("last"),
+        )
+        .join(components, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    clusters = nodes.groupBy("component").agg(
+        F.min("least").alias("cluster_id"),
+        F.sum("size").alias("cluster_size"),
+        F.max("last")["record_id"].alias("latest"),
+    )
+    return lookup(nodes.select("node", "component"), clusters, ["component"], "inner")

@@ -23,11 +23,17 @@ def require_columns(available: Iterable[str], wanted: Iterable[str], where: str)
 
 
 def require_keys(available: Iterable[str], keys: Sequence[str] | None, where: str) -> None:
+    """Raise ValueError unless there are keys and all of them are among the available columns."""
     if not keys or isinstance(keys, str):
         raise ValueError("keys must be a list of at least one column name")
     require_columns(available, keys, where)
 
 
+def columns_except(names: Iterable[str], excluded: Iterable[str]) -> list[str]:
+    lowered = {name.lower() for name in excluded}
+    return [name for name in names if name.lower() not in lowered]
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows exactly the columns of ``schema``: matched by name, cast, and null where missing."""
     if rows.schema.simpleString() == schema.simpleString():
@@ -40,7 +46,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def stamp(rows: DataFrame, column: str, moment: datetime | None = None) -> DataFrame:
     """Add a time, by default the present, that stays the same however often the rows are computed."""
-    return rows.withColumn(column, F.expr(instant(moment or now())))
+    return rows.withColumn(column, instant(moment or now()))
 
 
 def standardize_types(rows: DataFrame, schema: StructType, failures: str = "bad_values") -> DataFrame:

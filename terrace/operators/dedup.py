@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from terrace.functions.sqltext import quote_all
 from terrace.operators.columns import require_columns, require_keys
@@ -19,37 +20,41 @@ def keep_latest(
 
     Keys that the table ``unless_in`` has are left out altogether, within the same single shuffle.
     """
-    return _keep_top(rows, keys, order, "DESC", unless_in)
+    return _keep_top(rows, keys, order, F.desc_nulls_last, unless_in)
 
 
 def keep_first(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER, *, unless_in: DataFrame | None = None
 ) -> DataFrame:
     """Like ``keep_latest``, but keep the least row."""
-    return _keep_top(rows, keys, order, "ASC NULLS LAST", unless_in)
+    return _keep_top(rows, keys, order, F.asc_nulls_last, unless_in)
 
 
-def once_per_record(rows: DataFrame, *columns: str) -> DataFrame:
-    """``record_id`` and the given SQL expressions, without copies. Only those values are shuffled."""
-    return rows.selectExpr("record_id", *columns).distinct()
+def once_per_record(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """``record_id`` and the given columns, without copies. Only those values are shuffled."""
+    return rows.select("record_id", *columns).distinct()
 
 
 def _keep_top(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: str, known: DataFrame | None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    direction: Callable[[str], Column],
+    known: DataFrame | None,
 ) -> DataFrame:
     require_keys(rows.columns, keys, "the batch")
     require_columns(rows.columns, order, "the batch")
-    ordering = [f"{column} {direction}" for column in quote_all(order or keys)]
+    ordering = [direction(column) for column in quote_all(order or keys)]
     if known is None:
         return _first_per_key(rows, keys, ordering)
     # Each known key takes part as an otherwise empty row that beats all others.
-    markers = possible_matches(known.selectExpr(*quote_all(keys), "true AS _known"), rows, keys, rows.count())
-    winners = _first_per_key(rows.unionByName(markers, allowMissingColumns=True), keys, ["_known DESC", *ordering])
-    return winners.where("_known IS NULL").drop("_known")
+    known_keys = possible_matches(known.select(*quote_all(keys)), rows, keys, rows.count())
+    contenders = rows.unionByName(known_keys.withColumn("_known", F.lit(True)), allowMissingColumns=True)
+    return _first_per_key(contenders, keys, [F.desc("_known"), *ordering]).where("_known IS NULL").drop("_known")
 
 
-def _first_per_key(rows: DataFrame, keys: Sequence[str], ordering: Sequence[str]) -> DataFrame:
-    # Spark applies "place = 1" before the shuffle too (a partial WindowGroupLimit), so however hot a
+def _first_per_key(rows: DataFrame, keys: Sequence[str], ordering: Sequence[Column]) -> DataFrame:
+    # Spark applies "_place = 1" before the shuffle too (a partial WindowGroupLimit), so however hot a
     # key is, each input task sends on only one of its rows.
-    place = f"row_number() OVER (PARTITION BY {', '.join(quote_all(keys))} ORDER BY {', '.join(ordering)})"
-    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
+    place = F.row_number().over(Window.partitionBy(*quote_all(keys)).orderBy(*ordering))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")

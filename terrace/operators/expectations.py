@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.sqltext import literal, quote_all
+from terrace.functions.sqltext import quote_all
 
 WARN = "warn"
 DROP = "drop"
@@ -28,9 +28,8 @@ class Expectation:
         if self.action not in (WARN, DROP):
             raise ValueError(f"the action of {self.name!r} must be {WARN!r} or {DROP!r}, not {self.action!r}")
 
-    @property
-    def fails(self) -> str:
-        return f"(({self.condition}) IS NOT TRUE)"
+    def fails(self) -> Column:
+        return F.expr(f"({self.condition}) IS NOT TRUE")
 
 
 TRIP_EXPECTATIONS = (
@@ -40,14 +39,14 @@ TRIP_EXPECTATIONS = (
 )
 
 
-def meets_all(expectations: Sequence[Expectation]) -> str:
+def meets_all(expectations: Sequence[Expectation]) -> Column:
     """A condition for filters, in a form that Spark can push down to the files. It can be null."""
-    return "(" + (" AND ".join(f"({rule.condition})" for rule in expectations) or "true") + ")"
+    return F.expr(" AND ".join(f"({rule.condition})" for rule in expectations) or "true")
 
 
-def fails_any(expectations: Sequence[Expectation]) -> str:
+def fails_any(expectations: Sequence[Expectation]) -> Column:
     """A condition that is never null."""
-    return f"({meets_all(expectations)} IS NOT TRUE)"
+    return ~meets_all(expectations).eqNullSafe(True)
 
 
 def enforce(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
@@ -57,8 +56,8 @@ def enforce(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
 
 def failing_rows(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
     """The rows that fail any expectation, with all those they fail listed in ``failed_rules``."""
-    names = "".join(f", IF({rule.fails}, {literal(rule.name)}, NULL)" for rule in expectations)
-    return rows.where(fails_any(expectations)).selectExpr("*", f"concat_ws(','{names}) AS {FAILED_RULES}")
+    names = (F.when(rule.fails(), rule.name) for rule in expectations)
+    return rows.where(fails_any(expectations)).withColumn(FAILED_RULES, F.concat_ws(",", *names))
 
 
 def count_outcomes(rows: DataFrame, expectations: Sequence[Expectation], by: Sequence[str] = ()) -> DataFrame:
@@ -68,11 +67,12 @@ def count_outcomes(rows: DataFrame, expectations: Sequence[Expectation], by: Seq
     """
     if not expectations:
         raise ValueError("there are no expectations to count")
-    outcomes = ", ".join(
-        f"""named_struct(
-            'expectation', {literal(rule.name)}, 'action', {literal(rule.action)},
-            'passed_rows', count(1) - count_if({rule.fails}), 'failed_rows', count_if({rule.fails}))"""
-        for rule in expectations
-    )
-    counted = rows.groupBy(*quote_all(by)).agg(F.expr(f"array({outcomes}) AS _outcomes"))
-    return counted.selectExpr(*quote_all(by), "inline(_outcomes)")
+    checked = F.count("*")
+
+    def outcome(rule: Expectation) -> Column:
+        failed = F.count_if(rule.fails())
+        return F.struct(F.lit(rule.name), F.lit(rule.action), checked - failed, failed)
+
+    counted = rows.groupBy(*quote_all(by)).agg(F.array(*map(outcome, expectations)).alias("_outcomes"))
+    outcomes = F.inline("_outcomes").alias("expectation", "action", "passed_rows", "failed_rows")
+    return counted.select(*quote_all(by), outcomes)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
-from terrace.functions.sqltext import is_among, quote, quote_all, type_name
+from terrace.functions.sqltext import is_among, quote, type_name
 
 # The most that this library ever asks Spark to broadcast. A key hash takes about 64 bytes in a join.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -22,6 +22,7 @@ MAX_BROADCAST_KEYS = MAX_BROADCAST_BYTES // 64
 # One task merges the sketches of a global aggregate, so their number must not grow with the data.
 MAX_SKETCHES = 10_000
 
+# A key is hot when it has this many rows and would fill half a task by itself.
 _LEAST_HOT_ROWS = 5_000
 _MOST_HOT_KEYS = 500
 
@@ -37,13 +38,16 @@ class KeyProfile:
 
 def profile_keys(rows: DataFrame, keys: Sequence[str], *, measure_bytes: bool = False) -> KeyProfile:
     """Read the key columns once, with a frequent-items sketch and without shuffling them."""
-    size = " + ".join(_bytes(quote(c.name), c.dataType) for c in rows.schema) if measure_bytes else "0"
-    hashes = rows.selectExpr(f"{_key_hash(rows, keys)} AS hash", f"{size} AS size").coalesce(MAX_SKETCHES)
-    sketch = f"approx_top_k(hash, {_MOST_HOT_KEYS}, {6 * _MOST_HOT_KEYS})"
-    [(count, total, frequent)] = hashes.selectExpr("count(1)", "coalesce(sum(size), 0)", sketch).collect()
+    row_bytes = " + ".join(_bytes(quote(c.name), c.dataType) for c in rows.schema) if measure_bytes else "0"
+    [(count, total_bytes, frequent)] = (
+        rows.selectExpr(f"{_key_hash(rows, keys)} AS hash", f"{row_bytes} AS bytes")
+        .coalesce(MAX_SKETCHES)
+        .select(F.count("*"), F.sum("bytes"), F.expr(f"approx_top_k(hash, {_MOST_HOT_KEYS}, {6 * _MOST_HOT_KEYS})"))
+        .collect()
+    )
     too_many = max(count / min(2 * _shuffle_tasks(rows), _MOST_HOT_KEYS), _LEAST_HOT_ROWS)
     hot = tuple(key_hash for key_hash, times in frequent if times > too_many)
-    return KeyProfile(count, total if measure_bytes else None, hot)
+    return KeyProfile(count, (total_bytes or 0) if measure_bytes else None, hot)
 
 
 def lookup(
@@ -65,9 +69,9 @@ def lookup(
     hot = (profile or profile_keys(rows, keys)).hot
     if not hot:
         return join_on(rows, side, keys, how, null_safe=null_safe)
-    is_hot, salts = is_among(_key_hash(rows, keys), hot), 4 * _shuffle_tasks(rows)
-    salted = rows.selectExpr("*", f"IF({is_hot}, pmod(spark_partition_id(), {salts}), 0) AS _salt")
-    copied = side.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
+    salts = F.when(is_among(_key_hash(rows, keys), hot), 4 * _shuffle_tasks(rows)).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, copied, [*keys, "_salt"], how, null_safe=null_safe).drop("_salt")
 
 
@@ -77,8 +81,8 @@ def join_on(
     """A plain join on equally named keys that keeps the left key columns where they are."""
     renamed = {key: f"_right_key_{index}" for index, key in enumerate(keys)}
     equals = "<=>" if null_safe else "="
-    condition = " AND ".join(f"{quote(key)} {equals} {other}" for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+    matches = [F.expr(f"{quote(key)} {equals} {other}") for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def possible_matches(table: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
@@ -88,9 +92,9 @@ def possible_matches(table: DataFrame, batch: DataFrame, keys: Sequence[str], ba
     """
     if batch_rows > MAX_BROADCAST_KEYS:
         return table
-    key_hash = _key_hash(table, keys)
-    hashes = F.broadcast(batch.selectExpr(f"{key_hash} AS _batch_key"))
-    return table.join(hashes, F.expr(f"{key_hash} = _batch_key"), "left_semi")
+    key_hash = F.expr(_key_hash(table, keys))
+    hashes = F.broadcast(batch.select(key_hash.alias("_batch_key")))
+    return table.join(hashes, key_hash == F.col("_batch_key"), "left_semi")
 
 
 def _key_hash(typed_like: DataFrame, keys: Sequence[str]) -> str:
@@ -100,6 +104,7 @@ def _key_hash(typed_like: DataFrame, keys: Sequence[str]) -> str:
 
 
 def _bytes(value: str, data_type: DataType) -> str:
+    """A generous estimate of the memory that a value takes in a row."""
     if isinstance(data_type, StructType):
         return " + ".join(["16L", *(_bytes(f"{value}.{quote(f.name)}", f.dataType) for f in data_type)])
     if isinstance(data_type, (StringType, BinaryType)):

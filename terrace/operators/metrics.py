@@ -36,6 +36,7 @@ def group_metrics_sql(table: str = "silver", fact: Fact = TRIPS) -> str:
 
 
 def group_totals(silver: DataFrame, fact: Fact = TRIPS) -> DataFrame:
+    """One row of unrounded totals per group."""
     return silver.groupBy(*quote_all(fact.group)).agg(*map(F.expr, _totals(fact)))
 
 
@@ -46,9 +47,14 @@ def combine_totals(totals: DataFrame, fact: Fact = TRIPS) -> DataFrame:
 
 def revise_totals(earlier: DataFrame, added: DataFrame, fact: Fact = TRIPS) -> DataFrame:
     """The combined totals of only those groups that ``added`` has."""
-    both = added.selectExpr("*", "true AS _added").union(earlier.selectExpr(*quote_all(added.columns), "false"))
-    combined = both.groupBy(*quote_all(fact.group)).agg(*map(F.expr, [*_combined(fact), "max(_added) AS _added"]))
-    return combined.where("_added").drop("_added")
+    return (
+        added.withColumn("_added", F.lit(True))
+        .unionByName(earlier.select(*quote_all(added.columns)), allowMissingColumns=True)
+        .groupBy(*quote_all(fact.group))
+        .agg(*map(F.expr, _combined(fact)), F.bool_or("_added").alias("_added"))
+        .where("_added")
+        .drop("_added")
+    )
 
 
 def finish_totals(totals: DataFrame, fact: Fact = TRIPS, *, keep_totals: bool = False) -> DataFrame:

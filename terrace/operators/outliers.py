@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.sqltext import number, quote, quote_all
+from terrace.functions.sqltext import named, quote_all
 from terrace.operators.joins import lookup, profile_keys
 from terrace.session import LineageCut
 
 
 def clipped_means(
-    rows: DataFrame, group: Sequence[str], value: str, cut: LineageCut, deviations: float = 3.0, max_passes: int = 10
+    rows: DataFrame, group: Sequence[str], column: str, cut: LineageCut, deviations: float = 3.0, max_passes: int = 10
 ) -> DataFrame:
     """Per group, remove again and again the values over ``deviations`` sample deviations from the mean.
 
@@ -24,27 +24,26 @@ def clipped_means(
     if deviations < 1:
         raise ValueError("clipping at less than one deviation could remove a whole group")
     keys = quote_all(group)
-    values = cut(rows.selectExpr(*keys, f"{quote(value)} AS value"))
+    values = cut(rows.select(*keys, named(column).alias("value")))
     profile = profile_keys(values, group)
+
+    value, mean, reach, low, high = map(F.col, ("value", "mean", "reach", "low", "high"))
     statistics = [
-        F.expr("count(value) AS kept"),
-        F.expr("avg(value) AS mean"),
-        F.expr(f"{number(deviations)} * stddev_samp(value) AS reach"),
-        F.expr("min(value) AS low"),
-        F.expr("max(value) AS high"),
+        F.count(value).alias("kept"),
+        F.avg(value).alias("mean"),
+        (F.stddev_samp(value) * deviations).alias("reach"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
     ]
-    has_outliers = "(low < high AND reach > 0 AND greatest(mean - low, high - mean) > reach)"
+    has_outliers = ((low < high) & (reach > 0) & (F.greatest(mean - low, high - mean) > reach)).eqNullSafe(True)
+    stays = value.between(low, high) & (F.abs(value - mean) <= reach)
 
-    state = cut(values.groupBy(*keys).agg(*statistics).selectExpr("*", "kept AS total", "0 AS passes"))
-    for _ in range(max_passes):
+    state = cut(values.groupBy(*keys).agg(*statistics).withColumns({"total": F.col("kept"), "passes": F.lit(0)}))
+    for number in range(1, max_passes + 1):
         unsettled = state.where(has_outliers)
         if unsettled.isEmpty():
             break
-        clipped = (
-            lookup(values, unsettled, group, "inner", null_safe=True, profile=profile)
-            .where("value BETWEEN low AND high AND abs(value - mean) <= reach")
-            .groupBy(*keys, "total", F.expr("passes + 1 AS passes"))
-            .agg(*statistics)
-        )
-        state = cut(clipped.unionByName(state.where(f"{has_outliers} IS NOT TRUE")))
-    return state.selectExpr(*keys, "kept", "total - kept AS removed", "passes", "mean")
+        remaining = lookup(values, unsettled, group, "inner", null_safe=True, profile=profile).where(stays)
+        clipped = remaining.groupBy(*keys, "total").agg(*statistics).withColumn("passes", F.lit(number))
+        state = cut(clipped.unionByName(state.where(~has_outliers)))
+    return state.select(*keys, "kept", (F.col("total") - F.col("kept")).alias("removed"), "passes", "mean")

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
-from terrace.functions.money import is_finite
-from terrace.functions.sqltext import literal, quote, quote_all, type_name
-from terrace.functions.utc import earlier_by
+from terrace.functions.numbers import is_finite
+from terrace.functions.sqltext import named, quote, quote_all
+from terrace.functions.utc import minutes_between
+from terrace.operators.columns import columns_except
 from terrace.operators.dedup import once_per_record
 from terrace.operators.joins import lookup
-from terrace.schemas import ARRIVAL_ORDER, INGESTED_AT
+from terrace.schemas import ARRIVAL_ORDER, INGESTED_AT, TRIP_KEY
 
 
 def latest_timestamp(rows: DataFrame, column: str = INGESTED_AT) -> DataFrame:
@@ -24,8 +26,8 @@ def latest_timestamp(rows: DataFrame, column: str = INGESTED_AT) -> DataFrame:
 
 def latest_timestamps(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``latest_timestamp`` for each ``column_name``, from one scan."""
-    marks = (f"struct({literal(name)} AS column_name, max({quote(name)}) AS latest_timestamp)" for name in columns)
-    return rows.selectExpr(f"array({', '.join(marks)}) AS marks").selectExpr("inline(marks)")
+    marks = rows.select(*(F.max(quote(name)).alias(name) for name in columns))
+    return marks.unpivot([], quote_all(columns), "column_name", "latest_timestamp")
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -35,78 +37,81 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     distinct counts would instead copy every row, at full width, once per column.
     """
     slots = {data_type: f"slot_{i}" for i, data_type in enumerate(dict.fromkeys(c.dataType for c in rows.schema))}
-
-    def cell(position: int) -> str:
-        column = rows.schema[position]
-        values = {slot: f"CAST(NULL AS {type_name(data_type)})" for data_type, slot in slots.items()}
-        values[slots[column.dataType]] = quote(column.name)
-        return f"struct({position} AS position, {', '.join(f'{value} AS {slot}' for slot, value in values.items())})"
-
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
-    is_unusable = " OR ".join(_is_unusable(slot, data_type) for data_type, slot in slots.items())
-    counts = {
-        "total_rows": "sum(count)",
-        "null_rows": f"sum(IF({is_null}, count, 0))",
-        "unusable_rows": f"sum(IF({is_unusable}, count, 0))",
-        "distinct_values": f"count_if(NOT ({is_null}))",
-    }
-    cells = rows.selectExpr(f"inline(array({', '.join(map(cell, range(len(rows.columns))))}))")
-    per_value = cells.groupBy(cells.columns).count()
-    per_column = per_value.groupBy("position").agg(*(F.expr(f"{sql} AS {name}") for name, sql in counts.items()))
-    names = rows.sparkSession.range(0, 1, 1, 1).selectExpr(
-        f"posexplode(array({', '.join(map(literal, rows.columns))})) AS (position, column_name)"
+    is_null = reduce(and_, map(F.isnull, slots.values()))
+    is_unusable = reduce(or_, (_is_unusable(slot, data_type) for data_type, slot in slots.items()))
+    per_column = (
+        _cells(rows, slots)
+        .groupBy("position", *slots.values())
+        .count()
+        .groupBy("position")
+        .agg(
+            F.sum("count").alias("total_rows"),
+            F.sum(F.when(is_null, F.col("count"))).alias("null_rows"),
+            F.sum(F.when(is_unusable, F.col("count"))).alias("unusable_rows"),
+            F.count_if(~is_null).alias("distinct_values"),
+        )
     )
+    names = rows.sparkSession.tvf.posexplode(F.lit(rows.columns)).toDF("position", "column_name")
     return names.join(per_column, "position", "left").drop("position").fillna(0)
 
 
-def audit_repeated_keys(records: DataFrame, keys: Sequence[str] = ("trip_id",)) -> DataFrame:
+def audit_repeated_keys(records: DataFrame, keys: Sequence[str] = TRIP_KEY) -> DataFrame:
     """For each key with several rows, count its rows, its records and its different contents.
 
     The repeated keys are found first, so that only their rows are compared at full width.
     """
-    key_columns = quote_all(keys)
-    content = quote_all(name for name in records.columns if name not in ARRIVAL_ORDER)
-    repeated = records.groupBy(*key_columns).agg(F.expr("count(1) AS _rows")).where("_rows > 1").drop("_rows")
-    return (
+    content = quote_all(columns_except(records.columns, ARRIVAL_ORDER))
+    repeated = records.groupBy(*quote_all(keys)).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
+    versions = (
         lookup(records, repeated, keys, "left_semi", null_safe=True)
-        .groupBy(*content, *ARRIVAL_ORDER)
-        .agg(F.expr("count(1) AS row_count"))
         .groupBy(*content)
         .agg(
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("count(1) AS record_count"),
-            F.expr("min(received_at) AS first_received"),
-            F.expr("max(received_at) AS last_received"),
-        )
-        .groupBy(*key_columns)
-        .agg(
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("sum(record_count) AS record_count"),
-            F.expr("count(1) AS version_count"),
-            F.expr("min(first_received) AS first_received"),
-            F.expr("max(last_received) AS last_received"),
+            F.count("*").alias("rows"),
+            F.count_distinct("record_id").alias("records"),
+            F.min("received_at").alias("first"),
+            F.max("received_at").alias("last"),
         )
     )
+    return versions.groupBy(*quote_all(keys)).agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("records").alias("record_count"),
+        F.count("*").alias("version_count"),
+        F.min("first").alias("first_received"),
+        F.max("last").alias("last_received"),
+    )
 
 
 def arrival_delays(records: DataFrame) -> DataFrame:
     """Count each vendor's records by how long after their pickup they arrived."""
-    band = f"""CASE
-        WHEN pickup_datetime IS NULL THEN 'unknown'
-        WHEN pickup_datetime > received_at THEN 'future'
-        WHEN pickup_datetime >= {earlier_by("received_at", timedelta(hours=1))} THEN 'hour'
-        WHEN pickup_datetime >= {earlier_by("received_at", timedelta(hours=24))} THEN 'day'
-        WHEN pickup_datetime >= {earlier_by("received_at", timedelta(hours=72))} THEN 'three_days'
-        ELSE 'later' END"""
+    minutes = minutes_between("pickup_datetime", "received_at")
+    band = (
+        F.when(minutes.isNull(), "unknown")
+        .when(minutes < 0, "future")
+        .when(minutes <= 60, "hour")
+        .when(minutes <= 24 * 60, "day")
+        .when(minutes <= 72 * 60, "three_days")
+        .otherwise("later")
+    )
+    vendor_records = F.sum("record_count").over(Window.partitionBy("vendor_id"))
     return (
-        once_per_record(records, "vendor_id", f"{band} AS delay_band")
+        once_per_record(records, "vendor_id", band.alias("delay_band"))
         .groupBy("vendor_id", "delay_band")
-        .agg(F.expr("count(1) AS record_count"))
-        .selectExpr("*", "record_count / sum(record_count) OVER (PARTITION BY vendor_id) AS vendor_share")
+        .agg(F.count("*").alias("record_count"))
+        .withColumn("vendor_share", F.col("record_count") / vendor_records)
     )
 
 
-def _is_unusable(value: str, data_type: DataType) -> str:
+def _cells(rows: DataFrame, slots: Mapping[DataType, str]) -> DataFrame:
+    """One row per value: its column's ``position``, the value in the slot of its type, and null in the others."""
+    empty = {data_type: F.lit(None).cast(data_type).alias(slot) for data_type, slot in slots.items()}
+    cells = []
+    for column in rows.schema:
+        filled = {**empty, column.dataType: named(column.name).alias(slots[column.dataType])}
+        cells.append(F.struct(*filled.values()))
+    return rows.select(F.posexplode(F.array(*cells)).alias("position", "cell")).select("position", "cell.*")
+
+
+def _is_unusable(value: str, data_type: DataType) -> Column:
     if isinstance(data_type, (DoubleType, FloatType)):
-        return f"NOT {is_finite(value)}"
-    return f"trim({value}) = ''" if isinstance(data_type, StringType) else "false"
+        return ~is_finite(value)
+    return F.trim(value) == "" if isinstance(data_type, StringType) else F.lit(False)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from terrace.functions.sqltext import number, quote
+from terrace.functions.sqltext import named, quote
 
 _MOST_RANGES = 1000
 
@@ -18,11 +19,12 @@ def with_descending_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
     those above it. The rows are read three times, so pass stored ones.
     """
     ranges = min(max(rows.sparkSession.sparkContext.defaultParallelism, 2), _MOST_RANGES)
-    value = quote(column)
-    cuts = set(rows.approxQuantile(value, [step / ranges for step in range(1, ranges)], 0.1 / ranges))
-    cuts_above = f"size(filter(array({', '.join(map(number, cuts))}), cut -> (cut < {value}) IS NOT TRUE))"
-    placed = rows.selectExpr("*", f"{cuts_above} AS _range")
+    cuts = sorted(set(rows.approxQuantile(quote(column), [step / ranges for step in range(1, ranges)], 0.1 / ranges)))
+    value = named(column)
+    cuts_below = F.size(F.filter(F.lit(cuts), lambda cut: cut < value))
+    placed = rows.withColumn("_range", len(cuts) - cuts_below)
+
     sizes = dict(placed.groupBy("_range").count().collect())
-    shifts = accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=0)
-    rank = f"rank() OVER (PARTITION BY _range ORDER BY {value} DESC) + array({', '.join(map(str, shifts))})[_range]"
-    return placed.selectExpr("*", f"{rank} AS {quote(name)}").drop("_range")
+    rows_above = F.lit(list(accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=0)))
+    rank_in_range = F.rank().over(Window.partitionBy("_range").orderBy(value.desc()))
+    return placed.withColumn(name, F.get(rows_above, "_range") + rank_in_range).drop("_range")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions import money
@@ -13,13 +13,14 @@ from terrace.operators.dedup import once_per_record
 
 def top_zones_by_day(trips: DataFrame, top: int = 10) -> DataFrame:
     """Each UTC pickup day's ``top`` zones by revenue; ties go to the lower zip."""
-    dated = trips.where("pickup_datetime IS NOT NULL").withColumn("pickup_date", F.expr(utc_date("pickup_datetime")))
-    place = "row_number() OVER (PARTITION BY pickup_date ORDER BY total_revenue DESC, pickup_zip)"
+    dated = trips.where("pickup_datetime IS NOT NULL").withColumn("pickup_date", utc_date("pickup_datetime"))
+    within_day = Window.partitionBy("pickup_date").orderBy(F.desc("total_revenue"), "pickup_zip")
     return (
         _fares_by(dated, "pickup_date", "pickup_zip")
-        .withColumn("total_revenue", F.expr(money.rounded_total("fares")))
-        .selectExpr("pickup_date", f"{place} AS revenue_rank", "pickup_zip", "fares.n AS total_trips", "total_revenue")
-        .where(f"revenue_rank <= {top}")
+        .transform(_with_trips_and_revenue)
+        .withColumn("revenue_rank", F.row_number().over(within_day))
+        .where(F.col("revenue_rank") <= top)
+        .select("pickup_date", "revenue_rank", "pickup_zip", "total_trips", "total_revenue")
     )
 
 
@@ -28,24 +29,22 @@ def district_rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
     Trips are summed per zip before the zone list is joined, so the join sees no hot key.
     """
-    districts = zones.selectExpr("zip AS pickup_zip", "district")
-    level = "CASE grouping_id() WHEN 0 THEN 'zone' WHEN 1 THEN 'district' ELSE 'city' END"
+    level = F.when(F.grouping("district") == 1, "city").when(F.grouping("pickup_zip") == 1, "district")
     return (
         _fares_by(trips, "pickup_zip")
-        .join(districts, "pickup_zip", "left")
+        .join(zones.select(F.col("zip").alias("pickup_zip"), "district"), "pickup_zip", "left")
         .rollup("district", "pickup_zip")
-        .agg(F.expr(f"{level} AS area_level"), F.expr(f"{money.merged_tally('fares')} AS area_fares"))
-        .selectExpr(
-            "area_level",
-            "district",
-            "pickup_zip",
-            "area_fares.n AS total_trips",
-            f"{money.rounded_total('area_fares')} AS total_revenue",
-            f"{money.mean('area_fares')} AS avg_fare",
-        )
+        .agg(level.otherwise("zone").alias("area_level"), F.expr(money.merged_tally("fares")).alias("fares"))
+        .transform(_with_trips_and_revenue)
+        .withColumn("avg_fare", F.expr(money.mean("fares")))
+        .select("area_level", "district", "pickup_zip", "total_trips", "total_revenue", "avg_fare")
     )
 
 
 def _fares_by(trips: DataFrame, *group: str) -> DataFrame:
-    records = once_per_record(trips.where(f"{is_measurable()} AND pickup_zip IS NOT NULL"), *group, "fare_amount")
-    return records.groupBy(*group).agg(F.expr(f"{money.tally('fare_amount')} AS fares"))
+    records = once_per_record(trips.where(is_measurable()).where("pickup_zip IS NOT NULL"), *group, "fare_amount")
+    return records.groupBy(*group).agg(F.expr(money.tally("fare_amount")).alias("fares"))
+
+
+def _with_trips_and_revenue(tallied: DataFrame) -> DataFrame:
+    return tallied.withColumns({"total_trips": F.col("fares.n"), "total_revenue": F.expr(money.rounded_total("fares"))})

@@ -8,11 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.sqltext import literal, quote
+from terrace.functions.sqltext import named, quote_all
 from terrace.functions.utc import utc_date
 from terrace.operators.cleaning import is_measurable
 from terrace.operators.joins import MAX_SKETCHES
 
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
 
 def daily_trip_sketches(trips: DataFrame, precision: int = 14) -> DataFrame:
     """A row count and a HyperLogLog sketch of the trip ids per zone and UTC day of arrival.
@@ -21,27 +23,29 @@ def daily_trip_sketches(trips: DataFrame, precision: int = 14) -> DataFrame:
     hashed first because the sketch would skip the empty one.
     """
     return (
-        trips.where("trip_id IS NOT NULL AND pickup_zip IS NOT NULL")
-        .groupBy("pickup_zip", F.expr(f"{utc_date('received_at')} AS received_date"))
-        .agg(F.expr("count(1) AS row_count"), F.expr(f"hll_sketch_agg(xxhash64(trip_id), {precision}) AS trip_ids"))
+        trips.dropna(subset=["trip_id", "pickup_zip"])
+        .groupBy("pickup_zip", utc_date("received_at").alias("received_date"))
+        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64("trip_id"), precision).alias("trip_ids"))
     )
 
 
 def estimate_distinct_trips(sketches: DataFrame) -> DataFrame:
     """Merge daily sketches into one row per zone, and those into one row with a null zone."""
-    merged = [F.expr("sum(row_count) AS row_count"), F.expr("hll_union_agg(trip_ids) AS trip_ids")]
+    merged = [F.sum("row_count").alias("row_count"), F.hll_union_agg("trip_ids").alias("trip_ids")]
     areas = sketches.groupBy("pickup_zip").agg(*merged).rollup("pickup_zip").agg(*merged)
-    return areas.selectExpr("pickup_zip", "row_count", "hll_sketch_estimate(trip_ids) AS distinct_trips")
+    return areas.select("pickup_zip", "row_count", F.hll_sketch_estimate("trip_ids").alias("distinct_trips"))
 
 
 def fare_quantiles(trips: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Each zone's median, 90th and 99th percentile of fare per mile, within ``rank_error`` of its rows."""
-    estimates = f"percentile_approx(fare_amount / trip_distance, array(0.5, 0.9, 0.99), {math.ceil(1 / rank_error)})"
+    rate = F.col("fare_amount") / F.col("trip_distance")
+    estimates = F.percentile_approx(rate, list(_QUANTILES.values()), math.ceil(1 / rank_error))
     return (
-        trips.where(f"{is_measurable()} AND pickup_zip IS NOT NULL")
+        trips.where(is_measurable())
+        .where("pickup_zip IS NOT NULL")
+        .coalesce(MAX_SKETCHES)
         .groupBy("pickup_zip")
-        .agg(F.expr("count(1) AS total_trips"), F.expr(f"{estimates} AS p"))
-        .selectExpr("pickup_zip", "total_trips", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
+        .agg(F.count("*").alias("total_trips"), *(estimates[i].alias(name) for i, name in enumerate(_QUANTILES)))
     )
 
 
@@ -51,16 +55,13 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     One scan feeds a frequent-items sketch per column. An estimate is never too low, and too high
     by less than half the share, so some slightly rarer values may be listed too.
     """
-    sketches = ", ".join(
-        f"struct({literal(name)} AS column_name, "
-        f"approx_top_k(string({quote(name)}), {math.ceil(2 / share)}, {math.ceil(10 / share)}) AS candidates)"
-        for name in columns
-    )
+    listed, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(10 / share))
+    sketches = (F.call_function("approx_top_k", named(c).cast("string"), listed, tracked).alias(c) for c in columns)
     return (
         rows.coalesce(MAX_SKETCHES)
-        .selectExpr("count(1) AS all_rows", f"array({sketches}) AS sketches")
-        .selectExpr("all_rows", "inline(sketches)")
-        .selectExpr("all_rows", "column_name", "inline(candidates) AS (key_value, estimated_rows)")
-        .where(f"estimated_rows > all_rows * {share}")
-        .drop("all_rows")
+        .select(F.count("*").alias("_all_rows"), *sketches)
+        .unpivot("_all_rows", quote_all(columns), "column_name", "candidates")
+        .select("_all_rows", "column_name", F.inline("candidates").alias("key_value", "estimated_rows"))
+        .where(F.col("estimated_rows") > F.col("_all_rows") * share)
+        .drop("_all_rows")
     )

@@ -3,29 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.sqltext import quote, quote_all
-from terrace.functions.utc import instant, now, utc_date
+from terrace.functions.sqltext import named, quote_all
+from terrace.functions.utc import is_on_days, now, utc_date
 from terrace.operators.changes import describe_changes
 from terrace.operators.cleaning import to_silver, with_ratio
 from terrace.operators.columns import require_keys
 from terrace.operators.dedup import keep_latest
-from terrace.operators.expectations import TRIP_EXPECTATIONS, fails_any
+from terrace.operators.expectations import TRIP_EXPECTATIONS, Expectation, fails_any, meets_all
 from terrace.operators.joins import join_on, lookup, possible_matches
 from terrace.operators.metrics import group_metrics
 from terrace.plans.following import backlog
 from terrace.plans.layers import BRONZE, GOLD, REPORTING, SILVER, create_layers
 from terrace.plans.run_log import expectation_notes
-from terrace.schemas import ARRIVAL_ORDER, Fact
+from terrace.schemas import ARRIVAL_ORDER, TRIP_KEY, Fact
 from terrace.session import cached
 from terrace.sources.named import Source, read_source, read_stamped
 from terrace.tables.merge import replace_where, upsert
 from terrace.tables.store import Store
-from terrace.tables.table import Progress, Table
+from terrace.tables.table import Table
+from terrace.tables.versions import Progress
 from terrace.tables.writers import export_table, write_gold, write_reporting
 
 EXPORT = "export"
@@ -36,7 +37,7 @@ def merge_batch_into_layers(
     source: Source,
     store: Store,
     run_time: datetime | None = None,
-    keys: Sequence[str] = ("trip_id",),
+    keys: Sequence[str] = TRIP_KEY,
     progress: Progress | None = None,
 ) -> None:
     """Append a batch to bronze, upsert its latest valid rows into silver, and republish gold.
@@ -64,25 +65,31 @@ def upsert_with_audit(
     The audit goes first, because it can no longer be worked out once the target has changed.
     """
     with cached(source) as batch:
-        changes = describe_changes(target.read(), batch, keys, ignore=ARRIVAL_ORDER)
+        before = possible_matches(target.read(), batch, keys, batch.count())
+        changes = describe_changes(before, batch, keys, ignore=ARRIVAL_ORDER)
         audit.append(changes.select(*quote_all(keys), "record_id", "change_type", "changed_columns"), progress=progress)
         upsert(target, batch, keys, progress=progress)
 
 
-def correct_silver(store: Store, corrections: DataFrame, fact: Fact, keys: Sequence[str] = ("trip_id",)) -> None:
+def correct_silver(
+    store: Store,
+    corrections: DataFrame,
+    fact: Fact,
+    keys: Sequence[str] = TRIP_KEY,
+    expectations: Sequence[Expectation] = TRIP_EXPECTATIONS,
+) -> None:
     """Replace trips in silver by their corrections, one per key; an invalid one removes its trip.
 
     The zones that rows leave or enter are noted first, for ``refresh_stale_zones``, so that they are
     not forgotten if the job stops after silver has changed.
     """
-    silver, is_invalid = store.table(SILVER), fails_any(TRIP_EXPECTATIONS)
+    silver, zone = store.table(SILVER), quote_all(fact.group)
     with cached(with_ratio(corrections, fact)) as batch:
-        corrected = batch.selectExpr(*quote_all(keys))
-        left = join_on(possible_matches(silver.read(), corrected, keys, batch.count()), corrected, keys, "left_semi")
-        entered = batch.where(f"NOT {is_invalid}")
-        zones = quote_all(fact.group)
-        store.table(STALE_ZONES).append(left.selectExpr(*zones).union(entered.selectExpr(*zones)).distinct())
-        upsert(silver, batch, keys, delete_when=is_invalid)
+        corrected = batch.select(*quote_all(keys))
+        leaving = join_on(possible_matches(silver.read(), corrected, keys, batch.count()), corrected, keys, "left_semi")
+        entering = batch.where(meets_all(expectations))
+        store.table(STALE_ZONES).append(leaving.select(*zone).union(entering.select(*zone)).distinct())
+        upsert(silver, batch, keys, delete_when=fails_any(expectations))
 
 
 def refresh_stale_zones(store: Store, fact: Fact, flag: str | None = None) -> None:
@@ -99,19 +106,17 @@ def refresh_stale_zones(store: Store, fact: Fact, flag: str | None = None) -> No
     revised = join_on(zones, metrics, fact.group, "left", null_safe=True)
     if flag:
         revised = revised.withColumn(flag, F.lit(True))
-    is_empty = f"{quote(fact.count)} IS NULL"
-    upsert(gold, revised, fact.group, delete_when=is_empty, null_safe=True, progress=pending.progress)
+    upsert(gold, revised, fact.group, delete_when=named(fact.count).isNull(), null_safe=True, progress=pending.progress)
 
 
 def with_pickup_date(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("pickup_date", F.expr(utc_date("pickup_datetime")))
+    """Add the UTC day of the pickup, which tables of trips are partitioned by."""
+    return trips.withColumn("pickup_date", utc_date("pickup_datetime"))
 
 
 def backfill_days(silver: Table, trips: DataFrame, first_day: date, last_day: date) -> None:
     """Replace a range of ``pickup_date`` partitions, both ends included, by the trips of those days."""
     if last_day < first_day:
         raise ValueError(f"the range from {first_day} to {last_day} is empty")
-    start, end = (datetime.combine(day, time()) for day in (first_day, last_day + timedelta(days=1)))
-    # Unlike a filter on the derived day, this one reaches the source's files.
-    in_range = trips.where(f"pickup_datetime >= {instant(start)} AND pickup_datetime < {instant(end)}")
-    replace_where(silver, with_pickup_date(in_range), f"pickup_date BETWEEN DATE'{first_day}' AND DATE'{last_day}'")
+    in_range = trips.where(is_on_days("pickup_datetime", first_day, last_day))
+    replace_where(silver, with_pickup_date(in_range), F.col("pickup_date").between(first_day, last_day))

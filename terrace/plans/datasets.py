@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from graphlib import CycleError, TopologicalSorter
 
@@ -12,6 +12,7 @@ from terrace.operators.expectations import Expectation, enforce
 from terrace.plans.run_log import expectation_notes
 from terrace.tables.definition import Definition
 from terrace.tables.store import Store
+from terrace.tables.versions import Notes
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ def refresh_datasets(
     store: Store,
     datasets: Collection[Dataset],
     changed: Collection[str] | None = None,
-    notes: Mapping[str, object] | None = None,
+    notes: Notes | None = None,
 ) -> None:
     """Rebuild the tables of ``build_order``. A failure leaves its table as it was and stops the run."""
     stale = build_order(datasets, changed)

@@ -18,7 +18,7 @@ from terrace.plans.layers import BRONZE, GOLD, REPORTING, SILVER, create_layers
 from terrace.plans.loads import ingest_new_rows
 from terrace.plans.run_log import expectation_notes
 from terrace.plans.running_totals import GOLD_TOTALS, follow_appends, publish_gold
-from terrace.schemas import ARRIVAL_ORDER, TRIPS, Fact
+from terrace.schemas import ARRIVAL_ORDER, TRIP_KEY, TRIPS, Fact
 from terrace.sources.named import Source, read_source
 from terrace.tables.store import Store
 
@@ -30,7 +30,7 @@ def update_layers(
     fact: Fact = TRIPS,
     expectations: Sequence[Expectation] = TRIP_EXPECTATIONS,
     *,
-    keys: Sequence[str] = ("trip_id",),
+    keys: Sequence[str] = TRIP_KEY,
     order: Sequence[str] = ARRIVAL_ORDER,
 ) -> None:
     """Run once, for the first time or again. Without new rows nothing is written.

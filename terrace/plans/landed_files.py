@@ -19,7 +19,7 @@ from terrace.sources.landing import IS_CSV, IS_JSON, empty_files, many_files_per
 from terrace.streaming.runner import for_each_batch
 from terrace.tables.merge import insert_missing
 from terrace.tables.store import Store
-from terrace.tables.table import Progress
+from terrace.tables.versions import Progress
 
 STAGING = "staging"
 REJECTED_FILES = "rejected_files"

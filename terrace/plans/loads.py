@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from terrace.functions.sqltext import literal, quote, type_name
-from terrace.functions.utc import earlier_by, to_micros
+from terrace.functions.sqltext import named, quote
+from terrace.functions.utc import earlier_by
 from terrace.operators.columns import conform, require_columns, stamp
 from terrace.schemas import INGESTED_AT
 from terrace.tables.table import Table
@@ -24,24 +24,28 @@ def newer_than_target(source: DataFrame, target: Table, column: str = INGESTED_A
     ahead blocks all others. ``load_with_lookback`` is the safer choice for event times.
     """
     require_columns(source.columns, [column], "the source")
-    mark = _mark(target, column)
-    return source if mark is None else source.where(f"{quote(column)} > {mark}")
+    mark = _mark(target.read(), column) if target.exists() else None
+    return source if mark is None else source.where(named(column) > mark)
 
 
 def load_with_lookback(
-    source: DataFrame, target: Table, column: str, keys: Sequence[str], lookback: timedelta, trusted: str = "true"
+    source: DataFrame,
+    target: Table,
+    column: str,
+    keys: Sequence[str],
+    lookback: timedelta,
+    trusted: Column | str = "true",
 ) -> None:
     """Append, once each, the keys that the target lacks among rows from ``lookback`` before its mark on.
 
-    Only target rows that meet the SQL condition ``trusted`` set the mark, so that wrong clocks
-    cannot push it ahead.
+    Only target rows that meet the condition ``trusted`` set the mark, so that wrong clocks cannot
+    push it ahead.
     """
     require_columns(source.columns, [column], "the source")
-    mark = _mark(target, column, trusted)
+    mark = _mark(target.read().where(trusted), column) if target.exists() else None
     if mark is not None:
-        is_instant = isinstance(source.select(quote(column)).schema[0].dataType, TimestampType)
-        start = earlier_by(mark, lookback) if is_instant else f"{mark} - INTERVAL {to_micros(lookback)} MICROSECONDS"
-        source = source.where(f"{quote(column)} >= {start}")
+        start = earlier_by(mark, lookback) if _is_instant(source, column) else mark - lookback
+        source = source.where(named(column) >= start)
     append_deduplicated(source, target, keys, against_target=True)
 
 
@@ -54,37 +58,45 @@ def ingest_new_rows(
     rows, so no run has to search bronze for it. Rows that turn up at exactly the mark after it was
     taken are loaded along with the next newer ones.
     """
-    column, version = quote(arrival), bronze.latest()
+    require_columns(source.columns, [arrival], "the source")
+    arrived, version = named(arrival), bronze.latest()
     mark = version.progress.get(arrival)
     if mark is None and version.writes:
-        mark = _latest_micros(bronze.read(version), column)
-    newer = source if mark is None else source.where(f"{column} > timestamp_micros({mark})")
-    new_mark = _latest_micros(newer, column)
+        mark = _latest_micros(bronze.read(version), arrival)
+    newer = source if mark is None else source.where(arrived > _at(mark))
+    new_mark = _latest_micros(newer, arrival)
     if new_mark is None:
         return
-    rows = newer.where(f"{column} <= timestamp_micros({new_mark})")
+    rows = newer.where(arrived <= _at(new_mark))
     if mark is not None:
-        at_mark = f"{column} = timestamp_micros({mark})"
+        at_mark = arrived == _at(mark)
         loaded = conform(bronze.read(version).where(at_mark), source.schema)
         rows = rows.union(source.where(at_mark).exceptAll(loaded))
     bronze.append(stamp(rows, INGESTED_AT, run_time), progress={arrival: new_mark})
 
 
-def _mark(target: Table, column: str, trusted: str = "true") -> str | None:
-    """The mark as a SQL constant, which Spark can push down to the source's files."""
-    if not target.exists():
-        return None
-    stored = target.read()
+def _mark(stored: DataFrame, column: str) -> Column | None:
+    """A column's greatest value as a constant, which Spark can push down to the source's files.
+
+    It travels as a number or as text, because a Python datetime would pass through the local zone.
+    """
     require_columns(stored.columns, [column], "the target")
-    values = stored.where(trusted).selectExpr(f"{quote(column)} AS value")
-    data_type = values.schema["value"].dataType
-    if isinstance(data_type, TimestampType):
-        micros = _latest_micros(values, "value")
-        return None if micros is None else f"timestamp_micros({micros})"
-    [(text,)] = values.agg(F.expr("string(max(value))")).collect()
-    return None if text is None else f"CAST({literal(text)} AS {type_name(data_type)})"
+    if _is_instant(stored, column):
+        micros = _latest_micros(stored, column)
+        return None if micros is None else _at(micros)
+    greatest = stored.select(F.max(quote(column)).alias("mark"))
+    [(text,)] = greatest.select(F.col("mark").cast("string")).collect()
+    return None if text is None else F.lit(text).cast(greatest.schema["mark"].dataType)
+
+
+def _is_instant(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.select(quote(column)).schema[0].dataType, TimestampType)
 
 
 def _latest_micros(rows: DataFrame, column: str) -> int | None:
-    [(micros,)] = rows.agg(F.expr(f"unix_micros(max({column}))")).collect()
+    [(micros,)] = rows.select(F.unix_micros(F.max(quote(column)))).collect()
     return micros
+
+
+def _at(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))

@@ -15,6 +15,7 @@ from terrace.operators.dedup import keep_latest
 from terrace.operators.expectations import TRIP_EXPECTATIONS, Expectation, failing_rows, fails_any, meets_all
 from terrace.operators.joins import lookup, profile_keys
 from terrace.plans.layers import BRONZE, GOLD, SILVER
+from terrace.schemas import TRIP_KEY
 from terrace.session import cached
 from terrace.tables.merge import upsert
 from terrace.tables.store import Store
@@ -47,24 +48,24 @@ def replay_quarantine(
     Those corrections are upserted into silver, and only then do their records leave quarantine, so a
     replay that stops halfway can be repeated. Returns each record's ``outcome`` with its correction.
     """
-    silver, quarantine, keys = store.table(SILVER), store.table(QUARANTINE), ["trip_id"]
+    silver, quarantine = store.table(SILVER), store.table(QUARANTINE)
     records = quarantine.read().select("record_id", "trip_id")
-    latest = keep_latest(corrections.where("trip_id <> ''"), keys)
-    repairs = latest.where(meets_all(expectations)).join(records.select("trip_id").distinct(), keys, "left_semi")
+    latest, is_valid = keep_latest(corrections.where("trip_id <> ''"), TRIP_KEY), meets_all(expectations)
+    repairs = latest.where(is_valid).join(records.select("trip_id").distinct(), "trip_id", "left_semi")
     with cached(with_ratio(repairs)) as released:
-        if not released.isEmpty():
-            upsert(silver, released, keys)
-            upsert(quarantine, released.select("trip_id"), keys, delete_when="true")
+        if released.count():
+            upsert(silver, released, TRIP_KEY)
+            upsert(quarantine, released.select("trip_id"), TRIP_KEY, delete_when=True)
 
-    verdicts = latest.selectExpr(
+    verdicts = latest.select(
         "trip_id",
-        f"IF({meets_all(expectations)}, 'released', 'still_invalid') AS outcome",
-        "record_id AS correction_id",
+        F.when(is_valid, "released").otherwise("still_invalid").alias("outcome"),
+        F.col("record_id").alias("correction_id"),
         "fare_amount",
         "trip_distance",
         "pickup_zip",
     )
-    return lookup(records, verdicts, keys).fillna({"outcome": "no_correction"})
+    return lookup(records, verdicts, TRIP_KEY).fillna({"outcome": "no_correction"})
 
 
 def gate_deliveries(
@@ -79,41 +80,45 @@ def gate_deliveries(
     A delivery is all rows with equal ``delivery`` columns. The others are kept whole in
     ``held_deliveries``, and ``delivery_verdicts`` has the counts behind each decision.
     """
+    # As a fraction, a share like 0.2 accepts a delivery in which exactly a fifth fails.
     allowed = Fraction(allowed_failure_share).limit_denominator(100_000)
     if not 0 <= allowed <= 1:
         raise ValueError("the allowed failure share must lie between 0 and 1")
-    counts = rows.groupBy(*quote_all(delivery)).agg(
-        F.expr("count(1) AS total_rows"), F.expr(f"count_if({fails_any(expectations)}) AS failed_rows")
+    total, failed = F.count("*"), F.count_if(fails_any(expectations))
+    verdicts = rows.groupBy(*quote_all(delivery)).agg(
+        total.alias("total_rows"),
+        failed.alias("failed_rows"),
+        (failed * allowed.denominator <= total * allowed.numerator).alias("accepted"),
     )
-    is_accepted = f"failed_rows * {allowed.denominator} <= total_rows * {allowed.numerator}"
-    store.table(VERDICTS).overwrite(counts.selectExpr("*", f"{is_accepted} AS accepted"))
+    store.table(VERDICTS).overwrite(verdicts)
 
-    verdicts = store.read(VERDICTS)
-    held = verdicts.where("NOT accepted").selectExpr(*quote_all(delivery))
+    held = store.read(VERDICTS).where("NOT accepted").select(*quote_all(delivery))
     profile = profile_keys(rows, delivery)
     admitted = lookup(rows.where(meets_all(expectations)), held, delivery, "left_anti", null_safe=True, profile=profile)
     store.table(SILVER).overwrite(with_ratio(admitted))
     store.table(HELD).overwrite(lookup(rows, held, delivery, "left_semi", null_safe=True, profile=profile))
 
 
-def reconcile_layers(store: Store, keys: Sequence[str] = ("trip_id",)) -> DataFrame:
+def reconcile_layers(store: Store, keys: Sequence[str] = TRIP_KEY) -> DataFrame:
     """Account per zone for every bronze row, where silver keeps the latest valid row per key.
 
     The drops are worked out from bronze alone and the other counts are read from their own tables,
-    so a row that went missing shows as figures that do not add up.
+    so a row that went missing shows as figures that do not add up. Every valid row is entered as a
+    duplicate, and the one that its key keeps is taken off again.
     """
-    bronze, is_valid = store.read(BRONZE), f"{is_clean()} AND pickup_zip IS NOT NULL"
+    bronze, cleaned, has_zip = store.read(BRONZE), is_clean().eqNullSafe(True), F.isnotnull("pickup_zip")
+    kept = keep_latest(bronze.where(is_clean() & has_zip), keys)
     entries = [
-        bronze.selectExpr(
+        bronze.select(
             "pickup_zip",
-            "1 AS bronze_rows",
-            f"IF({is_clean()}, 0, 1) AS dropped_invalid",
-            f"IF({is_clean()} AND pickup_zip IS NULL, 1, 0) AS dropped_no_zip",
-            f"IF({is_valid}, 1, 0) AS dropped_duplicate",
+            F.lit(1).alias("bronze_rows"),
+            F.when(~cleaned, 1).alias("dropped_invalid"),
+            F.when(cleaned & ~has_zip, 1).alias("dropped_no_zip"),
+            F.when(cleaned & has_zip, 1).alias("dropped_duplicate"),
         ),
-        keep_latest(bronze.where(is_valid), keys).selectExpr("pickup_zip", "-1 AS dropped_duplicate"),
-        store.read(SILVER).selectExpr("pickup_zip", "1 AS silver_rows"),
-        store.read(GOLD).selectExpr("pickup_zip", "total_trips AS gold_trips"),
+        kept.select("pickup_zip", F.lit(-1).alias("dropped_duplicate")),
+        store.read(SILVER).select("pickup_zip", F.lit(1).alias("silver_rows")),
+        store.read(GOLD).select("pickup_zip", F.col("total_trips").alias("gold_trips")),
     ]
     ledger = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), entries)
-    return ledger.groupBy("pickup_zip").agg(*(F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in ledger.columns[1:]))
+    return ledger.groupBy("pickup_zip").agg(*(F.sum(name).alias(name) for name in ledger.columns[1:])).fillna(0)

@@ -15,7 +15,8 @@ from terrace.plans.following import backlog, rebuild_if_stale
 from terrace.schemas import Fact
 from terrace.tables.layout import FILE
 from terrace.tables.merge import upsert
-from terrace.tables.table import Progress, Table
+from terrace.tables.table import Table
+from terrace.tables.versions import Progress
 
 GOLD_TOTALS = "gold_totals"
 

@@ -22,10 +22,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def new_shared_path(spark: SparkSession, label: str) -> str:
-    """Name an unused folder under ``spark.checkpoint.dir``, where data outlives any executor."""
+    """Name an unused folder under ``spark.checkpoint.dir``, where data outlives any executor.
+
+    Only a session that runs on one machine may leave the setting out, and then gets a temporary folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.split("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="terrace-"))
         root = spark.sparkContext.getCheckpointDir()

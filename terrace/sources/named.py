@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from terrace.operators.columns import stamp
+from terrace.operators.columns import conform, stamp
 from terrace.schemas import INGESTED_AT
+from terrace.tables.stream_table import StreamTable
 from terrace.tables.table import Table
 
 DEFAULT_SOURCE = "raw_trips"
@@ -15,20 +18,35 @@ DEFAULT_SOURCE = "raw_trips"
 Source = DataFrame | str | None
 
 
-def read_source(spark: SparkSession, source: Source = None) -> DataFrame:
+def read_source(spark: SparkSession, source: Source = None, schema: StructType | None = None) -> DataFrame:
     """Resolve a DataFrame, a catalog table or view name, or a path; by default the table ``raw_trips``.
 
-    Text with a slash is a path, to Parquet files or to a table of a store.
+    Text with a slash is a path. Ending in ``.csv``, it names files that share one header; in ``.json``,
+    files of one array each; in ``.jsonl``, files of one object per line. Any other path is a table
+    of a store or plain Parquet. With a ``schema``, columns are matched to it by name and cast;
+    without one, CSV values stay text.
     """
     if isinstance(source, DataFrame):
-        return source
-    source = source or DEFAULT_SOURCE
-    if "/" not in source:
-        return spark.read.table(source)
-    stored = Table(spark, source)
-    return stored.read() if stored.exists() else spark.read.parquet(source)
+        rows = source
+    elif source and "/" in source:
+        rows = _read_path(spark, source, schema)
+    else:
+        rows = spark.read.table(source or DEFAULT_SOURCE)
+    return conform(rows, schema) if schema else rows
 
 
 def read_stamped(spark: SparkSession, source: Source = None, run_time: datetime | None = None) -> DataFrame:
     """A source's rows as bronze takes them: unchanged, with the run time as ``ingestion_timestamp``."""
     return stamp(read_source(spark, source), INGESTED_AT, run_time)
+
+
+def _read_path(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    suffix = PurePosixPath(path).suffix.lower()
+    if suffix == ".csv":
+        return spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    if suffix in (".json", ".jsonl"):
+        return spark.read.json(path, schema, multiLine=suffix == ".json")
+    for table in (Table(spark, path), StreamTable(spark, path)):
+        if table.exists():
+            return table.read()
+    return spark.read.parquet(path)

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 from datetime import datetime
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -21,21 +22,23 @@ RESTORED_FILE_ID = "try_cast(substring_index(file_name, '_', 1) AS BIGINT)"
 
 def split_by_time(rows: DataFrame, cuts: Sequence[datetime], column: str = "received_at") -> list[DataFrame]:
     """Split rows at ascending times into consecutive parts. A row at a cut goes to the later part."""
-    starts = ["true", *(f"{column} >= {instant(cut)}" for cut in cuts)]
-    ends = [*(f"{column} < {instant(cut)}" for cut in cuts), "true"]
-    return [rows.where(f"{start} AND {end}") for start, end in zip(starts, ends)]
+    parts, moment = [], F.col(column)
+    for cut in map(instant, cuts):
+        parts.append(rows.where(moment < cut))
+        rows = rows.where(moment >= cut)
+    return [*parts, rows]
 
 
 def task_per_day(rows: DataFrame, column: str = "received_at", rows_per_task: int = 1_000_000) -> DataFrame:
     """Repartition rows so that no task, and so no file, mixes UTC days. Busy days get several tasks."""
-    day = f"unix_date({utc_date(column)})"
-    tasks = {key: math.ceil(count / rows_per_task) for key, count in rows.groupBy(F.expr(day)).count().collect()}
+    day = F.unix_date(utc_date(column))
+    tasks = {key: math.ceil(count / rows_per_task) for key, count in rows.groupBy(day).count().collect()}
     if not tasks:
         return rows
-    firsts = accumulate(tasks.values(), initial=0)
-    slots = ", ".join(f"{key}, array({first}, {count})" for (key, count), first in zip(tasks.items(), firsts))
-    placed = rows.selectExpr("*", f"map({slots})[{day}] AS _slot", "spark_partition_id() AS _origin")
-    return placed.repartitionById(sum(tasks.values()), F.expr("_slot[0] + _origin % _slot[1]")).drop("_slot", "_origin")
+    bounds = list(accumulate(tasks.values(), initial=0))
+    days, firsts, counts = (F.lit(np.array(list(values), "int32")) for values in (tasks, bounds[:-1], tasks.values()))
+    task = F.map_from_arrays(days, firsts)[day] + F.spark_partition_id() % F.map_from_arrays(days, counts)[day]
+    return rows.withColumn("_task", task).repartitionById(bounds[-1], "_task").drop("_task")
 
 
 def land_rows(rows: DataFrame, folder: str) -> None:
@@ -59,6 +62,6 @@ def restore_files(archive: DataFrame, folder: str) -> None:
                     file.write(content.as_buffer())
         yield from ()
 
-    safe_name = "right(regexp_replace(file_name, '[^A-Za-z0-9._-]', '-'), 200)"
-    named = archive.selectExpr(f"concat(file_id, '_', {safe_name}) AS name", "content")
-    named.mapInArrow(write, "name STRING").write.format("noop").mode("append").save()
+    safe_name = F.right(F.regexp_replace("file_name", "[^A-Za-z0-9._-]", "-"), F.lit(200))
+    files = archive.select(F.concat_ws("_", "file_id", safe_name).alias("name"), "content")
+    files.mapInArrow(write, "name STRING").write.format("noop").mode("append").save()

@@ -7,6 +7,7 @@ matter: any correction outranks an original, and otherwise the later arrival win
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from terrace.functions.sqltext import quote_all
 from terrace.operators.cleaning import with_ratio
@@ -14,12 +15,13 @@ from terrace.operators.dedup import keep_latest
 from terrace.operators.expectations import TRIP_EXPECTATIONS, meets_all
 from terrace.plans.layers import GOLD, layer_definitions
 from terrace.plans.running_totals import GOLD_TOTALS, follow_changes, publish_gold
-from terrace.schemas import ARRIVAL_ORDER, TRIPS_WITHOUT_TIME, Fact
+from terrace.schemas import ARRIVAL_ORDER, TRIP_KEY, TRIPS_WITHOUT_TIME, Fact
 from terrace.streaming.runner import STREAM_PROPERTIES, for_each_batch
 from terrace.tables.definition import Definition
 from terrace.tables.merge import upsert
 from terrace.tables.store import Store
-from terrace.tables.table import Progress, Table
+from terrace.tables.table import Table
+from terrace.tables.versions import Progress
 
 CURRENT_TRIPS = "current_trips"
 
@@ -28,7 +30,7 @@ _RANK = ("corrected", *ARRIVAL_ORDER)
 
 def as_versions(rows: DataFrame, *, corrected: bool) -> DataFrame:
     """The rows that name a trip, marked as corrections or as originals."""
-    return rows.where("trip_id IS NOT NULL").selectExpr("*", f"{corrected} AS corrected")
+    return rows.where("trip_id IS NOT NULL").withColumn("corrected", F.lit(corrected))
 
 
 def apply_corrections(corrections: DataFrame, trips: Table) -> None:
@@ -47,8 +49,8 @@ def stream_corrected_gold(
     """
     current, totals, gold = (store.table(name) for name in (CURRENT_TRIPS, GOLD_TOTALS, GOLD))
     both = as_versions(trips, corrected=False).unionByName(as_versions(corrections, corrected=True))
-    needed = quote_all(dict.fromkeys(["trip_id", *_RANK, *fact.measured]))
-    versions = with_ratio(both, fact).selectExpr(*needed, f"{meets_all(TRIP_EXPECTATIONS)} AS is_valid")
+    needed = quote_all(dict.fromkeys([*TRIP_KEY, *_RANK, *fact.measured]))
+    versions = with_ratio(both, fact).select(*needed, meets_all(TRIP_EXPECTATIONS).alias("is_valid"))
     current.create(Definition(versions.schema, properties=STREAM_PROPERTIES))
     gold.create(layer_definitions(trips.schema, fact)[GOLD])
 
@@ -62,5 +64,5 @@ def stream_corrected_gold(
 
 def _keep_highest(table: Table, versions: DataFrame, progress: Progress) -> None:
     incoming, stored = (", ".join(f"{side}.{column}" for column in _RANK) for side in ("source", "target"))
-    highest = keep_latest(versions, ["trip_id"], _RANK)
-    upsert(table, highest, ["trip_id"], only_when=f"({incoming}) > ({stored})", progress=progress)
+    highest = keep_latest(versions, TRIP_KEY, _RANK)
+    upsert(table, highest, TRIP_KEY, only_when=f"({incoming}) > ({stored})", progress=progress)

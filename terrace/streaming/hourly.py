@@ -14,7 +14,8 @@ from terrace.streaming.runner import STREAM_PROPERTIES, batch_sink, run_availabl
 from terrace.tables.definition import Definition
 from terrace.tables.merge import upsert
 from terrace.tables.stream_table import StreamTable
-from terrace.tables.table import Progress, Table
+from terrace.tables.table import Table
+from terrace.tables.versions import Progress
 
 
 def stream_hourly_metrics(
@@ -26,19 +27,16 @@ def stream_hourly_metrics(
     stays ``lateness`` behind the arrivals: closed hours leave the state, and a wrong clock cannot
     close an hour early. Open hours are in the table too, and are revised as their rows come in.
     """
-    is_on_time = f"(pickup_datetime BETWEEN {earlier_by('received_at', lateness)} AND received_at)"
+    is_on_time = F.col("pickup_datetime").between(earlier_by("received_at", lateness), F.col("received_at"))
     valid = rows.where(meets_all(TRIP_EXPECTATIONS))
     hours = (
         valid.where(is_on_time)
+        .select("pickup_datetime", "pickup_zip", "fare_amount")
         .withWatermark("pickup_datetime", f"{to_micros(lateness)} microseconds")
         .groupBy(F.window("pickup_datetime", "1 hour"), "pickup_zip")
-        .agg(F.expr("count(1) AS total_trips"), F.expr(f"{money.tally('fare_amount')} AS fares"))
-        .selectExpr(
-            "window.start AS hour_start",
-            "pickup_zip",
-            "total_trips",
-            f"{money.rounded_total('fares')} AS total_revenue",
-        )
+        .agg(F.count("*").alias("total_trips"), F.expr(money.tally("fare_amount")).alias("fares"))
+        .withColumns({"hour_start": F.col("window.start"), "total_revenue": F.expr(money.rounded_total("fares"))})
+        .select("hour_start", "pickup_zip", "total_trips", "total_revenue")
     )
 
     def revise(changed_hours: DataFrame, _: Progress) -> None:
@@ -50,5 +48,5 @@ def stream_hourly_metrics(
     run_available(
         rows.sparkSession,
         batch_sink(hours, hourly, "hours", revise).outputMode("update"),
-        set_aside.sink(valid.where(f"{is_on_time} IS NOT TRUE")),
+        set_aside.sink(valid.where(~is_on_time.eqNullSafe(True))),
     )

@@ -15,7 +15,8 @@ from terrace.sources.landing import stream_files
 from terrace.streaming.runner import STREAM_PROPERTIES, append_stream, for_each_batch
 from terrace.tables.definition import Definition
 from terrace.tables.stream_table import StreamTable
-from terrace.tables.table import Progress, Table
+from terrace.tables.table import Table
+from terrace.tables.versions import Progress
 
 
 def ingest_stream(rows: DataFrame, bronze: StreamTable) -> None:
@@ -28,9 +29,10 @@ def ingest_json_lines(lines: DataFrame, bronze: Table, quarantine: Table, schema
     parsed = parse_json_lines(lines, schema)
 
     def split(rows: DataFrame) -> dict[Table, DataFrame]:
+        is_ok = F.col("status") == OK
         return {
-            bronze: rows.where(f"status = '{OK}'").drop("payload", "status"),
-            quarantine: rows.where(f"status <> '{OK}'").drop(*schema.names),
+            bronze: rows.where(is_ok).drop("payload", "status"),
+            quarantine: rows.where(~is_ok).drop(*schema.names),
         }
 
     def load(batch: DataFrame, progress: Progress) -> None:
@@ -47,14 +49,20 @@ def ingest_any_layout(landing: str, bronze: Table, files_per_batch: int = 10_000
     """Append landed Parquet files whatever their columns, widening bronze as new ones turn up.
 
     A stream's schema is fixed when it starts, so this one carries only the names of the files. Each
-    batch reads its own files with their own columns, and no restart is needed when they change.
+    batch reads its own files, at most ``files_per_batch``, with their own columns, and no restart is
+    needed when they change.
     """
 
     def load(batch: DataFrame, progress: Progress) -> None:
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in batch.collect()]
+        paths = [_without_wildcards(path) for (path,) in batch.collect()]
         if paths:
             rows = bronze.spark.read.parquet(*paths, mergeSchema=True)
             bronze.create(Definition(rows.schema, properties=STREAM_PROPERTIES))
             bronze.append(rows, progress=progress)
 
     for_each_batch(stream_files(bronze.spark, landing, files_per_batch).select("path"), bronze, "landed_parquet", load)
+
+
+def _without_wildcards(path: str) -> str:
+    """Escape the characters that Spark's readers would expand in a path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

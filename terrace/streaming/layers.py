@@ -20,7 +20,7 @@ from terrace.streaming.quality import EXPECTATION_COUNTS, counting_sink
 from terrace.streaming.runner import for_each_batch, run_available
 from terrace.tables.store import Store
 from terrace.tables.stream_table import StreamTable
-from terrace.tables.table import Progress
+from terrace.tables.versions import Progress
 
 
 def stream_layers(
@@ -48,7 +48,7 @@ def stream_layers(
         silver_sink(bronze.read_stream(), silver, keys, fact, expectations),
         counting_sink(bronze.read_stream(), store.table(EXPECTATION_COUNTS), expectations),
     )
-    for_each_batch(silver.read_stream().selectExpr(*quote_all(fact.measured)), totals, SILVER, publish)
+    for_each_batch(silver.read_stream().select(*quote_all(fact.measured)), totals, SILVER, publish)
 
 
 def silver_sink(

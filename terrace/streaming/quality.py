@@ -31,9 +31,9 @@ def feed_silver(
 def counting_sink(rows: DataFrame, counts: Table, expectations: Sequence[Expectation]) -> DataStreamWriter:
     """A writer that appends each batch's outcomes once, reading only the columns that they need."""
     verdicts = [replace(rule, condition=f"_verdict_{index}") for index, rule in enumerate(expectations)]
-    judged = rows.selectExpr(
-        f"{utc_date('received_at')} AS received_date",
-        *(f"({rule.condition}) AS {verdict.condition}" for rule, verdict in zip(expectations, verdicts)),
+    judged = rows.select(
+        utc_date("received_at").alias("received_date"),
+        *(F.expr(rule.condition).alias(verdict.condition) for rule, verdict in zip(expectations, verdicts)),
     )
 
     def per_day(batch: DataFrame) -> DataFrame:
@@ -47,8 +47,8 @@ def counting_sink(rows: DataFrame, counts: Table, expectations: Sequence[Expecta
 
 def daily_failure_rates(counts: DataFrame) -> DataFrame:
     """Add up stored outcomes into one row per day and expectation."""
-    return (
-        counts.groupBy("received_date", "expectation")
-        .agg(F.expr("sum(passed_rows + failed_rows) AS checked_rows"), F.expr("sum(failed_rows) AS failed_rows"))
-        .selectExpr("*", "failed_rows / checked_rows AS failure_rate")
+    failed = F.sum("failed_rows")
+    checked = F.sum("passed_rows") + failed
+    return counts.groupBy("received_date", "expectation").agg(
+        checked.alias("checked_rows"), failed.alias("failed_rows"), (failed / checked).alias("failure_rate")
     )

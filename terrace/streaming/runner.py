@@ -12,7 +12,8 @@ from terrace.schemas import RECORD_SCHEMA
 from terrace.session import temporary_settings
 from terrace.tables.definition import AUTO_COMPACT
 from terrace.tables.stream_table import StreamTable
-from terrace.tables.table import Progress, Table
+from terrace.tables.table import Table
+from terrace.tables.versions import Progress
 
 BatchHandler = Callable[[DataFrame, Progress], None]
 
@@ -20,11 +21,13 @@ BatchHandler = Callable[[DataFrame, Progress], None]
 STREAM_PROPERTIES = {AUTO_COMPACT: "true"}
 
 # Used wherever the session has no setting of its own: state is not limited by the executors'
-# memory, and expired state is removed by the next batch instead of by an extra, empty one.
+# memory, a batch uploads only its changes to it, and expired state is removed by the next batch
+# instead of by an extra, empty one.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -33,11 +33,11 @@ class Folder:
         entries = self._fs.listStatus(self._entry("")) if self.has() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def usage(self, name: str) -> tuple[int, int]:
-        """The number of files below an entry, and their bytes."""
-        if not self.has(name):
+    def usage(self) -> tuple[int, int]:
+        """The number of files at any depth, and their bytes."""
+        if not self.has():
             return 0, 0
-        summary = self._fs.getContentSummary(self._entry(name))
+        summary = self._fs.getContentSummary(self._entry(""))
         return summary.getFileCount(), summary.getLength()
 
     def read_text(self, name: str) -> str:

@@ -7,26 +7,55 @@ non-ASCII names fail on some file systems. Such a partition value therefore gets
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable
+from contextlib import AbstractContextManager
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from terrace.functions.sqltext import literal, quote, quote_all
+from terrace.functions.sqltext import named, quote, quote_all
 from terrace.session import few_listing_tasks, temporary_settings
 from terrace.tables.definition import Definition
+from terrace.tables.folders import Folder
 
 # The column that names a row's file, relative to the table: "<write>/<partition folders>/<file>".
 FILE = "_file"
 
-_FILE_NAME = f"substring_index(_metadata.file_path, '/_write=', -1) AS {FILE}"
-_FOLDER_SAFE = literal(r"\A(?!~|__HIVE_DEFAULT_PARTITION__)[ -~]{1,64}\z")
+_WRITE_PREFIX = "_write="
+_FILE_NAME = f"substring_index(_metadata.file_path, '/{_WRITE_PREFIX}', -1) AS {FILE}"
 
+# Short printable ASCII, but for the names that have a meaning of their own to Spark or to this module.
+_FOLDER_SAFE = r"\A(?!~|__HIVE_DEFAULT_PARTITION__)[ -~]{1,64}(?<!\._COPYING_)\z"
 
-def write_folder(write: str) -> str:
-    return f"data/_write={write}"
+# Rows take about this many times more bytes in a shuffle than in a Parquet file.
+_SHUFFLE_INFLATION = 2
+
+
+def new_write(version: int) -> str:
+    """Name the write for a version. The random part keeps failed attempts apart."""
+    return f"{version}-{uuid.uuid4().hex[:12]}"
+
+
+def version_of(write: str) -> int:
+    return int(write.partition("-")[0])
+
+
+def write_of(file: str) -> str:
+    return file.partition("/")[0]
+
+
+def write_folder(table_path: str, write: str) -> str:
+    return f"{table_path}/data/{_WRITE_PREFIX}{write}"
+
+
+def stored_writes(spark: SparkSession, table_path: str) -> list[str]:
+    """Every write that has a folder, published or not."""
+    names = Folder(spark, f"{table_path}/data").names()
+    return [name.removeprefix(_WRITE_PREFIX) for name in names if name.startswith(_WRITE_PREFIX)]
 
 
 def write_files(rows: DataFrame, definition: Definition, folder: str, file_bytes: int | None) -> None:
@@ -40,17 +69,17 @@ def write_files(rows: DataFrame, definition: Definition, folder: str, file_bytes
     # Unlike Spark's default timestamps, these carry statistics that let time filters skip files.
     settings = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
     if file_bytes or partition_by:
-        file_bytes = file_bytes or definition.file_bytes
-        rows = rows.hint("rebalance", *(F.col(name) for name in quote_all(partition_by)))
+        rows = rows.hint("rebalance", *map(named, partition_by))
+        task_bytes = _SHUFFLE_INFLATION * (file_bytes or definition.file_bytes)
+        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = task_bytes
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = 1
         # Tasks of a partitioned write hold different folders, so more of them do not mean more files.
-        least_task_bytes = 1 if partition_by else max(file_bytes // 8, 1)
-        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = file_bytes
-        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = least_task_bytes
+        settings["spark.sql.adaptive.coalescePartitions.parallelismFirst"] = bool(partition_by)
     for name, spare in _text_partitions(definition).items():
-        value = quote(name)
-        safe = f"{value} RLIKE {_FOLDER_SAFE}"
-        label, text = f"IF({safe}, {value}, concat('~', md5({value})))", f"IF({safe}, NULL, {value})"
-        rows = rows.withColumns({name: F.expr(label), spare: F.expr(text)})
+        text = named(name)
+        is_safe = text.rlike(_FOLDER_SAFE)
+        label = F.when(is_safe, text).otherwise(F.concat(F.lit("~"), F.md5(text)))
+        rows = rows.withColumns({name: label, spare: F.when(~is_safe, text)})
     with temporary_settings(rows.sparkSession, settings):
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.parquet(folder, partitionBy=list(partition_by) or None)
@@ -59,55 +88,34 @@ def write_files(rows: DataFrame, definition: Definition, folder: str, file_bytes
 def read_files(spark: SparkSession, definition: Definition, table_path: str, writes: Iterable[str]) -> DataFrame:
     """Read the rows of some writes, with ``FILE``. Columns that an older file lacks are null."""
     spares = _text_partitions(definition)
-    reader = spark.read.schema(
-        StructType([*definition.schema, *(StructField(spare, StringType()) for spare in spares.values())])
-    )
-    folders = [f"{table_path}/{write_folder(write)}" for write in writes]
+    schema = StructType([*definition.schema, *(StructField(spare, StringType()) for spare in spares.values())])
+    reader, folders = spark.read.schema(schema), [write_folder(table_path, write) for write in writes]
     if folders and definition.partition_by:
         reader = reader.option("basePath", f"{table_path}/data")
     with few_listing_tasks(spark):
-        stored = reader.parquet(*folders)
-    names = definition.schema.names
+        stored = reader.parquet(*folders).selectExpr(*quote_all(schema.names), _FILE_NAME)
     if not spares:
-        return stored.selectExpr(*quote_all(names), _FILE_NAME)
+        return stored
 
     # Two branches, so that a filter on a partition column still prunes the ordinary folders.
-    is_hashed = " OR ".join(f"startswith({quote(name)}, '~') <=> true" for name in spares)
-    restored = [
-        f"coalesce({quote(spares[name])}, {quote(name)}) AS {quote(name)}" if name in spares else quote(name)
-        for name in names
-    ]
-    ordinary = stored.where(f"NOT ({is_hashed})").selectExpr(*quote_all(names), _FILE_NAME)
-    return ordinary.union(stored.where(is_hashed).selectExpr(*restored, _FILE_NAME))
+    is_hashed = reduce(or_, (named(name).startswith("~").eqNullSafe(True) for name in spares))
+    real_texts = {name: F.coalesce(quote(spare), quote(name)) for name, spare in spares.items()}
+    return stored.where(~is_hashed).union(stored.where(is_hashed).withColumns(real_texts)).drop(*spares.values())
 
 
 def list_files(spark: SparkSession, table_path: str, writes: Iterable[str]) -> DataFrame:
-    """The files of some writes as ``FILE`` and ``bytes``, without opening them."""
+    """The files of some writes as ``FILE``, ``bytes`` and ``partition``, without opening them."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     with few_listing_tasks(spark):
-        listing = reader.load([f"{table_path}/{write_folder(write)}" for write in writes])
-    return listing.selectExpr(_FILE_NAME, "length AS bytes")
+        listing = reader.load([write_folder(table_path, write) for write in writes])
+    files = listing.selectExpr(_FILE_NAME, "length AS bytes")
+    return files.withColumn("partition", F.regexp_extract(FILE, "/(.*)/", 1))
 
 
-def write_of(file: str) -> str:
-    return file.split("/")[0]
-
-
-def pack_files(sizes: Mapping[str, int], file_bytes: int) -> list[list[str]]:
-    """Group the files of each partition, smallest first, into packs of at most ``file_bytes``."""
-    partitions = defaultdict(list)
-    for file in sorted(sizes, key=sizes.get):
-        partitions[tuple(file.split("/")[1:-1])].append(file)
-    packs = []
-    for files in partitions.values():
-        room = -1
-        for file in files:
-            if sizes[file] > room:
-                packs.append([])
-                room = file_bytes
-            packs[-1].append(file)
-            room -= sizes[file]
-    return packs
+def files_packed_into_tasks(spark: SparkSession, task_bytes: int) -> AbstractContextManager[None]:
+    """Make scans fill each task with as many whole files as fit into ``task_bytes``."""
+    settings = {"maxPartitionBytes": task_bytes, "openCostInBytes": 0, "minPartitionNum": 1}
+    return temporary_settings(spark, {f"spark.sql.files.{name}": value for name, value in settings.items()})
 
 
 def _text_partitions(definition: Definition) -> dict[str, str]:

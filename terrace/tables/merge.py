@@ -6,20 +6,22 @@ that is measured to be small is then broadcast, so the table is never shuffled;
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from terrace.functions.sqltext import is_among, quote, quote_all
+from terrace.functions.sqltext import quote, quote_all
 from terrace.operators.changes import ambiguous_keys
-from terrace.operators.columns import conform, require_columns, require_keys
-from terrace.operators.joins import MAX_BROADCAST_BYTES, join_on, lookup, possible_matches, profile_keys
+from terrace.operators.columns import columns_except, conform, require_columns, require_keys
+from terrace.operators.joins import MAX_BROADCAST_BYTES, KeyProfile, join_on, lookup, possible_matches, profile_keys
 from terrace.session import cached
 from terrace.tables.definition import Definition
 from terrace.tables.layout import FILE
-from terrace.tables.table import Progress, Table
+from terrace.tables.table import Table
+from terrace.tables.versions import Notes, Progress
 
 
 class AmbiguousMergeError(ValueError):
@@ -30,6 +32,17 @@ class AmbiguousMergeError(ValueError):
         self.keys = keys
 
 
+@dataclass(frozen=True)
+class _Clauses:
+    """The arguments of one upsert, with their defaults filled in."""
+
+    keys: Sequence[str]
+    update: Sequence[str]
+    insert: Sequence[str]
+    only_when: str
+    null_safe: bool
+
+
 def insert_missing(
     target: Table, source: DataFrame, keys: Sequence[str], *, null_safe: bool = False, progress: Progress | None = None
 ) -> None:
@@ -45,7 +58,7 @@ def insert_missing(
         require_columns(stored.columns, keys, "the target")
         source = _in_stored_types(source, target.current().definition)
         profile = profile_keys(source, keys)
-        taken = possible_matches(stored.selectExpr(*quote_all(keys)), source, keys, profile.rows).distinct()
+        taken = possible_matches(stored.select(*quote_all(keys)), source, keys, profile.rows).distinct()
         source = lookup(source, taken, keys, "left_anti", null_safe=null_safe, profile=profile)
     target.append(source, progress=progress)
 
@@ -58,36 +71,40 @@ def upsert(
     update: Sequence[str] | None = None,
     insert: Sequence[str] | None = None,
     only_when: str = "true",
-    delete_when: str = "false",
+    delete_when: Column | bool = False,
     null_safe: bool = False,
     progress: Progress | None = None,
-    notes: Mapping[str, object] | None = None,
+    notes: Notes | None = None,
 ) -> None:
     """Update the target rows that a source row matches on ``keys``, and insert the other source rows.
 
-    ``update`` lists the columns that matched rows take, by default the source's non-key columns.
-    ``insert`` lists those that new rows get, by default all the source's; the rest are null, and an
-    empty list inserts no rows. ``only_when``, a SQL condition over ``source.x`` and ``target.x``,
-    limits which matched rows change. ``delete_when``, a SQL condition over the source's columns,
-    marks rows that remove their match and are never inserted. A null key matches nothing unless
-    ``null_safe`` is set.
+    Args:
+        update: The columns that matched rows take; by default the source's non-key columns.
+        insert: The columns that new rows get, the rest being null; by default all the source's. An
+            empty list inserts no rows.
+        only_when: A SQL condition over ``source.x`` and ``target.x`` that limits which matches change.
+        delete_when: Marks source rows that remove their match and are never inserted.
+        null_safe: Whether a null key matches a null key. Otherwise it matches nothing.
+
+    Raises:
+        ValueError: A key or column is unknown or of the wrong type.
+        AmbiguousMergeError: Several source rows have one stored key.
 
-    Bad arguments raise ValueError, and several source rows for one stored key raise
-    AmbiguousMergeError, before anything is written. A missing target is created.
+    Nothing is written in either case. A missing target is created.
     """
     require_keys(source.columns, keys, "the source")
-    update = _others(source.columns, keys) if update is None else update
+    update = columns_except(source.columns, keys) if update is None else update
     insert = source.columns if insert is None else insert
-    definition = target.latest().definition or Definition(source.schema)
+    clauses, base = _Clauses(keys, update, insert, only_when, null_safe), target.latest()
+    definition = base.definition or Definition(source.schema)
     require_columns(source.columns, [*update, *insert], "the source")
     require_columns(definition.schema.names, [*keys, *update, *insert], "the target")
     if target.has_reached(progress):
         return
 
-    source = _in_stored_types(source, definition).selectExpr("*", f"({delete_when}) IS TRUE AS _delete")
-    base = target.latest()
+    source = _in_stored_types(source, definition).withColumn("_delete", F.lit(delete_when).eqNullSafe(True))
     if not base.writes:
-        target.append(_as_new_rows(source, insert, definition), progress=progress, notes=notes)
+        target.append(conform(_inserted(source, clauses), definition.schema), progress=progress, notes=notes)
         return
 
     stored = target.read_with_files(base)
@@ -95,77 +112,79 @@ def upsert(
         profile = profile_keys(batch, keys, measure_bytes=True)
         if not (profile.rows or progress or notes):
             return
-        with cached(_locate(stored, batch, keys, profile.rows, null_safe)) as places:
-            touched = dict(places.groupBy(FILE).max("_claims").collect())
-            if any(claims > 1 for claims in touched.values()):
+        with cached(_locate(stored, batch, clauses, profile)) as places:
+            if places.where("_claims > 1").count():
                 raise AmbiguousMergeError(
                     f"several source rows match one row of {target.name} on {list(keys)}; deduplicate the source",
                     ambiguous_keys(stored, source, keys, null_safe=null_safe),
                 )
-            unmatched = lookup(batch, places, keys, "left_anti", null_safe=null_safe, profile=profile)
-            if profile.bytes <= MAX_BROADCAST_BYTES:
-                changes, match_on, unmatched = F.broadcast(batch), keys, unmatched.coalesce(1)
-            else:
-                # Joining on the file as well splits a key that is hot in the table by its files.
-                changes = lookup(batch, places, keys, "inner", null_safe=null_safe, profile=profile)
-                match_on = [*keys, FILE]
-            kept = _apply(stored.where(is_among(FILE, touched)), changes, match_on, update, only_when, null_safe)
-            rows = kept.union(_as_new_rows(unmatched, insert, definition))
-            target.replace_files(base, touched, rows, progress=progress, notes=notes)
+            touched = target.portion(base, places)
+            merged = _merge(touched.rows, batch, places, clauses, profile)
+            target.rewrite(touched, merged, progress=progress, notes=notes)
 
 
-def replace_where(target: Table, rows: DataFrame, condition: str) -> None:
-    """Replace the stored rows that meet a SQL condition by the given rows that meet it.
+def replace_where(target: Table, rows: DataFrame, condition: Column) -> None:
+    """Replace the stored rows that meet a condition by the given rows that meet it.
 
     Only files with such rows are touched, so a condition on partition columns swaps whole partitions.
     """
     base = target.current()
     base.definition.require_room_for(rows.schema)
-    stored = target.read_with_files(base)
-    touched = [file for (file,) in stored.where(condition).select(FILE).distinct().collect()]
-    kept = stored.where(is_among(FILE, touched)).where(f"({condition}) IS NOT TRUE").drop(FILE)
-    target.replace_files(base, touched, kept.union(conform(rows, base.definition.schema).where(condition)))
+    touched = target.portion(base, target.read_with_files(base).where(condition))
+    kept = touched.rows.where(~condition.eqNullSafe(True)).drop(FILE)
+    target.rewrite(touched, kept.union(conform(rows, base.definition.schema).where(condition)))
 
 
-def _locate(stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int, null_safe: bool) -> DataFrame:
+def _locate(stored: DataFrame, batch: DataFrame, clauses: _Clauses, profile: KeyProfile) -> DataFrame:
     """One row per key of the batch and stored file that holds it, with the key's batch rows as ``_claims``.
 
     Both sides are aggregated first, so a key that is hot on either or both of them costs nothing.
     """
-    places = possible_matches(stored.selectExpr(*quote_all(keys), FILE), batch, keys, batch_rows).distinct()
-    claims = batch.groupBy(*quote_all(keys)).agg(F.expr("count(1) AS _claims"))
-    return join_on(places, claims, keys, null_safe=null_safe)
-
-
-def _apply(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], update: Sequence[str], only_when: str, null_safe: bool
-) -> DataFrame:
-    """The stored rows that remain after the changes, with their new values."""
-    equals = "<=>" if null_safe else "="
-    matches = " AND ".join(f"target.{key} {equals} source.{key}" for key in quote_all(keys))
-    joined = stored.alias("target").join(changes.alias("source"), F.expr(matches), "left")
-    applies = f"source._delete IS NOT NULL AND ({only_when})"
-    unchanged = _others(stored.columns, update)
-    values = [
-        f"target.{quote(name)}"
-        if name in unchanged
-        else f"IF({applies}, source.{quote(name)}, target.{quote(name)}) AS {quote(name)}"
-        for name in _others(stored.columns, [FILE])
-    ]
-    return joined.where(f"({applies} AND source._delete) IS NOT TRUE").selectExpr(*values)
-
-
-def _as_new_rows(unmatched: DataFrame, insert: Sequence[str], definition: Definition) -> DataFrame:
-    rows = unmatched.where("NOT _delete" if insert else "false")
-    return conform(rows.drop(*_others(rows.columns, insert)), definition.schema)
+    keys = clauses.keys
+    places = possible_matches(stored.select(*quote_all(keys), FILE), batch, keys, profile.rows).distinct()
+    claims = batch.groupBy(*quote_all(keys)).agg(F.count("*").alias("_claims"))
+    return join_on(places, claims, keys, null_safe=clauses.null_safe)
+
+
+def _merge(stored: DataFrame, batch: DataFrame, places: DataFrame, clauses: _Clauses, profile: KeyProfile) -> DataFrame:
+    """The rows of the touched files after the merge, followed by the new rows."""
+    keys, null_safe = clauses.keys, clauses.null_safe
+    new = _inserted(lookup(batch, places, keys, "left_anti", null_safe=null_safe, profile=profile), clauses)
+    if profile.bytes <= MAX_BROADCAST_BYTES:
+        # The new rows of so small a batch belong in one file.
+        changed, new = _updated(stored, F.broadcast(batch), clauses), new.coalesce(1)
+    else:
+        # Joining on the file as well splits a key that is hot in the table by its files.
+        placed = lookup(batch, places, keys, "inner", null_safe=null_safe, profile=profile)
+        changed = _updated(stored, placed, replace(clauses, keys=[*keys, FILE]))
+    return changed.unionByName(new, allowMissingColumns=True)
+
+
+def _updated(stored: DataFrame, batch: DataFrame, clauses: _Clauses) -> DataFrame:
+    """The stored rows that the batch does not delete, with their new values."""
+    equals = "<=>" if clauses.null_safe else "="
+    matches = [F.expr(f"target.{key} {equals} source.{key}") for key in quote_all(clauses.keys)]
+    unchanged = columns_except(stored.columns, clauses.update)
+
+    def value(name: str) -> str:
+        old, new = f"target.{quote(name)}", f"source.{quote(name)}"
+        return old if name in unchanged else f"IF(_applies, {new}, {old}) AS {quote(name)}"
+
+    return (
+        stored.alias("target")
+        .join(batch.alias("source"), matches, "left")
+        .withColumn("_applies", F.expr(f"source._delete IS NOT NULL AND ({clauses.only_when}) IS TRUE"))
+        .where("NOT (_applies AND source._delete)")
+        .selectExpr(*map(value, columns_except(stored.columns, [FILE])))
+    )
+
+
+def _inserted(unmatched: DataFrame, clauses: _Clauses) -> DataFrame:
+    rows = unmatched.where("NOT _delete" if clauses.insert else "false")
+    return rows.drop(*columns_except(rows.columns, clauses.insert))
 
 
 def _in_stored_types(source: DataFrame, definition: Definition) -> DataFrame:
     """Give the source's columns the table's types, refusing those that do not fit."""
     stored = {column.name.lower(): column for column in definition.widened(source.schema).schema}
     return conform(source, StructType([stored[name.lower()] for name in source.columns]))
-
-
-def _others(names: Sequence[str], excluded: Sequence[str]) -> list[str]:
-    lowered = {name.lower() for name in excluded}
-    return [name for name in names if name.lower() not in lowered]

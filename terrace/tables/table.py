@@ -1,18 +1,14 @@
 """A Parquet table that changes in whole steps.
 
-Spark writes every change to a new folder. A small numbered JSON file then says which folders and
-files count from now on, and how far each feed has been loaded. Readers thus see a write whole or
-not at all, a table can be rewritten from its own rows, and a retried batch is recognised. Stored
-files are never changed or removed. A table has one writer at a time.
+Spark writes every change to a new folder. A small numbered JSON file then says which folders
+count from now on, and how far each feed has been loaded. Readers thus see a write whole or not at
+all, a table can be rewritten from its own rows, and a retried batch is recognised. Stored files are
+never changed or removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections import Counter
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,58 +20,29 @@ from terrace.tables import layout
 from terrace.tables.definition import AUTO_COMPACT, SIZED_WRITES, Definition
 from terrace.tables.folders import Folder
 from terrace.tables.layout import FILE
+from terrace.tables.versions import Notes, Progress, Version, VersionFolder
 
-# How far each feed has been loaded: a batch number, a time mark or an upstream version per feed name.
-Progress = Mapping[str, int]
+# Bounds the file names that are ever collected, stored in a version or sent to the tasks.
+MAX_RETIRED_FILES = 100_000
 
 # Files are joined unasked once there are this many that would all fit into one.
 _TOO_MANY_FILES = 32
 
-# Bounds the list of file names that one compaction step broadcasts.
-_FILES_PER_COMPACTION = 100_000
+# After these operations a table still has every row that it had before.
+_KEEPS_ROWS = ("create", "alter", "append", "compact")
 
 
 class MissingTableError(LookupError):
     """The table was never created, or has been dropped."""
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table first. This write was not published."""
-
-
 @dataclass(frozen=True)
-class Version:
-    """One state of a table. Without a definition, the table does not exist in that state.
+class Portion:
+    """Some files that are about to be rewritten: their ``rows``, and the ``rest`` of their version."""
 
-    ``writes`` gives the number of files and bytes in each folder that counts, and ``retired`` the
-    files in those folders that no longer do. ``drops`` counts how often the table was dropped.
-    """
-
-    number: int = 0
-    operation: str = ""
-    committed_at: str = ""
-    definition: Definition | None = None
-    writes: Mapping[str, tuple[int, int]] = field(default_factory=dict)
-    retired: Collection[str] = ()
-    progress: Progress = field(default_factory=dict)
-    notes: Mapping[str, object] = field(default_factory=dict)
-    drops: int = 0
-
-    def without(self, files: Collection[str]) -> Version:
-        """Retire files, and forget the folders in which none is left."""
-        retired = {*self.retired, *files}
-        gone = Counter(map(layout.write_of, retired))
-        writes = {write: usage for write, usage in self.writes.items() if gone[write] < usage[0]}
-        return replace(self, writes=writes, retired=sorted(f for f in retired if layout.write_of(f) in writes))
-
-    def written_after(self, number: int) -> Version:
-        """The part of this state that later versions than ``number`` wrote."""
-        return replace(self, writes={w: usage for w, usage in self.writes.items() if int(w.split("-")[0]) > number})
-
-    def holds_file(self, file: str) -> str:
-        """A SQL condition that is true where the column ``file`` names a file of this state."""
-        write = f"substring_index({file}, '/', 1)"
-        return f"{is_among(write, self.writes)} AND NOT {is_among(file, self.retired)}"
+    rows: DataFrame
+    rest: Version
+    is_empty: bool
 
 
 @dataclass(frozen=True)
@@ -94,42 +61,34 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
+        self.path = path.rstrip("/")
         self.name = self.path.rsplit("/", 1)[-1]
-        self._latest = Version()
+        self._versions = VersionFolder(Folder(spark, f"{self.path}/versions"))
+        self._last_scan: tuple[Version, DataFrame] | None = None
 
     def latest(self) -> Version:
-        """The newest version, found by probing in growing and shrinking steps instead of listing."""
-        number, step = self._latest.number, 1
-        while step:
-            if self._folder.has(_version_file(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        self._latest = self.version(number)
-        return self._latest
+        """The newest version, which has no definition if the table does not exist."""
+        return self._versions.latest()
+
+    def current(self) -> Version:
+        """The newest version of a table that must exist."""
+        version = self.latest()
+        if version.definition is None:
+            raise MissingTableError(f"there is no table at {self.path}")
+        return version
 
     def version(self, number: int) -> Version:
-        if number == self._latest.number:
-            return self._latest
-        stored = json.loads(self._folder.read_text(_version_file(number)))
-        definition = stored["definition"] and Definition.from_dict(stored["definition"])
-        return Version(**{**stored, "definition": definition})
+        return self._versions.load(number)
 
     def exists(self) -> bool:
         return self.latest().definition is not None
 
-    def current(self) -> Version:
-        """The newest version of a table that must exist."""
-        if not self.exists():
-            raise MissingTableError(f"there is no table at {self.path}")
-        return self._latest
-
     def has_reached(self, progress: Progress | None) -> bool:
         """Whether a write with this progress has been applied already."""
+        if not progress:
+            return False
         reached = self.latest().progress
-        return bool(progress) and all(feed in reached and reached[feed] >= at for feed, at in progress.items())
+        return all(feed in reached and reached[feed] >= position for feed, position in progress.items())
 
     def checkpoint_path(self, feed: str) -> str:
         """Where a stream into this table keeps its progress. Dropping the table gives it a fresh start."""
@@ -141,30 +100,58 @@ class Table:
 
     def read_with_files(self, version: Version) -> DataFrame:
         """The rows with the column ``FILE``. Spark turns a filter on it into skipped files."""
-        return _live(layout.read_files(self.spark, version.definition, self.path, version.writes), version)
+        if self._last_scan is None or self._last_scan[0] is not version:
+            rows = layout.read_files(self.spark, version.definition, self.path, version.writes)
+            self._last_scan = version, _unless_retired(rows, version)
+        return self._last_scan[1]
 
     def read_appended(self, after: int, until: Version) -> DataFrame | None:
         """The rows appended after a version number, or None if rows were also changed or removed."""
-        steps = [self.version(number) for number in range(after + 1, until.number + 1)]
-        if any(step.operation not in ("create", "alter", "append", "compact") for step in steps):
-            return None
-        appends = [step.written_after(step.number - 1) for step in steps if step.operation == "append"]
-        writes = [write for step in appends for write in step.writes]
+        writes = []
+        for step in map(self.version, range(after + 1, until.number + 1)):
+            if step.operation not in _KEEPS_ROWS:
+                return None
+            if step.operation == "append":
+                writes.extend(step.written_after(step.number - 1).writes)
         return layout.read_files(self.spark, until.definition, self.path, writes).drop(FILE)
 
-    def file_sizes(self, version: Version | None = None) -> dict[str, int]:
+    def files(self, version: Version | None = None) -> DataFrame:
+        """One row per file, with its ``FILE`` name, ``bytes`` and ``partition``."""
         version = version or self.current()
-        return dict(_live(layout.list_files(self.spark, self.path, version.writes), version).collect())
+        return _unless_retired(layout.list_files(self.spark, self.path, version.writes), version)
+
+    def usage(self) -> tuple[int, int]:
+        """The number of files that the table consists of, and their bytes."""
+        version = self.current()
+        if version.retired:
+            return tuple(self.files(version).select(F.count("*"), F.sum("bytes")).first())
+        return sum(count for count, _ in version.writes.values()), sum(size for _, size in version.writes.values())
 
     def history(self, notes_type: str = "MAP<STRING, STRING>") -> DataFrame:
         """One row per version: its number, operation, time and notes, read as ``notes_type``."""
         schema = f"number BIGINT, operation STRING, committed_at TIMESTAMP, notes {notes_type}"
-        return self.spark.read.schema(schema).json(f"{self.path}/versions").withColumnRenamed("number", "version")
+        return self.spark.read.schema(schema).json(self._versions.path).withColumnRenamed("number", "version")
+
+    def unused_folders(self, keep_versions: int = 100) -> list[str]:
+        """The folders that none of the last versions needs, for the storage's own clean-up to remove.
+
+        Keep as many versions as the slowest reader or following table may be behind.
+        """
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        newest = self.latest().number
+        used = {write for number in range(1, newest + 1)[-keep_versions:] for write in self.version(number).writes}
+        return [
+            layout.write_folder(self.path, write)
+            for write in layout.stored_writes(self.spark, self.path)
+            if write not in used and layout.version_of(write) <= newest
+        ]
 
     def create(self, definition: Definition) -> None:
         """Create the table empty, unless it exists."""
-        if not self.exists():
-            self._publish(replace(self._latest, definition=definition), "create")
+        base = self.latest()
+        if base.definition is None:
+            self.publish(replace(base, definition=definition), "create")
 
     def alter(self, definition: Definition) -> None:
         """Add columns, or change the comment and properties, without touching any rows."""
@@ -172,12 +159,13 @@ class Table:
         definition.require_room_for(base.definition.schema)
         if definition.partition_by != base.definition.partition_by:
             raise ValueError("partition columns can only change in an overwrite")
-        self._publish(replace(base, definition=definition), "alter")
+        self.publish(replace(base, definition=definition), "alter")
 
     def drop(self) -> None:
         """Drop the table if it exists. As with an external table, its files stay."""
-        if self.exists():
-            self._publish(Version(self._latest.number, drops=self._latest.drops + 1), "drop")
+        base = self.latest()
+        if base.definition is not None:
+            self.publish(Version(base.number, drops=base.drops + 1), "drop")
 
     def append(
         self,
@@ -185,14 +173,13 @@ class Table:
         *,
         file_bytes: int | None = None,
         progress: Progress | None = None,
-        notes: Mapping[str, object] | None = None,
+        notes: Notes | None = None,
     ) -> None:
         """Add rows by column name, creating or widening the table. Skip progress that was reached."""
-        if self.has_reached(progress):
-            return
-        base = self._latest
-        definition = (base.definition or Definition(rows.schema)).widened(rows.schema)
-        self._write(replace(base, definition=definition), "append", rows, file_bytes, progress, notes)
+        base = self.latest()
+        if not self.has_reached(progress):
+            definition = (base.definition or Definition(rows.schema)).widened(rows.schema)
+            self._write(replace(base, definition=definition), "append", rows, file_bytes, progress, notes)
 
     def overwrite(
         self,
@@ -201,7 +188,7 @@ class Table:
         definition: Definition | None = None,
         file_bytes: int | None = None,
         progress: Progress | None = None,
-        notes: Mapping[str, object] | None = None,
+        notes: Notes | None = None,
     ) -> None:
         """Replace all rows and all progress. The stored definition is widened, unless one is given."""
         base = self.latest()
@@ -209,53 +196,36 @@ class Table:
         emptied = Version(base.number, definition=definition, drops=base.drops)
         self._write(emptied, "overwrite", rows, file_bytes, progress, notes)
 
-    def replace_files(
-        self,
-        base: Version,
-        files: Collection[str],
-        rows: DataFrame,
-        *,
-        progress: Progress | None = None,
-        notes: Mapping[str, object] | None = None,
+    def portion(self, base: Version, by_file: DataFrame) -> Portion:
+        """The files of ``base`` that some rows name in ``FILE``; all its files if they are too many to list."""
+        room = MAX_RETIRED_FILES - len(base.retired)
+        files = [file for (file,) in by_file.select(FILE).distinct().take(room + 1)]
+        rows = self.read_with_files(base)
+        if len(files) > room:
+            return Portion(rows, replace(base, writes={}, retired=()), is_empty=False)
+        return Portion(rows.where(is_among(FILE, files)), base.without(files), is_empty=not files)
+
+    def rewrite(
+        self, portion: Portion, rows: DataFrame, *, progress: Progress | None = None, notes: Notes | None = None
     ) -> None:
-        """Swap some files of ``base``, which must still be current, for ``rows`` in one step."""
-        self._write(base.without(files), "rewrite" if files else "append", rows, None, progress, notes)
+        """Swap a portion of the version that is still current for ``rows``, in one step."""
+        self._write(portion.rest, "append" if portion.is_empty else "rewrite", rows, None, progress, notes)
 
     def compact(self, file_bytes: int | None = None) -> CompactionReport:
-        """Join files wherever several of a partition fit into ``file_bytes`` together.
+        """Join each partition's files of at most half of ``file_bytes`` into files of about that size.
 
-        Only those files are read, and each pack of them is written by its own task.
+        Larger files are not read, and the rows of an unpartitioned table are not shuffled.
         """
-        base = self.current()
-        before = self.file_sizes(base)
-        self._join_files(base, before, file_bytes or base.definition.file_bytes, least_files=2)
-        after = self.file_sizes()
-        return CompactionReport(len(before), sum(before.values()), len(after), sum(after.values()))
+        base, before = self.current(), self.usage()
+        self._join_small_files(base, self.files(base), file_bytes or base.definition.file_bytes, least_files=2)
+        return CompactionReport(*before, *self.usage())
 
-    def _tidy_up(self) -> None:
-        """After a write, join small files as far as the table's properties ask for it."""
-        base = self._latest
-        definition = base.definition
-        if not (definition.is_on(AUTO_COMPACT) or definition.is_on(SIZED_WRITES)):
-            return
-        scope = base if definition.is_on(AUTO_COMPACT) else base.written_after(base.number - 1)
-        small_bytes = definition.file_bytes / _TOO_MANY_FILES
-        if sum(files for files, size in scope.writes.values() if size < files * small_bytes) >= _TOO_MANY_FILES:
-            self._join_files(base, self.file_sizes(scope), definition.file_bytes, least_files=_TOO_MANY_FILES // 2)
-
-    def _join_files(self, base: Version, sizes: Mapping[str, int], file_bytes: int, least_files: int) -> None:
-        packs = [pack for pack in layout.pack_files(sizes, file_bytes) if len(pack) >= least_files]
-        placed = [(file, number) for number, pack in enumerate(packs) for file in pack]
-        for start in range(0, len(placed), _FILES_PER_COMPACTION):
-            self._write_packs(base, dict(placed[start : start + _FILES_PER_COMPACTION]))
-            base = self._latest
-
-    def _write_packs(self, base: Version, pack_of: Mapping[str, int]) -> None:
-        entries = F.explode(F.from_json(F.lit(json.dumps(pack_of)), "MAP<STRING, INT>"))
-        placement = F.broadcast(self.spark.range(1).select(entries.alias(FILE, "_pack")))
-        rows = self.read_with_files(base).where(is_among(FILE, pack_of)).join(placement, FILE)
-        packed = rows.repartitionById(len(set(pack_of.values())), "_pack")
-        self._write(base.without(pack_of), "compact", packed)
+    def publish(self, state: Version, operation: str, notes: Notes | None = None) -> Version:
+        """Make a changed state the next version. This is the moment at which readers see a write."""
+        stamped = {"operation": operation, "committed_at": now().isoformat(), "notes": notes or {}}
+        version = replace(state, number=state.number + 1, **stamped)
+        self._versions.add(version)
+        return version
 
     def _write(
         self,
@@ -264,33 +234,44 @@ class Table:
         rows: DataFrame,
         file_bytes: int | None = None,
         progress: Progress | None = None,
-        notes: Mapping[str, object] | None = None,
+        notes: Notes | None = None,
     ) -> None:
-        definition = base.definition
-        write = f"{base.number + 1}-{uuid.uuid4().hex[:12]}"
-        folder = layout.write_folder(write)
-        layout.write_files(conform(rows, definition.schema), definition, f"{self.path}/{folder}", file_bytes)
-        writes = {**base.writes, write: self._folder.usage(folder)}
-        written = replace(base, writes=writes, progress={**base.progress, **(progress or {})}).without(())
-        self._publish(written, operation, notes)
+        write = layout.new_write(base.number + 1)
+        folder = layout.write_folder(self.path, write)
+        layout.write_files(conform(rows, base.definition.schema), base.definition, folder, file_bytes)
+        count, size = Folder(self.spark, folder).usage()
+        writes = {**base.writes, write: (count, size)} if count else base.writes
+        state = replace(base, writes=writes, progress={**base.progress, **(progress or {})})
+        written = self.publish(state, operation, notes)
         if operation != "compact":
-            self._tidy_up()
-
-    def _publish(self, state: Version, operation: str, notes: Mapping[str, object] | None = None) -> None:
-        version = replace(
-            state, number=state.number + 1, operation=operation, committed_at=now().isoformat(), notes=notes or {}
-        )
-        stored = {**vars(version), "definition": version.definition and version.definition.to_dict()}
-        try:
-            self._folder.publish_text(_version_file(version.number), json.dumps(stored))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.path} changed during this {operation}; run it again") from error
-        self._latest = version
+            self._tidy_up(written)
 
-
-def _version_file(number: int) -> str:
-    return f"versions/{number:010d}.json"
+    def _tidy_up(self, written: Version) -> None:
+        """After a write, join small files as far as the table's properties ask for it."""
+        definition = written.definition
+        if definition.is_on(AUTO_COMPACT):
+            scope = written
+        elif definition.is_on(SIZED_WRITES):
+            scope = written.written_after(written.number - 1)
+        else:
+            return
+        tiny_bytes = definition.file_bytes / _TOO_MANY_FILES
+        if sum(count for count, size in scope.writes.values() if size < count * tiny_bytes) >= _TOO_MANY_FILES:
+            tiny = self.files(scope).where(F.col("bytes") < tiny_bytes)
+            self._join_small_files(written, tiny, definition.file_bytes, least_files=_TOO_MANY_FILES // 2)
+
+    def _join_small_files(self, base: Version, files: DataFrame, file_bytes: int, least_files: int) -> None:
+        small = files.where(F.col("bytes") <= file_bytes // 2)
+        crowded = small.groupBy("partition").count().where(F.col("count") >= least_files)
+        portion = self.portion(base, small.join(crowded, "partition", "left_semi"))
+        if portion.is_empty:
+            return
+        if base.definition.partition_by:
+            self._write(portion.rest, "compact", portion.rows, file_bytes)
+        else:
+            with layout.files_packed_into_tasks(self.spark, file_bytes):
+                self._write(portion.rest, "compact", portion.rows)
 
 
-def _live(by_file: DataFrame, version: Version) -> DataFrame:
-    return by_file.where(f"NOT {is_among(FILE, version.retired)}") if version.retired else by_file
+def _unless_retired(by_file: DataFrame, version: Version) -> DataFrame:
+    return by_file.where(~is_among(FILE, version.retired)) if version.retired else by_file

@@ -83,7 +83,7 @@ def export_table(rows: DataFrame, table: Table, partition_by: Sequence[str] = ()
     A partitioned export without rows has no folder.
     """
     table.overwrite(rows, definition=Definition(rows.schema, tuple(partition_by), "Export for outside readers"))
-    return next((f"{table.path}/{write_folder(write)}" for write in table.current().writes), None)
+    return next((write_folder(table.path, write) for write in table.current().writes), None)
 
 
 def append_deduplicated(
