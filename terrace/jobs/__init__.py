@@ -4,3 +4,38 @@ They put the library to work on one quarter of taxi history, with fixed run time
 results can be compared, and each writes to a new store under ``spark.checkpoint.dir``. The ``*_sql``
 module beside each module of jobs states their results independently, in DuckDB's SQL, for the tests.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from terrace.jobs import (
+    analysis,
+    incremental,
+    ingestion,
+    layers,
+    merges,
+    quality,
+    recovery,
+    reporting,
+    statements,
+    streams,
+    upkeep,
+)
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = (layers, recovery, statements, ingestion, quality, incremental, merges, upkeep, reporting, streams, analysis)
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job by its name. The jobs are the public functions that these modules define."""
+    return {
+        name: member
+        for module in _MODULES
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

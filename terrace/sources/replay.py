@@ -32,7 +32,7 @@ def split_by_time(rows: DataFrame, cuts: Sequence[datetime], column: str = "rece
 def task_per_day(rows: DataFrame, column: str = "received_at", rows_per_task: int = 1_000_000) -> DataFrame:
     """Repartition rows so that no task, and so no file, mixes UTC days. Busy days get several tasks."""
     day = F.unix_date(utc_date(column))
-    tasks = {key: math.ceil(count / rows_per_task) for key, count in rows.groupBy(day).count().collect()}
+    tasks = {key: math.ceil(count / rows_per_task) for key, count in sorted(rows.groupBy(day).count().collect())}
     if not tasks:
         return rows
     bounds = list(accumulate(tasks.values(), initial=0))
