@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from terrace.functions.sqltext import quote_all
 from terrace.operators.columns import require_columns, require_keys
-from terrace.operators.joins import possible_matches
 from terrace.schemas import ARRIVAL_ORDER
 
 
@@ -48,8 +47,8 @@ def _keep_top(
     if known is None:
         return _first_per_key(rows, keys, ordering)
     # Each known key takes part as an otherwise empty row that beats all others.
-    known_keys = possible_matches(known.select(*quote_all(keys)), rows, keys, rows.count())
-    contenders = rows.unionByName(known_keys.withColumn("_known", F.lit(True)), allowMissingColumns=True)
+    known_keys = known.select(*quote_all(keys), F.lit(True).alias("_known"))
+    contenders = rows.unionByName(known_keys, allowMissingColumns=True)
     return _first_per_key(contenders, keys, [F.desc("_known"), *ordering]).where("_known IS NULL").drop("_known")
 
 

@@ -29,25 +29,46 @@ _MOST_HOT_KEYS = 500
 
 @dataclass(frozen=True)
 class KeyProfile:
-    """A table's rows, their bytes in memory if measured, and the hashes of the keys too frequent for one task."""
+    """A table's rows, and the hashes of the keys that are too frequent for one task."""
 
     rows: int
-    bytes: int | None
     hot: tuple[int, ...]
 
 
-def profile_keys(rows: DataFrame, keys: Sequence[str], *, measure_bytes: bool = False) -> KeyProfile:
+@dataclass(frozen=True)
+class BatchSize:
+    """A batch's rows, its different keys and its bytes in memory."""
+
+    rows: int
+    keys: int
+    bytes: int
+
+    @property
+    def has_repeated_keys(self) -> bool:
+        return self.keys < self.rows
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.keys_fit_broadcast and self.bytes <= MAX_BROADCAST_BYTES
+
+    @property
+    def keys_fit_broadcast(self) -> bool:
+        return self.rows <= MAX_BROADCAST_KEYS
+
+
+def profile_keys(rows: DataFrame, keys: Sequence[str]) -> KeyProfile:
     """Read the key columns once, with a frequent-items sketch and without shuffling them."""
-    row_bytes = " + ".join(_bytes(quote(c.name), c.dataType) for c in rows.schema) if measure_bytes else "0"
-    [(count, total_bytes, frequent)] = (
-        rows.selectExpr(f"{_key_hash(rows, keys)} AS hash", f"{row_bytes} AS bytes")
-        .coalesce(MAX_SKETCHES)
-        .select(F.count("*"), F.sum("bytes"), F.expr(f"approx_top_k(hash, {_MOST_HOT_KEYS}, {6 * _MOST_HOT_KEYS})"))
-        .collect()
-    )
+    sketch = f"approx_top_k({_key_hash(rows, keys)}, {_MOST_HOT_KEYS}, {6 * _MOST_HOT_KEYS})"
+    [(count, frequent)] = rows.coalesce(MAX_SKETCHES).selectExpr("count(1)", sketch).collect()
     too_many = max(count / min(2 * _shuffle_tasks(rows), _MOST_HOT_KEYS), _LEAST_HOT_ROWS)
-    hot = tuple(key_hash for key_hash, times in frequent if times > too_many)
-    return KeyProfile(count, (total_bytes or 0) if measure_bytes else None, hot)
+    return KeyProfile(count, tuple(key_hash for key_hash, times in frequent if times > too_many))
+
+
+def measure_batch(batch: DataFrame, keys: Sequence[str]) -> BatchSize:
+    """Only key hashes are shuffled, so on rare occasions two keys count as one."""
+    row_bytes = " + ".join(_bytes(quote(column.name), column.dataType) for column in batch.schema)
+    figures = ("count(1)", f"count(DISTINCT {_key_hash(batch, keys)})", f"coalesce(sum({row_bytes}), 0)")
+    return BatchSize(*batch.selectExpr(*figures).collect()[0])
 
 
 def lookup(

@@ -15,14 +15,14 @@ from terrace.operators.cleaning import to_silver, with_ratio
 from terrace.operators.columns import require_keys
 from terrace.operators.dedup import keep_latest
 from terrace.operators.expectations import TRIP_EXPECTATIONS, Expectation, fails_any, meets_all
-from terrace.operators.joins import join_on, lookup, possible_matches
+from terrace.operators.joins import join_on, lookup
 from terrace.operators.metrics import group_metrics
 from terrace.plans.following import backlog
 from terrace.plans.layers import BRONZE, GOLD, REPORTING, SILVER, create_layers
 from terrace.plans.run_log import expectation_notes
 from terrace.schemas import ARRIVAL_ORDER, TRIP_KEY, Fact
-from terrace.session import cached
 from terrace.sources.named import Source, read_source, read_stamped
+from terrace.tables.folders import staged
 from terrace.tables.merge import replace_where, upsert
 from terrace.tables.store import Store
 from terrace.tables.table import Table
@@ -64,11 +64,10 @@ def upsert_with_audit(
 
     The audit goes first, because it can no longer be worked out once the target has changed.
     """
-    with cached(source) as batch:
-        before = possible_matches(target.read(), batch, keys, batch.count())
-        changes = describe_changes(before, batch, keys, ignore=ARRIVAL_ORDER)
+    with staged(source) as batch:
+        changes = describe_changes(target.read_matching(batch, keys), batch, keys, ignore=ARRIVAL_ORDER)
         audit.append(changes.select(*quote_all(keys), "record_id", "change_type", "changed_columns"), progress=progress)
-        upsert(target, batch, keys, progress=progress)
+        upsert(target, batch, keys, is_stored=True, progress=progress)
 
 
 def correct_silver(
@@ -84,12 +83,11 @@ def correct_silver(
     not forgotten if the job stops after silver has changed.
     """
     silver, zone = store.table(SILVER), quote_all(fact.group)
-    with cached(with_ratio(corrections, fact)) as batch:
-        corrected = batch.select(*quote_all(keys))
-        leaving = join_on(possible_matches(silver.read(), corrected, keys, batch.count()), corrected, keys, "left_semi")
+    with staged(with_ratio(corrections, fact)) as batch:
+        leaving = join_on(silver.read_matching(batch, keys), batch.select(*quote_all(keys)), keys, "left_semi")
         entering = batch.where(meets_all(expectations))
         store.table(STALE_ZONES).append(leaving.select(*zone).union(entering.select(*zone)).distinct())
-        upsert(silver, batch, keys, delete_when=fails_any(expectations))
+        upsert(silver, batch, keys, delete_when=fails_any(expectations), is_stored=True)
 
 
 def refresh_stale_zones(store: Store, fact: Fact, flag: str | None = None) -> None:

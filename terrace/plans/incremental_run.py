@@ -63,7 +63,7 @@ def update_silver(
     notes = {"run_time": run_time.isoformat(), **expectation_notes({BRONZE: pending.rows}, expectations)}
     rows = to_silver(pending.rows, run_time, fact, expectations)
     if keys:
-        rows = keep_first(rows, keys, order, unless_in=None if pending.is_whole else silver.read())
+        rows = keep_first(rows, keys, order, unless_in=None if pending.is_whole else silver.read_matching(rows, keys))
     write = silver.overwrite if pending.is_whole else silver.append
     write(rows, progress=pending.progress, notes=notes)
 

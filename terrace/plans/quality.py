@@ -16,7 +16,7 @@ from terrace.operators.expectations import TRIP_EXPECTATIONS, Expectation, faili
 from terrace.operators.joins import lookup, profile_keys
 from terrace.plans.layers import BRONZE, GOLD, SILVER
 from terrace.schemas import TRIP_KEY
-from terrace.session import cached
+from terrace.tables.folders import staged
 from terrace.tables.merge import upsert
 from terrace.tables.store import Store
 
@@ -52,10 +52,10 @@ def replay_quarantine(
     records = quarantine.read().select("record_id", "trip_id")
     latest, is_valid = keep_latest(corrections.where("trip_id <> ''"), TRIP_KEY), meets_all(expectations)
     repairs = latest.where(is_valid).join(records.select("trip_id").distinct(), "trip_id", "left_semi")
-    with cached(with_ratio(repairs)) as released:
-        if released.count():
-            upsert(silver, released, TRIP_KEY)
-            upsert(quarantine, released.select("trip_id"), TRIP_KEY, delete_when=True)
+    with staged(with_ratio(repairs)) as released:
+        if not released.isEmpty():
+            upsert(silver, released, TRIP_KEY, is_stored=True)
+            upsert(quarantine, released.select("trip_id"), TRIP_KEY, delete_when=True, is_stored=True)
 
     verdicts = latest.select(
         "trip_id",

@@ -79,6 +79,13 @@ def lineage_cutter(spark: SparkSession, label: str) -> Iterator[LineageCut]:
         folder._fs.delete(folder._entry(""), True)
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Store rows for the block, so that all its actions see the same ones, even if executors are lost."""
+    with lineage_cutter(rows.sparkSession, "staged") as cut:
+        yield cut(rows)
+
+
 def listed_paths(files: DataFrame) -> DataFrame:
     """The ``path`` of every file that Spark listed for a scan, without passing them through Python."""
     spark = files.sparkSession

@@ -1,13 +1,14 @@
 """Merge a batch into a stored table, rewriting only the files that hold its keys.
 
-A merge first reads the table's key columns alone, to find where the batch's keys are stored. A batch
-that is measured to be small is then broadcast, so the table is never shuffled; a large one is joined.
+A merge first reads the table's key columns alone, to find those files. A batch that is measured to be
+small is then broadcast, so the table is never shuffled; a large one is joined, with hot keys salted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from contextlib import nullcontext
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from pyspark.sql.types import StructType
 from terrace.functions.sqltext import quote, quote_all
 from terrace.operators.changes import ambiguous_keys
 from terrace.operators.columns import columns_except, conform, require_columns, require_keys
-from terrace.operators.joins import MAX_BROADCAST_BYTES, KeyProfile, join_on, lookup, possible_matches, profile_keys
-from terrace.session import cached
+from terrace.operators.dedup import keep_latest
+from terrace.operators.joins import BatchSize, KeyProfile, join_on, lookup, measure_batch, possible_matches
 from terrace.tables.definition import Definition
+from terrace.tables.folders import staged
 from terrace.tables.layout import FILE
 from terrace.tables.table import Table
 from terrace.tables.versions import Notes, Progress
@@ -40,6 +42,7 @@ class _Clauses:
     update: Sequence[str]
     insert: Sequence[str]
     only_when: str
+    is_delete: Column
     null_safe: bool
 
 
@@ -54,12 +57,11 @@ def insert_missing(
     if target.has_reached(progress):
         return
     if target.exists():
-        stored = target.read()
-        require_columns(stored.columns, keys, "the target")
-        source = _in_stored_types(source, target.current().definition)
-        profile = profile_keys(source, keys)
-        taken = possible_matches(stored.select(*quote_all(keys)), source, keys, profile.rows).distinct()
-        source = lookup(source, taken, keys, "left_anti", null_safe=null_safe, profile=profile)
+        definition = target.current().definition
+        require_columns(definition.schema.names, keys, "the target")
+        source = _in_stored_types(source, definition)
+        taken = target.read_matching(source, keys).select(*quote_all(keys)).distinct()
+        source = lookup(source, taken, keys, "left_anti", null_safe=null_safe)
     target.append(source, progress=progress)
 
 
@@ -73,6 +75,7 @@ def upsert(
     only_when: str = "true",
     delete_when: Column | bool = False,
     null_safe: bool = False,
+    is_stored: bool = False,
     progress: Progress | None = None,
     notes: Notes | None = None,
 ) -> None:
@@ -85,6 +88,8 @@ def upsert(
         only_when: A SQL condition over ``source.x`` and ``target.x`` that limits which matches change.
         delete_when: Marks source rows that remove their match and are never inserted.
         null_safe: Whether a null key matches a null key. Otherwise it matches nothing.
+        is_stored: Whether the source is read straight from files that do not change. Any other
+            source is staged first, so that every step of the merge sees the same rows.
 
     Raises:
         ValueError: A key or column is unknown or of the wrong type.
@@ -95,31 +100,30 @@ def upsert(
     require_keys(source.columns, keys, "the source")
     update = columns_except(source.columns, keys) if update is None else update
     insert = source.columns if insert is None else insert
-    clauses, base = _Clauses(keys, update, insert, only_when, null_safe), target.latest()
+    base = target.latest()
     definition = base.definition or Definition(source.schema)
     require_columns(source.columns, [*update, *insert], "the source")
     require_columns(definition.schema.names, [*keys, *update, *insert], "the target")
     if target.has_reached(progress):
         return
 
-    source = _in_stored_types(source, definition).withColumn("_delete", F.lit(delete_when).eqNullSafe(True))
+    clauses = _Clauses(keys, update, insert, only_when, F.lit(delete_when).eqNullSafe(True), null_safe)
+    source = _in_stored_types(source, definition)
     if not base.writes:
         target.append(conform(_inserted(source, clauses), definition.schema), progress=progress, notes=notes)
         return
 
     stored = target.read_with_files(base)
-    with cached(source) as batch:
-        profile = profile_keys(batch, keys, measure_bytes=True)
-        if not (profile.rows or progress or notes):
-            return
-        with cached(_locate(stored, batch, clauses, profile)) as places:
-            if places.where("_claims > 1").count():
-                raise AmbiguousMergeError(
-                    f"several source rows match one row of {target.name} on {list(keys)}; deduplicate the source",
-                    ambiguous_keys(stored, source, keys, null_safe=null_safe),
-                )
-            touched = target.portion(base, places)
-            merged = _merge(touched.rows, batch, places, clauses, profile)
+    with nullcontext(source) if is_stored else staged(source) as batch:
+        size = measure_batch(batch, keys)
+        if size.has_repeated_keys and not ambiguous_keys(stored, batch, keys, null_safe=null_safe).isEmpty():
+            raise AmbiguousMergeError(
+                f"several source rows match one row of {target.name} on {list(keys)}; deduplicate the source",
+                ambiguous_keys(stored, source, keys, null_safe=null_safe),
+            )
+        if size.rows or progress or notes:
+            touched = target.portion(base, _places(stored, batch, size, clauses))
+            merged = _merged(touched.rows.drop(FILE), batch, size, clauses)
             target.rewrite(touched, merged, progress=progress, notes=notes)
 
 
@@ -135,52 +139,62 @@ def replace_where(target: Table, rows: DataFrame, condition: Column) -> None:
     target.rewrite(touched, kept.union(conform(rows, base.definition.schema).where(condition)))
 
 
-def _locate(stored: DataFrame, batch: DataFrame, clauses: _Clauses, profile: KeyProfile) -> DataFrame:
-    """One row per key of the batch and stored file that holds it, with the key's batch rows as ``_claims``.
+def _places(stored: DataFrame, batch: DataFrame, size: BatchSize, clauses: _Clauses) -> DataFrame:
+    """The stored keys that the batch has, with their ``FILE``."""
+    keys = quote_all(clauses.keys)
+    places, wanted = stored.select(*keys, FILE), batch.select(*keys)
+    if not clauses.null_safe:
+        wanted = wanted.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    if size.keys_fit_broadcast:
+        return possible_matches(places, wanted, clauses.keys, size.rows)
+    # Both sides lose their repeats before the shuffle, so a key that is hot on either costs nothing.
+    return join_on(places.distinct(), wanted.distinct(), clauses.keys, "left_semi", null_safe=clauses.null_safe)
 
-    Both sides are aggregated first, so a key that is hot on either or both of them costs nothing.
-    """
+
+def _merged(stored: DataFrame, batch: DataFrame, size: BatchSize, clauses: _Clauses) -> DataFrame:
+    """The rows of the touched files after the merge, followed by the new rows."""
     keys = clauses.keys
-    places = possible_matches(stored.select(*quote_all(keys), FILE), batch, keys, profile.rows).distinct()
-    claims = batch.groupBy(*quote_all(keys)).agg(F.count("*").alias("_claims"))
-    return join_on(places, claims, keys, null_safe=clauses.null_safe)
+    taken = possible_matches(stored.select(*quote_all(keys)), batch, keys, size.rows).distinct()
+    profile = None if size.has_repeated_keys else KeyProfile(size.rows, hot=())
+    new = _inserted(lookup(batch, taken, keys, "left_anti", null_safe=clauses.null_safe, profile=profile), clauses)
+    if size.fits_broadcast:
+        # The new rows of so small a batch belong in one file.
+        new = new.coalesce(1)
+    return _updated(_paired(stored, batch, size, clauses), clauses).unionByName(new, allowMissingColumns=True)
 
 
-def _merge(stored: DataFrame, batch: DataFrame, places: DataFrame, clauses: _Clauses, profile: KeyProfile) -> DataFrame:
-    """The rows of the touched files after the merge, followed by the new rows."""
+def _paired(stored: DataFrame, batch: DataFrame, size: BatchSize, clauses: _Clauses) -> DataFrame:
+    """Each stored row as ``target``, beside the batch row that matches it, if any, as ``source``."""
     keys, null_safe = clauses.keys, clauses.null_safe
-    new = _inserted(lookup(batch, places, keys, "left_anti", null_safe=null_safe, profile=profile), clauses)
-    if profile.bytes <= MAX_BROADCAST_BYTES:
-        # The new rows of so small a batch belong in one file.
-        changed, new = _updated(stored, F.broadcast(batch), clauses), new.coalesce(1)
+    if size.has_repeated_keys:
+        # Repeated keys are known to match nothing by now, but a hot one would still skew the join.
+        batch = keep_latest(batch, keys, order=())
+    side = batch.select(*quote_all(keys), F.struct("*", clauses.is_delete.alias("_delete")).alias("_source"))
+    if size.fits_broadcast:
+        joined = join_on(stored, F.broadcast(side), keys, "left", null_safe=null_safe)
     else:
-        # Joining on the file as well splits a key that is hot in the table by its files.
-        placed = lookup(batch, places, keys, "inner", null_safe=null_safe, profile=profile)
-        changed = _updated(stored, placed, replace(clauses, keys=[*keys, FILE]))
-    return changed.unionByName(new, allowMissingColumns=True)
+        joined = lookup(stored, side, keys, "left", null_safe=null_safe)
+    return joined.selectExpr(f"struct({', '.join(quote_all(stored.columns))}) AS target", "_source AS source")
 
 
-def _updated(stored: DataFrame, batch: DataFrame, clauses: _Clauses) -> DataFrame:
+def _updated(pairs: DataFrame, clauses: _Clauses) -> DataFrame:
     """The stored rows that the batch does not delete, with their new values."""
-    equals = "<=>" if clauses.null_safe else "="
-    matches = [F.expr(f"target.{key} {equals} source.{key}") for key in quote_all(clauses.keys)]
-    unchanged = columns_except(stored.columns, clauses.update)
+    names = pairs.schema["target"].dataType.names
+    unchanged = columns_except(names, clauses.update)
 
     def value(name: str) -> str:
         old, new = f"target.{quote(name)}", f"source.{quote(name)}"
-        return old if name in unchanged else f"IF(_applies, {new}, {old}) AS {quote(name)}"
+        return old if name in unchanged else f"IF(applies, {new}, {old}) AS {quote(name)}"
 
     return (
-        stored.alias("target")
-        .join(batch.alias("source"), matches, "left")
-        .withColumn("_applies", F.expr(f"source._delete IS NOT NULL AND ({clauses.only_when}) IS TRUE"))
-        .where("NOT (_applies AND source._delete)")
-        .selectExpr(*map(value, columns_except(stored.columns, [FILE])))
+        pairs.withColumn("applies", F.expr(f"source IS NOT NULL AND ({clauses.only_when}) IS TRUE"))
+        .where("NOT (applies AND source._delete)")
+        .selectExpr(*map(value, names))
     )
 
 
 def _inserted(unmatched: DataFrame, clauses: _Clauses) -> DataFrame:
-    rows = unmatched.where("NOT _delete" if clauses.insert else "false")
+    rows = unmatched.where(~clauses.is_delete if clauses.insert else "false")
     return rows.drop(*columns_except(rows.columns, clauses.insert))
 
 

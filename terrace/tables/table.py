@@ -8,6 +8,7 @@ never changed or removed. A table has one writer at a time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from terrace.functions.sqltext import is_among
 from terrace.functions.utc import now
 from terrace.operators.columns import conform
+from terrace.operators.joins import possible_matches
 from terrace.tables import layout
 from terrace.tables.definition import AUTO_COMPACT, SIZED_WRITES, Definition
 from terrace.tables.folders import Folder
@@ -105,6 +107,13 @@ class Table:
             self._last_scan = version, _unless_retired(rows, version)
         return self._last_scan[1]
 
+    def read_matching(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least the rows whose key a batch has, so that a small batch does not shuffle a large table."""
+        version = self.current()
+        if version.bytes <= version.definition.file_bytes:
+            return self.read(version)
+        return possible_matches(self.read(version), batch, keys, batch.count())
+
     def read_appended(self, after: int, until: Version) -> DataFrame | None:
         """The rows appended after a version number, or None if rows were also changed or removed."""
         writes = []
@@ -125,7 +134,7 @@ class Table:
         version = self.current()
         if version.retired:
             return tuple(self.files(version).select(F.count("*"), F.sum("bytes")).first())
-        return sum(count for count, _ in version.writes.values()), sum(size for _, size in version.writes.values())
+        return sum(count for count, _ in version.writes.values()), version.bytes
 
     def history(self, notes_type: str = "MAP<STRING, STRING>") -> DataFrame:
         """One row per version: its number, operation, time and notes, read as ``notes_type``."""

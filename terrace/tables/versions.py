@@ -43,6 +43,11 @@ class Version:
     notes: Notes = field(default_factory=dict)
     drops: int = 0
 
+    @property
+    def bytes(self) -> int:
+        """The bytes in the folders that count, those of retired files included."""
+        return sum(size for _, size in self.writes.values())
+
     def without(self, files: Collection[str]) -> Version:
         """Retire files, and forget the folders in which none is left."""
         retired = {*self.retired, *files}

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from terrace.operators.columns import require_keys
 from terrace.operators.dedup import keep_latest
 from terrace.schemas import TRIPS
 from terrace.tables.definition import Definition
@@ -94,8 +95,9 @@ def append_deduplicated(
     With ``against_target``, keys that the table holds are left out too, null included, so that
     loading a batch again adds nothing.
     """
+    require_keys(rows.columns, keys, "the batch")
     known = None
     if table.exists():
         table.current().definition.require_room_for(rows.schema)
-        known = table.read() if against_target else None
+        known = table.read_matching(rows, keys) if against_target else None
     table.append(keep_latest(rows, keys, latest_by, unless_in=known))

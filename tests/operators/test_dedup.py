@@ -1,6 +1,5 @@
 import pytest
 
-from terrace.operators import joins
 from terrace.operators.dedup import keep_first, keep_latest, once_per_record
 from terrace.schemas import TRIP_KEY
 from tests.support import assert_rows, dicts, hour, plan_of, trip, trips, values
@@ -31,9 +30,7 @@ def test_without_an_order_some_whole_row_of_each_composite_key_is_kept(spark):
     assert all(row in VERSIONS for row in kept)
 
 
-@pytest.mark.parametrize("broadcast_keys", [joins.MAX_BROADCAST_KEYS, 0], ids=["small batch", "large batch"])
-def test_known_keys_are_left_out_null_included(spark, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
+def test_known_keys_are_left_out_null_included(spark):
     known = trips(spark, trip(8, trip_id=None), trip(9, trip_id="a"), trip(9, trip_id="a"), trip(10))
     assert values(keep_latest(trips(spark, *VERSIONS), TRIP_KEY, unless_in=known), "record_id") == [4, 7]
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from terrace.operators.changes import ambiguous_keys, describe_changes
-from terrace.operators.joins import MAX_BROADCAST_KEYS, join_on, lookup, possible_matches, profile_keys
+from terrace.operators.joins import MAX_BROADCAST_KEYS, join_on, lookup, measure_batch, possible_matches, profile_keys
 from terrace.session import temporary_settings
 from tests.support import NAN, assert_rows, frame, rows_per_task, values
 
@@ -27,10 +27,20 @@ def side(spark):
     return frame(spark, "key INT, name STRING", [(0, "hot"), (None, "null"), (4, "rare"), (-1, "unused")])
 
 
-def test_the_profile_finds_the_hot_keys_and_measures_the_rows(skewed):
-    profile = profile_keys(skewed.withColumn("text", F.lit("x" * 100)), ["key"], measure_bytes=True)
+def test_the_profile_finds_the_hot_keys(skewed):
+    profile = profile_keys(skewed, ["key"])
     assert (profile.rows, len(profile.hot)) == (ROWS, 2)
-    assert 108 * ROWS <= profile.bytes <= 200 * ROWS
+
+
+def test_a_batch_is_measured_in_rows_keys_and_bytes(skewed):
+    size = measure_batch(skewed.withColumn("text", F.lit("x" * 100)), ["key"])
+    assert (size.rows, size.keys) == (ROWS, ROWS // 3 + 2)
+    assert 108 * ROWS <= size.bytes <= 200 * ROWS
+
+
+def test_a_batch_of_few_but_wide_rows_is_not_broadcast(spark):
+    size = measure_batch(spark.range(100).withColumn("text", F.repeat(F.lit("x"), 1_000_000)), ["id"])
+    assert size.keys_fit_broadcast and not size.fits_broadcast
 
 
 @pytest.mark.usefixtures("without_broadcasts")
