@@ -9,6 +9,8 @@ from collections import defaultdict
 from datetime import datetime, timezone
 from fractions import Fraction
 
+import numpy as np
+
 from terrace.schemas import RIDE_KEY, TRIP_SCHEMA
 
 _TYPES = {column.name: column.dataType.simpleString() for column in TRIP_SCHEMA}
@@ -102,6 +104,13 @@ def clipped(numbers, max_passes=10):
     return len(kept), len(numbers) - len(kept), passes, statistics.fmean(kept)
 
 
+def long_walk(routes, follow):
+    """Where a walker is after very many steps, given the trips from each row's zone to each column's."""
+    anywhere = np.full(len(routes), 1 / len(routes))
+    steps = [follow * trips / trips.sum() + (1 - follow) * anywhere if trips.any() else anywhere for trips in routes]
+    return list(anywhere @ np.linalg.matrix_power(np.array(steps), 1024))
+
+
 def csv_file(content):
     """The trip columns of each record, as text."""
     header, *lines = [cells for cells in csv.reader(io.StringIO(content, newline="")) if cells] or [[]]
