@@ -26,6 +26,7 @@ from terrace.tables.store import Store
 from terrace.tables.table import Table
 from terrace.tables.writers import (
     append_deduplicated,
+    export_as_view,
     export_table,
     write_bronze,
     write_gold,
@@ -49,6 +50,7 @@ __all__ = [
     "create_layers",
     "execute_ddl",
     "expectation_history",
+    "export_as_view",
     "export_table",
     "group_metrics",
     "group_metrics_sql",

@@ -2,60 +2,67 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from terrace.config import Config, load_config
 from terrace.plans.corrections import merge_batch_into_layers
 from terrace.plans.full_refresh import refresh_layers
 from terrace.plans.incremental_run import update_layers
 from terrace.plans.landed_files import update_layers_from_files
 from terrace.plans.layers import SILVER
 from terrace.plans.run_log import expectation_history
-from terrace.schemas import TRIP_KEY
 from terrace.session import build_session
 from terrace.sources.named import DEFAULT_SOURCE
 from terrace.streaming.layers import stream_layers
 from terrace.streaming.runner import file_stream
 from terrace.tables.ddl import execute_ddl
 from terrace.tables.store import Store
-from terrace.tables.writers import export_table
+from terrace.tables.writers import export_as_view, export_table
 
 _MEGABYTE = 1024 * 1024
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    args.config = load_config(args.config) if args.config else Config()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("terrace").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
     args.run(Store(spark, args.store), args)
 
 
 def refresh(store: Store, args: Namespace) -> None:
     """Rebuild all four layers from the whole source."""
-    refresh_layers(args.source, store, args.run_time)
+    refresh_layers(args.source, store, args.run_time, args.config.fact, args.config.expectations)
 
 
 def update(store: Store, args: Namespace) -> None:
     """Take only the source's new rows through all four layers, or finish a run that stopped."""
-    update_layers(args.source, store, args.run_time, keys=args.keys)
+    update_layers(args.source, store, args.run_time, **vars(args.config))
 
 
 def merge(store: Store, args: Namespace) -> None:
     """Upsert a batch of trips or corrections into the layers."""
     progress = None if args.batch is None else {"batch": args.batch}
-    merge_batch_into_layers(args.source, store, args.run_time, args.keys, progress)
+    merge_batch_into_layers(args.source, store, args.run_time, **vars(args.config), progress=progress)
 
 
 def load_files(store: Store, args: Namespace) -> None:
-    """Take a landing folder's new CSV and JSON files through to gold."""
-    update_layers_from_files(args.landing, store)
+    """Take a landing folder's new CSV and JSON files of trips through to gold."""
+    update_layers_from_files(args.landing, store, fact=args.config.fact, expectations=args.config.expectations)
 
 
 def stream(store: Store, args: Namespace) -> None:
-    """Take a landing folder's new Parquet files through all four layers, as a chain of streams."""
-    stream_layers(file_stream(store.spark, args.landing, files_per_batch=args.files_per_batch), store)
+    """Take a landing folder's new Parquet files of trips through all four layers, as a chain of streams."""
+    trips = file_stream(store.spark, args.landing, files_per_batch=args.files_per_batch)
+    by_arrival = replace(args.config.fact, time=args.config.order[0])
+    stream_layers(trips, store, fact=by_arrival, expectations=args.config.expectations)
 
 
 def sql(store: Store, args: Namespace) -> None:
@@ -85,6 +92,11 @@ def export(store: Store, args: Namespace) -> None:
     print(export_table(store.read(args.table), store.table(f"{args.table}_export"), args.partition_by))
 
 
+def publish(store: Store, args: Namespace) -> None:
+    """Copy a table for outside readers, and show the copy under the name of a view in Spark's catalog."""
+    export_as_view(store.read(args.table), store.table(f"{args.table}_published"), args.view)
+
+
 def compact(store: Store, args: Namespace) -> None:
     """Join a table's small files."""
     print(store.table(args.table).compact(args.file_mb and args.file_mb * _MEGABYTE))
@@ -100,6 +112,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="terrace", description=__doc__)
     parser.add_argument("--store", required=True, help="the folder of the tables, which all executors can reach")
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit, or local[*]")
+    parser.add_argument("--config", help="a TOML file of column roles, keys and expectations; by default for trips")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(run: Callable[[Store, Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
@@ -108,17 +121,16 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    source, keyed, landing, table, shown = (ArgumentParser(add_help=False) for _ in range(5))
+    source, landing, table, shown = (ArgumentParser(add_help=False) for _ in range(4))
     source.add_argument("--source", default=DEFAULT_SOURCE, help="a table name, view name or path")
     source.add_argument("--run-time", type=datetime.fromisoformat, help="the time to stamp rows with; by default now")
-    keyed.add_argument("--keys", nargs="*", default=TRIP_KEY, help="the columns that identify a trip")
     landing.add_argument("landing", help="the folder in which the files arrive")
     table.add_argument("table")
     shown.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
     add(refresh, source)
-    add(update, source, keyed)
-    add(merge, source, keyed).add_argument("--batch", type=int, help="a rising number that makes a retry harmless")
+    add(update, source)
+    add(merge, source).add_argument("--batch", type=int, help="a rising number that makes a retry harmless")
     add(load_files, landing)
     add(stream, landing).add_argument("--files-per-batch", type=int)
     add(sql, shown).add_argument("query")
@@ -126,6 +138,7 @@ def _parser() -> ArgumentParser:
     add(tables).add_argument("pattern", nargs="?", default="*")
     add(expectations, shown).add_argument("table", nargs="?", default=SILVER)
     add(export, table).add_argument("--partition-by", nargs="+", default=())
+    add(publish, table).add_argument("view")
     add(compact, table).add_argument("--file-mb", type=int, help="the file size to aim for; by default the table's")
     add(unused, table).add_argument("--keep-versions", type=int, default=100)
     return parser

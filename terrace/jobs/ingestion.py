@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from terrace.jobs.common import labelled, load, new_store, run_time, stored
@@ -10,30 +13,32 @@ from terrace.plans.landed_files import STAGING, load_json_files, stage_csv_files
 from terrace.plans.layers import BRONZE, GOLD
 from terrace.schemas import TRIP_SCHEMA, TRIPS_WITHOUT_TIME
 from terrace.sources.replay import RESTORED_FILE_ID, restore_files
-from terrace.tables.store import Store
+from terrace.tables.folders import scratch_folder
 from terrace.tables.writers import write_bronze
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the records of the landed CSV files as text, whatever the order of their columns."""
     store = new_store(spark)
-    stage_csv_files(_restored_landing(store, data_dir), store)
+    with _restored_landing(spark, data_dir) as landing:
+        stage_csv_files(landing, store)
     return _by_file(store.read(STAGING))
 
 
 def ingest_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the objects of the landed JSON files into bronze, setting broken files aside."""
     store = new_store(spark)
-    load_json_files(_restored_landing(store, data_dir), store, run_time(1))
+    with _restored_landing(spark, data_dir) as landing:
+        load_json_files(landing, store, run_time(1))
     return _by_file(store.read(BRONZE))
 
 
 def landed_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a landing folder of CSV and JSON files to gold. The second run finds nothing to load."""
     store = new_store(spark)
-    landing = _restored_landing(store, data_dir)
-    for number in (1, 2):
-        update_layers_from_files(landing, store, run_time(number), TRIPS_WITHOUT_TIME)
+    with _restored_landing(spark, data_dir) as landing:
+        for number in (1, 2):
+            update_layers_from_files(landing, store, run_time(number), TRIPS_WITHOUT_TIME)
     return store.read(GOLD)
 
 
@@ -50,10 +55,12 @@ def append_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.read()
 
 
-def _restored_landing(store: Store, data_dir: str) -> str:
-    landing = f"{store.root}/landing"
-    restore_files(load(store.spark, data_dir, "trip_files"), landing)
-    return landing
+@contextmanager
+def _restored_landing(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A landing folder that holds the archived trip files for the block."""
+    with scratch_folder(spark, "landing") as landing:
+        restore_files(load(spark, data_dir, "trip_files"), landing)
+        yield landing
 
 
 def _by_file(records: DataFrame) -> DataFrame:

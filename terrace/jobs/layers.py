@@ -65,7 +65,8 @@ def medallion_merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the trips and, a day later, their corrections into the layers, and return reporting."""
     store = new_store(spark)
     for number, table in enumerate(("raw_trips", "trip_corrections"), start=1):
-        merge_batch_into_layers(load(spark, data_dir, table), store, run_time(number), TRIP_KEY, {"batch": number})
+        batch = load(spark, data_dir, table)
+        merge_batch_into_layers(batch, store, run_time(number), keys=TRIP_KEY, progress={"batch": number})
     return store.read(REPORTING)
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.utc import utc_date
-from terrace.jobs.common import load, new_store, run_time
+from terrace.jobs.common import deliveries, load, new_store, run_time
 from terrace.operators.cleaning import clean, to_silver
 from terrace.operators.expectations import TRIP_EXPECTATIONS, enforce
 from terrace.operators.joins import join_on
 from terrace.operators.metrics import group_metrics
 from terrace.operators.profiling import arrival_delays, audit_repeated_keys, profile_columns
+from terrace.plans.incremental_run import update_silver
 from terrace.plans.layers import BRONZE, GOLD, SILVER
 from terrace.plans.quality import (
     QUARANTINE,
@@ -33,7 +34,16 @@ def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = clean(bronze)
     notes = expectation_notes({BRONZE: bronze, "cleaned": cleaned}, TRIP_EXPECTATIONS)
     silver.overwrite(enforce(cleaned, TRIP_EXPECTATIONS), notes=notes)
-    return expectation_history(silver).drop("version", "committed_at")
+    return expectation_history(silver).drop("version", "committed_at", "run_time")
+
+
+def expectation_history_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each delivery to silver in a run of its own, and return the counts stored with every run."""
+    store = new_store(spark)
+    for number, delivery in deliveries(load(spark, data_dir)).items():
+        write_bronze(read_stamped(spark, delivery, run_time(number)), store.table(BRONZE))
+        update_silver(store, run_time(number))
+    return expectation_history(store.table(SILVER)).drop("version", "committed_at", "stage")
 
 
 def expectation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

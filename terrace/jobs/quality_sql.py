@@ -11,6 +11,14 @@ EXPECTATION_METRICS_SQL = " UNION ALL ".join(
     for name, condition, action in sql.EXPECTATIONS
 )
 
+EXPECTATION_HISTORY_BY_RUN_SQL = " UNION ALL ".join(
+    f"""SELECT {sql.run_time(number)} AS run_time, '{name}' AS expectation, '{action}' AS action,
+            count(*) FILTER ({condition}) AS passed_rows, count(*) FILTER (({condition}) IS NOT TRUE) AS failed_rows
+        FROM raw_trips WHERE {sql.DELIVERY} = {number}"""
+    for number in (1, 2, 3)
+    for name, condition, action in sql.EXPECTATIONS
+)
+
 EXPECTATION_QUARANTINE_SQL = f"""
     SELECT *, concat_ws(',', {", ".join(f"IF({test}, NULL, '{name}')" for name, test, _ in sql.EXPECTATIONS)})
         AS failed_rules

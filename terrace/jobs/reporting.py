@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from terrace.jobs.common import MARCH, deliveries, load, new_store, stored
@@ -12,7 +14,7 @@ from terrace.plans.layers import GOLD, REPORTING
 from terrace.plans.running_totals import GOLD_TOTALS, add_to_totals
 from terrace.schemas import TRIPS_BY_ARRIVAL
 from terrace.sources.replay import split_by_time
-from terrace.tables.writers import export_table, write_gold, write_reporting
+from terrace.tables.writers import export_as_view, export_table, write_gold, write_reporting
 
 
 def reporting_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,18 @@ def gold_export_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read()
 
 
+def reporting_catalog_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the metrics before March and then those of all time under one catalog name, and read that name."""
+    export, view = new_store(spark).table("gold_export"), f"zone_metrics_{uuid.uuid4().hex}"
+    trips = valid_rows(load(spark, data_dir))
+    try:
+        for so_far in (split_by_time(trips, [MARCH])[0], trips):
+            export_as_view(group_metrics(so_far, TRIPS_BY_ARRIVAL), export, view)
+        return spark.read.table(view)
+    finally:
+        spark.sql(f"DROP VIEW IF EXISTS {view}")
+
+
 def top_zones_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten pickup zones with the highest revenue."""
     return top_zones_by_day(load(spark, data_dir), top=10)

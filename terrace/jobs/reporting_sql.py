@@ -17,6 +17,8 @@ REPORTING_SNAPSHOT_APPEND_SQL = " UNION ALL ".join(
 
 GOLD_EXPORT_BY_ZONE_SQL = sql.gold("raw_trips", sql.CLEAN, "received_at")
 
+REPORTING_CATALOG_VIEW_SQL = sql.gold("raw_trips", sql.VALID, "received_at")
+
 TOP_ZONES_PER_DAY_SQL = f"""
     SELECT pickup_date,
         CAST(row_number() OVER (PARTITION BY pickup_date ORDER BY total_revenue DESC, pickup_zip) AS INT)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from terrace.jobs.common import load, new_store, run_time
 from terrace.operators.cleaning import clean_sql
-from terrace.operators.metrics import by_revenue
+from terrace.operators.metrics import by_revenue, group_metrics_sql
 from terrace.plans.full_refresh import refresh_layers
 from terrace.plans.layers import BRONZE, GOLD, layer_ddl
 from terrace.plans.sql_run import refresh_layers_in_sql
+from terrace.schemas import TRIPS_WITHOUT_TIME
 from terrace.sources.named import read_stamped
 from terrace.tables.ddl import execute_ddl
 from terrace.tables.writers import write_bronze
@@ -43,12 +45,12 @@ def create_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_clean_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean a view of the booked trips through SQL text, keeping the columns of their own layout."""
-    view = f"booked_trips_{uuid.uuid4().hex}"
-    load(spark, data_dir, "booked_trips").createTempView(view)
-    try:
-        return spark.sql(clean_sql(view))
-    finally:
-        spark.catalog.dropTempView(view)
+    return _run_on_view(load(spark, data_dir, "booked_trips"), clean_sql)
+
+
+def gold_metrics_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone metrics of the booked trips through SQL text over views alone, as a preview that stores nothing."""
+    return _run_on_view(silver_clean_sql(spark, data_dir), lambda view: group_metrics_sql(view, TRIPS_WITHOUT_TIME))
 
 
 def medallion_sql_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +72,12 @@ def run_user_sql(spark: SparkSession, data_dir: str, query: str = VENDOR_SHARES)
     store = new_store(spark)
     refresh_layers(load(spark, data_dir), store, run_time(1))
     return store.sql(query)
+
+
+def _run_on_view(rows: DataFrame, query_over: Callable[[str], str]) -> DataFrame:
+    spark, view = rows.sparkSession, f"trips_{uuid.uuid4().hex}"
+    rows.createTempView(view)
+    try:
+        return spark.sql(query_over(view))
+    finally:
+        spark.catalog.dropTempView(view)

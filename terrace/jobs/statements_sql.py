@@ -19,6 +19,8 @@ CREATE_LAYER_TABLES_SQL = """
 
 CLEAN_BOOKED_TRIPS_SQL = f"SELECT *, {sql.ratio()} AS fare_per_mile FROM booked_trips WHERE {sql.CLEAN}"
 
+BOOKED_ZONE_METRICS_SQL = sql.gold("booked_trips", sql.CLEAN)
+
 MEDALLION_SQL_RUN_SQL = sql.gold("raw_trips", sql.CLEAN)
 
 VENDOR_SHARES_SQL = f"""

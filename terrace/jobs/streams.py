@@ -11,13 +11,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrace.jobs.common import deliveries, labelled, load, new_store
+from terrace.jobs.common import FEBRUARY, MARCH, labelled, load, new_store
 from terrace.operators.dedup import keep_latest
 from terrace.plans.layers import BRONZE, GOLD, REPORTING, SILVER
 from terrace.plans.quality import QUARANTINE
 from terrace.schemas import TRIP_KEY, TRIP_SCHEMA
 from terrace.sources.json_text import OK
-from terrace.sources.replay import land_rows
+from terrace.sources.replay import land_in_turns, land_rows
 from terrace.streaming.corrections import apply_corrections, as_versions, stream_corrected_gold
 from terrace.streaming.dedup import first_within
 from terrace.streaming.hourly import stream_hourly_metrics
@@ -25,7 +25,7 @@ from terrace.streaming.ingest import ingest_any_layout, ingest_json_lines, inges
 from terrace.streaming.layers import silver_sink, stream_layers
 from terrace.streaming.quality import EXPECTATION_COUNTS, daily_failure_rates, feed_silver
 from terrace.streaming.runner import append_stream, file_stream, run_available
-from terrace.tables.store import Store
+from terrace.tables.folders import scratch_folder
 
 _IN_ORDER = (1, 2, 3)
 _OUT_OF_ORDER = (2, 3, 1)
@@ -34,7 +34,7 @@ _OUT_OF_ORDER = (2, 3, 1)
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest landing files into bronze exactly once across restarts."""
     store = new_store(spark)
-    for trips in _arrivals(store, data_dir, "raw_trips", _IN_ORDER):
+    for trips in _arrivals(spark, data_dir, "raw_trips", _IN_ORDER):
         ingest_stream(trips, store.stream_table(BRONZE))
     return store.read(BRONZE)
 
@@ -42,7 +42,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse a feed of JSON lines into bronze and quarantine, and return both with each line's status."""
     store = new_store(spark)
-    for lines in _arrivals(store, data_dir, "trip_json_lines", _IN_ORDER):
+    for lines in _arrivals(spark, data_dir, "trip_json_lines", _IN_ORDER):
         ingest_json_lines(lines, store.table(BRONZE), store.table(QUARANTINE))
     parsed = labelled(store.read(BRONZE), status=OK).select("line_id", "status", *TRIP_SCHEMA.names)
     return parsed.unionByName(store.read(QUARANTINE).select("line_id", "status"), allowMissingColumns=True)
@@ -51,17 +51,17 @@ def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bronze_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one bronze stream going when its folder starts to bring the booking service's layout."""
     store = new_store(spark)
-    landing = f"{store.root}/landing"
-    for table in ("raw_trips", "booked_trips"):
-        land_rows(load(spark, data_dir, table), landing)
-        ingest_any_layout(landing, store.table(BRONZE))
+    with scratch_folder(spark, "landing") as landing:
+        for table in ("raw_trips", "booked_trips"):
+            land_rows(load(spark, data_dir, table), landing)
+            ingest_any_layout(landing, store.table(BRONZE))
     return store.read(BRONZE)
 
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean a stream of bronze files into silver, admitting each trip id once."""
     store = new_store(spark)
-    for bronze in _arrivals(store, data_dir, "raw_trips", _OUT_OF_ORDER):
+    for bronze in _arrivals(spark, data_dir, "raw_trips", _OUT_OF_ORDER):
         run_available(spark, silver_sink(bronze, store.stream_table(SILVER), TRIP_KEY))
     return store.read(SILVER)
 
@@ -69,7 +69,7 @@ def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_within_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop re-sent trips while remembering each id for only 48 hours."""
     store = new_store(spark)
-    for trips in _arrivals(store, data_dir, "raw_trips", _IN_ORDER):
+    for trips in _arrivals(spark, data_dir, "raw_trips", _IN_ORDER):
         append_stream(first_within(trips, TRIP_KEY, timedelta(hours=48)), store.stream_table("trips"))
     return store.read("trips")
 
@@ -77,7 +77,7 @@ def stream_dedup_within_horizon(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_medallion_to_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all four layers as a chain of streams, and return reporting."""
     store = new_store(spark)
-    for trips in _arrivals(store, data_dir, "raw_trips", _OUT_OF_ORDER):
+    for trips in _arrivals(spark, data_dir, "raw_trips", _OUT_OF_ORDER):
         stream_layers(trips, store)
     return store.read(REPORTING)
 
@@ -87,7 +87,7 @@ def stream_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark)
     trips = store.table("trips")
     trips.append(keep_latest(as_versions(load(spark, data_dir), corrected=False), TRIP_KEY))
-    for corrections in _arrivals(store, data_dir, "trip_corrections", _OUT_OF_ORDER):
+    for corrections in _arrivals(spark, data_dir, "trip_corrections", _OUT_OF_ORDER):
         apply_corrections(corrections, trips)
     return trips.read()
 
@@ -95,9 +95,9 @@ def stream_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_under_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep gold right while trips and their corrections stream in, some corrections ahead of their trips."""
     store = new_store(spark)
-    trips = _arrivals(store, data_dir, "raw_trips", _IN_ORDER)
-    corrections = _arrivals(store, data_dir, "trip_corrections", _OUT_OF_ORDER)
-    for arrived in zip(trips, corrections):
+    trips = _arrivals(spark, data_dir, "raw_trips", _IN_ORDER)
+    corrections = _arrivals(spark, data_dir, "trip_corrections", _OUT_OF_ORDER)
+    for arrived in zip(trips, corrections, strict=True):
         stream_corrected_gold(*arrived, store)
     return store.read(GOLD)
 
@@ -105,7 +105,7 @@ def stream_gold_under_corrections(spark: SparkSession, data_dir: str) -> DataFra
 def stream_hourly_zone_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep trips and revenue per hour and zone, setting aside rows that come early or over a day late."""
     store = new_store(spark)
-    for trips in _arrivals(store, data_dir, "raw_trips", _IN_ORDER):
+    for trips in _arrivals(spark, data_dir, "raw_trips", _IN_ORDER):
         stream_hourly_metrics(trips, store.table("hourly_metrics"), store.stream_table("untimely_trips"))
     return store.read("hourly_metrics")
 
@@ -113,15 +113,14 @@ def stream_hourly_zone_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed silver from a stream, and return each day's failure rate of each expectation."""
     store = new_store(spark)
-    for trips in _arrivals(store, data_dir, "raw_trips", _OUT_OF_ORDER):
+    for trips in _arrivals(spark, data_dir, "raw_trips", _OUT_OF_ORDER):
         feed_silver(trips, store.stream_table(SILVER), store.table(EXPECTATION_COUNTS))
     return daily_failure_rates(store.read(EXPECTATION_COUNTS))
 
 
-def _arrivals(store: Store, data_dir: str, table: str, order: Sequence[int]) -> Iterator[DataFrame]:
+def _arrivals(spark: SparkSession, data_dir: str, table: str, order: Sequence[int]) -> Iterator[DataFrame]:
     """Land a table's deliveries one by one, yielding the landing folder's stream after each."""
-    rows, landing = load(store.spark, data_dir, table), f"{store.root}/landing/{table}"
-    batches = deliveries(rows)
-    for number in order:
-        land_rows(batches[number], landing)
-        yield file_stream(store.spark, landing, rows.schema)
+    rows = load(spark, data_dir, table)
+    with scratch_folder(spark, "landing") as folder:
+        for landing in land_in_turns(rows, [FEBRUARY, MARCH], order, folder):
+            yield file_stream(spark, landing, rows.schema)

@@ -52,6 +52,8 @@ def _settle(positions: DataFrame, centers: list[Position], areas: int, tolerance
     """Move centers to their means, and put missing or unused ones on the pickups farthest from any."""
     for _ in range(_MOST_PASSES):
         used = _measure_areas(positions, centers)
+        if not any(area.can_split for area in used):
+            return [(tuple(area.farthest[1:]), area.trips) for area in used]
         outposts = sorted((area.farthest for area in used if area.can_split), reverse=True)[: areas - len(used)]
         if not outposts and all(math.dist(centers[area.center], area.mean) <= tolerance for area in used):
             return [(centers[area.center], area.trips) for area in used]

@@ -19,8 +19,8 @@ from terrace.operators.joins import join_on, lookup
 from terrace.operators.metrics import group_metrics
 from terrace.plans.following import backlog
 from terrace.plans.layers import BRONZE, GOLD, REPORTING, SILVER, create_layers
-from terrace.plans.run_log import expectation_notes
-from terrace.schemas import ARRIVAL_ORDER, TRIP_KEY, Fact
+from terrace.plans.run_log import expectation_notes, run_notes
+from terrace.schemas import ARRIVAL_ORDER, TRIP_KEY, TRIPS, Fact
 from terrace.sources.named import Source, read_source, read_stamped
 from terrace.tables.folders import staged
 from terrace.tables.merge import replace_where, upsert
@@ -37,7 +37,11 @@ def merge_batch_into_layers(
     source: Source,
     store: Store,
     run_time: datetime | None = None,
+    fact: Fact = TRIPS,
+    expectations: Sequence[Expectation] = TRIP_EXPECTATIONS,
+    *,
     keys: Sequence[str] = TRIP_KEY,
+    order: Sequence[str] = ARRIVAL_ORDER,
     progress: Progress | None = None,
 ) -> None:
     """Append a batch to bronze, upsert its latest valid rows into silver, and republish gold.
@@ -46,12 +50,14 @@ def merge_batch_into_layers(
     """
     rows, run_time = read_source(store.spark, source), run_time or now()
     require_keys(rows.columns, keys, "the batch")
-    create_layers(store, rows.schema)
     batch = read_stamped(store.spark, rows, run_time)
+    latest = keep_latest(to_silver(batch, run_time, fact, expectations), keys, order)
+    notes = run_notes(run_time) | expectation_notes({BRONZE: batch}, expectations)
+
+    create_layers(store, rows.schema, fact)
     store.table(BRONZE).append(batch, progress=progress)
-    notes = {"run_time": run_time.isoformat(), **expectation_notes({BRONZE: batch}, TRIP_EXPECTATIONS)}
-    upsert(store.table(SILVER), keep_latest(to_silver(batch, run_time), keys), keys, progress=progress, notes=notes)
-    write_gold(group_metrics(store.read(SILVER)), store.table(GOLD))
+    upsert(store.table(SILVER), latest, keys, progress=progress, notes=notes)
+    write_gold(group_metrics(store.read(SILVER), fact), store.table(GOLD))
     gold = store.read(GOLD)
     write_reporting(gold, store.table(REPORTING))
     export_table(gold, store.table(EXPORT))

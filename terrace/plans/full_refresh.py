@@ -12,6 +12,7 @@ from terrace.operators.expectations import TRIP_EXPECTATIONS, Expectation
 from terrace.operators.metrics import group_metrics
 from terrace.plans.datasets import Dataset, refresh_datasets
 from terrace.plans.layers import BRONZE, GOLD, REPORTING, SILVER, layer_definitions
+from terrace.plans.run_log import run_notes
 from terrace.schemas import INGESTED_AT, TRIPS, UPDATED_AT, Fact
 from terrace.sources.named import Source, read_source
 from terrace.tables.store import Store
@@ -44,4 +45,4 @@ def refresh_layers(
         Dataset(GOLD, (SILVER,), lambda silver: group_metrics(silver, fact), definitions[GOLD]),
         Dataset(REPORTING, (GOLD,), lambda gold: gold, definitions[REPORTING]),
     ]
-    refresh_datasets(store, layers, notes={"run_time": run_time.isoformat()})
+    refresh_datasets(store, layers, notes=run_notes(run_time))

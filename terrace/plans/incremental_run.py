@@ -16,7 +16,7 @@ from terrace.operators.expectations import TRIP_EXPECTATIONS, Expectation
 from terrace.plans.following import backlog, rebuild_if_stale
 from terrace.plans.layers import BRONZE, GOLD, REPORTING, SILVER, create_layers
 from terrace.plans.loads import ingest_new_rows
-from terrace.plans.run_log import expectation_notes
+from terrace.plans.run_log import expectation_notes, run_notes
 from terrace.plans.running_totals import GOLD_TOTALS, follow_appends, publish_gold
 from terrace.schemas import ARRIVAL_ORDER, TRIP_KEY, TRIPS, Fact
 from terrace.sources.named import Source, read_source
@@ -60,7 +60,7 @@ def update_silver(
     pending = backlog(store.table(BRONZE), silver)
     if not pending:
         return
-    notes = {"run_time": run_time.isoformat(), **expectation_notes({BRONZE: pending.rows}, expectations)}
+    notes = run_notes(run_time) | expectation_notes({BRONZE: pending.rows}, expectations)
     rows = to_silver(pending.rows, run_time, fact, expectations)
     if keys:
         rows = keep_first(rows, keys, order, unless_in=None if pending.is_whole else silver.read_matching(rows, keys))

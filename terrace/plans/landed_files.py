@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from terrace.functions.utc import now
 from terrace.operators.columns import convert_text, stamp
+from terrace.operators.expectations import TRIP_EXPECTATIONS, Expectation
 from terrace.plans.incremental_run import update_gold, update_silver
 from terrace.plans.layers import BRONZE, create_layers
 from terrace.schemas import INGESTED_AT, TRIP_SCHEMA, TRIPS, Fact
@@ -17,7 +19,6 @@ from terrace.sources.csv_text import csv_records
 from terrace.sources.json_text import json_records, parse_json_files
 from terrace.sources.landing import IS_CSV, IS_JSON, empty_files, many_files_per_task, read_landing, stream_landing
 from terrace.streaming.runner import for_each_batch
-from terrace.tables.merge import insert_missing
 from terrace.tables.store import Store
 from terrace.tables.versions import Progress
 
@@ -48,6 +49,7 @@ def update_layers_from_files(
     store: Store,
     run_time: datetime | None = None,
     fact: Fact = TRIPS,
+    expectations: Sequence[Expectation] = TRIP_EXPECTATIONS,
     files_per_batch: int = 1_000_000,
 ) -> None:
     """Take the trip files that no earlier run has loaded through bronze and silver to gold."""
@@ -63,8 +65,12 @@ def update_layers_from_files(
 
     with many_files_per_task(store.spark):
         for_each_batch(stream_landing(store.spark, landing, files_per_batch), bronze, "landed_files", load)
-        insert_missing(rejected, _empty(store, landing), ["file_name"])
-    update_silver(store, run_time, fact)
+        unreported = _empty(store, landing)
+        if rejected.exists():
+            unreported = unreported.join(rejected.read(), "file_name", "left_anti")
+        if not unreported.isEmpty():
+            rejected.append(unreported)
+    update_silver(store, run_time, fact, expectations)
     update_gold(store, fact)
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from terrace.functions.utc import to_micros
 from terrace.operators.expectations import Expectation, count_outcomes
 from terrace.tables.table import Table
 
-_NOTES = """STRUCT<expectations: ARRAY<STRUCT<
+_NOTES = """STRUCT<run_micros: BIGINT, expectations: ARRAY<STRUCT<
     stage: STRING, expectation: STRING, action: STRING, passed_rows: BIGINT, failed_rows: BIGINT>>>"""
 
 
@@ -30,6 +32,12 @@ def expectation_notes(stages: Mapping[str, DataFrame], expectations: Sequence[Ex
     }
 
 
+def run_notes(run_time: datetime) -> dict[str, object]:
+    """Notes that say which run a write belongs to."""
+    return {"run_micros": to_micros(run_time)}
+
+
 def expectation_history(table: Table) -> DataFrame:
     """One row per version of a table, stage and expectation, with its passed and failed rows."""
-    return table.history(_NOTES).selectExpr("version", "committed_at", "inline(notes.expectations)")
+    run_time = "timestamp_micros(notes.run_micros) AS run_time"
+    return table.history(_NOTES).selectExpr("version", "committed_at", run_time, "inline(notes.expectations)")

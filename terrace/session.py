@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 # Stores rows reliably and returns them without their lineage, as ``DataFrame.checkpoint`` does.
 LineageCut = Callable[[DataFrame], DataFrame]
 
+_PARQUET_DEFAULTS = {
+    # About as fast to write as Snappy, in a third less space.
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    # Unlike Spark's default timestamps, these carry statistics that let time filters skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session that suits the jobs. They give the same results in any other session."""
@@ -21,6 +29,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def new_shared_path(spark: SparkSession, label: str) -> str:
     """Name an unused folder under ``spark.checkpoint.dir``, where data outlives any executor.
 
@@ -28,7 +41,7 @@ def new_shared_path(spark: SparkSession, label: str) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="terrace-"))
         root = spark.sparkContext.getCheckpointDir()
@@ -51,6 +64,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
                 spark.conf.set(key, value)
 
 
+def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> AbstractContextManager[None]:
+    """Like ``temporary_settings``, but whatever the session has set itself takes precedence."""
+    return temporary_settings(spark, {key: value for key, value in settings.items() if not spark.conf.get(key, None)})
+
+
+def parquet_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+    """The way this library writes Parquet files."""
+    return default_settings(spark, _PARQUET_DEFAULTS)
+
+
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """List files with two tasks per core. Spark would start one per folder or file."""
     tasks = 2 * spark.sparkContext.defaultParallelism

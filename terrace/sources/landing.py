@@ -16,12 +16,16 @@ from terrace.tables.folders import listed_paths
 IS_CSV = "endswith(lower(file_name), '.csv')"
 IS_JSON = "endswith(lower(file_name), '.json')"
 
+# Reader options that take files at any depth. Without them, a Spark stream reads the other files of
+# a batch twice when one has a wildcard character in its name, like "trips [1].csv".
+EVERY_FILE_ONCE = {"recursiveFileLookup": "true"}
+
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The files that are not empty. A filter on ``file_name`` keeps the others from being opened."""
-    return _name_and_text(spark.read.format("binaryFile").load(folder))
+    return _name_and_text(_read_files(spark, folder))
 
 
 def stream_landing(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -30,13 +34,13 @@ def stream_landing(spark: SparkSession, folder: str, files_per_batch: int) -> Da
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**EVERY_FILE_ONCE)
     return reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of each file of no bytes, which Spark lists but gives no row for."""
-    files = spark.read.format("binaryFile").load(folder)
+    files = _read_files(spark, folder)
     listed = listed_paths(files).selectExpr(_file_name("path"))
     return listed.join(_name_and_text(files).select("file_name"), "file_name", "left_anti")
 
@@ -48,6 +52,10 @@ def many_files_per_task(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def _read_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").options(**EVERY_FILE_ONCE).load(folder)
+
+
 def _name_and_text(files: DataFrame) -> DataFrame:
     without_byte_order_mark = "IF(startswith(content, X'EFBBBF'), substr(content, 4), content)"
     return files.selectExpr(_file_name("_metadata.file_path"), f"string({without_byte_order_mark}) AS content")

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.utc import instant, utc_date
+from terrace.session import parquet_defaults, temporary_settings
 from terrace.tables.folders import Folder
 
 # The number of a restored file, which leads its name.
 RESTORED_FILE_ID = "try_cast(substring_index(file_name, '_', 1) AS BIGINT)"
 
+_MOST_OPEN_FILES = 8
+
 
 def split_by_time(rows: DataFrame, cuts: Sequence[datetime], column: str = "received_at") -> list[DataFrame]:
     """Split rows at ascending times into consecutive parts. A row at a cut goes to the later part."""
@@ -43,7 +46,28 @@ def task_per_day(rows: DataFrame, column: str = "received_at", rows_per_task: in
 
 def land_rows(rows: DataFrame, folder: str) -> None:
     """Add rows to a landing folder as new Parquet files."""
-    rows.write.mode("append").parquet(folder)
+    with parquet_defaults(rows.sparkSession):
+        rows.write.mode("append").parquet(folder)
+
+
+def land_in_turns(
+    rows: DataFrame, cuts: Sequence[datetime], order: Sequence[int], folder: str, column: str = "received_at"
+) -> Iterator[str]:
+    """Let the parts of ``split_by_time``, numbered from 1, turn up one by one below a new folder.
+
+    After each, yield the wildcard path of all that have landed. The rows are read and written once.
+    """
+    spark = rows.sparkSession
+    part = sum(((F.col(column) >= instant(cut)).cast("int") for cut in cuts), F.lit(1))
+    # With an open file for every part, a task does not have to sort its rows.
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": min(len(cuts) + 2, _MOST_OPEN_FILES)}
+    with parquet_defaults(spark), temporary_settings(spark, open_files):
+        rows.withColumn("_waiting", part).write.partitionBy("_waiting").parquet(folder)
+    parts = Folder(spark, folder)
+    for number in order:
+        if parts.has(f"_waiting={number}"):
+            parts.rename(f"_waiting={number}", f"landed-{number}")
+        yield f"{folder}/landed-*"
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:

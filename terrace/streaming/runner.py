@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from terrace.schemas import RECORD_SCHEMA
-from terrace.session import temporary_settings
+from terrace.session import default_settings, is_local, parquet_defaults
+from terrace.sources.landing import EVERY_FILE_ONCE
 from terrace.tables.definition import AUTO_COMPACT
 from terrace.tables.stream_table import StreamTable
 from terrace.tables.table import Table
@@ -29,15 +30,14 @@ _STREAM_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType = RECORD_SCHEMA, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files of a landing folder as a stream, oldest first."""
-    reader = spark.readStream.schema(schema)
+    """The Parquet files below a landing folder as a stream, oldest first. Folder names supply no columns."""
+    reader = spark.readStream.schema(schema).options(**EVERY_FILE_ONCE)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
@@ -60,10 +60,10 @@ def batch_sink(rows: DataFrame, table: Table, feed: str, handle: BatchHandler) -
 
 def run_available(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run streams side by side over what has arrived. If one fails, all stop and its error is raised."""
-    defaults = {key: value for key, value in _STREAM_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": _state_partitions(spark)}
     queries = []
     try:
-        with temporary_settings(spark, defaults):
+        with parquet_defaults(spark), default_settings(spark, defaults):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
             for query in queries:
@@ -71,3 +71,9 @@ def run_available(spark: SparkSession, *writers: DataStreamWriter) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. A stream keeps this number for life, so a cluster that may yet grow gets no fewer than usual."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

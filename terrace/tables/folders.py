@@ -9,7 +9,7 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrace.session import LineageCut, new_shared_path
+from terrace.session import LineageCut, new_shared_path, parquet_defaults
 
 
 class Folder:
@@ -54,29 +54,41 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
+
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Yield the path of a new folder in shared storage, which is removed at the end of the block."""
+    folder = Folder(spark, new_shared_path(spark, label))
+    try:
+        yield folder.path
+    finally:
+        folder._fs.delete(folder._entry(""), True)
+
+
 @contextmanager
 def lineage_cutter(spark: SparkSession, label: str) -> Iterator[LineageCut]:
-    """Yield a function that stores rows in shared storage and reads them back.
+    """Yield a function that stores rows in a scratch folder and reads them back.
 
-    Iterative jobs use it to keep their plans short and to survive lost executors. The folder is
-    made for this block and removed at its end, so results must be stored elsewhere by then.
+    Iterative jobs use it to keep their plans short and to survive lost executors. Results must be
+    stored elsewhere by the end of the block.
     """
-    folder = Folder(spark, new_shared_path(spark, label))
     steps = itertools.count()
+    with scratch_folder(spark, label) as folder:
 
-    def cut(rows: DataFrame) -> DataFrame:
-        path = f"{folder.path}/{next(steps)}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
+        def cut(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{next(steps)}"
+            with parquet_defaults(rows.sparkSession):
+                rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
 
-    try:
         yield cut
-    finally:
-        folder._fs.delete(folder._entry(""), True)
 
 
 @contextmanager

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from terrace.functions.sqltext import named, quote, quote_all
-from terrace.session import few_listing_tasks, temporary_settings
+from terrace.session import few_listing_tasks, parquet_defaults, temporary_settings
 from terrace.tables.definition import Definition
 from terrace.tables.folders import Folder
 
@@ -66,8 +66,7 @@ def write_files(rows: DataFrame, definition: Definition, folder: str, file_bytes
     Otherwise every task writes what it holds.
     """
     partition_by = definition.partition_by
-    # Unlike Spark's default timestamps, these carry statistics that let time filters skip files.
-    settings = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+    settings = {}
     if file_bytes or partition_by:
         rows = rows.hint("rebalance", *map(named, partition_by))
         task_bytes = _SHUFFLE_INFLATION * (file_bytes or definition.file_bytes)
@@ -80,7 +79,7 @@ def write_files(rows: DataFrame, definition: Definition, folder: str, file_bytes
         is_safe = text.rlike(_FOLDER_SAFE)
         label = F.when(is_safe, text).otherwise(F.concat(F.lit("~"), F.md5(text)))
         rows = rows.withColumns({name: label, spare: F.when(~is_safe, text)})
-    with temporary_settings(rows.sparkSession, settings):
+    with parquet_defaults(rows.sparkSession), temporary_settings(rows.sparkSession, settings):
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.parquet(folder, partitionBy=list(partition_by) or None)
 

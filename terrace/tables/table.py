@@ -8,6 +8,7 @@ never changed or removed. A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -24,6 +25,8 @@ from terrace.tables.folders import Folder
 from terrace.tables.layout import FILE
 from terrace.tables.versions import Notes, Progress, Version, VersionFolder
 
+_log = logging.getLogger(__name__)
+
 # Bounds the file names that are ever collected, stored in a version or sent to the tasks.
 MAX_RETIRED_FILES = 100_000
 
@@ -234,6 +237,7 @@ class Table:
         stamped = {"operation": operation, "committed_at": now().isoformat(), "notes": notes or {}}
         version = replace(state, number=state.number + 1, **stamped)
         self._versions.add(version)
+        _log.info("%s: %s published as version %d, %d bytes", self.name, operation, version.number, version.bytes)
         return version
 
     def _write(

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from terrace.functions.sqltext import literal, quote
 from terrace.operators.columns import require_keys
 from terrace.operators.dedup import keep_latest
 from terrace.schemas import TRIPS
@@ -87,6 +88,15 @@ def export_table(rows: DataFrame, table: Table, partition_by: Sequence[str] = ()
     return next((write_folder(table.path, write) for write in table.current().writes), None)
 
 
+def export_as_view(rows: DataFrame, table: Table, view: str) -> None:
+    """Replace an export, and switch a view in the session's catalog over to it in one step.
+
+    This gives dashboards and other readers a name that stays the same, without this library.
+    """
+    folder = export_table(rows, table)
+    table.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({literal(view)}) AS SELECT * FROM parquet.{quote(folder)}")
+
+
 def append_deduplicated(
     rows: DataFrame, table: Table, keys: Sequence[str], latest_by: Sequence[str] = (), *, against_target: bool = False
 ) -> None:

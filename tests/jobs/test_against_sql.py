@@ -10,7 +10,11 @@ from terrace.jobs import all_jobs
 from tests.support import assert_rows
 
 # The statements that are not named after their job.
-STATEMENT_NAMES = {"silver_clean_sql": "CLEAN_BOOKED_TRIPS_SQL", "run_user_sql": "VENDOR_SHARES_SQL"}
+STATEMENT_NAMES = {
+    "silver_clean_sql": "CLEAN_BOOKED_TRIPS_SQL",
+    "gold_metrics_sql": "BOOKED_ZONE_METRICS_SQL",
+    "run_user_sql": "VENDOR_SHARES_SQL",
+}
 
 # The jobs that return rows, or take a way of their own, when there is no input.
 JOBS_WITHOUT_INPUT = (

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.utc import utc_date
 from terrace.sources.landing import empty_files, read_landing
-from terrace.sources.replay import restore_files, split_by_time, task_per_day
+from terrace.sources.replay import land_in_turns, restore_files, split_by_time, task_per_day
 from tests.support import assert_rows, frame, hour, trip, trips, values
 
 
@@ -11,6 +11,13 @@ def test_a_row_at_a_cut_goes_to_the_later_part(spark):
     assert [values(part, "record_id") for part in split_by_time(rows, [hour(1), hour(3)])] == [[0], [1, 2], [3, 4]]
 
 
+def test_parts_land_one_at_a_time_in_the_given_order_even_if_one_is_empty(spark, tmp_path):
+    records = [trip(number, received_at=hour(number)) for number in (0, 3, 4)]
+    turns = land_in_turns(trips(spark, *records), [hour(1), hour(3)], (3, 2, 1), str(tmp_path / "landing"))
+    for landing, expected in zip(turns, (records[1:], records[1:], records), strict=True):
+        assert_rows(spark.read.parquet(landing), expected)
+
+
 def test_no_task_mixes_days_and_a_busy_day_is_split(spark):
     rows = spark.range(0, 120, 1, 4).selectExpr("timestamp_seconds(IF(id < 100, 0, id % 2 + 1) * 86400) AS received_at")
     tasks = task_per_day(rows, rows_per_task=50).select(F.spark_partition_id(), utc_date("received_at")).distinct()

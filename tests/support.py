@@ -69,6 +69,11 @@ def file_names(table):
     return {name for name, *_ in table.files().collect()}
 
 
+def versions(store):
+    """The number of every table's latest version, which any write changes."""
+    return {name: store.table(name).latest().number for name in store.names()}
+
+
 def dicts(rows):
     """The rows of a DataFrame or Arrow table, with timestamps that know their zone."""
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
