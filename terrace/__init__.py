@@ -1,7 +1,7 @@
 """Layered (bronze, silver, gold, reporting) tables on plain PySpark and Parquet.
 
-The names here cover everyday use. Streams, models and the more special operators are imported from
-their own modules.
+The names here cover everyday use. Models and the more special streams and operators are imported
+from their own modules.
 """
 
 from terrace.operators.cleaning import clean, clean_sql, to_silver
@@ -13,12 +13,15 @@ from terrace.plans.corrections import merge_batch_into_layers
 from terrace.plans.datasets import Dataset, refresh_datasets
 from terrace.plans.full_refresh import refresh_layers
 from terrace.plans.incremental_run import update_layers
+from terrace.plans.landed_files import update_layers_from_files
 from terrace.plans.layers import create_layers, layer_ddl
 from terrace.plans.loads import load_with_lookback, newer_than_target
 from terrace.plans.run_log import expectation_history
 from terrace.schemas import Fact
 from terrace.session import build_session
 from terrace.sources.named import read_source, read_stamped
+from terrace.streaming.layers import stream_layers
+from terrace.streaming.runner import file_stream
 from terrace.tables.ddl import execute_ddl
 from terrace.tables.definition import Definition
 from terrace.tables.merge import insert_missing, upsert
@@ -52,6 +55,7 @@ __all__ = [
     "expectation_history",
     "export_as_view",
     "export_table",
+    "file_stream",
     "group_metrics",
     "group_metrics_sql",
     "insert_missing",
@@ -65,8 +69,10 @@ __all__ = [
     "read_stamped",
     "refresh_datasets",
     "refresh_layers",
+    "stream_layers",
     "to_silver",
     "update_layers",
+    "update_layers_from_files",
     "upsert",
     "write_bronze",
     "write_gold",

@@ -41,7 +41,8 @@ def test_positions_are_in_range_and_not_at_the_origin(spark):
 
 
 def test_a_degree_east_is_half_as_long_at_sixty_degrees_north(spark):
-    legs = frame(spark, "x DOUBLE, y DOUBLE, to_x DOUBLE, to_y DOUBLE", [(0.0, 60.0, 0.0, 61.0), (0.0, 60.0, 1.0, 60.0)])
+    north_and_east = [(0.0, 60.0, 0.0, 61.0), (0.0, 60.0, 1.0, 60.0)]
+    legs = frame(spark, "x DOUBLE, y DOUBLE, to_x DOUBLE, to_y DOUBLE", north_and_east)
     [(north,), (east,)] = legs.select(miles_between(("x", "y"), ("to_x", "to_y"))).collect()
     assert (north, east) == pytest.approx((69.09, 34.545))
 

@@ -38,7 +38,8 @@ def test_failing_rows_name_every_rule_that_they_break(rows):
 
 
 def test_conditions_with_or_keep_their_meaning_when_combined(rows):
-    rules = [Expectation("ends", "record_id = 1 OR record_id = 3", "drop"), Expectation("late", "record_id > 1", "drop")]
+    conditions = {"ends": "record_id = 1 OR record_id = 3", "late": "record_id > 1"}
+    rules = [Expectation(name, condition, "drop") for name, condition in conditions.items()]
     assert values(enforce(rows, rules), "record_id") == [3]
 
 

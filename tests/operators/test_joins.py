@@ -78,5 +78,10 @@ def test_changes_list_the_differing_columns_in_table_order(spark):
     source = frame(spark, "key STRING, zip STRING, fare DOUBLE, stamp INT", arriving)
     assert_rows(
         describe_changes(target, source, ["key"], ignore=["stamp"]).select("key", "change_type", "changed_columns"),
-        [("same", "unchanged", None), ("both", "updated", "fare,zip"), (None, "inserted", None), ("new", "inserted", None)],
+        [
+            ("same", "unchanged", None),
+            ("both", "updated", "fare,zip"),
+            (None, "inserted", None),
+            ("new", "inserted", None),
+        ],
     )

@@ -79,7 +79,7 @@ def test_the_sql_form_equals_the_dataframe_form(spark, store, amount):
 
     in_sql, in_frames = store.sql(group_metrics_sql("cleaned", fact)), group_metrics(clean(bronze, fact), fact)
     assert_rows(in_sql, in_frames)
-    assert [zone.pickup_zip for zone in in_sql.collect()] == [zone.pickup_zip for zone in by_revenue(in_frames).collect()]
+    assert in_sql.select("pickup_zip").collect() == by_revenue(in_frames).select("pickup_zip").collect()
 
 
 def test_a_table_name_cannot_smuggle_in_sql(spark):

@@ -47,7 +47,8 @@ def test_a_very_long_cell_is_kept_whole_and_broken_quoting_stops_nothing(spark):
 def test_a_json_file_counts_only_if_it_is_one_whole_array_of_objects(spark):
     whole = ['[{"a": "x", "more": {"a": 1}}, {"A": "y"}]', " [\n] "]
     # Made up for the test: files that are cut off, run on, or hold something else.
-    broken = ['[{"a": "x"}, {"a"', '[{"a": "x"}] [', '[{"a": "x"}],[{}]', '{"a": "x"}', '[{"a": "x"}, 1]', "[null]", " "]
+    broken = ['[{"a": "x"}, {"a"', '[{"a": "x"}] [', '[{"a": "x"}],[{}]']
+    broken += ['{"a": "x"}', '[{"a": "x"}, 1]', "[null]", " "]
     parsed = parse_json_files(files(spark, *whole, *broken), ["a"])
     assert values(parsed.where("objects IS NOT NULL"), "file") == [0, 1]
     assert_rows(json_records(parsed), [(0, "x"), (0, None)])
