@@ -23,7 +23,7 @@ def rounded_quotient(numerator: str, denominator: str) -> str:
     quotient = f"try_divide({top}, {bottom})"
     cents = f"({quotient} * 100)"
     return f"""CASE
-        WHEN abs({quotient}) >= 1e13 THEN {quotient}
+        WHEN (abs({quotient}) < 1e13) IS NOT TRUE THEN {quotient}
         WHEN 0.5D - abs({cents} - rint({cents})) > 1e-14 * abs({cents}) THEN rint({cents}) / 100
         WHEN CAST({exact_top} AS DOUBLE) = {top} AND CAST({exact_bottom} AS DOUBLE) = {bottom}
             THEN {_decimal_quotient(exact_top, exact_bottom)}

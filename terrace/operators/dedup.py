@@ -43,13 +43,13 @@ def _keep_top(
 ) -> DataFrame:
     require_keys(rows.columns, keys, "the batch")
     require_columns(rows.columns, order, "the batch")
-    ordering = [direction(column) for column in quote_all(order or keys)]
     if known is None:
-        return _first_per_key(rows, keys, ordering)
-    # Each known key takes part as an otherwise empty row that beats all others.
-    known_keys = known.select(*quote_all(keys), F.lit(True).alias("_known"))
-    contenders = rows.unionByName(known_keys, allowMissingColumns=True)
-    return _first_per_key(contenders, keys, [F.desc("_known"), *ordering]).where("_known IS NULL").drop("_known")
+        return _first_per_key(rows, keys, [direction(column) for column in quote_all(order or keys)])
+    # Each known key takes part without a row, which keeps it narrow, and beats all rows that have it.
+    packed = rows.select(*quote_all(keys), F.struct("*").alias("_row"))
+    contenders = packed.unionByName(known.select(*quote_all(keys)), allowMissingColumns=True)
+    ordering = [F.isnotnull("_row"), *(direction(f"_row.{column}") for column in quote_all(order))]
+    return _first_per_key(contenders, keys, ordering).where("_row IS NOT NULL").select("_row.*")
 
 
 def _first_per_key(rows: DataFrame, keys: Sequence[str], ordering: Sequence[Column]) -> DataFrame:

@@ -15,9 +15,13 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from terrace.functions.sqltext import is_among, quote, type_name
 
-# The most that this library ever asks Spark to broadcast. A key hash takes about 64 bytes in a join.
+# The most that this library ever asks Spark to broadcast, and what a row costs there beside its values.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-MAX_BROADCAST_KEYS = MAX_BROADCAST_BYTES // 64
+_BYTES_PER_ROW = 48
+
+# A Bloom filter has at most 2^19 rows of four words, which is within that limit for any batch.
+_BLOOM_ROWS = 2**19
+_BLOOM_WORDS = 4
 
 # One task merges the sketches of a global aggregate, so their number must not grow with the data.
 MAX_SKETCHES = 10_000
@@ -49,11 +53,7 @@ class BatchSize:
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.keys_fit_broadcast and self.bytes <= MAX_BROADCAST_BYTES
-
-    @property
-    def keys_fit_broadcast(self) -> bool:
-        return self.rows <= MAX_BROADCAST_KEYS
+        return self.bytes + self.rows * _BYTES_PER_ROW <= MAX_BROADCAST_BYTES
 
 
 def profile_keys(rows: DataFrame, keys: Sequence[str]) -> KeyProfile:
@@ -106,16 +106,28 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def possible_matches(table: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
-    """Narrow a large table, before any shuffle, to a superset of the rows whose key is in a batch.
+def possible_matches(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Narrow a table, without shuffling it, to the rows whose key is in a batch and a few others.
 
-    A batch too large for its key hashes to be broadcast leaves the table as it is.
+    Of the other keys, about 1% get through for a batch of 12 million keys, and half for 60 million.
     """
-    if batch_rows > MAX_BROADCAST_KEYS:
-        return table
+    return _probe_bloom_filter(table, batch, keys, "left_semi")
+
+
+def certain_misses(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``possible_matches`` leaves out."""
+    return _probe_bloom_filter(table, batch, keys, "left_anti")
+
+
+def _probe_bloom_filter(table: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A key's hash picks one row of the filter, and one bit in each of that row's words."""
     key_hash = F.expr(_key_hash(table, keys))
-    hashes = F.broadcast(batch.select(key_hash.alias("_batch_key")))
-    return table.join(hashes, key_hash == F.col("_batch_key"), "left_semi")
+    row = F.shiftrightunsigned(key_hash, 6 * _BLOOM_WORDS) % _BLOOM_ROWS
+    places = (F.shiftright(key_hash, 6 * word).bitwiseAND(63).cast("int") for word in range(_BLOOM_WORDS))
+    bits = {f"_word_{word}": F.call_function("shiftleft", F.expr("1L"), place) for word, place in enumerate(places)}
+    bloom = batch.groupBy(row.alias("_bloom_row")).agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+    are_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()]
+    return table.join(F.broadcast(bloom), [row == F.col("_bloom_row"), *are_set], how)
 
 
 def _key_hash(typed_like: DataFrame, keys: Sequence[str]) -> str:

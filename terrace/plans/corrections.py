@@ -15,7 +15,7 @@ from terrace.operators.cleaning import to_silver, with_ratio
 from terrace.operators.columns import require_keys
 from terrace.operators.dedup import keep_latest
 from terrace.operators.expectations import TRIP_EXPECTATIONS, Expectation, fails_any, meets_all
-from terrace.operators.joins import join_on, lookup
+from terrace.operators.joins import join_on, possible_matches
 from terrace.operators.metrics import group_metrics
 from terrace.plans.following import backlog
 from terrace.plans.layers import BRONZE, GOLD, REPORTING, SILVER, create_layers
@@ -106,7 +106,7 @@ def refresh_stale_zones(store: Store, fact: Fact, flag: str | None = None) -> No
     if not pending:
         return
     zones = pending.rows.distinct()
-    metrics = group_metrics(lookup(store.read(SILVER), zones, fact.group, "left_semi", null_safe=True), fact)
+    metrics = group_metrics(possible_matches(store.read(SILVER), zones, fact.group), fact)
     revised = join_on(zones, metrics, fact.group, "left", null_safe=True)
     if flag:
         revised = revised.withColumn(flag, F.lit(True))

@@ -42,7 +42,7 @@ def add_to_metrics(metrics: Table, silver_batch: DataFrame, fact: Fact, progress
         return
     totals = group_totals(silver_batch, fact)
     if metrics.exists():
-        totals = revise_totals(metrics.read(), totals, fact)
+        totals = revise_totals(metrics.read_matching(silver_batch, fact.group), totals, fact)
     upsert(metrics, finish_totals(totals, fact, keep_totals=True), fact.group, null_safe=True, progress=progress)
 
 

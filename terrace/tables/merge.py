@@ -1,7 +1,8 @@
 """Merge a batch into a stored table, rewriting only the files that hold its keys.
 
 A merge first reads the table's key columns alone, to find those files. A batch that is measured to be
-small is then broadcast, so the table is never shuffled; a large one is joined, with hot keys salted.
+small is then broadcast, so no stored row is shuffled. A large one is joined, with hot keys salted, to
+just those stored rows that a Bloom filter of its keys lets through.
 """
 
 from __future__ import annotations
@@ -18,7 +19,15 @@ from terrace.functions.sqltext import quote, quote_all
 from terrace.operators.changes import ambiguous_keys
 from terrace.operators.columns import columns_except, conform, require_columns, require_keys
 from terrace.operators.dedup import keep_latest
-from terrace.operators.joins import BatchSize, KeyProfile, join_on, lookup, measure_batch, possible_matches
+from terrace.operators.joins import (
+    BatchSize,
+    KeyProfile,
+    certain_misses,
+    join_on,
+    lookup,
+    measure_batch,
+    possible_matches,
+)
 from terrace.tables.definition import Definition
 from terrace.tables.folders import staged
 from terrace.tables.layout import FILE
@@ -122,7 +131,7 @@ def upsert(
                 ambiguous_keys(stored, source, keys, null_safe=null_safe),
             )
         if size.rows or progress or notes:
-            touched = target.portion(base, _places(stored, batch, size, clauses))
+            touched = target.portion(base, _in_batch(stored.select(*quote_all(keys), FILE), batch, size, clauses))
             merged = _merged(touched.rows.drop(FILE), batch, size, clauses)
             target.rewrite(touched, merged, progress=progress, notes=notes)
 
@@ -139,47 +148,41 @@ def replace_where(target: Table, rows: DataFrame, condition: Column) -> None:
     target.rewrite(touched, kept.union(conform(rows, base.definition.schema).where(condition)))
 
 
-def _places(stored: DataFrame, batch: DataFrame, size: BatchSize, clauses: _Clauses) -> DataFrame:
-    """The stored keys that the batch has, with their ``FILE``."""
-    keys = quote_all(clauses.keys)
-    places, wanted = stored.select(*keys, FILE), batch.select(*keys)
-    if not clauses.null_safe:
-        wanted = wanted.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    if size.keys_fit_broadcast:
-        return possible_matches(places, wanted, clauses.keys, size.rows)
-    # Both sides lose their repeats before the shuffle, so a key that is hot on either costs nothing.
-    return join_on(places.distinct(), wanted.distinct(), clauses.keys, "left_semi", null_safe=clauses.null_safe)
+def _in_batch(stored_keys: DataFrame, batch: DataFrame, size: BatchSize, clauses: _Clauses) -> DataFrame:
+    """The stored keys that the batch has. Their repeats may be gone."""
+    wanted = batch.select(*quote_all(clauses.keys))
+    if size.fits_broadcast:
+        wanted = F.broadcast(wanted)
+    else:
+        # Both sides lose their repeats before the shuffle, so a key that is hot on either costs nothing.
+        stored_keys, wanted = possible_matches(stored_keys, wanted, clauses.keys).distinct(), wanted.distinct()
+    return join_on(stored_keys, wanted, clauses.keys, "left_semi", null_safe=clauses.null_safe)
 
 
 def _merged(stored: DataFrame, batch: DataFrame, size: BatchSize, clauses: _Clauses) -> DataFrame:
     """The rows of the touched files after the merge, followed by the new rows."""
-    keys = clauses.keys
-    taken = possible_matches(stored.select(*quote_all(keys)), batch, keys, size.rows).distinct()
+    keys, null_safe = clauses.keys, clauses.null_safe
+    taken = _in_batch(stored.select(*quote_all(keys)), batch, size, clauses).distinct()
     profile = None if size.has_repeated_keys else KeyProfile(size.rows, hot=())
-    new = _inserted(lookup(batch, taken, keys, "left_anti", null_safe=clauses.null_safe, profile=profile), clauses)
+    new = _inserted(lookup(batch, taken, keys, "left_anti", null_safe=null_safe, profile=profile), clauses)
+
+    # Repeated keys are known to match nothing by now, but a hot one would still skew the join.
+    unique = keep_latest(batch, keys, order=()) if size.has_repeated_keys else batch
+    side = unique.select(*quote_all(keys), F.struct("*", clauses.is_delete.alias("_delete")).alias("_source"))
     if size.fits_broadcast:
+        kept = _updated(join_on(stored, F.broadcast(side), keys, "left", null_safe=null_safe), clauses)
         # The new rows of so small a batch belong in one file.
         new = new.coalesce(1)
-    return _updated(_paired(stored, batch, size, clauses), clauses).unionByName(new, allowMissingColumns=True)
-
-
-def _paired(stored: DataFrame, batch: DataFrame, size: BatchSize, clauses: _Clauses) -> DataFrame:
-    """Each stored row as ``target``, beside the batch row that matches it, if any, as ``source``."""
-    keys, null_safe = clauses.keys, clauses.null_safe
-    if size.has_repeated_keys:
-        # Repeated keys are known to match nothing by now, but a hot one would still skew the join.
-        batch = keep_latest(batch, keys, order=())
-    side = batch.select(*quote_all(keys), F.struct("*", clauses.is_delete.alias("_delete")).alias("_source"))
-    if size.fits_broadcast:
-        joined = join_on(stored, F.broadcast(side), keys, "left", null_safe=null_safe)
     else:
-        joined = lookup(stored, side, keys, "left", null_safe=null_safe)
-    return joined.selectExpr(f"struct({', '.join(quote_all(stored.columns))}) AS target", "_source AS source")
+        # Without the hint, Spark might still broadcast a batch that compresses well.
+        joined = lookup(possible_matches(stored, batch, keys), side.hint("merge"), keys, "left", null_safe=null_safe)
+        kept = certain_misses(stored, batch, keys).union(_updated(joined, clauses))
+    return kept.unionByName(new, allowMissingColumns=True)
 
 
-def _updated(pairs: DataFrame, clauses: _Clauses) -> DataFrame:
-    """The stored rows that the batch does not delete, with their new values."""
-    names = pairs.schema["target"].dataType.names
+def _updated(joined: DataFrame, clauses: _Clauses) -> DataFrame:
+    """Apply to each stored row the batch row that it carries as ``_source``, if any."""
+    names = columns_except(joined.columns, ["_source"])
     unchanged = columns_except(names, clauses.update)
 
     def value(name: str) -> str:
@@ -187,7 +190,8 @@ def _updated(pairs: DataFrame, clauses: _Clauses) -> DataFrame:
         return old if name in unchanged else f"IF(applies, {new}, {old}) AS {quote(name)}"
 
     return (
-        pairs.withColumn("applies", F.expr(f"source IS NOT NULL AND ({clauses.only_when}) IS TRUE"))
+        joined.selectExpr(f"struct({', '.join(quote_all(names))}) AS target", "_source AS source")
+        .withColumn("applies", F.expr(f"source IS NOT NULL AND ({clauses.only_when}) IS TRUE"))
         .where("NOT (applies AND source._delete)")
         .selectExpr(*map(value, names))
     )

@@ -115,7 +115,7 @@ class Table:
         version = self.current()
         if version.bytes <= version.definition.file_bytes:
             return self.read(version)
-        return possible_matches(self.read(version), batch, keys, batch.count())
+        return possible_matches(self.read(version), batch, keys)
 
     def read_appended(self, after: int, until: Version) -> DataFrame | None:
         """The rows appended after a version number, or None if rows were also changed or removed."""

@@ -1,6 +1,7 @@
 """Every job whose result SQL can state returns what DuckDB works out from that SQL."""
 
-import importlib
+import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -47,11 +48,25 @@ def assert_job_equals_statement(spark, inputs, name):
     assert_rows(actual, expected)
 
 
-@pytest.mark.parametrize("name", [name for name, job in all_jobs().items() if statement_of(job)])
-def test_a_job_returns_what_its_statement_does(spark, city, name):
-    assert_job_equals_statement(spark, city, name)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start all selected comparisons, several at a time, since one job on so few rows leaves most cores idle."""
+    cases = [tuple(item.callspec.params.values()) for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
 
+        def start(inputs, name):
+            return pool.submit(assert_job_equals_statement, spark.newSession(), request.getfixturevalue(inputs), name)
 
-@pytest.mark.parametrize("name", JOBS_WITHOUT_INPUT)
-def test_a_job_copes_without_input_rows(spark, no_rows, name):
-    assert_job_equals_statement(spark, no_rows, name)
+        yield {case: start(*case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    ("inputs", "name"),
+    [
+        *(("city", name) for name, job in all_jobs().items() if statement_of(job)),
+        *(("no_rows", name) for name in JOBS_WITHOUT_INPUT),
+    ],
+)
+def test_a_job_returns_what_its_statement_does(comparisons, inputs, name):
+    comparisons[inputs, name].result()

@@ -2,9 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from terrace.operators.changes import ambiguous_keys, describe_changes
-from terrace.operators.joins import MAX_BROADCAST_KEYS, join_on, lookup, measure_batch, possible_matches, profile_keys
+from terrace.operators.joins import certain_misses, join_on, lookup, measure_batch, possible_matches, profile_keys
 from terrace.session import temporary_settings
-from tests.support import NAN, assert_rows, frame, rows_per_task, values
+from tests.support import NAN, assert_rows, frame, plan_of, rows_per_task, values
 
 ROWS = 60_000
 
@@ -40,7 +40,7 @@ def test_a_batch_is_measured_in_rows_keys_and_bytes(skewed):
 
 def test_a_batch_of_few_but_wide_rows_is_not_broadcast(spark):
     size = measure_batch(spark.range(100).withColumn("text", F.repeat(F.lit("x"), 1_000_000)), ["id"])
-    assert size.keys_fit_broadcast and not size.fits_broadcast
+    assert not size.fits_broadcast
 
 
 @pytest.mark.usefixtures("without_broadcasts")
@@ -58,10 +58,17 @@ def test_no_task_gets_a_whole_hot_key(skewed, side):
     assert max(rows_per_task(lookup(skewed, side, ["key"]))) < ROWS / 4
 
 
-def test_a_table_is_narrowed_only_by_a_batch_that_is_small_enough_to_broadcast(spark, side):
-    table = frame(spark, "key BIGINT", [(0,), (1,), (None,)])
-    assert values(possible_matches(table, side, ["key"], batch_rows=4), "key") == [None, 0]
-    assert possible_matches(table, side, ["key"], batch_rows=MAX_BROADCAST_KEYS + 1) is table
+def test_a_table_is_split_by_a_batchs_keys_whatever_their_type_null_included(spark, side):
+    batch = frame(spark, "key BIGINT", [(4,), (4,), (None,), (2**40,)])
+    assert values(possible_matches(side, batch, ["key"]), "name") == ["null", "rare"]
+    assert values(certain_misses(side, batch, ["key"]), "name") == ["hot", "unused"]
+
+
+def test_a_large_batch_lets_all_its_keys_and_few_others_through_without_a_shuffled_join(spark):
+    narrowed = possible_matches(spark.range(3_000_000), spark.range(1_000_000, 4_000_000), ["id"])
+    [(matches, others)] = narrowed.selectExpr("count_if(id >= 1000000)", "count_if(id < 1000000)").collect()
+    assert matches == 2_000_000 and others < 1_000
+    assert "BroadcastHashJoin" in plan_of(narrowed)
 
 
 def test_only_repeated_source_keys_that_the_target_has_are_ambiguous(spark):

@@ -14,7 +14,7 @@ SCHEMA = "id STRING, fare DOUBLE, zip STRING"
 def either_join(request, monkeypatch):
     """Run a test with a batch that counts as small, and with one that counts as too large to broadcast."""
     if request.param == "joined":
-        monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
 
 
 @pytest.mark.usefixtures("either_join")
@@ -56,6 +56,7 @@ def test_a_narrower_source_and_awkward_column_names_are_accepted(spark, table):
     assert_rows(table.read(), [(1, 2.0, "meter", 7), (2, 3.0, None, None)])
 
 
+@pytest.mark.usefixtures("either_join")
 def test_a_condition_limits_the_updates_and_marked_rows_delete(spark, table):
     table.append(frame(spark, SCHEMA, [(key, 5.0, "x") for key in "abc"]))
     source = frame(spark, SCHEMA, [("a", 4.0, "y"), ("b", 6.0, "y"), ("c", 6.0, None), ("d", 6.0, None)])

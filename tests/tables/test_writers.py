@@ -2,7 +2,6 @@ from pathlib import Path
 
 import pytest
 
-from terrace.operators import joins
 from terrace.tables.definition import FILE_BYTES, Definition, SchemaConflictError
 from terrace.tables.writers import (
     TableExistsError,
@@ -70,11 +69,10 @@ def test_a_deduplicated_append_looks_only_at_its_batch_and_refuses_new_columns(s
     assert_rows(table.read(), [(None, 2), (None, 2)])
 
 
-@pytest.mark.parametrize("broadcast_keys", [joins.MAX_BROADCAST_KEYS, 0], ids=["small batch", "large batch"])
-def test_an_append_against_a_large_target_skips_its_keys_null_included(spark, table, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
+@pytest.mark.parametrize("file_bytes", ["1", "1000000"], ids=["large table", "small table"])
+def test_an_append_against_the_target_skips_its_keys_null_included(spark, table, file_bytes):
     stored = frame(spark, SCHEMA, [*OLD, (None, 1)])
-    table.overwrite(stored, definition=Definition(stored.schema, properties={FILE_BYTES: "1"}))
+    table.overwrite(stored, definition=Definition(stored.schema, properties={FILE_BYTES: file_bytes}))
     append_deduplicated(frame(spark, SCHEMA, [*NEW, (None, 2)]), table, ["pickup_zip"], against_target=True)
     assert values(table.read(), "trips") == [1, 100, 150, 200]
 
