@@ -45,11 +45,14 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Make a new small file appear whole. Raise FileExistsError if the name is taken."""
         target = self._entry(name)
         draft = self._hadoop_path(target.getParent(), f".{uuid.uuid4().hex}.draft")
         with closing(self._fs.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
