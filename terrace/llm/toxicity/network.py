@@ -19,22 +19,33 @@ _STEM_LETTERS = 5
 _STRETCH_WORDS = 16_384
 
 # The share of positive texts among those with a word is shrunk as if by so many more average texts.
-_SHRINKAGE = 8.0
+_SHRINKAGE = 4.0
+
+# A long text has many words by chance. It counts fully only for those that it has once in so many words.
+_FULL_PRESENCE_WORDS = 300
 
 _STATIC_CHANNELS = 2
 
+# The slope of the leaky rectifier below zero.
+_LEAK = 0.2
+
 # Word vectors learn slowly, so that a word must recur to matter and single texts are not memorised.
 _VECTOR_RATE = 0.02
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The shape of the network, with ``filters`` filters of each width, and the length of its training."""
+    """The shape of the network and the length of its training.
+
+    There are ``filters`` filters of each width. Pooling keeps the ``maxima`` greatest responses of each,
+    so that the network can tell a single stray word from repeated ones.
+    """
 
     buckets: int = 2**20
     dimensions: int = 6
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
+    maxima: int = 3
     epochs: int = 3
     least_steps: int = 300
     batch_texts: int = 32
@@ -58,7 +69,8 @@ class TextCnn:
         self._taps = np.repeat(np.arange(self._span) < widths[:, None], channels, axis=1)
         kernels = random.normal(0, 0.2, self._taps.shape) * self._taps
         kernels[::2, :_STATIC_CHANNELS] = random.uniform(0.5, 4, kernels[::2, :_STATIC_CHANNELS].shape)
-        initial = {"kernels": kernels, "biases": np.zeros(len(widths)), "output": np.full(len(widths), 0.1), "offset": [-1]}
+        output = np.full((len(widths), settings.maxima), 0.1 / settings.maxima)
+        initial = {"kernels": kernels, "biases": np.zeros((len(widths), 1)), "output": output, "offset": [-2]}
         self.weights = {name: np.array(values, np.float32) for name, values in initial.items()}
         self._vectors = np.zeros((settings.buckets, settings.dimensions), np.float32)
         self._counts = np.zeros((settings.buckets, 2), np.float32)
@@ -70,19 +82,18 @@ class TextCnn:
         terms = split_terms(texts)
         buckets, documents = self._buckets(terms.vocabulary), list(terms.texts)
         for words, label in zip(documents, labels):
-            self._counts[np.unique(buckets[words]), label] += 1
+            self._counts[buckets[words], label] += _presence(buckets[words])
         totals = self._counts.sum(axis=0, dtype=np.float64) + 1
         self._positive_share = float(totals[1] / totals.sum())
 
         steps = max(settings.least_steps, settings.epochs * len(documents) // settings.batch_texts)
         optimiser = Adam(self.weights, 0.03, steps)
         # A text must not see itself in the counts, or the static channels would seem far better than they are.
-        static = [self._static_channels(buckets, leaving_out=label) for label in np.eye(2, dtype=np.float32)]
+        static = [self._static_channels(buckets[words], label) for words, label in zip(documents, labels)]
         for _ in range(steps if documents else 0):
             gradients = {name: 1e-4 * values for name, values in self.weights.items()}
             for row in random.integers(len(documents), size=settings.batch_texts):
-                words, label = documents[row], labels[row]
-                self._learn(buckets[words], static[label][words], label, gradients)
+                self._learn(buckets[documents[row]], static[row], labels[row], gradients)
             optimiser.step(gradients)
         self.weights["offset"] += prior_log_odds
         return self
@@ -92,10 +103,10 @@ class TextCnn:
         terms = split_terms(texts)
         buckets = self._buckets(terms.vocabulary)
         embeddings = np.hstack([self._static_channels(buckets), self._learned_channels(buckets)])
-        pooled = np.zeros((len(texts), len(self._taps)))
+        pooled = np.zeros((len(texts), *self.weights["output"].shape))
         for row, words in enumerate(terms.texts):
             pooled[row] = self._pool(embeddings.take(words, axis=0))[0]
-        return self._probability(pooled)
+        return self._probability(pooled * _slopes(pooled))
 
     def _buckets(self, vocabulary: pa.Array) -> np.ndarray:
         """Four buckets per word: two for itself and two for its stem."""
@@ -103,10 +114,13 @@ class TextCnn:
         hashes = np.stack([hash_words(vocabulary), scramble(hash_words(stems.dictionary))[stems.indices.to_numpy()]], 1)
         return hashes.view(np.uint32) % self.settings.buckets
 
-    def _static_channels(self, buckets: np.ndarray, leaving_out: np.ndarray | float = 0.0) -> np.ndarray:
+    def _static_channels(self, buckets: np.ndarray, counted_as: int | None = None) -> np.ndarray:
+        """The static channels of words. If they are a training text's, ``counted_as`` is its label."""
+        counts = self._counts.take(buckets, axis=0)
+        if counted_as is not None:
+            counts[:, :, counted_as] -= _presence(buckets)
         # As in a count-min sketch, the smaller of two counts is the one that collisions have spoiled less.
-        counts = np.minimum(self._counts.take(buckets[:, ::2], axis=0), self._counts.take(buckets[:, 1::2], axis=0))
-        negative, positive = np.moveaxis(np.maximum(counts - leaving_out, 0), -1, 0)
+        negative, positive = np.moveaxis(np.minimum(counts[:, ::2], counts[:, 1::2]), -1, 0)
         surplus = positive - self._positive_share * (positive + negative)
         return surplus / ((positive + negative + _SHRINKAGE) * (1 - self._positive_share))
 
@@ -114,42 +128,56 @@ class TextCnn:
         return sum(self._vectors.take(column, axis=0) for column in buckets.T)
 
     def _pool(self, embedded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's greatest response after the rectifier, and the word at which that begins."""
-        best, best_at = np.zeros(len(self._taps), np.float32), np.zeros(len(self._taps), np.int64)
-        for start in range(0, len(embedded), _STRETCH_WORDS):
-            responses = self.weights["kernels"] @ self._windows(embedded[start:], _STRETCH_WORDS).T
-            at = responses.argmax(axis=1)
-            greatest = responses[np.arange(len(at)), at] + self.weights["biases"]
-            best_at = np.where(greatest > best, start + at, best_at)
-            best = np.maximum(best, greatest)
-        return best, best_at
+        """Each filter's greatest responses in descending order, and the words at which they begin."""
+        filters, maxima, values, starts = np.arange(len(self._taps)), self.settings.maxima, [], []
+        for first in range(0, len(embedded) or 1, _STRETCH_WORDS):
+            responses = self.weights["kernels"] @ self._windows(embedded[first:], _STRETCH_WORDS).T
+            for _ in range(maxima):
+                at = responses.argmax(axis=1)
+                values.append(responses[filters, at])
+                starts.append(first + at)
+                responses[filters, at] = -np.inf
+        best = np.argsort(np.negative(values), axis=0, kind="stable")[:maxima], filters
+        return np.array(values)[best].T + self.weights["biases"], np.array(starts)[best].T
 
     def _windows(self, embedded: np.ndarray, count: int) -> np.ndarray:
-        """For each of the first ``count`` words, its embedding followed by those of the next words, or by zeros."""
-        windows = np.zeros((min(count, len(embedded)), self._span, embedded.shape[1]), np.float32)
+        """For each of the first ``count`` words, its embedding and those of the next; then some empty windows."""
+        shape = min(count, len(embedded)) + self.settings.maxima, self._span, embedded.shape[1]
+        windows = np.zeros(shape, np.float32)
         for step in range(self._span):
             following = embedded[step : step + count]
             windows[: len(following), step] = following
         return windows.reshape(len(windows), -1)
 
-    def _probability(self, pooled: np.ndarray) -> np.ndarray:
-        logits = (pooled * self.weights["output"]).sum(axis=-1) + self.weights["offset"][0]
+    def _probability(self, features: np.ndarray) -> np.ndarray:
+        logits = (features * self.weights["output"]).sum(axis=(-2, -1)) + self.weights["offset"][0]
         return np.exp(-np.logaddexp(0, -logits))
 
     def _learn(self, buckets: np.ndarray, static: np.ndarray, label: int, gradients: dict[str, np.ndarray]) -> None:
         """Add one text's share to the gradients, and take a plain descent step on the vectors of its pooled words."""
         embedded = np.hstack([static, self._learned_channels(buckets)])
         pooled, starts = self._pool(embedded)
-        error = (self._probability(pooled) - label) / self.settings.batch_texts
-        by_filter = error * self.weights["output"] * (pooled > 0)
+        slopes = _slopes(pooled)
+        error = (self._probability(pooled * slopes) - label) / self.settings.batch_texts
+        by_response = error * self.weights["output"] * slopes
         gradients["offset"] += error
-        gradients["output"] += error * pooled
-        gradients["biases"] += by_filter
+        gradients["output"] += error * pooled * slopes
+        gradients["biases"] += by_response.sum(axis=1, keepdims=True)
 
-        places = starts[:, None] + np.arange(self._span)
+        places = starts[:, :, None] + np.arange(self._span)
         inside = places < len(embedded)
         seen = np.zeros((*places.shape, embedded.shape[1]), np.float32)
         seen[inside] = embedded[places[inside]]
-        gradients["kernels"] += by_filter[:, None] * seen.reshape(self._taps.shape) * self._taps
-        by_word = (by_filter[:, None] * self.weights["kernels"]).reshape(seen.shape)[inside]
+        gradients["kernels"] += (by_response[:, :, None] * seen.reshape(*starts.shape, -1)).sum(axis=1) * self._taps
+        by_word = (by_response[:, :, None] * self.weights["kernels"][:, None]).reshape(seen.shape)[inside]
         np.subtract.at(self._vectors, buckets[places[inside]], _VECTOR_RATE * by_word[:, None, _STATIC_CHANNELS:])
+
+
+def _presence(buckets: np.ndarray) -> np.ndarray:
+    """How much a text counts for each bucket of its words, from nearly 0 to 1."""
+    _, which, times = np.unique(buckets, return_inverse=True, return_counts=True)
+    return np.minimum(times * _FULL_PRESENCE_WORDS / max(len(buckets), 1), 1).astype(np.float32)[which]
+
+
+def _slopes(responses: np.ndarray) -> np.ndarray:
+    return np.where(responses > 0, 1.0, _LEAK)
