@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import terrace
@@ -61,3 +61,12 @@ def broadcast_if_few(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     Otherwise the join shuffles both sides, and adaptive execution splits the partitions of hot keys.
     """
     return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def seeded_sample(rows: DataFrame, total: int, size: int, draw: Column) -> DataFrame:
+    """Of ``total`` rows, the ``size`` with the smallest 64-bit hash ``draw``.
+
+    Rows with far too large a hash are ruled out first, or every task would send its best to a single one.
+    """
+    share = min((2 * size + 100) / max(total, 1), 1)
+    return rows.where(draw <= int(share * 2**64) - 2**63 - 1).orderBy(draw).limit(size)

@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrace.functions.sqltext import quote
 from terrace.llm.common.arrays import Lists, find_sorted, scramble
 from terrace.llm.common.cluster import ship_code, stored_result
 from terrace.llm.common.documents import whole_text
@@ -109,10 +110,10 @@ class IMatch:
         postings = distinct_texts.select("digest", F.explode_outer("terms").alias("term"))
         marked = postings.join(self.lexicon.withColumn("listed", F.col("term")), "term", "left")
         kept = F.when(F.count("listed") > 0, F.collect_list("listed")).otherwise(F.collect_list("term"))
-        signed = marked.groupBy("digest").agg(kept.alias("terms"))
-        signed = stored_result(signed.select("digest", F.arrow_udf(fingerprint, "string")("terms").alias("signed")), name)
-        joined = rows.select(F.struct("*").alias("row"), digest).join(signed, "digest")
-        return joined.select(F.col("row").withField(f"`{name}`", F.col("signed")).alias("row")).select("row.*")
+        by_text = marked.groupBy("digest").agg(kept.alias("terms"))
+        signed = by_text.select("digest", F.arrow_udf(fingerprint, "string")("terms").alias("signed"))
+        joined = rows.select(F.struct("*").alias("row"), digest).join(stored_result(signed, "fingerprints"), "digest")
+        return joined.select(F.col("row").withField(quote(name), F.col("signed")).alias("row")).select("row.*")
 
 
 def likeness(first: Column, second: Column) -> Column:

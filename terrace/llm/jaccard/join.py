@@ -94,9 +94,8 @@ def choose_prefixes(shared: DataFrame, sizes: DataFrame, similarity: Fraction, m
     choices = F.transform(F.sequence(F.lit(1), F.least(least_overlap, F.lit(max_matches))), with_cost)
     shingles = F.col("ordered.shingle")
     twin = F.struct(*(F.xxhash64(F.lit(half), "size", shingles).alias(half) for half in ("upper", "lower")))
-    return linkable.select(
-        "doc_id", twin.alias("twin"), "size", "head", F.array_min(choices).matches.alias("matches"), shingles.alias("shingles")
-    )
+    matches = F.array_min(choices).matches.alias("matches")
+    return linkable.select("doc_id", twin.alias("twin"), "size", "head", matches, shingles.alias("shingles"))
 
 
 def _merge_twins(linkable: DataFrame, similarity: Fraction) -> DataFrame:
@@ -141,4 +140,5 @@ def _linked_twins(twins: DataFrame, links: DataFrame, cut: LineageCut) -> DataFr
     outward = links.groupBy("doc_id").agg(F.sum("links").alias("links")).join(reached, "doc_id")
     n_links = F.coalesce("links", F.lit(0)) + F.when(F.col("are_linked"), F.col("copies") - 1).otherwise(0)
     component_id = F.coalesce("smallest", "doc_id").alias("component_id")
-    return twins.join(outward, "doc_id", "left").select("twin", component_id, n_links.alias("n_links")).where("n_links > 0")
+    counted = twins.join(outward, "doc_id", "left").select("twin", component_id, n_links.alias("n_links"))
+    return counted.where("n_links > 0")

@@ -44,7 +44,8 @@ def survey(docs: DataFrame, width: int) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, sets in _shingled(batches, width):
             shingles, counts = np.unique(sets.values, return_counts=True)
-            lists = {"doc_id": doc_ids, "size": sets.lengths, "shingle": shingles[counts > 1], "docs": counts[counts > 1]}
+            repeats = counts > 1
+            lists = {"doc_id": doc_ids, "size": sets.lengths, "shingle": shingles[repeats], "docs": counts[repeats]}
             yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in lists.items()})
 
     return docs.mapInArrow(measure, "doc_id array<long>, size array<long>, shingle array<long>, docs array<long>")

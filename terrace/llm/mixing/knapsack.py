@@ -62,7 +62,9 @@ def _fit_subset(lengths: np.ndarray, counts: np.ndarray, budget: int, random: np
     return takes
 
 
-def _proportional_share(lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator) -> np.ndarray:
+def _proportional_share(
+    lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator
+) -> np.ndarray:
     """The same share of every length, within the budget. What rounding gains or loses passes on to shorter ones."""
     share, takes, owed = budget / int(lengths @ counts), np.zeros(len(lengths), np.int64), 0.0
     for place in np.argsort(-lengths):

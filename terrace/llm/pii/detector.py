@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrace.llm.common.cluster import seeded_sample
 from terrace.llm.common.documents import whole_text
 from terrace.llm.common.words import text_function
 from terrace.llm.pii.patterns import KINDS, Span, in_order, stands_alone, strict_spans
@@ -56,7 +57,8 @@ class PiiDetector:
 
         labelled = examples.select(whole_text().alias("text"), F.filter("spans", is_usable).alias("spans"))
         short = labelled.where(F.length("text") <= max_example_chars)
-        sample = short.orderBy(F.xxhash64("text", "spans", F.lit(training.seed))).limit(max_examples).toArrow()
+        draw = F.xxhash64("text", "spans", F.lit(training.seed))
+        sample = seeded_sample(short, short.count(), max_examples, draw).toArrow()
         spans = [[Span(**span) for span in found or ()] for found in sample["spans"].to_pylist()]
         return cls(train_tagger(sample["text"].combine_chunks(), spans, training) if any(spans) else None)
 

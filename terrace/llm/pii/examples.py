@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.llm.common.cluster import ship_code
+from terrace.llm.common.cluster import seeded_sample, ship_code, stored_result
 from terrace.llm.common.documents import whole_text
 from terrace.llm.pii.detector import SPANS_TYPE, spans_to_arrow
 from terrace.llm.pii.patterns import Span, digits_of, is_valid, matches, stands_alone
@@ -48,16 +48,21 @@ def weak_examples(docs: DataFrame, passages: int = 3_000, least_examples: int =
         texts = sorted(text for batch in batches for text in batch["passage"].to_pylist())
         chance, rounds = random.Random(seed), -(-least_examples // max(len(texts), 1))
         examples = [augment(text, weak_spans(text), chance) for text in texts * rounds]
-        labelled = pa.array([text for text, _ in examples], pa.string()), spans_to_arrow([spans for _, spans in examples])
-        yield pa.record_batch(list(labelled), ["text", "spans"])
+        augmented = pa.array([text for text, _ in examples], pa.string())
+        yield pa.record_batch({"text": augmented, "spans": spans_to_arrow([spans for _, spans in examples])})
 
     ship_code(docs.sparkSession)
-    texts = docs.select(whole_text().alias("text")).withColumn("sign", F.regexp_instr("text", F.lit("[0-9@]")))
-    passage = F.substr("text", F.greatest(F.col("sign") - _PASSAGE_CHARS // 3, F.lit(1)), F.lit(_PASSAGE_CHARS))
-    found = texts.select(passage.alias("passage"), (F.col("sign") > 0).alias("has_sign")).distinct()
-    draw = F.xxhash64("passage", F.lit(seed))
-    with_sign, plain = (found.where(F.col("has_sign") == wanted).orderBy(draw).limit(passages) for wanted in (True, False))
-    return with_sign.union(plain).repartition(1).mapInArrow(label, f"text string, spans {SPANS_TYPE}")
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    sign = F.regexp_instr("text", F.lit("[0-9@]"))
+    passage = F.substr("text", F.greatest(sign - _PASSAGE_CHARS // 3, F.lit(1)), F.lit(_PASSAGE_CHARS))
+    totals, draw = dict(texts.groupBy(sign > 0).count().collect()), F.xxhash64("doc_id", "text", F.lit(seed))
+
+    def sample(has_sign: bool) -> DataFrame:
+        candidates = texts.where((sign > 0) == has_sign).select(passage.alias("passage"), draw.alias("draw"))
+        return seeded_sample(candidates, totals.get(has_sign, 0), passages, F.col("draw"))
+
+    chosen = sample(True).union(sample(False)).repartition(1)
+    return stored_result(chosen.mapInArrow(label, f"text string, spans {SPANS_TYPE}"), "pii-examples")
 
 
 def weak_spans(text: str) -> list[Span]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
@@ -12,11 +13,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrace.llm.common.cluster import stored_steps
+from terrace.llm.common.cluster import seeded_sample, stored_steps
 from terrace.llm.common.documents import join_listed, text_hash, whole_text
 from terrace.llm.common.words import text_function
 from terrace.llm.toxicity.network import NetworkSettings, TextCnn
-from terrace.session import LineageCut
 
 DEFAULT_THRESHOLD = 0.3
 
@@ -61,7 +61,10 @@ class ToxicityClassifier:
 
         with stored_steps(docs.sparkSession, "toxicity") as cut:
             labelled = cut(measured.join(marks, "doc_id").groupBy("text_hash").agg(*figures))
-            network = _fit_network(texts, labelled.where(~is_set_aside), settings, max_texts_per_class, max_bytes_per_class, cut)
+            learnable = labelled.where(~is_set_aside)
+            totals = Counter(dict(learnable.groupBy("label").count().collect()))
+            sample = cut(_draw_sample(learnable, totals, max_texts_per_class, max_bytes_per_class, settings.seed))
+            network = _fit_network(join_listed(texts, sample, "inner"), totals, settings)
             fitted = cls(docs.sparkSession.sparkContext.broadcast(network))
             set_aside = join_listed(texts, labelled.where(is_set_aside), "inner")
             scored = set_aside.select("lang", "label", fitted._scorer()(whole_text()).alias("score"))
@@ -73,7 +76,8 @@ class ToxicityClassifier:
         The score lies between 0 and 1 and depends on the text alone; a null text is empty. A language that
         is null or was not calibrated has ``DEFAULT_THRESHOLD``. Nothing is shuffled.
         """
-        scored = docs.select("doc_id", self._scorer()(whole_text()).alias("score"), self._threshold().alias("threshold"))
+        score = self._scorer()(whole_text()).alias("score")
+        scored = docs.select("doc_id", score, self._threshold().alias("threshold"))
         return scored.withColumn("toxic", F.col("score") >= F.col("threshold"))
 
     def drop_toxic(self, docs: DataFrame) -> DataFrame:
@@ -96,8 +100,9 @@ def calibrate(scored: DataFrame) -> dict[str, float]:
     Of equally good ones, that nearest to the default wins. Only histograms of the scores are shuffled.
     """
     step, label = F.col("step"), F.col("label")
-    bins = scored.where("lang IS NOT NULL").groupBy("lang", "label", F.floor(F.col("score") * _THRESHOLD_STEPS).alias("bin"))
-    tried = bins.agg(F.count("*").alias("texts")).withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))))
+    binned = scored.where("lang IS NOT NULL").withColumn("bin", F.floor(F.col("score") * _THRESHOLD_STEPS))
+    histograms = binned.groupBy("lang", "label", "bin").agg(F.count("*").alias("texts"))
+    tried = histograms.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))))
 
     def texts_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("texts")).otherwise(0))
@@ -111,17 +116,19 @@ def calibrate(scored: DataFrame) -> dict[str, float]:
     return dict(judged.where(F.col("rarer_class") >= _LEAST_CALIBRATION_TEXTS).groupBy("lang").agg(best).collect())
 
 
-def _fit_network(
-    texts: DataFrame, labelled: DataFrame, settings: NetworkSettings, max_texts: int, max_bytes: int, cut: LineageCut
-) -> TextCnn:
-    draw = F.xxhash64("text_hash", F.lit(settings.seed))
-    eligible = labelled.where(F.col("bytes") <= max_bytes)
-    clean, toxic = (eligible.where(F.col("label") == label).orderBy(draw).limit(max_texts) for label in (0, 1))
-    drawn = clean.union(toxic).withColumn("so_far", F.sum("bytes").over(Window.partitionBy("label").orderBy(draw)))
-    fetched = join_listed(texts, cut(drawn.where(F.col("so_far") <= max_bytes)), "inner")
-    sample = fetched.select("text_hash", "label", whole_text().alias("text")).distinct().toArrow().sort_by("text_hash")
+def _draw_sample(labelled: DataFrame, totals: Counter, max_texts: int, max_bytes: int, seed: int) -> DataFrame:
+    eligible = labelled.where(F.col("bytes") <= max_bytes).withColumn("draw", F.xxhash64("text_hash", F.lit(seed)))
+    clean, toxic = (
+        seeded_sample(eligible.where(F.col("label") == label), totals[label], max_texts, F.col("draw"))
+        for label in (0, 1)
+    )
+    drawn = clean.union(toxic).withColumn("so_far", F.sum("bytes").over(Window.partitionBy("label").orderBy("draw")))
+    return drawn.where(F.col("so_far") <= max_bytes)
 
+
+def _fit_network(sampled: DataFrame, totals: Counter, settings: NetworkSettings) -> TextCnn:
+    sample = sampled.select("text_hash", "label", whole_text().alias("text")).distinct().toArrow().sort_by("text_hash")
     labels = sample["label"].to_numpy()
-    available, used = dict(labelled.groupBy("label").count().collect()), np.bincount(labels, minlength=2)
-    clean_weight, toxic_weight = ((available.get(label, 0) + 1) / (used[label] + 1) for label in (0, 1))
+    used = np.bincount(labels, minlength=2)
+    clean_weight, toxic_weight = ((totals[label] + 1) / (used[label] + 1) for label in (0, 1))
     return TextCnn(settings).fit(sample["text"].combine_chunks(), labels, math.log(toxic_weight / clean_weight))

@@ -42,7 +42,8 @@ def test_any_mixture_of_markers_and_escapes_survives_the_round_trip(spark, templ
 
     turns = [(number // 5, number, chance.choice(["assistant", hostile()]), hostile()) for number in range(3_000)]
     chats = format_chats(frame(spark, SCHEMA, turns), template, turns_per_part=10_000)
-    masked = F.transform("loss_mask", lambda at: template.unescape(F.substr("formatted", at.start + 1, at.end - at.start)))
+    under_mask = F.transform("loss_mask", lambda span: F.substr("formatted", span.start + 1, span.end - span.start))
+    masked = F.transform(under_mask, template.unescape)
     for number, parsed, loss in chats.select("conv_id", template.parse(F.col("formatted")), masked).collect():
         source = [turn[2:] for turn in turns[5 * number : 5 * number + 5]]
         assert list(map(tuple, parsed)) == source
@@ -55,7 +56,7 @@ def test_malformed_text_does_not_parse(spark):
 
 
 def test_nulls_ties_repeats_and_clashing_columns_have_a_fixed_outcome(spark):
-    turns = [(None, None, "a", "last"), (None, 1, "b", "y"), (None, 1, "b", "x"), (None, 1, "b", "x"), (None, 0, None, None)]
+    turns = [(None, None, "a", "last"), (None, 1, "b", "y"), *[(None, 1, "b", "x")] * 2, (None, 0, None, None)]
     rows = frame(spark, SCHEMA, turns).withColumns(dict.fromkeys(["part", "end", "rendered"], F.lit(0)))
     formatted = "".join(part.formatted for part in format_chats(rows).orderBy("part").collect())
     assert formatted == "<s>\n</s><s>b\nx</s><s>b\nx</s><s>b\ny</s><s>a\nlast</s>"

@@ -1,5 +1,4 @@
 import itertools
-import random
 
 import numpy as np
 import pytest
@@ -82,6 +81,6 @@ def test_odd_rows_are_repeated_with_all_their_columns_and_unweighted_or_empty_on
 
 def test_weights_cycle_through_the_sources_by_code_point_with_null_last(spark):
     sources = [*sorted(["", "B", "a", "é", "～", "🙂", *map(str, range(30))]), None]
-    docs = documents(spark, [(0, "", "en", source) for source in random.Random(0).sample(sources * 2, 2 * len(sources))])
+    docs = documents(spark, [(0, "", "en", source) for source in reversed(sources * 2)])
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         assert_rows(cycling_weights(docs, (1, 2, 3)), list(zip(sources, itertools.cycle((1.0, 2.0, 3.0)))))

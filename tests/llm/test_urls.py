@@ -62,7 +62,8 @@ def test_the_exact_join_removes_the_false_positives_of_an_overfull_filter(spark)
 def test_the_filter_passes_all_its_keys_and_few_others(spark):
     rows = spark.range(400_000).withColumn("hash", F.xxhash64("id"))
     bloom = BlockedBloomFilter.build(rows.where("id < 100000"), F.col("hash"))
-    [(keys, others)] = bloom.possible_hits(rows, "hash").selectExpr("count_if(id < 1e5)", "count_if(id >= 1e5)").collect()
+    hits = bloom.possible_hits(rows, "hash")
+    [(keys, others)] = hits.selectExpr("count_if(id < 1e5)", "count_if(id >= 1e5)").collect()
     assert keys == 100_000 and others < 300
     assert bloom.certain_misses(rows, "hash").count() == 300_000 - others
 
