@@ -2,28 +2,32 @@
 
 Plain double arithmetic rounds 2.01 / 2 to 1.00 and makes a sum depend on the order of its rows.
 Here a double stands for the decimal number that it prints as, and results are rounded half-up to
-cents once, at the end. Decimal arithmetic is slow, so only the rows that need it pay for it. NaN,
-the infinities and amounts from 10^12 up follow floating-point rules.
+cents once, at the end. Decimal arithmetic is slow, so only the rows that need it pay for it. NaN and
+the infinities follow floating-point rules, and so do numbers so large that doubles lie whole units apart.
 """
 
 from __future__ import annotations
 
-_OPERAND_TYPE = "DECIMAL(33, 18)"
-_TALLY_FIELDS = ("n", "millions", "units", "micros", "picos", "wild")
+# A tally's groups of six digits, from 10^12 down to 10^-6, and those down to 10^-24 of what is left then.
+_COARSE = ("trillions", "millions", "units", "micros")
+_FINE = ("picos", "attos", "yoctos")
+
+# The half cents of a quotient below this fit into a BIGINT. Above it, doubles are eight units apart.
+_LARGEST_QUOTIENT = "4e16"
 
 
 def rounded_quotient(numerator: str, denominator: str) -> str:
     """``numerator / denominator`` rounded half-up to cents; null for a zero denominator.
 
     The double quotient decides unless it is too close to a half cent to tell. Then decimals
-    decide, provided that both operands are below 10^15 and have at most 18 decimal places.
+    decide, provided that both operands are below 10^17 and have at most 18 decimal places.
     """
     top, bottom = f"CAST({numerator} AS DOUBLE)", f"CAST({denominator} AS DOUBLE)"
-    exact_top, exact_bottom = f"try_cast({top} AS {_OPERAND_TYPE})", f"try_cast({bottom} AS {_OPERAND_TYPE})"
+    exact_top, exact_bottom = (f"try_cast({operand} AS DECIMAL(35, 18))" for operand in (top, bottom))
     quotient = f"try_divide({top}, {bottom})"
     cents = f"({quotient} * 100)"
     return f"""CASE
-        WHEN (abs({quotient}) < 1e13) IS NOT TRUE THEN {quotient}
+        WHEN (abs({quotient}) < {_LARGEST_QUOTIENT}) IS NOT TRUE THEN {quotient}
         WHEN 0.5D - abs({cents} - rint({cents})) > 1e-14 * abs({cents}) THEN rint({cents}) / 100
         WHEN CAST({exact_top} AS DOUBLE) = {top} AND CAST({exact_bottom} AS DOUBLE) = {bottom}
             THEN {_decimal_quotient(exact_top, exact_bottom)}
@@ -33,33 +37,35 @@ def rounded_quotient(numerator: str, denominator: str) -> str:
 def tally(amount: str) -> str:
     """Aggregate amounts into a tally: a count ``n`` and an unrounded sum that can be stored and merged.
 
-    An amount is taken to 12 decimal places and cut into four groups of six digits, from ``millions``
-    down to ``picos``. Each group is summed as a BIGINT, which is as fast as a sum of doubles and has
-    room for 9 * 10^12 rows. ``wild`` sums the amounts that those 24 digits cannot hold.
+    An amount is cut into groups of six digits, 18 digits before the point and 24 after it. Each group is
+    summed as a BIGINT, which is as fast as a sum of doubles and has room for 9 * 10^12 rows. ``wild``
+    sums NaN, the infinities and amounts from 10^18 up.
     """
     value = f"CAST({amount} AS DOUBLE)"
     has_few_digits = f"(abs({value}) < 1e9 AND rint({value} * 1e6) / 1e6 = {value})"
-    exact_micros = f"(try_cast({value} AS DECIMAL(24, 12)) * 1000000)"
-    micros = f"IF({has_few_digits}, CAST(rint({value} * 1e6) AS BIGINT), CAST({exact_micros} AS BIGINT))"
-    return f"""named_struct(
-        'n', count({value}),
-        'millions', sum({micros} DIV 1000000000000),
-        'units', sum({micros} DIV 1000000 % 1000000),
-        'micros', sum({micros} % 1000000),
-        'picos', sum(IF({has_few_digits}, 0, CAST({exact_micros} % 1 * 1000000 AS BIGINT))),
-        'wild', sum(IF(abs({value}) >= 1e12, {value}, NULL)))"""
+    coarse = f"try_cast({value} AS DECIMAL(24, 6))"
+    micros = f"IF({has_few_digits}, bigint(rint({value} * 1e6)), bigint({coarse} % 1000000000000BD * 1000000BD))"
+    trillions = f"IF(abs({value}) < 1e9, 0, {coarse} DIV 1000000000000BD)"
+    # A double has at most 17 digits, so one that is too large for these casts has nothing left.
+    left = f"CAST(try_cast({value} AS DECIMAL(36, 24)) - try_cast({value} AS DECIMAL(18, 6)) AS DECIMAL(24, 24))"
+    yoctos = f"IF({has_few_digits}, 0, bigint(CAST({left} * 1000000000000BD AS DECIMAL(18, 12)) * 1000000000000BD))"
+    groups = [trillions]
+    for digits in (micros, yoctos):
+        groups += f"{digits} DIV 1000000000000", f"{digits} DIV 1000000 % 1000000", f"{digits} % 1000000"
+    sums = ", ".join(f"'{name}', zeroifnull(sum({group}))" for name, group in zip((*_COARSE, *_FINE), groups))
+    return f"named_struct('n', count({value}), {sums}, 'wild', sum(IF(abs({value}) >= 1e18, {value}, NULL)))"
 
 
 def merged_tally(tallies: str) -> str:
     """Aggregate tallies into the tally of all their amounts."""
-    sums = ", ".join(f"'{name}', sum({tallies}.{name})" for name in _TALLY_FIELDS)
+    sums = ", ".join(f"'{name}', sum({tallies}.{name})" for name in ("n", *_COARSE, *_FINE, "wild"))
     return f"named_struct({sums})"
 
 
 def total(tallied: str) -> str:
     """A tally's sum in double arithmetic; null if it holds no amount."""
-    tame = f"({tallied}.millions * 1e6 + {tallied}.units + {tallied}.micros / 1e6 + {tallied}.picos / 1e12)"
-    return f"coalesce({tame} + {tallied}.wild, {tame}, {tallied}.wild)"
+    groups = (f"{tallied}.{name} * 1e{12 - 6 * place}" for place, name in enumerate((*_COARSE, *_FINE)))
+    return f"IF({tallied}.n > 0, {' + '.join(groups)} + coalesce({tallied}.wild, 0), NULL)"
 
 
 def mean(tallied: str) -> str:
@@ -69,26 +75,25 @@ def mean(tallied: str) -> str:
 
 def rounded_total(tallied: str) -> str:
     """A tally's exact sum, rounded half-up to cents."""
-    exact = f"CAST(round({_decimal_sum(tallied)}, 2) AS DOUBLE)"
-    return f"IF({_is_decimal(tallied)}, {exact}, round({total(tallied)}, 2))"
+    return f"IF({tallied}.n > 0, double(round({_decimal_sum(tallied)}, 2)) + coalesce({tallied}.wild, 0), NULL)"
 
 
 def rounded_mean(tallied: str) -> str:
     """A tally's exact mean, rounded half-up to cents."""
-    exact = _decimal_quotient(_decimal_sum(tallied), f"{tallied}.n")
-    return f"IF({_is_decimal(tallied)}, {exact}, round({mean(tallied)}, 2))"
-
-
-def _is_decimal(tallied: str) -> str:
-    return f"{tallied}.n > 0 AND {tallied}.wild IS NULL"
+    count = f"{tallied}.n"
+    is_decimal = f"coalesce({tallied}.wild, 0) = 0 AND abs({tallied}.trillions) * 1e12 < {_LARGEST_QUOTIENT} * {count}"
+    return f"IF({is_decimal}, {_decimal_quotient(_decimal_sum(tallied), count)}, {mean(tallied)})"
 
 
 def _decimal_sum(tallied: str) -> str:
-    to_six_places = f"{tallied}.millions * 1000000BD + {tallied}.units + {tallied}.micros * 0.000001"
-    # The cast leaves room for twelve places within the 38 digits of a decimal.
-    return f"(CAST({to_six_places} AS DECIMAL(31, 6)) + {tallied}.picos * 0.000000000001)"
+    """The sum to six places, with a seventh that says whether more follows. That decides any rounding to cents."""
+    trillions, millions, units, micros, picos, attos, yoctos = (f"{tallied}.{name}" for name in (*_COARSE, *_FINE))
+    whole = f"CAST(({trillions} * 1000000BD + {millions}) * 1000000BD + {units} AS DECIMAL(30, 0))"
+    left = f"(({picos} * 1000000BD + {attos}) * 1000000BD + {yoctos})"
+    more_micros = f"{left} DIV {10**18}BD + int(sign({left} % {10**18}BD)) * 0.5"
+    return f"({whole} + CAST(({micros} + {more_micros}) * 0.000001 AS DECIMAL(21, 7)))"
 
 
 def _decimal_quotient(numerator: str, denominator: str) -> str:
     # Counting whole half cents is exact, whereas a decimal "/" would round once before we do.
-    return f"round(({numerator} DIV ({denominator} * 0.005)) / 2) / 100"
+    return f"double(round(({numerator} DIV ({denominator} * 0.005)) * 0.005, 2))"

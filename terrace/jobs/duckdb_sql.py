@@ -71,4 +71,4 @@ def _millionths(amount: str) -> str:
 
 
 def _to_cents(numerator: str, denominator: str) -> str:
-    return f"CAST((200 * {numerator} + {denominator}) // (2 * {denominator}) AS DOUBLE) / 100"
+    return f"CAST((200 * {numerator} + sign({numerator}) * {denominator}) // (2 * {denominator}) AS DOUBLE) / 100"

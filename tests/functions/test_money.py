@@ -9,7 +9,12 @@ from terrace.functions import money
 from tests.brute_force import cents
 from tests.support import INF, NAN, assert_rows, frame
 
-amounts = st.decimals(-(10**9), 10**9, places=5).map(float) | st.decimals(-100, 100, places=12).map(float)
+amounts = (
+    st.decimals(-(10**9), 10**9, places=5)
+    | st.decimals(-100, 100, places=12)
+    | st.decimals(-(10**16), 10**16, places=2)
+    | st.decimals("-0.01", "0.01", places=24)
+).map(float)
 
 
 def quotients(spark, pairs):
@@ -52,6 +57,14 @@ def test_merged_tallies_equal_exact_arithmetic(spark, groups):
     assert totals(spark, groups) == [(cents(group), cents(group, len(group))) for group in groups]
 
 
+def test_huge_and_very_fine_amounts_stay_exact(spark):
+    nearly_half = 0.0049999999999996
+    groups = [[1000000000000.01] * 1000, [nearly_half], [nearly_half, 4e-16], [0.005, -1e-20], [-0.005, 1e-20]]
+    assert totals(spark, groups) == [(cents(group), cents(group, len(group))) for group in groups]
+    pairs = [(1e14, 3.0), (20000000000000.01, 2.0), (1e16, 7.0)]
+    assert quotients(spark, pairs) == [cents([amount], quantity) for amount, quantity in pairs]
+
+
 def test_a_sum_does_not_depend_on_the_order_of_its_rows(spark):
     group = [999_999_999_999.99, -999_999_999_999.99, *[0.001] * 5, *[0.1] * 1000]
     shuffled = [random.Random(seed).sample(group, len(group)) for seed in range(4)]
