@@ -7,36 +7,37 @@ or close. Days are counted from the first forecast day, so past ones are negativ
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrace.functions.utc import is_on_days, start_of, utc_date
+from terrace.functions.utc import start_of, utc_date
 from terrace.operators.dedup import once_per_record
 from terrace.session import LineageCut
 
-# The lengths of past, in days, that a zone's share may be taken from.
-_SPANS = (7, 14, 28, 56)
-_HISTORY_DAYS = _SPANS[-1]
+# The shortest past, in days, that a zone's share may be taken from. The others double up to the whole past.
+_SHORTEST_SPAN = 7
 
-# Trips that take this many days or more to arrive are not told apart.
-_LONGEST_LAG = 14
 
-
-def forecast_demand(trips: DataFrame, zones: DataFrame, first_day: date, days: int, cut: LineageCut) -> DataFrame:
+def forecast_demand(
+    trips: DataFrame, zones: DataFrame, first_day: date, days: int, cut: LineageCut, half_life_days: float = 42
+) -> DataFrame:
     """One row per listed ``zip`` and ``forecast_date``, with ``actual_trips`` and ``predicted_trips``.
 
-    Predictions use only the rows received before ``first_day``; the actual counts use all rows.
+    Predictions use all rows received before ``first_day``, and a day's weight halves with every
+    ``half_life_days`` of its age. The actual counts use all rows.
     """
     counts = cut(_count_trips(trips, first_day, days).join(zones.select("zip"), "zip"))
-    history = _without_bursts(counts.where("is_known AND day < 0"))
-    seen = np.zeros(_HISTORY_DAYS)
-    for day, total in history.groupBy("day").sum("trips").collect():
-        seen[day] = total
-    city = _extrapolate(seen / _completeness(counts), days)
+    known = counts.where("is_known AND day < 0")
+    history = _without_bursts(known)
+    seen = dict(history.groupBy("day").sum("trips").collect())
+    weights = {day: 0.5 ** ((max(seen) - day) / half_life_days) for day in seen}
+    arrived = _completeness(known, half_life_days)
+    city = _extrapolate({day: total / arrived[day] for day, total in seen.items()}, weights, days)
 
     shares = history.groupBy("zip").agg(_share(seen).alias("share"))
     actual = counts.where("day >= 0").groupBy("zip", "day").agg(F.sum("trips").alias("actual_trips"))
@@ -56,14 +57,13 @@ def forecast_demand(trips: DataFrame, zones: DataFrame, first_day: date, days: i
 
 def _count_trips(trips: DataFrame, first_day: date, days: int) -> DataFrame:
     """Records by zone, ``day``, ``lag`` in days until they arrived, and whether they are known in time."""
-    is_needed = is_on_days("pickup_datetime", first_day - timedelta(_HISTORY_DAYS), first_day + timedelta(days - 1))
     pickup_day = utc_date("pickup_datetime")
     lag = F.datediff(utc_date("received_at"), pickup_day)
     records = once_per_record(
-        trips.where(is_needed),
+        trips.where(F.col("pickup_datetime") < start_of(first_day + timedelta(days))),
         F.col("pickup_zip").alias("zip"),
         F.datediff(pickup_day, F.lit(first_day)).alias("day"),
-        F.least(F.greatest(lag, F.lit(0)), F.lit(_LONGEST_LAG)).alias("lag"),
+        F.greatest(lag, F.lit(0)).alias("lag"),
         (F.col("received_at") < start_of(first_day)).alias("is_known"),
     )
     return records.groupBy("zip", "day", "lag", "is_known").agg(F.count("*").alias("trips"))
@@ -78,49 +78,59 @@ def _without_bursts(counts: DataFrame) -> DataFrame:
     return daily.withColumn("trips", F.when(trips > 2 * busy + 5, busy).otherwise(trips))
 
 
-def _completeness(counts: DataFrame) -> np.ndarray:
-    """The share of each past day's trips that has arrived by now, judged by the median older day."""
-    arrivals = np.zeros((_HISTORY_DAYS, _LONGEST_LAG + 1))
-    settled = counts.where(F.col("is_known") & (F.col("day") < -_LONGEST_LAG))
-    for day, lag, total in settled.groupBy("day", "lag").sum("trips").collect():
-        arrivals[day, lag] = total
-    arrived = arrivals[arrivals.any(axis=1)].cumsum(axis=1)
-    shares = np.ones(_HISTORY_DAYS)
-    if len(arrived):
-        shares[-_LONGEST_LAG - 1 :] = np.median(arrived / arrived[:, -1:], axis=0)[::-1]
-    return np.maximum(shares, 0.25)
+def _completeness(known: DataFrame, half_life_days: float) -> dict[int, float]:
+    """The share of each past day's trips that has arrived by now: what the median older day had at that age."""
+    day, lag, trips = np.array(known.groupBy("day", "lag").sum("trips").collect(), np.int64).reshape(-1, 3).T
+    past, of_day = np.unique(day, return_inverse=True)
+    totals, shares = np.bincount(of_day, trips), dict.fromkeys(past.tolist(), 1.0)
+    for older, today in enumerate(past.tolist()):
+        # Days long before, as wrong clocks make them, have no weight left and leave the share at 1.
+        weights = np.append(0.5 ** ((today - past[:older]) / half_life_days), 1)
+        at_that_age = np.append((np.bincount(of_day, trips * (lag < -today)) / totals)[:older], 1)
+        shares[today] = max(np.quantile(at_that_age, 0.5, weights=weights, method="inverted_cdf"), 0.25)
+    return shares
+
 
+def _extrapolate(history: Mapping[int, float], day_weights: Mapping[int, float], days: int) -> np.ndarray:
+    """Continue a daily series as weekday factors times a line, whose slope counts as far as it is certain.
 
-def _extrapolate(history: np.ndarray, days: int) -> np.ndarray:
-    """Continue a daily series as weekday factors times a line, whose slope counts as far as it is certain."""
-    if not history.any():
+    Weeks with fewer days of trips than the busiest, such as the first, would distort both and teach neither.
+    """
+    if not history:
         return np.zeros(days)
-    weeks = history.reshape(-1, 7)
-    first_whole_week = math.ceil(np.flatnonzero(history)[0] / 7)
-    weeks = weeks[min(first_whole_week, len(weeks) - 1) :]
-    levels = weeks.mean(axis=1)
-    offsets = np.arange(len(weeks)) - (len(weeks) - 1) / 2
-    slope = 0.0
-    if len(weeks) > 2:
-        fitted = offsets @ levels / (offsets @ offsets)
-        doubt = np.var(levels - fitted * offsets, ddof=2) / (offsets @ offsets)
-        slope = fitted**3 / (fitted**2 + doubt) if fitted else 0.0
+    by_week, week_weights = defaultdict(lambda: np.zeros(7)), defaultdict(float)
+    for day, trips in history.items():
+        by_week[day // 7][day % 7] = trips
+        week_weights[day // 7] += day_weights[day]
+    working_days = np.count_nonzero(max(by_week.items(), key=lambda week: week[1].sum() * week_weights[week[0]])[1])
+    numbers = np.array([number for number, week in by_week.items() if np.count_nonzero(week) >= working_days])
+    weeks, weights = np.array([by_week[n] for n in numbers]), np.array([week_weights[n] for n in numbers])
+    weights /= weights.sum()
+
+    levels, middle, worth = weeks.mean(axis=1), weights @ numbers, 1 / (weights @ weights)
+    level, offsets, slope = weights @ levels, numbers - middle, 0.0
+    if worth > 2:
+        spread = weights @ offsets**2
+        fitted = weights @ (offsets * (levels - level)) / spread
+        doubt = weights @ (levels - level - fitted * offsets) ** 2 / ((worth - 2) * spread)
+        slope = fitted**3 / (fitted**2 + doubt) if fitted**2 else 0.0
     ahead = np.arange(days)
-    line = levels.mean() + slope * (offsets[-1] + 1 + ahead // 7)
-    return np.maximum(line, 0) * weeks.mean(axis=0)[ahead % 7] / (levels.mean() or 1)
+    return np.maximum(level + slope * (ahead // 7 - middle), 0) * (weights @ weeks)[ahead % 7] / level
 
 
-def _share(city_seen: np.ndarray) -> Column:
+def _share(city_seen: Mapping[int, int]) -> Column:
     """Aggregate a zone's days into its share over the longest span that explains the shorter ones.
 
     A span does so if their trips differ from what its share predicts by no more than Poisson noise.
     """
-    city = {span: float(max(city_seen[-span:].sum(), 1)) for span in _SPANS}
-    zone = {span: F.sum(F.when(F.col("day") >= -span, F.col("trips")).otherwise(0)) for span in _SPANS}
+    doublings = (-min(city_seen, default=0) // _SHORTEST_SPAN).bit_length()
+    spans = [_SHORTEST_SPAN << times for times in range(doublings + 1)]
+    city = {span: float(max(sum(trips for day, trips in city_seen.items() if day >= -span), 1)) for span in spans}
+    zone = {span: F.sum(F.when(F.col("day") >= -span, F.col("trips")).otherwise(0)) for span in spans}
     candidates = []
-    for index, span in enumerate(_SPANS):
+    for index, span in enumerate(spans):
         share, explains = zone[span] / city[span], F.lit(True)
-        for shorter in _SPANS[:index]:
+        for shorter in spans[:index]:
             expected = share * city[shorter]
             explains &= F.abs(zone[shorter] - expected) <= 3 * F.sqrt(expected) + 1
         candidates.append(F.when(explains, share))

@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,21 +9,18 @@ from terrace.operators.cleaning import is_clean
 from terrace.operators.dedup import once_per_record
 from terrace.session import LineageCut
 
+# So many steps are planned together before their outcome is stored and tested for convergence.
+_STEPS_PER_ROUND = 6
+
 
 def rank_zones_by_flow(
-    trips: DataFrame,
-    zones: DataFrame,
-    cut: LineageCut,
-    follow: float = 0.85,
-    most_zones_solved: int = 1000,
-    tolerance: float = 1e-12,
+    trips: DataFrame, zones: DataFrame, cut: LineageCut, follow: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """Each listed zone's ``departures``, ``arrivals`` and long-run ``flow_share``.
 
     With probability ``follow`` a cab takes one of its zone's departing trips, and otherwise, or if
-    there is none, moves to any zone. Spark reduces the trips to one count per pair of listed zones.
-    Up to ``most_zones_solved`` zones, those counts form a small linear system that is solved
-    exactly. Beyond that, Spark iterates until the shares are within ``tolerance``.
+    there is none, moves to any zone. Spark reduces the trips to one count per pair of listed zones,
+    and passes the shares along those until their errors together are within ``tolerance``.
     """
     if not 0 < follow < 1:
         raise ValueError("the probability of following a trip must lie strictly between 0 and 1")
@@ -42,29 +34,42 @@ def rank_zones_by_flow(
     )
     departures = routes.groupBy("origin").sum("trips").toDF("zip", "departures")
     arrivals = routes.groupBy("destination").sum("trips").toDF("zip", "arrivals")
-    traffic = zips.join(departures, "zip", "left").join(arrivals, "zip", "left").fillna(0)
-    if zips.count() <= most_zones_solved:
-        return _solve(routes, traffic, follow)
-    return _iterate(routes, cut(traffic), follow, tolerance, cut)
+    traffic = cut(zips.join(departures, "zip", "left").join(arrivals, "zip", "left").fillna(0))
+
+    # Every step shrinks the error by about ``follow`` at least, so a small change implies a small error.
+    shares = _stationary_shares(cut(_moves(routes, traffic, follow)), tolerance * (1 - follow), cut).dropna()
+    [(total,)] = shares.agg(F.sum("share")).collect()
+    return traffic.join(shares, "zip").select(*traffic.columns, (F.col("share") / total).alias("flow_share"))
+
+
+def _moves(routes: DataFrame, traffic: DataFrame, follow: float) -> DataFrame:
+    """The ``chance`` of going from each ``origin`` to each ``destination``.
+
+    Random moves pass through one extra place, null, so that they need two rows per zone and not one per pair.
+    """
+    nowhere, departures = F.lit(None).cast("string"), F.col("departures")
+    routes = routes.join(traffic.withColumnRenamed("zip", "origin"), "origin")
+    followed = routes.select("origin", "destination", (follow * F.col("trips") / departures).alias("chance"))
+    leaving = traffic.select("zip", nowhere, F.when(departures > 0, 1 - follow).otherwise(1.0))
+    return followed.union(leaving).union(traffic.select(nowhere, "zip", F.lit(1 / max(traffic.count(), 1))))
 
 
-def _solve(routes: DataFrame, traffic: DataFrame, follow: float) -> DataFrame:
-    zones, counts = traffic.toArrow(), routes.toArrow()
-    origins, destinations = (pc.index_in(counts[end], zones["zip"]).to_numpy() for end in ("origin", "destination"))
-    moves = np.zeros((len(zones), len(zones)))
-    moves[destinations, origins] = counts["trips"].to_numpy() / zones["departures"].to_numpy()[origins]
-    # Moves to a random zone add the same amount everywhere, so any constant will do before scaling.
-    weights = np.linalg.solve(np.eye(len(zones)) - follow * moves, np.ones(len(zones)))
-    return traffic.sparkSession.createDataFrame(zones.append_column("flow_share", pa.array(weights / weights.sum())))
+def _stationary_shares(moves: DataFrame, least_change: float, cut: LineageCut) -> DataFrame:
+    """The power method. A place has at most one move per zone, so neither join nor sum has a hot key."""
+    shares = moves.where("origin IS NULL").select(F.col("destination").alias("zip"), F.col("chance").alias("share"))
+    while True:
+        before = shares
+        for step in range(_STEPS_PER_ROUND):
+            shares = _step(shares, moves, staying=0.0 if step else 0.5)
+        shares = cut(shares)
+        both = shares.union(before.withColumn("share", -F.col("share")))
+        changes = both.groupBy("zip").agg(F.abs(F.sum("share")).alias("change"))
+        if (changes.agg(F.sum("change")).first()[0] or 0) <= least_change:
+            return shares
 
 
-def _iterate(routes: DataFrame, traffic: DataFrame, follow: float, tolerance: float, cut: LineageCut) -> DataFrame:
-    """The same system by iteration. A zone has at most one route per zone, so neither join has a hot key."""
-    inflow = F.sum(F.col("weight") * F.col("trips") / F.col("departures"))
-    weight = 1 + follow * F.zeroifnull("inflow")
-    weights = traffic.withColumn("weight", F.lit(1.0))
-    for _ in range(math.ceil(math.log(tolerance, follow))):
-        inflows = routes.join(weights.withColumnRenamed("zip", "origin"), "origin").groupBy("destination").agg(inflow)
-        weights = cut(traffic.join(inflows.toDF("zip", "inflow"), "zip", "left").withColumn("weight", weight))
-    [(total,)] = weights.agg(F.sum("weight")).collect()
-    return weights.select(*traffic.columns, (F.col("weight") / total).alias("flow_share"))
+def _step(shares: DataFrame, moves: DataFrame, staying: float) -> DataFrame:
+    """Move the shares on. Letting some stay now and then keeps them from swinging to and fro for ever."""
+    flows = moves.join(shares, F.col("origin").eqNullSafe(F.col("zip"))).withColumn("flow", F.expr("share * chance"))
+    parts = f"stack(2, destination, flow * {1 - staying}D, origin, flow * {staying}D) AS (zip, share)"
+    return flows.selectExpr(parts).groupBy("zip").agg(F.sum("share").alias("share"))

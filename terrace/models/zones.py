@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from terrace.functions.places import PICKUP, grid_cell
 
-# Every task holds the whole model. All postal codes of a large country stay well below this.
-MAX_ZONES = 200_000
-
 _PULLS_TO_TRY = (0.0, 0.5, 1.0)
 _DISTANCES_AT_ONCE = 50_000
 
@@ -58,13 +55,12 @@ class ZoneModel:
 def fit_zone_model(pickups: DataFrame, zones: DataFrame, pulls: Sequence[float] = _PULLS_TO_TRY) -> ZoneModel | None:
     """Learn from the pickups whose zip is in the zone list; None if there are none. Pass stored rows.
 
-    Of the ``pulls``, the one that places most of these pickups correctly is kept.
+    The model has a few numbers per listed zone, however many pickups there are. Of the ``pulls``, the
+    one that places most of these pickups correctly is kept.
     """
     summary = [*(F.avg(name).alias(name) for name in PICKUP), F.count("*").alias("trips")]
     spread = sum(map(F.var_samp, PICKUP)) / 2
-    listed = _listed(pickups.groupBy("pickup_zip").agg(*summary, spread), zones).take(MAX_ZONES + 1)
-    if len(listed) > MAX_ZONES:
-        raise ValueError(f"more than {MAX_ZONES} zones have pickups; fit one model per region")
+    listed = _listed(pickups.groupBy("pickup_zip").agg(*summary, spread), zones).collect()
     if not listed:
         return None
     zips, longitudes, latitudes, trips, variances = zip(*sorted(listed))

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import numpy as np
 import pytest
 
 from terrace.models.demand import forecast_demand
@@ -42,15 +43,14 @@ def test_only_listed_zips_are_predicted(spark):
     assert values(predict_zones(pickups, model), "predicted_zip") == ["a", "b", "b"]
 
 
-def test_iterating_on_spark_gives_the_shares_of_the_exact_solution(spark, cut):
+def test_the_shares_converge_to_the_exact_solution(spark, cut):
     routes = ["ab", "ab", "ac", "ba", "bb", "xa"]
     rows = trips(spark, *(trip(number, pickup_zip=a, dropoff_zip=b) for number, (a, b) in enumerate(routes)))
-    solved, iterated = (
-        sorted(rank_zones_by_flow(rows, zone_list(spark, "abcd"), cut, 0.3, most_solved, tolerance=1e-3).collect())
-        for most_solved in (4, 3)
-    )
-    assert [zone[:3] for zone in iterated] == [("a", 3, 1), ("b", 2, 3), ("c", 0, 1), ("d", 0, 0)]
-    assert [zone.flow_share for zone in iterated] == pytest.approx([zone.flow_share for zone in solved], abs=1e-3)
+    ranked = sorted(rank_zones_by_flow(rows, zone_list(spark, "abcd"), cut).collect())
+    followed = np.array([[0, 2 / 3, 1 / 3, 0], [1 / 2, 1 / 2, 0, 0], [0, 0, 0, 0], [0, 0, 0, 0]])
+    exact = np.linalg.solve(np.eye(4) - 0.85 * followed.T, np.ones(4))
+    assert [zone[:3] for zone in ranked] == [("a", 3, 1), ("b", 2, 3), ("c", 0, 1), ("d", 0, 0)]
+    assert [zone.flow_share for zone in ranked] == pytest.approx(exact / exact.sum(), abs=1e-9)
 
 
 @pytest.mark.parametrize("places", [[], [(1.0, 1.0)], [(1.0, 1.0), (1.0, 1.000001), (50.0, 50.0)]])
@@ -68,3 +68,17 @@ def test_a_steady_zone_stays_steady_and_neither_a_burst_nor_later_rows_move_the_
     rows = trips(spark, *steady, *burst, *too_late, at(400, 1), at(400, 1))
     forecast = forecast_demand(rows, zone_list(spark, "ab"), date(2025, 1, 10), 2, cut).drop("forecast_date")
     assert_rows(forecast, [("a", 0, 2.0), ("a", 1, 2.0), ("b", 0, 0.0), ("b", 0, 0.0)])
+
+
+def test_the_distant_past_still_counts_but_a_wrong_clock_does_not(spark, cut):
+    def forecast(pickups):
+        records = (
+            trip(number, pickup_zip=code, pickup_datetime=hour(24 * day), received_at=hour(24 * max(day, -200)))
+            for number, (code, day) in enumerate(pickups)
+        )
+        rows = forecast_demand(trips(spark, *records), zone_list(spark, "ab"), date(2025, 1, 10), 1, cut)
+        return dict(rows.select("zip", "predicted_trips").collect())
+
+    steady = [("a", day) for day in range(-140, 0)]
+    assert forecast([*steady, ("b", -130)])["b"] > 0
+    assert forecast([*steady, ("a", -5_000)]) == pytest.approx({"a": 1.0, "b": 0.0})
