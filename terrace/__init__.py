@@ -22,6 +22,7 @@ from terrace.session import build_session
 from terrace.sources.named import read_source, read_stamped
 from terrace.streaming.layers import stream_layers
 from terrace.streaming.runner import file_stream
+from terrace.tables.catalog import CatalogSchema, CatalogTable
 from terrace.tables.ddl import execute_ddl
 from terrace.tables.definition import Definition
 from terrace.tables.merge import insert_missing, upsert
@@ -29,7 +30,6 @@ from terrace.tables.store import Store
 from terrace.tables.table import Table
 from terrace.tables.writers import (
     append_deduplicated,
-    export_as_view,
     export_table,
     write_bronze,
     write_gold,
@@ -39,6 +39,8 @@ from terrace.tables.writers import (
 )
 
 __all__ = [
+    "CatalogSchema",
+    "CatalogTable",
     "Dataset",
     "Definition",
     "Expectation",
@@ -53,7 +55,6 @@ __all__ = [
     "create_layers",
     "execute_ddl",
     "expectation_history",
-    "export_as_view",
     "export_table",
     "file_stream",
     "group_metrics",

@@ -23,7 +23,7 @@ from terrace.streaming.layers import stream_layers
 from terrace.streaming.runner import file_stream
 from terrace.tables.ddl import execute_ddl
 from terrace.tables.store import Store
-from terrace.tables.writers import export_as_view, export_table
+from terrace.tables.writers import export_table
 
 _MEGABYTE = 1024 * 1024
 
@@ -89,12 +89,12 @@ def expectations(store: Store, args: Namespace) -> None:
 
 def export(store: Store, args: Namespace) -> None:
     """Copy a table to plain Parquet for outside readers, and print the folder."""
-    print(export_table(store.read(args.table), store.table(f"{args.table}_export"), args.partition_by))
+    print(export_table(store.read(args.table), args.name or store.table(f"{args.table}_export"), args.partition_by))
 
 
 def publish(store: Store, args: Namespace) -> None:
-    """Copy a table for outside readers, and show the copy under the name of a view in Spark's catalog."""
-    export_as_view(store.read(args.table), store.table(f"{args.table}_published"), args.view)
+    """Show a table, from now on and without a copy, under the name of a view in Spark's catalog."""
+    store.table(args.table).publish_as(args.view)
 
 
 def compact(store: Store, args: Namespace) -> None:
@@ -137,7 +137,9 @@ def _parser() -> ArgumentParser:
     add(ddl).add_argument("statements", nargs="+")
     add(tables).add_argument("pattern", nargs="?", default="*")
     add(expectations, shown).add_argument("table", nargs="?", default=SILVER)
-    add(export, table).add_argument("--partition-by", nargs="+", default=())
+    exporting = add(export, table)
+    exporting.add_argument("--partition-by", nargs="+", default=())
+    exporting.add_argument("--name", help="a name in Spark's catalog, which always shows the latest export")
     add(publish, table).add_argument("view")
     add(compact, table).add_argument("--file-mb", type=int, help="the file size to aim for; by default the table's")
     add(unused, table).add_argument("--keep-versions", type=int, default=100)

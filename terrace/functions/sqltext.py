@@ -28,6 +28,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{") + "'"
 
 
+def identifier(name: str) -> str:
+    """Name a table, view or schema, with or without its qualifiers, so that the name cannot add any SQL."""
+    return f"IDENTIFIER({literal(name)})"
+
+
 def is_among(expression: str, options: Iterable[str | int]) -> Column:
     """``isin`` for long lists, for which that would make one call to the JVM per option."""
     listed = ", ".join(literal(option) if isinstance(option, str) else str(option) for option in options)

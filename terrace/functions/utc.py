@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _MICROSECOND = timedelta(microseconds=1)
+
+# More than the time from the year 1 to 1970.
+WATERMARK_SHIFT = timedelta(days=1_000_000)
 _SECONDS_PER_DAY = 24 * 60 * 60
 
 
@@ -42,6 +45,11 @@ def earlier_by(timestamp: Column | str, duration: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(timestamp) - to_micros(duration))
 
 
+def watermark_time(timestamp: Column | str) -> Column:
+    """A timestamp moved ahead by ``WATERMARK_SHIFT``. Watermarks start at 1970 and would drop any earlier row."""
+    return earlier_by(timestamp, -WATERMARK_SHIFT)
+
+
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     return F.try_subtract(F.unix_micros(end), F.unix_micros(start)) / to_micros(timedelta(minutes=1))
 

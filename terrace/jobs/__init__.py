@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrace.jobs import (
     analysis,
+    catalog,
     incremental,
     ingestion,
     layers,
@@ -28,7 +29,10 @@ from terrace.jobs import (
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (layers, recovery, statements, ingestion, quality, incremental, merges, upkeep, reporting, streams, analysis)
+_MODULES = (
+    *(layers, recovery, statements, catalog, ingestion, quality),
+    *(incremental, merges, upkeep, reporting, streams, analysis),
+)
 
 
 def all_jobs() -> dict[str, Job]:

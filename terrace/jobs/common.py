@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 from terrace.schemas import RECORD_SCHEMA
 from terrace.session import new_shared_path
 from terrace.sources.replay import split_by_time
+from terrace.tables.catalog import CatalogSchema
+from terrace.tables.definition import Definition
 from terrace.tables.store import Store
+from terrace.tables.table import Table
 
 FEBRUARY = datetime(2025, 2, 1, tzinfo=timezone.utc)
 MARCH = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -29,6 +33,17 @@ def new_store(spark: SparkSession) -> Store:
     return Store(spark, new_shared_path(spark, "terrace"))
 
 
+def new_schema(spark: SparkSession, name: str | None = None) -> CatalogSchema:
+    """A catalog schema, by default an empty one of a new name. If it is missing, it is made in the shared folder."""
+    return CatalogSchema(spark, name or f"terrace_{uuid.uuid4().hex}", new_shared_path(spark, "schema"))
+
+
+def partitioned(table: Table, rows: DataFrame, column: str = "pickup_datetime") -> Table:
+    """Fill a table that is to be merged into, by default with a partition for each pickup day."""
+    table.overwrite(rows, definition=Definition(rows.schema, partition_by=(column,)))
+    return table
+
+
 def stored(rows: DataFrame, store: Store, name: str) -> DataFrame:
     """Replace a table by the rows and read it back."""
     store.table(name).overwrite(rows)

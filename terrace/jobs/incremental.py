@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrace.jobs.common import deliveries, growing_source, labelled, load, new_store
+from terrace.jobs.common import deliveries, growing_source, labelled, load, new_store, partitioned
 from terrace.operators.cleaning import valid_rows
 from terrace.operators.dedup import keep_latest
 from terrace.operators.metrics import group_metrics
@@ -99,7 +99,7 @@ def gold_affected_zone_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         keep_latest(load(spark, data_dir, table).where("trip_id IS NOT NULL"), TRIP_KEY)
         for table in ("raw_trips", "trip_corrections")
     )
-    write_silver(valid_rows(trips), store.table(SILVER))
+    partitioned(store.table(SILVER), valid_rows(trips), "pickup_zip")
     write_gold(labelled(group_metrics(store.read(SILVER), TRIPS_WITHOUT_TIME), refreshed=False), store.table(GOLD))
     correct_silver(store, corrections, TRIPS_WITHOUT_TIME, TRIP_KEY)
     refresh_stale_zones(store, TRIPS_WITHOUT_TIME, flag="refreshed")
@@ -112,5 +112,5 @@ def gold_daily_zone_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = replace(TRIPS, group=("pickup_date", "pickup_zip"), time="delivery", latest="last_delivery")
     dated = with_pickup_date(valid_rows(load(spark, data_dir).where("pickup_datetime IS NOT NULL")))
     for number, delivery in deliveries(dated).items():
-        add_to_metrics(daily, labelled(delivery, delivery=number), fact, {"delivery": number})
+        add_to_metrics(daily, labelled(delivery, delivery=number), fact, {"delivery": number}, ["pickup_date"])
     return daily.read().select(*fact.metrics)

@@ -9,18 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrace.jobs.common import labelled, load, new_store, run_time, stored
 from terrace.operators.columns import standardize_types
-from terrace.plans.landed_files import STAGING, load_json_files, stage_csv_files, update_layers_from_files
+from terrace.plans.landed_files import (
+    REJECTED_FILES,
+    STAGING,
+    load_json_files,
+    stage_csv_files,
+    update_layers_from_files,
+)
 from terrace.plans.layers import BRONZE, GOLD
 from terrace.schemas import TRIP_SCHEMA, TRIPS_WITHOUT_TIME
-from terrace.sources.replay import RESTORED_FILE_ID, restore_files
+from terrace.sources.replay import RESTORED_FILE_ID, restore_files, with_archived_names
 from terrace.tables.folders import scratch_folder
+from terrace.tables.store import Store
 from terrace.tables.writers import write_bronze
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the records of the landed CSV files as text, whatever the order of their columns."""
     store = new_store(spark)
-    with _restored_landing(spark, data_dir) as landing:
+    with _restored_landing(store, data_dir) as landing:
         stage_csv_files(landing, store)
     return _by_file(store.read(STAGING))
 
@@ -28,7 +35,7 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the objects of the landed JSON files into bronze, setting broken files aside."""
     store = new_store(spark)
-    with _restored_landing(spark, data_dir) as landing:
+    with _restored_landing(store, data_dir) as landing:
         load_json_files(landing, store, run_time(1))
     return _by_file(store.read(BRONZE))
 
@@ -36,7 +43,7 @@ def ingest_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a landing folder of CSV and JSON files to gold. The second run finds nothing to load."""
     store = new_store(spark)
-    with _restored_landing(spark, data_dir) as landing:
+    with _restored_landing(store, data_dir) as landing:
         for number in (1, 2):
             update_layers_from_files(landing, store, run_time(number), TRIPS_WITHOUT_TIME)
     return store.read(GOLD)
@@ -56,11 +63,14 @@ def append_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @contextmanager
-def _restored_landing(spark: SparkSession, data_dir: str) -> Iterator[str]:
-    """A landing folder that holds the archived trip files for the block."""
-    with scratch_folder(spark, "landing") as landing:
-        restore_files(load(spark, data_dir, "trip_files"), landing)
+def _restored_landing(store: Store, data_dir: str) -> Iterator[str]:
+    """A landing folder that holds the archived trip files for the block. Rejected ones then get their real names."""
+    archive = load(store.spark, data_dir, "trip_files")
+    with scratch_folder(store.spark, "landing") as landing:
+        restore_files(archive, landing)
         yield landing
+    if store.table(REJECTED_FILES).exists():
+        store.table(REJECTED_FILES).overwrite(with_archived_names(store.read(REJECTED_FILES), archive))
 
 
 def _by_file(records: DataFrame) -> DataFrame:

@@ -7,15 +7,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.jobs.common import deliveries, labelled, load, new_store, run_time
+from terrace.jobs.common import deliveries, labelled, load, new_store, partitioned, run_time
 from terrace.operators.changes import ambiguous_keys
 from terrace.operators.cleaning import clean, to_silver
 from terrace.operators.dedup import keep_latest
+from terrace.operators.history import VALID_TO, VERSION
 from terrace.plans.corrections import upsert_with_audit, with_pickup_date
+from terrace.plans.history import update_history
 from terrace.plans.layers import BRONZE, SILVER
 from terrace.plans.running_totals import add_to_metrics
 from terrace.schemas import TRIP_KEY, TRIPS
-from terrace.tables.definition import Definition
 from terrace.tables.merge import AmbiguousMergeError, upsert
 from terrace.tables.writers import write_bronze, write_silver, write_table
 
@@ -33,7 +34,7 @@ def silver_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each trip's latest valid correction into silver, a day after silver was written."""
     silver = new_store(spark).table(SILVER)
     trips, corrections = _trips_and_corrections(spark, data_dir)
-    write_silver(keep_latest(to_silver(trips, run_time(1)), TRIP_KEY), silver)
+    partitioned(silver, keep_latest(to_silver(trips, run_time(1)), TRIP_KEY))
     write_silver(keep_latest(to_silver(corrections, run_time(2)), TRIP_KEY), silver, "merge", TRIP_KEY)
     return silver.read()
 
@@ -42,7 +43,7 @@ def merge_selected_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take only the billed amounts from the corrections, and insert unknown trips with few columns."""
     target = new_store(spark).table("trips")
     trips, corrections = _trips_and_corrections(spark, data_dir)
-    write_table(trips, target)
+    partitioned(target, trips)
     billed = ("fare_amount", "tip_amount", "total_amount")
     inserted = (*billed, "record_id", "trip_id", "pickup_zip", "received_at")
     upsert(target, keep_latest(corrections, TRIP_KEY), TRIP_KEY, update=billed, insert=inserted)
@@ -53,7 +54,7 @@ def merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert on vendor and trip id together, since vendors can reuse each other's ids."""
     target, keys = new_store(spark).table("trips"), ["vendor_id", "trip_id"]
     trips, corrections = _trips_and_corrections(spark, data_dir)
-    write_table(labelled(keep_latest(trips, keys), load_number=1), target)
+    partitioned(target, labelled(keep_latest(trips, keys), load_number=1))
     write_table(labelled(keep_latest(corrections, keys), load_number=2), target, "merge", keys)
     return target.read()
 
@@ -88,18 +89,38 @@ def merge_partitioned_target(spark: SparkSession, data_dir: str) -> DataFrame:
         latest = keep_latest(rows.where("trip_id IS NOT NULL"), TRIP_KEY)
         return labelled(with_pickup_date(latest), last_delivery=delivery)
 
-    first = current(trips, 0)
-    target.overwrite(first, definition=Definition(first.schema, partition_by=("pickup_date",)))
+    partitioned(target, current(trips, 0), "pickup_date")
     for number, delivery in deliveries(corrections).items():
         upsert(target, current(delivery, number), TRIP_KEY, progress={"delivery": number})
     return target.read()
 
 
+def merge_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the corrections so that a fare of 0 deletes its trip, and only newer versions replace stored ones."""
+    trips, corrections = (
+        labelled(keep_latest(rows.where("trip_id IS NOT NULL"), TRIP_KEY), load_number=number)
+        for number, rows in enumerate(_trips_and_corrections(spark, data_dir), start=1)
+    )
+    target, is_void = partitioned(new_store(spark).table("trips"), trips), F.col("fare_amount") == 0
+    upsert(target, corrections, TRIP_KEY, only_when="source.received_at > target.received_at", delete_when=is_void)
+    return target.read()
+
+
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each version of every trip with the period in which it was current. Delivery 2 comes twice."""
+    history = new_store(spark).table("trip_history")
+    trips, corrections = _trips_and_corrections(spark, data_dir)
+    batches = deliveries(labelled(trips, corrected=False).union(labelled(corrections, corrected=True)))
+    for number in (1, 2, 2, 3):
+        update_history(history, batches[number], {"delivery": number}, order=("received_at", "corrected", "record_id"))
+    return history.read().select(*trips.columns, VERSION, "corrected", VALID_TO)
+
+
 def merge_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the corrections, and return what each one did: inserted, updated in which columns, or nothing."""
     store = new_store(spark)
     trips, corrections = _trips_and_corrections(spark, data_dir)
-    write_table(keep_latest(trips, TRIP_KEY), store.table("trips"))
+    partitioned(store.table("trips"), keep_latest(trips, TRIP_KEY))
     upsert_with_audit(store.table("trips"), keep_latest(corrections, TRIP_KEY), TRIP_KEY, store.table("audit"))
     return store.read("audit")
 

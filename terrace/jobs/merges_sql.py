@@ -61,3 +61,23 @@ GENERIC_UPSERT_ORDERS_SQL = """
         IF(l_orderkey IS NULL, o_totalprice, line_total) AS o_totalprice, o_orderdate, o_orderpriority
     FROM orders FULL JOIN (SELECT l_orderkey, sum(l_extendedprice) AS line_total FROM lineitem GROUP BY l_orderkey)
     ON o_orderkey = l_orderkey"""
+
+MERGE_WITH_DELETES_SQL = f"""
+    WITH target AS {sql.latest("raw_trips", where="trip_id IS NOT NULL")},
+    source AS {sql.latest("trip_corrections", where="trip_id IS NOT NULL")}
+    SELECT target.*, 1 AS load_number FROM target LEFT JOIN source ON source.trip_id = target.trip_id
+    WHERE (source.fare_amount = 0 OR source.received_at > target.received_at) IS NOT TRUE
+    UNION ALL SELECT source.*, 2 FROM source LEFT JOIN target ON source.trip_id = target.trip_id
+    WHERE (source.fare_amount = 0 OR source.received_at <= target.received_at) IS NOT TRUE"""
+
+_SAME_AS_BEFORE = " AND ".join(f"{name} IS NOT DISTINCT FROM lag({name}) OVER trip" for name in TRIP_SCHEMA.names)
+
+TRIP_VERSION_HISTORY_SQL = f"""
+    WITH counted AS (
+        FROM (SELECT *, false AS corrected FROM raw_trips UNION ALL SELECT *, true FROM trip_corrections)
+        WHERE trip_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY trip_id, received_at ORDER BY corrected DESC, record_id DESC) = 1),
+    opening AS (FROM counted WINDOW trip AS (PARTITION BY trip_id ORDER BY received_at) QUALIFY NOT ({_SAME_AS_BEFORE}))
+    SELECT * EXCLUDE (corrected), row_number() OVER versions AS version_number, corrected,
+        lead(received_at) OVER versions AS valid_to
+    FROM opening WINDOW versions AS (PARTITION BY trip_id ORDER BY received_at)"""

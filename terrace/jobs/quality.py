@@ -68,7 +68,7 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     The second replay finds nothing left to release and writes nothing.
     """
     store, corrections = new_store(spark), load(spark, data_dir, "trip_corrections")
-    split_off_quarantine(load(spark, data_dir), store, once_per=["record_id"])
+    split_off_quarantine(load(spark, data_dir), store, once_per=["record_id"], partition_by=["pickup_datetime"])
     outcomes = replay_quarantine(store, corrections)
     replay_quarantine(store, corrections)
     return outcomes

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from terrace.jobs.common import MARCH, deliveries, load, new_store, stored
+from terrace.jobs.common import MARCH, deliveries, load, new_schema, new_store, stored
 from terrace.operators.cleaning import clean, valid_rows
 from terrace.operators.metrics import finish_totals, group_metrics
 from terrace.operators.reports import district_rollup, top_zones_by_day
@@ -14,7 +12,7 @@ from terrace.plans.layers import GOLD, REPORTING
 from terrace.plans.running_totals import GOLD_TOTALS, add_to_totals
 from terrace.schemas import TRIPS_BY_ARRIVAL
 from terrace.sources.replay import split_by_time
-from terrace.tables.writers import export_as_view, export_table, write_gold, write_reporting
+from terrace.tables.writers import export_table, write_gold, write_reporting
 
 
 def reporting_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,23 +48,20 @@ def reporting_snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(REPORTING)
 
 
-def gold_export_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the zone metrics with one folder per zone, and return the export as read back."""
-    export = new_store(spark).table("gold_export")
-    export_table(group_metrics(clean(load(spark, data_dir)), TRIPS_BY_ARRIVAL), export, ["pickup_zip"])
-    return export.read()
+def gold_export_by_zone(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Export the zone metrics under a catalog name, with a partition per zone, and read that with plain Spark."""
+    name = name or new_schema(spark).table("gold_export").name
+    export_table(group_metrics(clean(load(spark, data_dir)), TRIPS_BY_ARRIVAL), name, ["pickup_zip"])
+    return spark.read.table(name).select(*TRIPS_BY_ARRIVAL.metrics)
 
 
-def reporting_catalog_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the metrics before March and then those of all time under one catalog name, and read that name."""
-    export, view = new_store(spark).table("gold_export"), f"zone_metrics_{uuid.uuid4().hex}"
-    trips = valid_rows(load(spark, data_dir))
-    try:
-        for so_far in (split_by_time(trips, [MARCH])[0], trips):
-            export_as_view(group_metrics(so_far, TRIPS_BY_ARRIVAL), export, view)
-        return spark.read.table(view)
-    finally:
-        spark.sql(f"DROP VIEW IF EXISTS {view}")
+def reporting_catalog_view(spark: SparkSession, data_dir: str, view: str = "zone_metrics") -> DataFrame:
+    """Show reporting under a catalog name that stays, and read that name after the table has been replaced."""
+    reporting, trips = new_store(spark).table(REPORTING), valid_rows(load(spark, data_dir))
+    write_reporting(group_metrics(split_by_time(trips, [MARCH])[0], TRIPS_BY_ARRIVAL), reporting)
+    reporting.publish_as(view)
+    write_reporting(group_metrics(trips, TRIPS_BY_ARRIVAL), reporting)
+    return spark.read.table(view)
 
 
 def top_zones_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

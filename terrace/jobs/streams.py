@@ -11,7 +11,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrace.jobs.common import FEBRUARY, MARCH, labelled, load, new_store
+from terrace.jobs.common import FEBRUARY, MARCH, labelled, load, new_store, partitioned
 from terrace.operators.dedup import keep_latest
 from terrace.plans.layers import BRONZE, GOLD, REPORTING, SILVER
 from terrace.plans.quality import QUARANTINE
@@ -86,7 +86,7 @@ def stream_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a stream of corrections to a stored table of trips."""
     store = new_store(spark)
     trips = store.table("trips")
-    trips.append(keep_latest(as_versions(load(spark, data_dir), corrected=False), TRIP_KEY))
+    partitioned(trips, keep_latest(as_versions(load(spark, data_dir), corrected=False), TRIP_KEY))
     for corrections in _arrivals(spark, data_dir, "trip_corrections", _OUT_OF_ORDER):
         apply_corrections(corrections, trips)
     return trips.read()

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.utc import utc_month
-from terrace.jobs.common import MARCH, deliveries, labelled, load, new_store
+from terrace.jobs.common import MARCH, deliveries, labelled, load, new_store, partitioned
 from terrace.operators.cleaning import valid_rows
 from terrace.plans.corrections import backfill_days, with_pickup_date
 from terrace.plans.layers import BRONZE, SILVER
 from terrace.sources.replay import split_by_time, task_per_day
-from terrace.tables.definition import DEFAULT_FILE_BYTES, Definition
+from terrace.tables.definition import DEFAULT_FILE_BYTES
 from terrace.tables.writers import TableExistsError, export_table, write_bronze, write_table
 
 _log = logging.getLogger(__name__)
@@ -68,6 +68,6 @@ def backfill_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild February 15 to March 7 in a silver table that was loaded at the end of February."""
     silver, trips = new_store(spark).table(SILVER), valid_rows(load(spark, data_dir))
     loaded = labelled(with_pickup_date(split_by_time(trips, [MARCH])[0]), backfilled=False)
-    silver.overwrite(loaded, definition=Definition(loaded.schema, partition_by=("pickup_date",)))
+    partitioned(silver, loaded, "pickup_date")
     backfill_days(silver, labelled(trips, backfilled=True), date(2025, 2, 15), date(2025, 3, 7))
     return silver.read()

@@ -1,7 +1,7 @@
 """Equality joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution cannot split a skewed join whose other side was just aggregated on the join
-keys, which is the usual case here. Hot keys are therefore found in one pass and salted.
+keys, which is the usual case here. Hot keys are therefore found beforehand and salted.
 """
 
 from __future__ import annotations
@@ -19,16 +19,14 @@ from terrace.functions.sqltext import is_among, quote, type_name
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_ROW = 48
 
-# A Bloom filter has at most 2^19 rows of four words, which is within that limit for any batch.
-_BLOOM_ROWS = 2**19
-_BLOOM_WORDS = 4
-
 # One task merges the sketches of a global aggregate, so their number must not grow with the data.
 MAX_SKETCHES = 10_000
 
 # A key is hot when it has this many rows and would fill half a task by itself.
 _LEAST_HOT_ROWS = 5_000
-_MOST_HOT_KEYS = 500
+
+# Keys are counted in a sample in which a barely hot one turns up this often.
+_SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
 @dataclass(frozen=True)
@@ -57,11 +55,14 @@ class BatchSize:
 
 
 def profile_keys(rows: DataFrame, keys: Sequence[str]) -> KeyProfile:
-    """Read the key columns once, with a frequent-items sketch and without shuffling them."""
-    sketch = f"approx_top_k({_key_hash(rows, keys)}, {_MOST_HOT_KEYS}, {6 * _MOST_HOT_KEYS})"
-    [(count, frequent)] = rows.coalesce(MAX_SKETCHES).selectExpr("count(1)", sketch).collect()
-    too_many = max(count / min(2 * _shuffle_tasks(rows), _MOST_HOT_KEYS), _LEAST_HOT_ROWS)
-    return KeyProfile(count, tuple(key_hash for key_hash, times in frequent if times > too_many))
+    """Count the rows, and find the hot keys in a sample. There are at most about twice as many as tasks."""
+    count = rows.count()
+    too_many = max(count / (2 * _shuffle_tasks(rows)), _LEAST_HOT_ROWS)
+    if count <= too_many:
+        return KeyProfile(count, ())
+    sample = rows.selectExpr(f"{_key_hash(rows, keys)} AS key_hash").sample(_SAMPLED_ROWS_PER_HOT_KEY / too_many, 0)
+    frequent = sample.groupBy("key_hash").count().where(F.col("count") >= _SAMPLED_ROWS_PER_HOT_KEY)
+    return KeyProfile(count, tuple(key_hash for key_hash, _ in frequent.collect()))
 
 
 def measure_batch(batch: DataFrame, keys: Sequence[str]) -> BatchSize:
@@ -106,30 +107,6 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def possible_matches(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Narrow a table, without shuffling it, to the rows whose key is in a batch and a few others.
-
-    Of the other keys, about 1% get through for a batch of 12 million keys, and half for 60 million.
-    """
-    return _probe_bloom_filter(table, batch, keys, "left_semi")
-
-
-def certain_misses(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that ``possible_matches`` leaves out."""
-    return _probe_bloom_filter(table, batch, keys, "left_anti")
-
-
-def _probe_bloom_filter(table: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A key's hash picks one row of the filter, and one bit in each of that row's words."""
-    key_hash = F.expr(_key_hash(table, keys))
-    row = F.shiftrightunsigned(key_hash, 6 * _BLOOM_WORDS) % _BLOOM_ROWS
-    places = (F.shiftright(key_hash, 6 * word).bitwiseAND(63).cast("int") for word in range(_BLOOM_WORDS))
-    bits = {f"_word_{word}": F.call_function("shiftleft", F.expr("1L"), place) for word, place in enumerate(places)}
-    bloom = batch.groupBy(row.alias("_bloom_row")).agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
-    are_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()]
-    return table.join(F.broadcast(bloom), [row == F.col("_bloom_row"), *are_set], how)
-
-
 def _key_hash(typed_like: DataFrame, keys: Sequence[str]) -> str:
     """Hashes depend on types, so both sides of a join hash their keys in the types of one of them."""
     types = {column.name.lower(): type_name(column.dataType) for column in typed_like.schema}

@@ -26,13 +26,13 @@ def by_revenue(gold: DataFrame, fact: Fact = TRIPS) -> DataFrame:
     return gold.orderBy(F.desc(quote(fact.total)), *quote_all(fact.group))
 
 
-def group_metrics_sql(table: str = "silver", fact: Fact = TRIPS) -> str:
-    """``group_metrics`` in the order of ``by_revenue``, as a SQL query over the named table or view."""
+def group_metrics_sql(table: str = "silver", fact: Fact = TRIPS, *, ordered: bool = True) -> str:
+    """``group_metrics`` as a SQL query over the named table or view, if ``ordered`` as by ``by_revenue``."""
     group = ", ".join(quote_all(fact.group))
     return f"""
         SELECT {", ".join(_metrics(fact))}
         FROM (SELECT {group}, {", ".join(_totals(fact))} FROM IDENTIFIER({literal(table)}) GROUP BY {group})
-        ORDER BY {quote(fact.total)} DESC, {group}"""
+        {f"ORDER BY {quote(fact.total)} DESC, {group}" if ordered else ""}"""
 
 
 def group_totals(silver: DataFrame, fact: Fact = TRIPS) -> DataFrame:

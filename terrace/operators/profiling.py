@@ -15,7 +15,7 @@ from terrace.functions.sqltext import named, quote, quote_all
 from terrace.functions.utc import minutes_between
 from terrace.operators.columns import columns_except
 from terrace.operators.dedup import once_per_record
-from terrace.operators.joins import possible_matches
+from terrace.operators.joins import lookup
 from terrace.schemas import ARRIVAL_ORDER, INGESTED_AT, TRIP_KEY
 
 
@@ -58,12 +58,12 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 def audit_repeated_keys(records: DataFrame, keys: Sequence[str] = TRIP_KEY) -> DataFrame:
     """For each key with several rows, count its rows, its records and its different contents.
 
-    The repeated keys are found first, so that hardly any other rows are compared at full width.
+    The repeated keys are found first, so that no other rows are compared at full width.
     """
     content = quote_all(columns_except(records.columns, ARRIVAL_ORDER))
     repeated = records.groupBy(*quote_all(keys)).agg(F.count("*").alias("_rows")).where("_rows > 1")
     versions = (
-        possible_matches(records, repeated, keys)
+        lookup(records, repeated.drop("_rows"), keys, "left_semi", null_safe=True)
         .groupBy(*content)
         .agg(
             F.count("*").alias("rows"),
@@ -72,14 +72,13 @@ def audit_repeated_keys(records: DataFrame, keys: Sequence[str] = TRIP_KEY) -> D
             F.max("received_at").alias("last"),
         )
     )
-    audit = versions.groupBy(*quote_all(keys)).agg(
+    return versions.groupBy(*quote_all(keys)).agg(
         F.sum("rows").alias("row_count"),
         F.sum("records").alias("record_count"),
         F.count("*").alias("version_count"),
         F.min("first").alias("first_received"),
         F.max("last").alias("last_received"),
     )
-    return audit.where("row_count > 1")
 
 
 def arrival_delays(records: DataFrame) -> DataFrame:

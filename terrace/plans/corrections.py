@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -15,13 +16,15 @@ from terrace.operators.cleaning import to_silver, with_ratio
 from terrace.operators.columns import require_keys
 from terrace.operators.dedup import keep_latest
 from terrace.operators.expectations import TRIP_EXPECTATIONS, Expectation, fails_any, meets_all
-from terrace.operators.joins import join_on, possible_matches
+from terrace.operators.joins import join_on
 from terrace.operators.metrics import group_metrics
 from terrace.plans.following import backlog
-from terrace.plans.layers import BRONZE, GOLD, REPORTING, SILVER, create_layers
+from terrace.plans.layers import BRONZE, GOLD, REPORTING, SILVER, create_layers, layer_definitions
 from terrace.plans.run_log import expectation_notes, run_notes
 from terrace.schemas import ARRIVAL_ORDER, TRIP_KEY, TRIPS, Fact
 from terrace.sources.named import Source, read_source, read_stamped
+from terrace.tables.catalog import CatalogSchema, CatalogTable
+from terrace.tables.definition import Definition
 from terrace.tables.folders import staged
 from terrace.tables.merge import replace_where, upsert
 from terrace.tables.store import Store
@@ -35,18 +38,20 @@ STALE_ZONES = "stale_zones"
 
 def merge_batch_into_layers(
     source: Source,
-    store: Store,
+    store: Store | CatalogSchema,
     run_time: datetime | None = None,
     fact: Fact = TRIPS,
     expectations: Sequence[Expectation] = TRIP_EXPECTATIONS,
     *,
     keys: Sequence[str] = TRIP_KEY,
     order: Sequence[str] = ARRIVAL_ORDER,
+    export_by: Sequence[str] = (),
     progress: Progress | None = None,
 ) -> None:
     """Append a batch to bronze, upsert its latest valid rows into silver, and republish gold.
 
-    Name the batch in ``progress`` to make a second attempt at it harmless.
+    Silver is kept in partitions by day, of which only those with a corrected row are rewritten. In a
+    store, name the batch in ``progress`` to make a second attempt at it harmless.
     """
     rows, run_time = read_source(store.spark, source), run_time or now()
     require_keys(rows.columns, keys, "the batch")
@@ -54,13 +59,24 @@ def merge_batch_into_layers(
     latest = keep_latest(to_silver(batch, run_time, fact, expectations), keys, order)
     notes = run_notes(run_time) | expectation_notes({BRONZE: batch}, expectations)
 
+    if fact.happened_at in rows.columns:
+        _partition(store.table(SILVER), layer_definitions(rows.schema, fact)[SILVER], fact.happened_at)
     create_layers(store, rows.schema, fact)
     store.table(BRONZE).append(batch, progress=progress)
     upsert(store.table(SILVER), latest, keys, progress=progress, notes=notes)
     write_gold(group_metrics(store.read(SILVER), fact), store.table(GOLD))
     gold = store.read(GOLD)
     write_reporting(gold, store.table(REPORTING))
-    export_table(gold, store.table(EXPORT))
+    export_table(gold, store.table(EXPORT), export_by)
+
+
+def _partition(table: Table | CatalogTable, declared: Definition, column: str) -> None:
+    """Create a table with partitions, or give them once to one that was written without."""
+    definition = table.definition()
+    if definition is None:
+        table.create(replace(declared, partition_by=(column,)))
+    elif not definition.partition_by:
+        table.overwrite(table.read(), definition=replace(definition, partition_by=(column,)))
 
 
 def upsert_with_audit(
@@ -99,14 +115,15 @@ def correct_silver(
 def refresh_stale_zones(store: Store, fact: Fact, flag: str | None = None) -> None:
     """Recompute gold for the zones noted since the last refresh, and delete those that are now empty.
 
-    ``flag`` names a boolean column of gold to set in the recomputed rows.
+    If silver is partitioned by zone, only those zones are read. ``flag`` names a boolean column of gold
+    to set in the recomputed rows.
     """
     noted, gold = store.table(STALE_ZONES), store.table(GOLD)
     pending = backlog(noted, gold)
     if not pending:
         return
     zones = pending.rows.distinct()
-    metrics = group_metrics(possible_matches(store.read(SILVER), zones, fact.group), fact)
+    metrics = group_metrics(store.table(SILVER).read_matching(zones, fact.group), fact)
     revised = join_on(zones, metrics, fact.group, "left", null_safe=True)
     if flag:
         revised = revised.withColumn(flag, F.lit(True))

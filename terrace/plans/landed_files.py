@@ -17,7 +17,7 @@ from terrace.schemas import INGESTED_AT, TRIP_SCHEMA, TRIPS, Fact
 from terrace.session import cached
 from terrace.sources.csv_text import csv_records
 from terrace.sources.json_text import json_records, parse_json_files
-from terrace.sources.landing import IS_CSV, IS_JSON, empty_files, many_files_per_task, read_landing, stream_landing
+from terrace.sources.landing import IS_CSV, IS_JSON, many_files_per_task, read_landing, stream_landing, unreadable_files
 from terrace.streaming.runner import for_each_batch
 from terrace.tables.store import Store
 from terrace.tables.versions import Progress
@@ -31,7 +31,7 @@ def stage_csv_files(landing: str, store: Store, schema: StructType = TRIP_SCHEMA
     files = read_landing(store.spark, landing)
     with many_files_per_task(store.spark):
         store.table(STAGING).overwrite(csv_records(files.where(IS_CSV), schema.names))
-        store.table(REJECTED_FILES).overwrite(_unsupported(files).union(_empty(store, landing)))
+        store.table(REJECTED_FILES).overwrite(_unsupported(files).union(unreadable_files(store.spark, landing)))
 
 
 def load_json_files(
@@ -41,7 +41,8 @@ def load_json_files(
     files = read_landing(store.spark, landing)
     with many_files_per_task(store.spark), cached(parse_json_files(files.where(IS_JSON), schema.names)) as parsed:
         store.table(BRONZE).overwrite(_to_bronze(json_records(parsed), schema, run_time))
-        store.table(REJECTED_FILES).overwrite(_broken(parsed).union(_unsupported(files)).union(_empty(store, landing)))
+        rejected = _broken(parsed).union(_unsupported(files)).union(unreadable_files(store.spark, landing))
+        store.table(REJECTED_FILES).overwrite(rejected)
 
 
 def update_layers_from_files(
@@ -65,7 +66,7 @@ def update_layers_from_files(
 
     with many_files_per_task(store.spark):
         for_each_batch(stream_landing(store.spark, landing, files_per_batch), bronze, "landed_files", load)
-        unreported = _empty(store, landing)
+        unreported = unreadable_files(store.spark, landing)
         if rejected.exists():
             unreported = unreported.join(rejected.read(), "file_name", "left_anti")
         if not unreported.isEmpty():
@@ -84,7 +85,3 @@ def _unsupported(files: DataFrame) -> DataFrame:
 
 def _broken(parsed_files: DataFrame) -> DataFrame:
     return parsed_files.where("objects IS NULL").selectExpr("file_name", "'broken' AS reason")
-
-
-def _empty(store: Store, landing: str) -> DataFrame:
-    return empty_files(store.spark, landing).selectExpr("file_name", "'empty' AS reason")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
 
 from terrace.schemas import INGESTED_AT, RECORD_SCHEMA, TRIPS, UPDATED_AT, Fact
+from terrace.tables.catalog import CatalogSchema
 from terrace.tables.ddl import create_statement
 from terrace.tables.definition import AUTO_COMPACT, SIZED_WRITES, Definition
 from terrace.tables.store import Store
@@ -41,7 +42,7 @@ def layer_definitions(source: StructType = RECORD_SCHEMA, fact: Fact = TRIPS) ->
     return {name: Definition(schema, (), comment, LAYER_PROPERTIES) for name, (schema, comment) in declared.items()}
 
 
-def create_layers(store: Store, source: StructType = RECORD_SCHEMA, fact: Fact = TRIPS) -> None:
+def create_layers(store: Store | CatalogSchema, source: StructType = RECORD_SCHEMA, fact: Fact = TRIPS) -> None:
     """Create whichever layer tables are missing."""
     for name, definition in layer_definitions(source, fact).items():
         store.table(name).create(definition)

@@ -13,24 +13,32 @@ from terrace.functions.sqltext import named, quote
 from terrace.functions.utc import earlier_by
 from terrace.operators.columns import conform, require_columns, stamp
 from terrace.schemas import INGESTED_AT
+from terrace.tables.catalog import Target, resolve
 from terrace.tables.table import Table
 from terrace.tables.writers import append_deduplicated
 
 
-def newer_than_target(source: DataFrame, target: Table, column: str = INGESTED_AT) -> DataFrame:
+def newer_than_target(source: DataFrame, target: Target, column: str) -> DataFrame:
     """The source rows strictly after the target's mark, or all of them if there is no table or mark.
 
+    The column must come with the source's rows: a time stamped on reading would make all of them new.
     Rows that arrive late, at the mark or without a time are skipped for good, and one row dated far
     ahead blocks all others. ``load_with_lookback`` is the safer choice for event times.
     """
     require_columns(source.columns, [column], "the source")
+    target = resolve(source.sparkSession, target)
     mark = _mark(target.read(), column) if target.exists() else None
     return source if mark is None else source.where(named(column) > mark)
 
 
+def load_new_rows(source: DataFrame, target: Target, column: str, keys: Sequence[str]) -> None:
+    """Append the rows of ``newer_than_target``, once per key. Columns that the target lacks are refused."""
+    append_deduplicated(newer_than_target(source, target, column), target, keys, [column])
+
+
 def load_with_lookback(
     source: DataFrame,
-    target: Table,
+    target: Target,
     column: str,
     keys: Sequence[str],
     lookback: timedelta,
@@ -42,6 +50,7 @@ def load_with_lookback(
     push it ahead.
     """
     require_columns(source.columns, [column], "the source")
+    target = resolve(source.sparkSession, target)
     mark = _mark(target.read().where(trusted), column) if target.exists() else None
     if mark is not None:
         start = earlier_by(mark, lookback) if _is_instant(source, column) else mark - lookback
@@ -56,23 +65,24 @@ def ingest_new_rows(
 
     ``arrival`` is a timestamp that is never null and never goes back. Its mark is stored with the
     rows, so no run has to search bronze for it. Rows that turn up at exactly the mark after it was
-    taken are loaded along with the next newer ones.
+    taken are loaded too.
     """
     require_columns(source.columns, [arrival], "the source")
     arrived, version = named(arrival), bronze.latest()
     mark = version.progress.get(arrival)
-    if mark is None and version.writes:
+    if mark is None and version.folders:
         mark = _latest_micros(bronze.read(version), arrival)
     newer = source if mark is None else source.where(arrived > _at(mark))
     new_mark = _latest_micros(newer, arrival)
-    if new_mark is None:
-        return
-    rows = newer.where(arrived <= _at(new_mark))
+    rows = newer.limit(0) if new_mark is None else newer.where(arrived <= _at(new_mark))
     if mark is not None:
         at_mark = arrived == _at(mark)
         loaded = conform(bronze.read(version).where(at_mark), source.schema)
         rows = rows.union(source.where(at_mark).exceptAll(loaded))
-    bronze.append(stamp(rows, INGESTED_AT, run_time), progress={arrival: new_mark})
+    if new_mark is not None or not rows.isEmpty():
+        # Tied rows leave the mark where it is, so the load is numbered too, or it would count as done already.
+        position = mark if new_mark is None else new_mark
+        bronze.append(stamp(rows, INGESTED_AT, run_time), progress={arrival: position, "load": version.number + 1})
 
 
 def _mark(stored: DataFrame, column: str) -> Column | None:

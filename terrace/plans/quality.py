@@ -16,6 +16,7 @@ from terrace.operators.expectations import TRIP_EXPECTATIONS, Expectation, faili
 from terrace.operators.joins import lookup, profile_keys
 from terrace.plans.layers import BRONZE, GOLD, SILVER
 from terrace.schemas import TRIP_KEY
+from terrace.tables.definition import Definition
 from terrace.tables.folders import staged
 from terrace.tables.merge import upsert
 from terrace.tables.store import Store
@@ -30,14 +31,17 @@ def split_off_quarantine(
     store: Store,
     expectations: Sequence[Expectation] = TRIP_EXPECTATIONS,
     once_per: Sequence[str] = (),
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Replace silver by the rows that meet all expectations, and quarantine by all the others.
 
-    With ``once_per``, quarantine keeps only one row per those columns.
+    With ``once_per``, quarantine keeps only one row per those columns. Partition both tables if they
+    are to be merged into, as by ``replay_quarantine``.
     """
     failing = failing_rows(bronze, expectations)
-    store.table(SILVER).overwrite(with_ratio(bronze.where(meets_all(expectations))))
-    store.table(QUARANTINE).overwrite(keep_latest(failing, once_per, order=()) if once_per else failing)
+    quarantined = keep_latest(failing, once_per, order=()) if once_per else failing
+    for name, rows in ((SILVER, with_ratio(bronze.where(meets_all(expectations)))), (QUARANTINE, quarantined)):
+        store.table(name).overwrite(rows, definition=Definition(rows.schema, partition_by) if partition_by else None)
 
 
 def replay_quarantine(

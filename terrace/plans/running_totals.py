@@ -6,21 +6,24 @@ batch twice counts it once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from terrace.functions.sqltext import is_among
 from terrace.operators.metrics import combine_totals, finish_totals, group_totals, revise_totals
 from terrace.plans.following import backlog, rebuild_if_stale
 from terrace.schemas import Fact
-from terrace.tables.layout import FILE
+from terrace.tables.definition import Definition
+from terrace.tables.layout import FOLDER
 from terrace.tables.merge import upsert
 from terrace.tables.table import Table
 from terrace.tables.versions import Progress
 
 GOLD_TOTALS = "gold_totals"
 
-_SILVER_FILE = "silver_file"
+_SILVER_FOLDER = "silver_folder"
 
 
 def add_to_totals(totals: Table, silver_batch: DataFrame, fact: Fact, progress: Progress) -> None:
@@ -33,17 +36,22 @@ def add_to_totals(totals: Table, silver_batch: DataFrame, fact: Fact, progress:
     totals.overwrite(updated, progress={**totals.latest().progress, **progress})
 
 
-def add_to_metrics(metrics: Table, silver_batch: DataFrame, fact: Fact, progress: Progress) -> None:
+def add_to_metrics(
+    metrics: Table, silver_batch: DataFrame, fact: Fact, progress: Progress, partition_by: Sequence[str] = ()
+) -> None:
     """Add a batch to a table of metrics and their totals, upserting only the groups that it touches.
 
-    This suits groups that multiply over time, such as days and zones. Null is a group like any other.
+    This suits groups that multiply over time, such as days and zones. A new table is partitioned by
+    those group columns that ``partition_by`` names. Null is a group like any other.
     """
     if metrics.has_reached(progress):
         return
     totals = group_totals(silver_batch, fact)
     if metrics.exists():
         totals = revise_totals(metrics.read_matching(silver_batch, fact.group), totals, fact)
-    upsert(metrics, finish_totals(totals, fact, keep_totals=True), fact.group, null_safe=True, progress=progress)
+    revised = finish_totals(totals, fact, keep_totals=True)
+    metrics.create(Definition(revised.schema, partition_by))
+    upsert(metrics, revised, fact.group, null_safe=True, progress=progress)
 
 
 def follow_appends(silver: Table, totals: Table, fact: Fact) -> None:
@@ -58,25 +66,25 @@ def follow_appends(silver: Table, totals: Table, fact: Fact) -> None:
 def follow_changes(silver: Table, totals: Table, fact: Fact, counted: str = "true") -> None:
     """Bring the totals up to date with the ``counted`` rows of a table in which rows also change.
 
-    These totals are kept per stored file. Files never change, so only new ones are read, and the
+    These totals are kept per stored folder. Folders never change, so only new ones are read, and the
     totals of replaced ones are discarded. Nothing is subtracted, which could not undo a NaN.
     """
     version = silver.current()
     progress = {silver.name: version.number}
     if totals.has_reached(progress):
         return
-    unseen = silver.read_with_files(version.written_after(totals.latest().progress.get(silver.name, 0)))
-    unseen = unseen.where(counted).withColumnRenamed(FILE, _SILVER_FILE)
-    per_file = group_totals(unseen, replace(fact, group=(_SILVER_FILE, *fact.group)))
+    unseen = silver.read_with_folders(version.written_after(totals.latest().progress.get(silver.name, 0)))
+    unseen = unseen.where(counted).withColumnRenamed(FOLDER, _SILVER_FOLDER)
+    per_folder = group_totals(unseen, replace(fact, group=(_SILVER_FOLDER, *fact.group)))
     if totals.exists():
-        per_file = per_file.unionByName(totals.read().where(version.holds_file(_SILVER_FILE)))
-    totals.overwrite(per_file, progress=progress)
+        per_folder = per_folder.unionByName(totals.read().where(is_among(_SILVER_FOLDER, version.folders)))
+    totals.overwrite(per_folder, progress=progress)
 
 
 def publish_gold(totals: Table, gold: Table, fact: Fact) -> None:
     """Replace gold from the totals, unless it is up to date with them."""
 
     def finish(rows: DataFrame) -> DataFrame:
-        return finish_totals(combine_totals(rows, fact) if _SILVER_FILE in rows.columns else rows, fact)
+        return finish_totals(combine_totals(rows, fact) if _SILVER_FOLDER in rows.columns else rows, fact)
 
     rebuild_if_stale(totals, gold, finish)

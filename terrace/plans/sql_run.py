@@ -23,4 +23,4 @@ def refresh_layers_in_sql(
     execute_ddl(store, *layer_ddl(rows.schema, fact, prefix))
     store.table(bronze).overwrite(read_stamped(store.spark, rows, run_time))
     store.table(silver).overwrite(store.sql(clean_sql(bronze, fact)))
-    store.table(gold).overwrite(store.sql(group_metrics_sql(silver, fact)))
+    store.table(gold).overwrite(store.sql(group_metrics_sql(silver, fact, ordered=False)))

@@ -55,7 +55,8 @@ class Fact:
 
     Silver adds ``ratio`` = ``amount`` / ``quantity``. Gold has one row per ``group`` with the
     columns named from ``count`` to ``latest``; ``latest`` is the greatest ``time`` and is left out
-    when ``time`` is None. The defaults describe taxi trips.
+    when ``time`` is None. A silver table that is merged into is partitioned by the day of
+    ``happened_at``, if the source has that column. The defaults describe taxi trips.
     """
 
     group: tuple[str, ...] = ("pickup_zip",)
@@ -69,6 +70,7 @@ class Fact:
     avg_ratio: str = "avg_fare_per_mile"
     avg_quantity: str = "avg_trip_distance"
     latest: str = "last_updated"
+    happened_at: str = "pickup_datetime"
 
     @property
     def measured(self) -> list[str]:

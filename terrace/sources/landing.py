@@ -8,17 +8,25 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from terrace.session import few_listing_tasks, temporary_settings
-from terrace.tables.folders import listed_paths
+from terrace.tables.folders import Folder
+from terrace.tables.stream_table import FILES_OF_ANY_AGE
 
 IS_CSV = "endswith(lower(file_name), '.csv')"
 IS_JSON = "endswith(lower(file_name), '.json')"
 
-# Reader options that take files at any depth. Without them, a Spark stream reads the other files of
-# a batch twice when one has a wildcard character in its name, like "trips [1].csv".
-EVERY_FILE_ONCE = {"recursiveFileLookup": "true"}
+# Reader options that take files of any age at any depth. Without the latter, a Spark stream reads the
+# other files of a batch twice when one has a wildcard character in its name, like "trips [1].csv".
+EVERY_FILE_ONCE = {**FILES_OF_ANY_AGE, "recursiveFileLookup": "true"}
+
+# The paths that Spark's readers pass over, and those among them that Spark and Hadoop leave themselves.
+_HIDDEN = r"/(\.|_[^/=]*(/|\z))|\._COPYING_\z"
+_MARKER = r"/(_SUCCESS\z|_temporary/|\.[^/]*\.crc\z)"
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -38,11 +46,27 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of each file of no bytes, which Spark lists but gives no row for."""
-    files = _read_files(spark, folder)
-    listed = listed_paths(files).selectExpr(_file_name("path"))
-    return listed.join(_name_and_text(files).select("file_name"), "file_name", "left_anti")
+def unreadable_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each file that Spark gives no row for, with the ``reason``: it is empty or hidden.
+
+    The executors list the files: one task the folder itself, and all tasks its subfolders.
+    """
+    uri = Folder(spark, folder).arrow_uri()
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = fs.FileSystem.from_uri(uri)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            if entries := file_system.get_file_info(fs.FileSelector(base.rstrip("/") + path, recursive=bool(path))):
+                paths = [entry.path.removeprefix(base.rstrip("/")) for entry in entries]
+                yield pa.record_batch({"path": paths, "bytes": pa.array([entry.size for entry in entries], pa.int64())})
+
+    top = spark.sql("SELECT '' AS path").mapInArrow(list_entries, "path STRING, bytes BIGINT")
+    subfolders = top.where("bytes IS NULL").repartition(spark.sparkContext.defaultParallelism, "path")
+    files = top.union(subfolders.mapInArrow(list_entries, top.schema)).where("bytes IS NOT NULL")
+    path = F.col("path")
+    reason = F.when(path.rlike(_HIDDEN), "hidden").when(F.col("bytes") == 0, "empty").alias("reason")
+    file_name = F.substring_index(path, "/", -1).alias("file_name")
+    return files.where(~path.rlike(_MARKER)).select(file_name, reason).dropna()
 
 
 @contextmanager

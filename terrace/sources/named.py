@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from terrace.operators.columns import conform, stamp
 from terrace.schemas import INGESTED_AT
-from terrace.tables.stream_table import StreamTable
 from terrace.tables.table import Table
 
 DEFAULT_SOURCE = "raw_trips"
@@ -46,7 +45,5 @@ def _read_path(spark: SparkSession, path: str, schema: StructType | None) -> Dat
         return spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
     if suffix in (".json", ".jsonl"):
         return spark.read.json(path, schema, multiLine=suffix == ".json")
-    for table in (Table(spark, path), StreamTable(spark, path)):
-        if table.exists():
-            return table.read()
-    return spark.read.parquet(path)
+    table = Table(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)

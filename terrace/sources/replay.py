@@ -73,10 +73,13 @@ def land_in_turns(
 def restore_files(archive: DataFrame, folder: str) -> None:
     """Write a table of ``file_id``, ``file_name`` and ``content`` back into a landing folder.
 
-    The executors write the files, named ``<file_id>_<file_name>`` so that no two collide, with unsafe
-    characters replaced. A retried task writes the same files again; start readers afterwards.
+    The executors write the files, named ``<file_id>_<file_name>`` so that no two collide, as far as a
+    file system allows such a name; ``with_archived_names`` gives reports the real ones back. A retried
+    task writes the same files again; start readers afterwards.
     """
-    uri = Folder(archive.sparkSession, folder).create().replace("s3a://", "s3://", 1)
+    landing = Folder(archive.sparkSession, folder)
+    landing.create()
+    uri = landing.arrow_uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = fs.FileSystem.from_uri(uri)
@@ -89,3 +92,9 @@ def restore_files(archive: DataFrame, folder: str) -> None:
     safe_name = F.right(F.regexp_replace("file_name", "[^A-Za-z0-9._-]", "-"), F.lit(200))
     files = archive.select(F.concat_ws("_", "file_id", safe_name).alias("name"), "content")
     files.mapInArrow(write, "name STRING").write.format("noop").mode("append").save()
+
+
+def with_archived_names(report: DataFrame, archive: DataFrame) -> DataFrame:
+    """Replace the ``file_name`` of restored files by their ``file_id`` and their name in the archive."""
+    by_id = report.withColumn("file_id", F.expr(RESTORED_FILE_ID)).drop("file_name")
+    return archive.select("file_id", "file_name").join(by_id, "file_id")

@@ -49,9 +49,9 @@ def stream_corrected_gold(
     """
     current, totals, gold = (store.table(name) for name in (CURRENT_TRIPS, GOLD_TOTALS, GOLD))
     both = as_versions(trips, corrected=False).unionByName(as_versions(corrections, corrected=True))
-    needed = quote_all(dict.fromkeys([*TRIP_KEY, *_RANK, *fact.measured]))
+    needed = quote_all(dict.fromkeys([*TRIP_KEY, *_RANK, *fact.measured, fact.happened_at]))
     versions = with_ratio(both, fact).select(*needed, meets_all(TRIP_EXPECTATIONS).alias("is_valid"))
-    current.create(Definition(versions.schema, properties=STREAM_PROPERTIES))
+    current.create(Definition(versions.schema, (fact.happened_at,), properties=STREAM_PROPERTIES))
     gold.create(layer_definitions(trips.schema, fact)[GOLD])
 
     def update(batch: DataFrame, progress: Progress) -> None:

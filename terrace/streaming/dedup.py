@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from terrace.functions.sqltext import quote_all
-from terrace.functions.utc import to_micros
+from terrace.functions.sqltext import named, quote_all
+from terrace.functions.utc import to_micros, watermark_time
 from terrace.operators.columns import require_keys
 
 
@@ -26,8 +26,9 @@ def first_within(rows: DataFrame, keys: Sequence[str], horizon: timedelta, arriv
     """
     if horizon <= timedelta(0):
         raise ValueError("the horizon must be positive")
-    timed = _thin_out(rows, keys).withWatermark(arrival, f"{to_micros(horizon)} microseconds")
-    return timed.dropDuplicatesWithinWatermark(list(keys))
+    timed = _thin_out(rows, keys).withColumn("_arrival", watermark_time(named(arrival)))
+    marked = timed.withWatermark("_arrival", f"{to_micros(horizon)} microseconds")
+    return marked.dropDuplicatesWithinWatermark(list(keys)).drop("_arrival")
 
 
 def _thin_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions import money
-from terrace.functions.utc import earlier_by, to_micros
+from terrace.functions.utc import WATERMARK_SHIFT, earlier_by, to_micros, watermark_time
 from terrace.operators.expectations import TRIP_EXPECTATIONS, meets_all
 from terrace.streaming.runner import STREAM_PROPERTIES, batch_sink, run_available
 from terrace.tables.definition import Definition
@@ -31,11 +31,12 @@ def stream_hourly_metrics(
     valid = rows.where(meets_all(TRIP_EXPECTATIONS))
     hours = (
         valid.where(is_on_time)
-        .select("pickup_datetime", "pickup_zip", "fare_amount")
-        .withWatermark("pickup_datetime", f"{to_micros(lateness)} microseconds")
-        .groupBy(F.window("pickup_datetime", "1 hour"), "pickup_zip")
+        .select(watermark_time("pickup_datetime").alias("shifted"), "pickup_zip", "fare_amount")
+        .withWatermark("shifted", f"{to_micros(lateness)} microseconds")
+        .groupBy(F.window("shifted", "1 hour"), "pickup_zip")
         .agg(F.count("*").alias("total_trips"), F.expr(money.tally("fare_amount")).alias("fares"))
-        .withColumns({"hour_start": F.col("window.start"), "total_revenue": F.expr(money.rounded_total("fares"))})
+        .withColumn("hour_start", earlier_by("window.start", WATERMARK_SHIFT))
+        .withColumn("total_revenue", F.expr(money.rounded_total("fares")))
         .select("hour_start", "pickup_zip", "total_trips", "total_revenue")
     )
 
@@ -44,7 +45,7 @@ def stream_hourly_metrics(
         # its figures are absolute, so writing them twice does no harm.
         upsert(hourly, changed_hours, ["hour_start", "pickup_zip"])
 
-    hourly.create(Definition(hours.schema, properties=STREAM_PROPERTIES))
+    hourly.create(Definition(hours.schema, ("hour_start",), properties=STREAM_PROPERTIES))
     run_available(
         rows.sparkSession,
         batch_sink(hours, hourly, "hours", revise).outputMode("update"),

@@ -1,8 +1,7 @@
-"""Define tables in SQL. Spark's catalog interprets the statements, and the store keeps the outcome."""
+"""Define tables in SQL. Spark's catalog interprets the statements, and a store keeps their outcome."""
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
 from collections.abc import Iterator
@@ -10,78 +9,64 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from terrace.functions.sqltext import literal, quote, quote_all, type_name
+from terrace.functions.sqltext import quote
 from terrace.session import new_shared_path
+from terrace.tables.catalog import CatalogSchema
 from terrace.tables.definition import Definition
 from terrace.tables.store import Store
 
+# The statements, as Spark's parser names them, that change nothing but which tables there are and how they are defined.
+_DEFINING = ("CreateTable", "DropTable", "AddColumns", "CommentOnTable", "SetTableProperties", "UnsetTableProperties")
+
 
 def create_statement(name: str, definition: Definition) -> str:
     """The DDL that creates a table unless it exists."""
-    columns = ",\n".join(f"    {quote(column.name)} {type_name(column.dataType)}" for column in definition.schema)
-    clauses = [f"CREATE TABLE IF NOT EXISTS {quote(name)} (\n{columns}\n)", "USING parquet"]
-    if definition.partition_by:
-        clauses.append(f"PARTITIONED BY ({', '.join(quote_all(definition.partition_by))})")
-    if definition.comment:
-        clauses.append(f"COMMENT {literal(definition.comment)}")
-    if definition.properties:
-        pairs = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in definition.properties.items())
-        clauses.append(f"TBLPROPERTIES ({pairs})")
-    return "\n".join(clauses)
+    return f"CREATE TABLE IF NOT EXISTS {quote(name)} {definition.clauses()}"
 
 
-def execute_ddl(store: Store, *statements: str) -> None:
-    """Run CREATE TABLE, ALTER TABLE and DROP TABLE statements on a store.
+def execute_ddl(tables: Store | CatalogSchema, *statements: str) -> None:
+    """Run statements in order. Each either takes effect or raises an error.
 
-    ALTER TABLE may add columns and set comments and properties. A statement that would need rows to
-    be written or moved is refused; the writers are there for that.
+    In a catalog schema they are simply Spark's. A store takes those that create and drop tables, add
+    columns, and set comments and properties, and refuses all others before it runs any.
     """
-    spark = store.spark
+    if isinstance(tables, CatalogSchema):
+        with tables.in_use():
+            for statement in statements:
+                tables.spark.sql(statement)
+        return
+    parser = tables.spark._jsparkSession.sessionState().sqlParser()
     for statement in statements:
-        mentioned = set(re.findall(r"\w+", statement.lower())).intersection(store.names())
-        with _empty_database(spark) as database:
-            for name in mentioned:
-                spark.sql(create_statement(name, store.table(name).current().definition))
-            before = _definitions(spark, database)
-            spark.sql(statement)
-            after = _definitions(spark, database)
-        created, dropped = after.keys() - before.keys(), before.keys() - after.keys()
-        if created and dropped:
-            raise ValueError("a table cannot be renamed; write its rows to a new table")
-        for name in dropped:
-            store.drop(name)
-        for name, definition in after.items():
-            if name in created:
-                store.table(name).create(definition)
-            elif definition != before[name]:
-                store.table(name).alter(definition)
+        if parser.parsePlan(statement).nodeName() not in _DEFINING:
+            raise ValueError(f"a store's DDL only defines tables; write rows with the table writers: {statement}")
+    with _empty_schema(tables.spark) as stand_in:
+        for statement in statements:
+            _execute_on_store(statement, tables, stand_in)
+
+
+def _execute_on_store(statement: str, store: Store, stand_in: CatalogSchema) -> None:
+    """Run a statement on empty copies of the tables that it mentions, and take over what became of them."""
+    mentioned = set(re.findall(r"\w+", statement.lower()))
+    before = {}
+    for name in mentioned.intersection(store.names()):
+        store.spark.sql(create_statement(name, store.table(name).definition()))
+        before[name] = stand_in.table(name).definition()
+    store.spark.sql(statement)
+    after = {name: stand_in.table(name).definition() for name in mentioned.intersection(stand_in.names())}
+    for name in before.keys() - after.keys():
+        store.drop(name)
+    for name, definition in after.items():
+        if name not in before:
+            store.table(name).create(definition)
+        elif definition != before[name]:
+            store.table(name).alter(definition)
 
 
 @contextmanager
-def _empty_database(spark: SparkSession) -> Iterator[str]:
-    database, previous = f"terrace_ddl_{uuid.uuid4().hex}", spark.catalog.currentDatabase()
-    spark.sql(f"CREATE DATABASE {database} LOCATION {literal(new_shared_path(spark, 'ddl'))}")
+def _empty_schema(spark: SparkSession) -> Iterator[CatalogSchema]:
+    schema = CatalogSchema(spark, f"terrace_ddl_{uuid.uuid4().hex}", new_shared_path(spark, "ddl"))
     try:
-        spark.catalog.setCurrentDatabase(database)
-        yield database
+        with schema.in_use():
+            yield schema
     finally:
-        spark.catalog.setCurrentDatabase(previous)
-        spark.sql(f"DROP DATABASE {database} CASCADE")
-
-
-def _definitions(spark: SparkSession, database: str) -> dict[str, Definition]:
-    tables = spark.sql(f"SHOW TABLES IN {database}").collect()
-    return {t.tableName: _definition(spark, f"{database}.{quote(t.tableName)}") for t in tables if not t.isTemporary}
-
-
-def _definition(spark: SparkSession, table: str) -> Definition:
-    rows = spark.table(table)
-    if rows.inputFiles():
-        raise ValueError("DDL only defines tables; write rows with the table writers")
-    described = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
-    return Definition(
-        rows.schema,
-        described.get("partition_columns", ()),
-        described.get("comment", ""),
-        described.get("table_properties", {}),
-    )
+        spark.sql(f"DROP SCHEMA {schema.name} CASCADE")

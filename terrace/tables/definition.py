@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import StructField, StructType
 
-from terrace.functions.sqltext import type_name
+from terrace.functions.sqltext import literal, quote, quote_all, type_name
 
 # Table properties that the writers act on: join the files of a write that came out as many small
 # ones, join small files across writes, and the size to aim for.
@@ -18,7 +18,7 @@ FILE_BYTES = "terrace.fileBytes"
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
 # Reading a table uses these column names for the place of each row.
-_RESERVED_NAMES = ("_file", "_write", "_metadata")
+_RESERVED_NAMES = ("_folder", "_write", "_metadata")
 
 # Each type holds every value of the types before it in its line.
 _WIDENING = (("TINYINT", "SMALLINT", "INT", "BIGINT"), ("TINYINT", "SMALLINT", "INT", "DOUBLE"), ("FLOAT", "DOUBLE"))
@@ -30,7 +30,10 @@ class SchemaConflictError(ValueError):
 
 @dataclass(frozen=True)
 class Definition:
-    """A table's columns, partition columns, comment and properties. Every column may hold null."""
+    """A table's columns, partition columns, comment and properties.
+
+    Every column may hold null. A timestamp among the partition columns partitions by its UTC day.
+    """
 
     schema: StructType
     partition_by: tuple[str, ...] = ()
@@ -52,6 +55,10 @@ class Definition:
     def file_bytes(self) -> int:
         return int(self.properties.get(FILE_BYTES, DEFAULT_FILE_BYTES))
 
+    @property
+    def partition_columns(self) -> list[StructField]:
+        return [self.schema[name] for name in self.partition_by]
+
     def is_on(self, name: str) -> bool:
         return self.properties.get(name, "").lower() == "true"
 
@@ -76,6 +83,27 @@ class Definition:
         if added:
             raise SchemaConflictError(f"the table lacks the columns {added}")
 
+    def in_order(self, names: Iterable[str]) -> Definition:
+        """The definition with its columns in that order."""
+        by_name = {column.name.lower(): column for column in self.schema}
+        return replace(self, schema=StructType([by_name[name.lower()] for name in names]))
+
+    def column_list(self, names: Iterable[str]) -> str:
+        """Some columns with their types, as DDL."""
+        return ",\n".join(f"    {quote(name)} {type_name(self.schema[name].dataType)}" for name in names)
+
+    def clauses(self) -> str:
+        """What follows the table's name in CREATE TABLE."""
+        clauses = [f"(\n{self.column_list(self.schema.names)}\n)", "USING parquet"]
+        if self.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(quote_all(self.partition_by))})")
+        if self.comment:
+            clauses.append(f"COMMENT {literal(self.comment)}")
+        if self.properties:
+            pairs = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in self.properties.items())
+            clauses.append(f"TBLPROPERTIES ({pairs})")
+        return "\n".join(clauses)
+
     def to_dict(self) -> dict:
         return {**vars(self), "schema": self.schema.jsonValue(), "properties": dict(self.properties)}
 

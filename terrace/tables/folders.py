@@ -20,10 +20,13 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def create(self) -> str:
-        """Make the folder if it is missing, and return its full URI."""
+    def create(self) -> None:
+        """Make the folder if it is missing."""
         self._fs.mkdirs(self._entry(""))
-        return self._fs.makeQualified(self._entry("")).toUri().toASCIIString()
+
+    def arrow_uri(self) -> str:
+        """The full URI by which PyArrow reaches the folder from an executor."""
+        return self._fs.makeQualified(self._entry("")).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     def has(self, name: str = "") -> bool:
         """Whether the entry exists; without a name, whether the folder itself does."""
@@ -33,12 +36,15 @@ class Folder:
         entries = self._fs.listStatus(self._entry("")) if self.has() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def usage(self) -> tuple[int, int]:
-        """The number of files at any depth, and their bytes."""
-        if not self.has():
-            return 0, 0
-        summary = self._fs.getContentSummary(self._entry(""))
-        return summary.getFileCount(), summary.getLength()
+    def usage_below(self, depth: int) -> dict[tuple[str, ...], tuple[int, int]]:
+        """The number of files and their bytes in each subfolder of that depth which has any, by its path's parts."""
+        usage = {}
+        for entry in self._fs.globStatus(self._entry("/".join("*" * depth))) or ():
+            path = entry.getPath()
+            summary, parts = self._fs.getContentSummary(path), path.toString().split("/")
+            if files := summary.getFileCount():
+                usage[tuple(parts[len(parts) - depth :])] = files, summary.getLength()
+        return usage
 
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._entry(name))) as stream:
@@ -65,14 +71,26 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
+class OwnFolder(Folder):
+    """A folder that did not exist before this object, and is therefore the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.has():
+            raise FileExistsError(path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._entry(""), True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Yield the path of a new folder in shared storage, which is removed at the end of the block."""
-    folder = Folder(spark, new_shared_path(spark, label))
+    folder = OwnFolder(spark, new_shared_path(spark, label))
     try:
         yield folder.path
     finally:
-        folder._fs.delete(folder._entry(""), True)
+        folder.remove()
 
 
 @contextmanager
@@ -99,11 +117,3 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Store rows for the block, so that all its actions see the same ones, even if executors are lost."""
     with lineage_cutter(rows.sparkSession, "staged") as cut:
         yield cut(rows)
-
-
-def listed_paths(files: DataFrame) -> DataFrame:
-    """The ``path`` of every file that Spark listed for a scan, without passing them through Python."""
-    spark = files.sparkSession
-    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")

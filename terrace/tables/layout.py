@@ -1,123 +1,154 @@
 """How rows lie in Parquet files: one folder per write, with partition folders below it.
 
-A folder name cannot carry every text. Spark reads the empty text back as null, and long or
-non-ASCII names fail on some file systems. Such a partition value therefore gets the folder
-``~<hash>``, and its rows keep the real text in the file column ``<name>__text``.
+A folder name cannot carry every text, since Spark reads the empty one back as null and file systems
+refuse long ones. And a timestamp would make a folder per instant. Such partition columns therefore stay
+in the files, where any reader finds their true values, and the folders go by a derived *key*:
+``<name>_key`` is a plain text itself or else ``~<hash>``, and ``<name>_day`` is a timestamp's UTC day.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
-from terrace.functions.sqltext import named, quote, quote_all
+from terrace.functions.sqltext import literal, named, quote, quote_all, type_name
+from terrace.functions.utc import utc_date
 from terrace.session import few_listing_tasks, parquet_defaults, temporary_settings
 from terrace.tables.definition import Definition
-from terrace.tables.folders import Folder
 
-# The column that names a row's file, relative to the table: "<write>/<partition folders>/<file>".
-FILE = "_file"
+# The column that names a row's folder, relative to the table's data: "_write=<write>/<partition folders>".
+FOLDER = "_folder"
 
 _WRITE_PREFIX = "_write="
-_FILE_NAME = f"substring_index(_metadata.file_path, '/{_WRITE_PREFIX}', -1) AS {FILE}"
+_FOLDER_NAME = f"url_decode(replace(regexp_extract(_metadata.file_path, '.*/({_WRITE_PREFIX}.*)/'), '+', '%2B'))"
 
-# Short printable ASCII, but for the names that have a meaning of their own to Spark or to this module.
-_FOLDER_SAFE = r"\A(?!~|__HIVE_DEFAULT_PARTITION__)[ -~]{1,64}(?<!\._COPYING_)\z"
+_PLAIN_TEXT = r"\A[A-Za-z0-9][A-Za-z0-9-]{0,63}\z"
 
 # Rows take about this many times more bytes in a shuffle than in a Parquet file.
 _SHUFFLE_INFLATION = 2
 
 
 def new_write(version: int) -> str:
-    """Name the write for a version. The random part keeps failed attempts apart."""
-    return f"{version}-{uuid.uuid4().hex[:12]}"
+    """Name the folder of the write for a version. The random part keeps failed attempts apart."""
+    return f"{_WRITE_PREFIX}{version}-{uuid.uuid4().hex[:12]}"
 
 
-def version_of(write: str) -> int:
-    return int(write.partition("-")[0])
+def version_of(folder: str) -> int:
+    return int(folder.removeprefix(_WRITE_PREFIX).partition("-")[0])
 
 
-def write_of(file: str) -> str:
-    return file.partition("/")[0]
+def write_of(folder: str) -> str:
+    return folder.partition("/")[0]
 
 
-def write_folder(table_path: str, write: str) -> str:
-    return f"{table_path}/data/{_WRITE_PREFIX}{write}"
+def partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
 
 
-def stored_writes(spark: SparkSession, table_path: str) -> list[str]:
-    """Every write that has a folder, published or not."""
-    names = Folder(spark, f"{table_path}/data").names()
-    return [name.removeprefix(_WRITE_PREFIX) for name in names if name.startswith(_WRITE_PREFIX)]
+def folder_field(column: StructField) -> StructField:
+    """The column by which a partition column's folders go: its key, or itself."""
+    if isinstance(column.dataType, StringType):
+        return StructField(f"{column.name}_key", StringType())
+    return StructField(f"{column.name}_day", DateType()) if isinstance(column.dataType, TimestampType) else column
 
 
-def write_files(rows: DataFrame, definition: Definition, folder: str, file_bytes: int | None) -> None:
-    """Write rows to a new folder.
+def folder_value(column: StructField) -> Column:
+    """The value of ``folder_field``."""
+    value = named(column.name)
+    if isinstance(column.dataType, StringType):
+        return F.when(value.rlike(_PLAIN_TEXT), value).otherwise(F.concat(F.lit("~"), F.md5(value)))
+    return utc_date(quote(column.name)) if isinstance(column.dataType, TimestampType) else value
+
+
+def as_stored(definition: Definition) -> Definition:
+    """The table as plain Parquet readers see it: with its keys, and partitioned by them."""
+    fields = [folder_field(definition.schema[name]) for name in definition.partition_by]
+    keys = [field for field in fields if field.name not in definition.partition_by]
+    taken = {name.lower() for name in definition.schema.names}.intersection(key.name.lower() for key in keys)
+    if taken:
+        raise ValueError(f"the names {sorted(taken)} are needed for partition folders")
+    schema, partition_by = StructType([*definition.schema, *keys]), tuple(field.name for field in fields)
+    return Definition(schema, partition_by, definition.comment, definition.properties)
+
+
+def with_keys(rows: DataFrame, columns: Iterable[StructField]) -> DataFrame:
+    """Add the keys of those partition columns that have one."""
+    keys = {folder_field(column).name: folder_value(column) for column in columns}
+    return rows.withColumns(keys) if keys else rows
+
+
+def write_files(rows: DataFrame, stored: Definition, folder: str, file_bytes: int | None) -> None:
+    """Write rows, which have their keys, to a new folder."""
+    rows, settings = sized_for_writing(rows, stored, file_bytes)
+    with parquet_defaults(rows.sparkSession), settings:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(folder, partitionBy=list(stored.partition_by) or None)
+
+
+def sized_for_writing(
+    rows: DataFrame, stored: Definition, file_bytes: int | None
+) -> tuple[DataFrame, AbstractContextManager[None]]:
+    """The rows to write, and the settings to write them under.
 
     With partitions or ``file_bytes``, a rebalancing shuffle first gathers each partition's rows,
     joining small tasks and splitting hot partitions, so that files come out near that size.
     Otherwise every task writes what it holds.
     """
-    partition_by = definition.partition_by
     settings = {}
-    if file_bytes or partition_by:
-        rows = rows.hint("rebalance", *map(named, partition_by))
-        task_bytes = _SHUFFLE_INFLATION * (file_bytes or definition.file_bytes)
+    if file_bytes or stored.partition_by:
+        rows = rows.hint("rebalance", *map(named, stored.partition_by))
+        task_bytes = _SHUFFLE_INFLATION * (file_bytes or stored.file_bytes)
         settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = task_bytes
         settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = 1
         # Tasks of a partitioned write hold different folders, so more of them do not mean more files.
-        settings["spark.sql.adaptive.coalescePartitions.parallelismFirst"] = bool(partition_by)
-    for name, spare in _text_partitions(definition).items():
-        text = named(name)
-        is_safe = text.rlike(_FOLDER_SAFE)
-        label = F.when(is_safe, text).otherwise(F.concat(F.lit("~"), F.md5(text)))
-        rows = rows.withColumns({name: label, spare: F.when(~is_safe, text)})
-    with parquet_defaults(rows.sparkSession), temporary_settings(rows.sparkSession, settings):
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.parquet(folder, partitionBy=list(partition_by) or None)
+        settings["spark.sql.adaptive.coalescePartitions.parallelismFirst"] = bool(stored.partition_by)
+    return rows, temporary_settings(rows.sparkSession, settings)
+
+
+def read_files(
+    spark: SparkSession, definition: Definition, data_path: str, folders: Iterable[str], where: Column | None = None
+) -> DataFrame:
+    """Read some folders, with ``FOLDER``, as far as their keys meet a condition. Columns that a file lacks are null."""
+    stored = as_stored(definition)
+    reader, paths = spark.read.schema(stored.schema), [f"{data_path}/{folder}" for folder in folders]
+    if paths and definition.partition_by:
+        reader = reader.option("basePath", data_path)
+    with few_listing_tasks(spark):
+        rows = reader.parquet(*paths).selectExpr("*", f"{_FOLDER_NAME} AS {FOLDER}")
+    if where is not None:
+        rows = rows.where(where)
 
+    keys = dict(zip(definition.partition_by, stored.partition_by))
+    text_keys = {name: named(key) for name, key in keys.items() if isinstance(stored.schema[key].dataType, StringType)}
+    if text_keys:
+        # Plain texts are read from their folder's name, so that a filter on them prunes folders.
+        is_hashed = reduce(or_, (key.startswith("~").eqNullSafe(True) for key in text_keys.values()))
+        rows = rows.where(~is_hashed).withColumns(text_keys).union(rows.where(is_hashed))
+    return rows.selectExpr(*quote_all(definition.schema.names), FOLDER)
 
-def read_files(spark: SparkSession, definition: Definition, table_path: str, writes: Iterable[str]) -> DataFrame:
-    """Read the rows of some writes, with ``FILE``. Columns that an older file lacks are null."""
-    spares = _text_partitions(definition)
-    schema = StructType([*definition.schema, *(StructField(spare, StringType()) for spare in spares.values())])
-    reader, folders = spark.read.schema(schema), [write_folder(table_path, write) for write in writes]
-    if folders and definition.partition_by:
-        reader = reader.option("basePath", f"{table_path}/data")
-    with few_listing_tasks(spark):
-        stored = reader.parquet(*folders).selectExpr(*quote_all(schema.names), _FILE_NAME)
-    if not spares:
-        return stored
 
-    # Two branches, so that a filter on a partition column still prunes the ordinary folders.
-    is_hashed = reduce(or_, (named(name).startswith("~").eqNullSafe(True) for name in spares))
-    real_texts = {name: F.coalesce(quote(spare), quote(name)) for name, spare in spares.items()}
-    return stored.where(~is_hashed).union(stored.where(is_hashed).withColumns(real_texts)).drop(*spares.values())
+def select_statement(definition: Definition, path: str, known_columns: int, base_path: str) -> str:
+    """SQL that reads, without this library, files which have the table's first so many columns."""
+    known, added = definition.schema.fields[:known_columns], definition.schema.fields[known_columns:]
+    columns = [f"CAST({quote(c.name)} AS {type_name(c.dataType)}) AS {quote(c.name)}" for c in known]
+    columns += [f"CAST(NULL AS {type_name(c.dataType)}) AS {quote(c.name)}" for c in added]
+    files = f"FROM parquet.{quote(path)} WITH ('basePath' = {literal(base_path)})" if known else "WHERE false"
+    return f"SELECT {', '.join(columns)} {files}"
 
 
-def list_files(spark: SparkSession, table_path: str, writes: Iterable[str]) -> DataFrame:
-    """The files of some writes as ``FILE``, ``bytes`` and ``partition``, without opening them."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    with few_listing_tasks(spark):
-        listing = reader.load([write_folder(table_path, write) for write in writes])
-    files = listing.selectExpr(_FILE_NAME, "length AS bytes")
-    return files.withColumn("partition", F.regexp_extract(FILE, "/(.*)/", 1))
+def any_of(data_path: str, folders: Sequence[str]) -> str:
+    """One wildcard path for several folders."""
+    return f"{data_path}/{{{','.join(folders)}}}"
 
 
 def files_packed_into_tasks(spark: SparkSession, task_bytes: int) -> AbstractContextManager[None]:
     """Make scans fill each task with as many whole files as fit into ``task_bytes``."""
     settings = {"maxPartitionBytes": task_bytes, "openCostInBytes": 0, "minPartitionNum": 1}
     return temporary_settings(spark, {f"spark.sql.files.{name}": value for name, value in settings.items()})
-
-
-def _text_partitions(definition: Definition) -> dict[str, str]:
-    """The partition columns that hold text, each with the name of its spare column."""
-    is_text = {column.name: isinstance(column.dataType, StringType) for column in definition.schema}
-    return {name: f"{name}__text" for name in definition.partition_by if is_text[name]}

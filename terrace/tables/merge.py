@@ -1,8 +1,8 @@
-"""Merge a batch into a stored table, rewriting only the files that hold its keys.
+"""Merge a batch into a table, rewriting only the partition folders that hold its keys.
 
-A merge first reads the table's key columns alone, to find those files. A batch that is measured to be
-small is then broadcast, so no stored row is shuffled. A large one is joined, with hot keys salted, to
-just those stored rows that a Bloom filter of its keys lets through.
+A merge first reads the table's key columns alone, to find those folders, and then joins their rows to
+the batch once. A batch that is measured to be small is broadcast; with a large one, hot keys are salted.
+So a table that is merged into should be partitioned by something that a batch's rows share, such as days.
 """
 
 from __future__ import annotations
@@ -19,19 +19,10 @@ from terrace.functions.sqltext import quote, quote_all
 from terrace.operators.changes import ambiguous_keys
 from terrace.operators.columns import columns_except, conform, require_columns, require_keys
 from terrace.operators.dedup import keep_latest
-from terrace.operators.joins import (
-    BatchSize,
-    KeyProfile,
-    certain_misses,
-    join_on,
-    lookup,
-    measure_batch,
-    possible_matches,
-)
+from terrace.operators.joins import BatchSize, KeyProfile, join_on, lookup, measure_batch
+from terrace.tables.catalog import Target, resolve
 from terrace.tables.definition import Definition
 from terrace.tables.folders import staged
-from terrace.tables.layout import FILE
-from terrace.tables.table import Table
 from terrace.tables.versions import Notes, Progress
 
 
@@ -56,17 +47,17 @@ class _Clauses:
 
 
 def insert_missing(
-    target: Table, source: DataFrame, keys: Sequence[str], *, null_safe: bool = False, progress: Progress | None = None
+    target: Target, source: DataFrame, keys: Sequence[str], *, null_safe: bool = False, progress: Progress | None = None
 ) -> None:
     """Append all source rows whose key the target lacks, creating the target if need be.
 
     A null key matches nothing, so its rows are always added, unless ``null_safe`` is set.
     """
     require_keys(source.columns, keys, "the source")
+    target = resolve(source.sparkSession, target)
     if target.has_reached(progress):
         return
-    if target.exists():
-        definition = target.current().definition
+    if definition := target.definition():
         require_columns(definition.schema.names, keys, "the target")
         source = _in_stored_types(source, definition)
         taken = target.read_matching(source, keys).select(*quote_all(keys)).distinct()
@@ -75,7 +66,7 @@ def insert_missing(
 
 
 def upsert(
-    target: Table,
+    target: Target,
     source: DataFrame,
     keys: Sequence[str],
     *,
@@ -94,8 +85,8 @@ def upsert(
         update: The columns that matched rows take; by default the source's non-key columns.
         insert: The columns that new rows get, the rest being null; by default all the source's. An
             empty list inserts no rows.
-        only_when: A SQL condition over ``source.x`` and ``target.x`` that limits which matches change.
-        delete_when: Marks source rows that remove their match and are never inserted.
+        only_when: A SQL condition over ``source.x`` and ``target.x`` that limits which matches are updated.
+        delete_when: Marks source rows that always remove their match and are never inserted.
         null_safe: Whether a null key matches a null key. Otherwise it matches nothing.
         is_stored: Whether the source is read straight from files that do not change. Any other
             source is staged first, so that every step of the merge sees the same rows.
@@ -109,8 +100,8 @@ def upsert(
     require_keys(source.columns, keys, "the source")
     update = columns_except(source.columns, keys) if update is None else update
     insert = source.columns if insert is None else insert
-    base = target.latest()
-    definition = base.definition or Definition(source.schema)
+    target = resolve(source.sparkSession, target)
+    definition = target.definition() or Definition(source.schema)
     require_columns(source.columns, [*update, *insert], "the source")
     require_columns(definition.schema.names, [*keys, *update, *insert], "the target")
     if target.has_reached(progress):
@@ -118,66 +109,62 @@ def upsert(
 
     clauses = _Clauses(keys, update, insert, only_when, F.lit(delete_when).eqNullSafe(True), null_safe)
     source = _in_stored_types(source, definition)
-    if not base.writes:
+    if not target.has_files():
         target.append(conform(_inserted(source, clauses), definition.schema), progress=progress, notes=notes)
         return
 
-    stored = target.read_with_files(base)
     with nullcontext(source) if is_stored else staged(source) as batch:
         size = measure_batch(batch, keys)
-        if size.has_repeated_keys and not ambiguous_keys(stored, batch, keys, null_safe=null_safe).isEmpty():
+        if size.has_repeated_keys and not ambiguous_keys(target.read(), batch, keys, null_safe=null_safe).isEmpty():
             raise AmbiguousMergeError(
                 f"several source rows match one row of {target.name} on {list(keys)}; deduplicate the source",
-                ambiguous_keys(stored, source, keys, null_safe=null_safe),
+                ambiguous_keys(target.read(), source, keys, null_safe=null_safe),
             )
         if size.rows or progress or notes:
-            touched = target.portion(base, _in_batch(stored.select(*quote_all(keys), FILE), batch, size, clauses))
-            merged = _merged(touched.rows.drop(FILE), batch, size, clauses)
-            target.rewrite(touched, merged, progress=progress, notes=notes)
+            touched = target.portion(lambda stored: _in_batch(stored, batch, size, clauses))
+            target.rewrite(touched, _merged(touched.rows, batch, size, clauses), progress=progress, notes=notes)
 
 
-def replace_where(target: Table, rows: DataFrame, condition: Column) -> None:
+def replace_where(target: Target, rows: DataFrame, condition: Column) -> None:
     """Replace the stored rows that meet a condition by the given rows that meet it.
 
-    Only files with such rows are touched, so a condition on partition columns swaps whole partitions.
+    Only folders with such rows are touched, so a condition on partition columns swaps whole partitions.
     """
-    base = target.current()
-    base.definition.require_room_for(rows.schema)
-    touched = target.portion(base, target.read_with_files(base).where(condition))
-    kept = touched.rows.where(~condition.eqNullSafe(True)).drop(FILE)
-    target.rewrite(touched, kept.union(conform(rows, base.definition.schema).where(condition)))
+    target = resolve(rows.sparkSession, target)
+    touched = target.portion(lambda stored: stored.where(condition))
+    target.definition().require_room_for(rows.schema)
+    kept = touched.rows.where(~condition.eqNullSafe(True))
+    target.rewrite(touched, kept.union(conform(rows, kept.schema).where(condition)))
 
 
-def _in_batch(stored_keys: DataFrame, batch: DataFrame, size: BatchSize, clauses: _Clauses) -> DataFrame:
-    """The stored keys that the batch has. Their repeats may be gone."""
+def _in_batch(stored: DataFrame, batch: DataFrame, size: BatchSize, clauses: _Clauses) -> DataFrame:
+    """The stored rows whose key the batch has."""
     wanted = batch.select(*quote_all(clauses.keys))
-    if size.fits_broadcast:
-        wanted = F.broadcast(wanted)
-    else:
-        # Both sides lose their repeats before the shuffle, so a key that is hot on either costs nothing.
-        stored_keys, wanted = possible_matches(stored_keys, wanted, clauses.keys).distinct(), wanted.distinct()
-    return join_on(stored_keys, wanted, clauses.keys, "left_semi", null_safe=clauses.null_safe)
+    return _join(stored, wanted.distinct() if size.has_repeated_keys else wanted, "left_semi", size, clauses)
 
 
 def _merged(stored: DataFrame, batch: DataFrame, size: BatchSize, clauses: _Clauses) -> DataFrame:
-    """The rows of the touched files after the merge, followed by the new rows."""
-    keys, null_safe = clauses.keys, clauses.null_safe
-    taken = _in_batch(stored.select(*quote_all(keys)), batch, size, clauses).distinct()
+    """The rows of the touched folders after the merge, followed by the new rows."""
+    keys = clauses.keys
+    stored_keys = stored.select(*quote_all(keys))
+    taken = (_in_batch(stored_keys, batch, size, clauses) if size.fits_broadcast else stored_keys).distinct()
     profile = None if size.has_repeated_keys else KeyProfile(size.rows, hot=())
-    new = _inserted(lookup(batch, taken, keys, "left_anti", null_safe=null_safe, profile=profile), clauses)
+    new = _inserted(lookup(batch, taken, keys, "left_anti", null_safe=clauses.null_safe, profile=profile), clauses)
 
     # Repeated keys are known to match nothing by now, but a hot one would still skew the join.
     unique = keep_latest(batch, keys, order=()) if size.has_repeated_keys else batch
     side = unique.select(*quote_all(keys), F.struct("*", clauses.is_delete.alias("_delete")).alias("_source"))
+    kept = _updated(_join(stored, side, "left", size, clauses), clauses)
+    # The new rows of a batch that is small enough to broadcast belong in one file.
+    return kept.unionByName(new.coalesce(1) if size.fits_broadcast else new, allowMissingColumns=True)
+
+
+def _join(stored: DataFrame, side: DataFrame, how: str, size: BatchSize, clauses: _Clauses) -> DataFrame:
+    """Join stored rows to a side with one row per key of the batch."""
     if size.fits_broadcast:
-        kept = _updated(join_on(stored, F.broadcast(side), keys, "left", null_safe=null_safe), clauses)
-        # The new rows of so small a batch belong in one file.
-        new = new.coalesce(1)
-    else:
-        # Without the hint, Spark might still broadcast a batch that compresses well.
-        joined = lookup(possible_matches(stored, batch, keys), side.hint("merge"), keys, "left", null_safe=null_safe)
-        kept = certain_misses(stored, batch, keys).union(_updated(joined, clauses))
-    return kept.unionByName(new, allowMissingColumns=True)
+        return join_on(stored, F.broadcast(side), clauses.keys, how, null_safe=clauses.null_safe)
+    # Without the hint, Spark might still broadcast a batch that compresses well.
+    return lookup(stored, side.hint("merge"), clauses.keys, how, null_safe=clauses.null_safe)
 
 
 def _updated(joined: DataFrame, clauses: _Clauses) -> DataFrame:
@@ -192,7 +179,7 @@ def _updated(joined: DataFrame, clauses: _Clauses) -> DataFrame:
     return (
         joined.selectExpr(f"struct({', '.join(quote_all(names))}) AS target", "_source AS source")
         .withColumn("applies", F.expr(f"source IS NOT NULL AND ({clauses.only_when}) IS TRUE"))
-        .where("NOT (applies AND source._delete)")
+        .where("source._delete IS NOT TRUE")
         .selectExpr(*map(value, names))
     )
 

@@ -9,6 +9,7 @@ from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terrace.tables.catalog import CatalogSchema
 from terrace.tables.folders import Folder
 from terrace.tables.stream_table import StreamTable
 from terrace.tables.table import Table
@@ -29,28 +30,27 @@ class Store:
         return self._tables[path]
 
     def stream_table(self, name: str) -> StreamTable:
-        return StreamTable(self.spark, self._path(name))
+        return StreamTable(self.table(name))
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table of either kind."""
-        streamed = self.stream_table(name)
-        return streamed.read() if streamed.exists() else self.table(name).read()
+        """The current rows of a table."""
+        return self.table(name).read()
 
     def names(self, pattern: str = "*") -> list[str]:
         """The tables whose name fits a pattern, in which ``*`` is any text and ``|`` separates options."""
         options = pattern.lower().split("|")
-        return [
-            name
-            for name in Folder(self.spark, self.root).names()
-            if _is_table_name(name)
-            and any(fnmatchcase(name, option) for option in options)
-            and (self.table(name).exists() or self.stream_table(name).exists())
-        ]
+        fitting = (name for name in Folder(self.spark, self.root).names() if any(fnmatchcase(name, o) for o in options))
+        return [name for name in fitting if _is_table_name(name) and self.table(name).exists()]
 
     def drop(self, name: str) -> None:
         """Drop a table. A missing one is no error."""
         self.table(name).drop()
-        self.stream_table(name).drop()
+
+    def publish(self, schema: str, pattern: str = "*") -> None:
+        """Show the tables that fit a pattern under their names in a catalog schema, from now on and without a copy."""
+        CatalogSchema(self.spark, schema)
+        for name in self.names(pattern):
+            self.table(name).publish_as(f"{schema}.{name}")
 
     def sql(self, query: str, args: Mapping[str, object] | None = None) -> DataFrame:
         """Run a SQL query in which the stored tables go by their names. ``args`` fill ``:name`` markers.

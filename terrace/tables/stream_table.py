@@ -2,49 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from terrace.operators.columns import conform
 from terrace.tables.definition import Definition
-from terrace.tables.folders import Folder
 from terrace.tables.table import Table
 
+# By default a file stream silently skips files that are a week older than the newest that it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "1000000d"}
+
 
 class StreamTable:
-    """The folder of a Spark file sink, with its checkpoint and its declared schema beside it.
+    """A table whose rows lie in the folder of a Spark file sink, with its checkpoint beside it.
 
-    The sink's own log shows each batch to readers whole and exactly once.
+    The sink's own log shows each batch to readers whole and exactly once. They would not see rows
+    from any other writer, so the table refuses those.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._declared = Table(spark, f"{path}/declared")
+    def __init__(self, table: Table):
+        self.spark, self.path, self._table = table.spark, table.path, table
 
     def exists(self) -> bool:
-        return self._declared.exists()
+        return self._table.exists()
 
     def drop(self) -> None:
         """Drop the table, leaving its files. A stream that writes it again starts from the beginning."""
-        self._declared.drop()
+        self._table.drop()
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         """Create or widen the table for a stream, and return the writer that appends to it."""
-        self._declared.create(Definition(rows.schema))
-        stored = self._declared.current().definition
-        definition = stored.widened(rows.schema)
-        if definition != stored:
-            self._declared.alter(definition)
+        base = self._table.latest()
+        if base.definition and not base.is_sink:
+            raise ValueError(f"{self._table.name} is a batch table; a stream can write to it with for_each_batch")
+        definition = (base.definition or Definition(rows.schema)).widened(rows.schema)
+        if definition != base.definition:
+            state = replace(base, definition=definition, is_sink=True)
+            self._table.publish(state, "alter" if base.definition else "create")
         writer = conform(rows, definition.schema).writeStream.format("parquet")
-        return writer.options(path=self._rows_path(), checkpointLocation=self._declared.checkpoint_path("sink"))
+        return writer.options(path=self._table.sink_path(), checkpointLocation=self._table.checkpoint_path("sink"))
 
     def read(self) -> DataFrame:
-        folders = [self._rows_path()] if Folder(self.spark, self._rows_path()).has() else []
-        return self.spark.read.schema(self._declared.current().definition.schema).parquet(*folders)
+        return self._table.read()
 
     def read_stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self._declared.current().definition.schema).parquet(self._rows_path())
-
-    def _rows_path(self) -> str:
-        return f"{self.path}/rows-{self._declared.current().drops}"
+        reader = self.spark.readStream.schema(self._table.current().definition.schema)
+        return reader.options(**FILES_OF_ANY_AGE).parquet(self._table.sink_path())

@@ -1,36 +1,33 @@
 """A Parquet table that changes in whole steps.
 
-Spark writes every change to a new folder. A small numbered JSON file then says which folders
-count from now on, and how far each feed has been loaded. Readers thus see a write whole or not at
-all, a table can be rewritten from its own rows, and a retried batch is recognised. Stored files are
-never changed or removed. A table has one writer at a time.
+Spark writes every change to new folders. A small numbered JSON file then says which folders count
+from now on, and how far each feed has been loaded. Readers thus see a write whole or not at all, a
+table can be rewritten from its own rows, and a retried batch is recognised. A merge or a backfill swaps
+the folders of the partitions that it touches. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.functions.sqltext import is_among
+from terrace.functions.sqltext import identifier, is_among, quote_all
 from terrace.functions.utc import now
-from terrace.operators.columns import conform
-from terrace.operators.joins import possible_matches
+from terrace.operators.columns import columns_except, conform
 from terrace.tables import layout
 from terrace.tables.definition import AUTO_COMPACT, SIZED_WRITES, Definition
-from terrace.tables.folders import Folder
-from terrace.tables.layout import FILE
-from terrace.tables.versions import Notes, Progress, Version, VersionFolder
+from terrace.tables.folders import Folder, OwnFolder
+from terrace.tables.layout import FOLDER
+from terrace.tables.versions import Contents, Notes, Progress, Version, VersionFolder
 
 _log = logging.getLogger(__name__)
 
-# Bounds the file names that are ever collected, stored in a version or sent to the tasks.
-MAX_RETIRED_FILES = 100_000
-
-# Files are joined unasked once there are this many that would all fit into one.
+# A partition's files are joined unasked once there are this many that would all fit into one.
 _TOO_MANY_FILES = 32
 
 # After these operations a table still has every row that it had before.
@@ -43,11 +40,11 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Portion:
-    """Some files that are about to be rewritten: their ``rows``, and the ``rest`` of their version."""
+    """The ``rows`` of some ``folders`` that are about to be rewritten, and the version that they were found in."""
 
     rows: DataFrame
-    rest: Version
-    is_empty: bool
+    folders: Sequence[str]
+    base: Version | None = None
 
 
 @dataclass(frozen=True)
@@ -68,8 +65,10 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = self.path.rsplit("/", 1)[-1]
+        self.data_path = f"{self.path}/data"
         self._versions = VersionFolder(Folder(spark, f"{self.path}/versions"))
         self._last_scan: tuple[Version, DataFrame] | None = None
+        self._own_writes: dict[str, OwnFolder] = {}
 
     def latest(self) -> Version:
         """The newest version, which has no definition if the table does not exist."""
@@ -85,8 +84,14 @@ class Table:
     def version(self, number: int) -> Version:
         return self._versions.load(number)
 
+    def definition(self) -> Definition | None:
+        return self.latest().definition
+
     def exists(self) -> bool:
-        return self.latest().definition is not None
+        return self.definition() is not None
+
+    def has_files(self) -> bool:
+        return bool(self.latest().folders)
 
     def has_reached(self, progress: Progress | None) -> bool:
         """Whether a write with this progress has been applied already."""
@@ -99,45 +104,52 @@ class Table:
         """Where a stream into this table keeps its progress. Dropping the table gives it a fresh start."""
         return f"{self.path}/checkpoints/{feed}-{self.latest().drops}"
 
+    def sink_path(self) -> str:
+        """Where the rows lie if a stream's file sink writes the table."""
+        return f"{self.path}/rows-{self.latest().drops}"
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not change the result."""
-        return self.read_with_files(version or self.current()).drop(FILE)
+        version = version or self.current()
+        if version.is_sink:
+            paths = [self.sink_path()] if Folder(self.spark, self.sink_path()).has() else []
+            return self.spark.read.schema(version.definition.schema).parquet(*paths)
+        return self.read_with_folders(version).drop(FOLDER)
 
-    def read_with_files(self, version: Version) -> DataFrame:
-        """The rows with the column ``FILE``. Spark turns a filter on it into skipped files."""
+    def read_with_folders(self, version: Version) -> DataFrame:
+        """The rows with the column ``FOLDER``. Spark turns a filter on it into skipped files."""
         if self._last_scan is None or self._last_scan[0] is not version:
-            rows = layout.read_files(self.spark, version.definition, self.path, version.writes)
-            self._last_scan = version, _unless_retired(rows, version)
+            rows = layout.read_files(self.spark, version.definition, self.data_path, version.folders)
+            self._last_scan = version, rows
         return self._last_scan[1]
 
     def read_matching(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """At least the rows whose key a batch has, so that a small batch does not shuffle a large table."""
+        """At least the rows whose key a batch has: those of its partitions, if partition columns are among the keys."""
         version = self.current()
-        if version.bytes <= version.definition.file_bytes:
+        definition = version.definition
+        names = columns_except(definition.partition_by, columns_except(definition.partition_by, keys))
+        if not names:
             return self.read(version)
-        return possible_matches(self.read(version), batch, keys)
+        columns = [definition.schema[name] for name in names]
+        in_batch = conform(batch, definition.schema).select(F.xxhash64(*map(layout.folder_value, columns)))
+        in_table = f"xxhash64({', '.join(quote_all(layout.folder_field(column).name for column in columns))})"
+        is_needed = is_among(in_table, [partition for (partition,) in in_batch.distinct().collect()])
+        return layout.read_files(self.spark, definition, self.data_path, version.folders, is_needed).drop(FOLDER)
 
     def read_appended(self, after: int, until: Version) -> DataFrame | None:
         """The rows appended after a version number, or None if rows were also changed or removed."""
-        writes = []
+        folders = []
         for step in map(self.version, range(after + 1, until.number + 1)):
             if step.operation not in _KEEPS_ROWS:
                 return None
             if step.operation == "append":
-                writes.extend(step.written_after(step.number - 1).writes)
-        return layout.read_files(self.spark, until.definition, self.path, writes).drop(FILE)
-
-    def files(self, version: Version | None = None) -> DataFrame:
-        """One row per file, with its ``FILE`` name, ``bytes`` and ``partition``."""
-        version = version or self.current()
-        return _unless_retired(layout.list_files(self.spark, self.path, version.writes), version)
+                folders.extend(step.written_after(step.number - 1).folders)
+        return layout.read_files(self.spark, until.definition, self.data_path, folders).drop(FOLDER)
 
     def usage(self) -> tuple[int, int]:
         """The number of files that the table consists of, and their bytes."""
-        version = self.current()
-        if version.retired:
-            return tuple(self.files(version).select(F.count("*"), F.sum("bytes")).first())
-        return sum(count for count, _ in version.writes.values()), version.bytes
+        contents = self.current().folders.values()
+        return sum(folder.files for folder in contents), sum(folder.bytes for folder in contents)
 
     def history(self, notes_type: str = "MAP<STRING, STRING>") -> DataFrame:
         """One row per version: its number, operation, time and notes, read as ``notes_type``."""
@@ -145,19 +157,25 @@ class Table:
         return self.spark.read.schema(schema).json(self._versions.path).withColumnRenamed("number", "version")
 
     def unused_folders(self, keep_versions: int = 100) -> list[str]:
-        """The folders that none of the last versions needs, for the storage's own clean-up to remove.
+        """The writes that none of the last versions needs.
 
         Keep as many versions as the slowest reader or following table may be behind.
         """
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
         newest = self.latest().number
-        used = {write for number in range(1, newest + 1)[-keep_versions:] for write in self.version(number).writes}
-        return [
-            layout.write_folder(self.path, write)
-            for write in layout.stored_writes(self.spark, self.path)
-            if write not in used and layout.version_of(write) <= newest
-        ]
+        kept = map(self.version, range(1, newest + 1)[-keep_versions:])
+        used = {layout.write_of(folder) for version in kept for folder in version.folders}
+        writes = Folder(self.spark, self.data_path).names()
+        return [f"{self.data_path}/{w}" for w in writes if w not in used and layout.version_of(w) <= newest]
+
+    def remove_unused(self, keep_versions: int = 100) -> list[str]:
+        """Remove the ``unused_folders`` that this object wrote, and return the others for the storage's clean-up."""
+        unused = self.unused_folders(keep_versions)
+        others = [path for path in unused if path not in self._own_writes]
+        for path in set(unused).difference(others):
+            self._own_writes.pop(path).remove()
+        return others
 
     def create(self, definition: Definition) -> None:
         """Create the table empty, unless it exists."""
@@ -171,13 +189,23 @@ class Table:
         definition.require_room_for(base.definition.schema)
         if definition.partition_by != base.definition.partition_by:
             raise ValueError("partition columns can only change in an overwrite")
-        self.publish(replace(base, definition=definition), "alter")
+        added = columns_except(definition.schema.names, base.definition.schema.names)
+        self.publish(replace(base, definition=definition.in_order([*base.definition.schema.names, *added])), "alter")
 
     def drop(self) -> None:
         """Drop the table if it exists. As with an external table, its files stay."""
         base = self.latest()
         if base.definition is not None:
             self.publish(Version(base.number, drops=base.drops + 1), "drop")
+            if base.view:
+                self.spark.sql(f"DROP VIEW IF EXISTS {identifier(base.view)}")
+
+    def publish_as(self, view: str) -> None:
+        """Show the table's own files under a view's name in the catalog, which every later write switches over."""
+        state = replace(self.current(), view=view)
+        self._point_view_at(state)
+        if state != self.current():
+            self.publish(state, "alter")
 
     def append(
         self,
@@ -205,31 +233,39 @@ class Table:
         """Replace all rows and all progress. The stored definition is widened, unless one is given."""
         base = self.latest()
         definition = (definition or base.definition or Definition(rows.schema)).widened(rows.schema)
-        emptied = Version(base.number, definition=definition, drops=base.drops)
+        emptied = replace(base, definition=definition, folders={}, progress={})
         self._write(emptied, "overwrite", rows, file_bytes, progress, notes)
 
-    def portion(self, base: Version, by_file: DataFrame) -> Portion:
-        """The files of ``base`` that some rows name in ``FILE``; all its files if they are too many to list."""
-        room = MAX_RETIRED_FILES - len(base.retired)
-        files = [file for (file,) in by_file.select(FILE).distinct().take(room + 1)]
-        rows = self.read_with_files(base)
-        if len(files) > room:
-            return Portion(rows, replace(base, writes={}, retired=()), is_empty=False)
-        return Portion(rows.where(is_among(FILE, files)), base.without(files), is_empty=not files)
+    def location(self) -> str | None:
+        """The one plain Parquet folder that holds all rows, as after an overwrite; None if there is no such folder."""
+        version = self.current()
+        writes = set(map(layout.write_of, version.folders))
+        return f"{self.data_path}/{writes.pop()}" if len(writes) == 1 and version.operation != "rewrite" else None
+
+    def portion(self, find: Callable[[DataFrame], DataFrame]) -> Portion:
+        """The folders that hold any of the rows which ``find`` keeps of the stored ones."""
+        base = self.current()
+        rows = self.read_with_folders(base)
+        folders = [folder for (folder,) in find(rows).select(FOLDER).distinct().collect()]
+        if len(folders) < len(base.folders):
+            rows = layout.read_files(self.spark, base.definition, self.data_path, folders)
+        return Portion(rows.drop(FOLDER), folders, base)
 
     def rewrite(
         self, portion: Portion, rows: DataFrame, *, progress: Progress | None = None, notes: Notes | None = None
     ) -> None:
         """Swap a portion of the version that is still current for ``rows``, in one step."""
-        self._write(portion.rest, "append" if portion.is_empty else "rewrite", rows, None, progress, notes)
+        operation = "rewrite" if portion.folders else "append"
+        self._write(portion.base.without(portion.folders), operation, rows, None, progress, notes)
 
     def compact(self, file_bytes: int | None = None) -> CompactionReport:
-        """Join each partition's files of at most half of ``file_bytes`` into files of about that size.
+        """In each partition, join the folders whose files average at most half of ``file_bytes``.
 
-        Larger files are not read, and the rows of an unpartitioned table are not shuffled.
+        Other folders are not read, and the rows of an unpartitioned table are not shuffled.
         """
         base, before = self.current(), self.usage()
-        self._join_small_files(base, self.files(base), file_bytes or base.definition.file_bytes, least_files=2)
+        file_bytes = file_bytes or base.definition.file_bytes
+        self._join_small_files(base, base.folders, file_bytes, least_files=2)
         return CompactionReport(*before, *self.usage())
 
     def publish(self, state: Version, operation: str, notes: Notes | None = None) -> Version:
@@ -237,7 +273,9 @@ class Table:
         stamped = {"operation": operation, "committed_at": now().isoformat(), "notes": notes or {}}
         version = replace(state, number=state.number + 1, **stamped)
         self._versions.add(version)
-        _log.info("%s: %s published as version %d, %d bytes", self.name, operation, version.number, version.bytes)
+        _log.info("%s: %s published as version %d", self.name, operation, version.number)
+        if version.view and self.spark.catalog.tableExists(version.view):
+            self._point_view_at(version)
         return version
 
     def _write(
@@ -249,42 +287,46 @@ class Table:
         progress: Progress | None = None,
         notes: Notes | None = None,
     ) -> None:
-        write = layout.new_write(base.number + 1)
-        folder = layout.write_folder(self.path, write)
-        layout.write_files(conform(rows, base.definition.schema), base.definition, folder, file_bytes)
-        count, size = Folder(self.spark, folder).usage()
-        writes = {**base.writes, write: (count, size)} if count else base.writes
-        state = replace(base, writes=writes, progress={**base.progress, **(progress or {})})
+        if base.is_sink:
+            raise ValueError(f"only its stream can write to {self.name}; land the rows in that stream's folder")
+        definition, write = base.definition, layout.new_write(base.number + 1)
+        target = OwnFolder(self.spark, f"{self.data_path}/{write}")
+        self._own_writes[target.path] = target
+        keyed = layout.with_keys(conform(rows, definition.schema), definition.partition_columns)
+        layout.write_files(keyed, layout.as_stored(definition), target.path, file_bytes)
+        new = {
+            "/".join([write, *partition]): Contents(files, size, len(definition.schema))
+            for partition, (files, size) in target.usage_below(len(definition.partition_by)).items()
+        }
+        state = replace(base, folders={**base.folders, **new}, progress={**base.progress, **(progress or {})})
         written = self.publish(state, operation, notes)
-        if operation != "compact":
-            self._tidy_up(written)
-
-    def _tidy_up(self, written: Version) -> None:
-        """After a write, join small files as far as the table's properties ask for it."""
-        definition = written.definition
-        if definition.is_on(AUTO_COMPACT):
-            scope = written
-        elif definition.is_on(SIZED_WRITES):
-            scope = written.written_after(written.number - 1)
-        else:
-            return
-        tiny_bytes = definition.file_bytes / _TOO_MANY_FILES
-        if sum(count for count, size in scope.writes.values() if size < count * tiny_bytes) >= _TOO_MANY_FILES:
-            tiny = self.files(scope).where(F.col("bytes") < tiny_bytes)
-            self._join_small_files(written, tiny, definition.file_bytes, least_files=_TOO_MANY_FILES // 2)
-
-    def _join_small_files(self, base: Version, files: DataFrame, file_bytes: int, least_files: int) -> None:
-        small = files.where(F.col("bytes") <= file_bytes // 2)
-        crowded = small.groupBy("partition").count().where(F.col("count") >= least_files)
-        portion = self.portion(base, small.join(crowded, "partition", "left_semi"))
-        if portion.is_empty:
+        if operation != "compact" and (definition.is_on(AUTO_COMPACT) or definition.is_on(SIZED_WRITES)):
+            scope = written.folders if definition.is_on(AUTO_COMPACT) else new
+            self._join_small_files(written, scope, definition.file_bytes, _TOO_MANY_FILES)
+
+    def _join_small_files(self, base: Version, folders: Iterable[str], file_bytes: int, least_files: int) -> None:
+        """Rewrite each partition's small files, if it has ``least_files`` of which that many fit into one."""
+        small = defaultdict(dict)
+        for folder in folders:
+            contents = base.folders[folder]
+            if contents.bytes * least_files <= contents.files * file_bytes:
+                small[layout.partition_of(folder)][folder] = contents.files
+        crowded = [folder for files in small.values() if sum(files.values()) >= least_files for folder in files]
+        if not crowded:
             return
+        rows = layout.read_files(self.spark, base.definition, self.data_path, crowded)
         if base.definition.partition_by:
-            self._write(portion.rest, "compact", portion.rows, file_bytes)
+            self._write(base.without(crowded), "compact", rows, file_bytes)
         else:
             with layout.files_packed_into_tasks(self.spark, file_bytes):
-                self._write(portion.rest, "compact", portion.rows)
-
-
-def _unless_retired(by_file: DataFrame, version: Version) -> DataFrame:
-    return by_file.where(~is_among(FILE, version.retired)) if version.retired else by_file
+                self._write(base.without(crowded), "compact", rows)
+
+    def _point_view_at(self, version: Version) -> None:
+        definition, by_columns = version.definition, defaultdict(list)
+        for folder, contents in version.folders.items():
+            by_columns[contents.columns].append(folder)
+        sources = [(layout.any_of(self.data_path, names), known, self.data_path) for known, names in by_columns.items()]
+        if version.is_sink:
+            sources = [(self.sink_path(), len(definition.schema), self.sink_path())]
+        query = " UNION ALL ".join(layout.select_statement(definition, *source) for source in sources or [("", 0, "")])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {identifier(version.view)} AS {query}")

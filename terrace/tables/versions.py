@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column
-
-from terrace.functions.sqltext import is_among
 from terrace.tables import layout
 from terrace.tables.definition import Definition
 from terrace.tables.folders import Folder
@@ -25,43 +22,41 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first. This write was not published."""
 
 
+class Contents(NamedTuple):
+    """A folder's files, their bytes, and how many columns the table had when they were written."""
+
+    files: int
+    bytes: int
+    columns: int
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table. Without a definition, the table does not exist in that state.
 
-    ``writes`` gives the number of files and bytes in each folder that counts, and ``retired`` the
-    files in those folders that no longer do. ``drops`` counts how often the table was dropped.
+    ``folders`` are the folders that count, each from one write to one partition. ``drops`` counts how
+    often the table was dropped. ``is_sink`` says that a stream's file sink holds the rows instead, and
+    ``view`` is the name under which the catalog shows the table.
     """
 
     number: int = 0
     operation: str = ""
     committed_at: str = ""
     definition: Definition | None = None
-    writes: Mapping[str, tuple[int, int]] = field(default_factory=dict)
-    retired: Collection[str] = ()
+    folders: Mapping[str, Contents] = field(default_factory=dict)
     progress: Progress = field(default_factory=dict)
     notes: Notes = field(default_factory=dict)
     drops: int = 0
+    is_sink: bool = False
+    view: str | None = None
 
-    @property
-    def bytes(self) -> int:
-        """The bytes in the folders that count, those of retired files included."""
-        return sum(size for _, size in self.writes.values())
-
-    def without(self, files: Collection[str]) -> Version:
-        """Retire files, and forget the folders in which none is left."""
-        retired = {*self.retired, *files}
-        gone = Counter(map(layout.write_of, retired))
-        writes = {write: (count, size) for write, (count, size) in self.writes.items() if gone[write] < count}
-        return replace(self, writes=writes, retired=sorted(f for f in retired if layout.write_of(f) in writes))
+    def without(self, folders: Collection[str]) -> Version:
+        gone = set(folders)
+        return replace(self, folders={name: held for name, held in self.folders.items() if name not in gone})
 
     def written_after(self, number: int) -> Version:
         """The part of this state that later versions than ``number`` wrote."""
-        return replace(self, writes={w: usage for w, usage in self.writes.items() if layout.version_of(w) > number})
-
-    def holds_file(self, column: str) -> Column:
-        """True where a column of file names has a file of this state."""
-        return is_among(f"substring_index({column}, '/', 1)", self.writes) & ~is_among(column, self.retired)
+        return self.without([name for name in self.folders if layout.version_of(name) <= number])
 
 
 class VersionFolder:
@@ -88,7 +83,8 @@ class VersionFolder:
             return self._newest_seen
         stored = json.loads(self._folder.read_text(_file_name(number)))
         definition = stored.pop("definition")
-        return Version(**stored, definition=Definition.from_dict(definition) if definition else None)
+        folders = {name: Contents(*held) for name, held in stored.pop("folders").items()}
+        return Version(**stored, definition=Definition.from_dict(definition) if definition else None, folders=folders)
 
     def add(self, version: Version) -> None:
         stored = {**vars(version), "definition": version.definition.to_dict() if version.definition else None}

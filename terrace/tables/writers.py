@@ -1,4 +1,4 @@
-"""Write modes for any table, and each layer's way of using them."""
+"""Write modes for any table, and each layer's way of using them. A text names a table of the catalog."""
 
 from __future__ import annotations
 
@@ -6,14 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from terrace.functions.sqltext import literal, quote
 from terrace.operators.columns import require_keys
 from terrace.operators.dedup import keep_latest
 from terrace.schemas import TRIPS
+from terrace.tables.catalog import Target, resolve
 from terrace.tables.definition import Definition
-from terrace.tables.layout import write_folder
 from terrace.tables.merge import insert_missing, upsert
-from terrace.tables.table import Table
 
 MODES = ("append", "overwrite", "merge", "ignore", "error", "errorifexists")
 
@@ -24,7 +22,7 @@ class TableExistsError(ValueError):
 
 def write_table(
     rows: DataFrame,
-    table: Table,
+    table: Target,
     mode: str = "append",
     keys: Sequence[str] | None = None,
     *,
@@ -38,6 +36,7 @@ def write_table(
     """
     if mode not in MODES:
         raise ValueError(f"unknown write mode {mode!r}; use one of {MODES}")
+    table = resolve(rows.sparkSession, table)
     if mode == "merge":
         upsert(table, rows, keys)
     elif mode == "overwrite":
@@ -45,10 +44,10 @@ def write_table(
     elif mode == "append" or not table.exists():
         table.append(rows, file_bytes=file_bytes)
     elif mode != "ignore":
-        raise TableExistsError(f"the table at {table.path} exists")
+        raise TableExistsError(f"the table {table.name} exists")
 
 
-def write_bronze(rows: DataFrame, table: Table, mode: str = "append", keys: Sequence[str] | None = None) -> None:
+def write_bronze(rows: DataFrame, table: Target, mode: str = "append", keys: Sequence[str] | None = None) -> None:
     """Bronze keeps what arrived: nothing is deduplicated, and a merge only adds unknown keys."""
     if mode == "merge":
         insert_missing(table, rows, keys)
@@ -58,7 +57,7 @@ def write_bronze(rows: DataFrame, table: Table, mode: str = "append", keys: Sequ
 
 def write_silver(
     rows: DataFrame,
-    table: Table,
+    table: Target,
     mode: str = "append",
     keys: Sequence[str] | None = None,
     latest_by: Sequence[str] = (),
@@ -69,36 +68,30 @@ def write_silver(
     write_table(rows, table, mode, keys)
 
 
-def write_gold(rows: DataFrame, table: Table, mode: str = "overwrite", keys: Sequence[str] | None = None) -> None:
+def write_gold(rows: DataFrame, table: Target, mode: str = "overwrite", keys: Sequence[str] | None = None) -> None:
     """Gold is replaced by default. A merge replaces a group's figures; it does not add to them."""
     write_table(rows, table, mode, keys)
 
 
-def write_reporting(gold: DataFrame, table: Table, mode: str = "overwrite") -> None:
+def write_reporting(gold: DataFrame, table: Target, mode: str = "overwrite") -> None:
     """Publish zone metrics. A merge always matches on the pickup zone."""
     write_table(gold, table, mode, TRIPS.group)
 
 
-def export_table(rows: DataFrame, table: Table, partition_by: Sequence[str] = ()) -> str | None:
-    """Replace an export whole, and return the plain Parquet folder that outside readers should use.
+def export_table(rows: DataFrame, table: Target, partition_by: Sequence[str] = ()) -> str | None:
+    """Replace an export whole, and return the plain Parquet folder that holds it.
 
-    A partitioned export without rows has no folder.
+    Every export gets a new folder, so give outside readers a name in the catalog, which stays. Partition
+    columns of text keep their true values in the files. In a store, a partitioned export without rows
+    has no folder.
     """
+    table = resolve(rows.sparkSession, table)
     table.overwrite(rows, definition=Definition(rows.schema, tuple(partition_by), "Export for outside readers"))
-    return next((write_folder(table.path, write) for write in table.current().writes), None)
-
-
-def export_as_view(rows: DataFrame, table: Table, view: str) -> None:
-    """Replace an export, and switch a view in the session's catalog over to it in one step.
-
-    This gives dashboards and other readers a name that stays the same, without this library.
-    """
-    folder = export_table(rows, table)
-    table.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({literal(view)}) AS SELECT * FROM parquet.{quote(folder)}")
+    return table.location()
 
 
 def append_deduplicated(
-    rows: DataFrame, table: Table, keys: Sequence[str], latest_by: Sequence[str] = (), *, against_target: bool = False
+    rows: DataFrame, table: Target, keys: Sequence[str], latest_by: Sequence[str] = (), *, against_target: bool = False
 ) -> None:
     """Append one row per key, refusing columns that the table lacks.
 
@@ -106,8 +99,8 @@ def append_deduplicated(
     loading a batch again adds nothing.
     """
     require_keys(rows.columns, keys, "the batch")
-    known = None
-    if table.exists():
-        table.current().definition.require_room_for(rows.schema)
+    table, known = resolve(rows.sparkSession, table), None
+    if definition := table.definition():
+        definition.require_room_for(rows.schema)
         known = table.read_matching(rows, keys) if against_target else None
     table.append(keep_latest(rows, keys, latest_by, unless_in=known))

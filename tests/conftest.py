@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from terrace.jobs.common import new_schema
 from terrace.session import build_session
 from terrace.tables.folders import lineage_cutter
 from terrace.tables.store import Store
@@ -49,6 +50,12 @@ def table(store):
     return store.table("target")
 
 
+@pytest.fixture
+def schema(spark):
+    """An empty schema of the catalog."""
+    return new_schema(spark)
+
+
 @pytest.fixture
 def cut(spark):
     with lineage_cutter(spark, "test") as cut_lineage:

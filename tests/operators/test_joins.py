@@ -2,9 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from terrace.operators.changes import ambiguous_keys, describe_changes
-from terrace.operators.joins import certain_misses, join_on, lookup, measure_batch, possible_matches, profile_keys
+from terrace.operators.joins import join_on, lookup, measure_batch, profile_keys
 from terrace.session import temporary_settings
-from tests.support import NAN, assert_rows, frame, plan_of, rows_per_task, values
+from tests.support import NAN, assert_rows, frame, rows_per_task
 
 ROWS = 60_000
 
@@ -58,17 +58,11 @@ def test_no_task_gets_a_whole_hot_key(skewed, side):
     assert max(rows_per_task(lookup(skewed, side, ["key"]))) < ROWS / 4
 
 
-def test_a_table_is_split_by_a_batchs_keys_whatever_their_type_null_included(spark, side):
-    batch = frame(spark, "key BIGINT", [(4,), (4,), (None,), (2**40,)])
-    assert values(possible_matches(side, batch, ["key"]), "name") == ["null", "rare"]
-    assert values(certain_misses(side, batch, ["key"]), "name") == ["hot", "unused"]
-
-
-def test_a_large_batch_lets_all_its_keys_and_few_others_through_without_a_shuffled_join(spark):
-    narrowed = possible_matches(spark.range(3_000_000), spark.range(1_000_000, 4_000_000), ["id"])
-    [(matches, others)] = narrowed.selectExpr("count_if(id >= 1000000)", "count_if(id < 1000000)").collect()
-    assert matches == 2_000_000 and others < 1_000
-    assert "BroadcastHashJoin" in plan_of(narrowed)
+@pytest.mark.parametrize(("tasks", "hot_keys"), [(8, 0), (4_000, 1)])
+def test_a_key_with_a_thousandth_of_the_rows_is_hot_once_it_would_overfill_a_task(spark, tasks, hot_keys):
+    rows = spark.range(10_000_000).selectExpr("IF(id % 1000 = 0, -1, id) AS key")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+        assert len(profile_keys(rows, ["key"]).hot) == hot_keys
 
 
 def test_only_repeated_source_keys_that_the_target_has_are_ambiguous(spark):

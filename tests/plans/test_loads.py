@@ -1,9 +1,11 @@
+import os
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from terrace.plans.landed_files import load_json_files, stage_csv_files, update_layers_from_files
 from terrace.plans.loads import ingest_new_rows, load_with_lookback, newer_than_target
+from terrace.sources.landing import unreadable_files
 from tests.support import assert_rows, frame, hour, plan_of, trip, trips, values, versions
 
 CSV = "pickup_zip,fare_amount,trip_distance\n00501,10,2\n"
@@ -70,6 +72,26 @@ def test_rows_that_turn_up_at_the_arrival_mark_are_not_lost(spark, table):
     assert values(table.read(), "record_id") == [1, 1, 2, 3]
 
 
+def test_rows_at_the_mark_are_loaded_once_without_waiting_for_newer_ones(spark, table):
+    tied = [trip(number, received_at=hour(1)) for number in (1, 2)]
+    for source in (tied[:1], tied, tied):
+        ingest_new_rows(trips(spark, *source), table)
+    assert (values(table.read(), "record_id"), table.current().number) == ([1, 2], 2)
+
+
+def test_an_old_file_is_loaded_once_and_hidden_ones_are_reported(spark, store, landing):
+    update_layers_from_files(str(landing), store)
+    (landing / "_backlog").mkdir()
+    for name in ("old.csv", "_u.csv", ".v.csv", "_backlog/w.csv", "_SUCCESS"):
+        (landing / name).write_text(CSV)
+    os.utime(landing / "old.csv", (1, 1))
+    for _ in range(2):
+        update_layers_from_files(str(landing), store)
+    assert values(store.read("bronze"), "file_name") == ["a.CSV", "b.json", "old.csv"]
+    assert values(store.read("rejected_files").where("reason = 'hidden'"), "file_name") == [".v.csv", "_u.csv", "w.csv"]
+    assert "LocalTableScan" not in plan_of(unreadable_files(spark, str(landing)))
+
+
 def test_files_that_cannot_be_loaded_are_reported_by_name(store, landing):
     stage_csv_files(str(landing), store)
     assert_rows(store.read("staging").select("file_name", "fare_amount"), [("a.CSV", "10")])

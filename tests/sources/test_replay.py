@@ -1,8 +1,8 @@
 from pyspark.sql import functions as F
 
 from terrace.functions.utc import utc_date
-from terrace.sources.landing import empty_files, read_landing
-from terrace.sources.replay import land_in_turns, restore_files, split_by_time, task_per_day
+from terrace.sources.landing import read_landing, unreadable_files
+from terrace.sources.replay import land_in_turns, restore_files, split_by_time, task_per_day, with_archived_names
 from tests.support import assert_rows, frame, hour, trip, trips, values
 
 
@@ -34,4 +34,13 @@ def test_restored_files_read_back_the_same_and_stay_inside_their_folder(spark, t
     landing = str(tmp_path / "landing area")
     restore_files(frame(spark, "file_id BIGINT, file_name STRING, content STRING", archive), landing)
     assert_rows(read_landing(spark, landing), [("1_a.csv", "é\r\n"), ("2_a.csv", "b"), ("3_..-_x-y.JSON", "[]")])
-    assert values(empty_files(spark, landing), "file_name") == ["4_none.csv"]
+    assert values(unreadable_files(spark, landing), "file_name") == ["4_none.csv"]
+
+
+def test_rejected_files_are_reported_under_their_real_names(spark, tmp_path):
+    names = ["März trips (1).csv", "long" * 100 + ".json"]
+    files = [(*file, "") for file in enumerate(names)]
+    archive = frame(spark, "file_id BIGINT, file_name STRING, content STRING", files)
+    restore_files(archive, str(tmp_path))
+    report = with_archived_names(unreadable_files(spark, str(tmp_path)), archive)
+    assert_rows(report, [(*file, "empty") for file in enumerate(names)])

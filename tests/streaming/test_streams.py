@@ -1,3 +1,4 @@
+import os
 from datetime import timedelta
 
 import pyarrow as pa
@@ -5,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from terrace.functions.utc import WATERMARK_SHIFT
 from terrace.schemas import TRIP_KEY
 from terrace.sources.replay import land_rows
 from terrace.streaming.corrections import apply_corrections, as_versions, stream_corrected_gold
@@ -14,8 +16,9 @@ from terrace.streaming.ingest import ingest_any_layout, ingest_json_lines, inges
 from terrace.streaming.layers import stream_layers
 from terrace.streaming.quality import daily_failure_rates
 from terrace.streaming.runner import append_stream, file_stream
+from terrace.tables.ddl import execute_ddl
 from tests import brute_force
-from tests.support import NAN, assert_rows, failing, frame, hour, trip, trips, values
+from tests.support import NAN, assert_rows, failing, frame, hour, trip, trips, utc, values
 
 
 def state_of(spark, tmp_path):
@@ -136,4 +139,36 @@ def test_open_hours_are_revised_closed_ones_leave_the_state_and_a_wrong_clock_cl
     expected = [(hour(0), 2, 20.0), (hour(100), 1, 10.0), (hour(101), 1, 10.0)]
     assert_rows(store.read("hourly").drop("pickup_zip"), expected)
     assert values(store.read("aside"), "received_at") == [hour(1), hour(25)]
-    assert values(state_of(spark, tmp_path).select("key.window.*"), "start") == [hour(100), hour(101)]
+    open_hours = values(state_of(spark, tmp_path).select("key.window.*"), "start")
+    assert [start - WATERMARK_SHIFT for start in open_hours] == [hour(100), hour(101)]
+
+
+def test_a_back_dated_file_is_loaded_exactly_once(store, land, tmp_path):
+    bronze = store.stream_table("bronze")
+    ingest_stream(land(trip(1)), bronze)
+    seen = set((tmp_path / "trips").iterdir())
+    stream = land(trip(2))
+    for file in set((tmp_path / "trips").iterdir()) - seen:
+        os.utime(file, (1, 1))
+    for _ in range(2):
+        ingest_stream(stream, bronze)
+    assert values(bronze.read(), "record_id") == [1, 2]
+
+
+def test_rows_from_before_1970_pass_the_watermarks(store, land):
+    times = [utc("1969-07-20 20:00"), utc("1970-01-01")]
+    stream = land(*(trip(number, pickup_datetime=at, received_at=at) for number, at in enumerate(times)))
+    append_stream(first_within(stream, TRIP_KEY, timedelta(hours=1)), store.stream_table("trips"))
+    stream_hourly_metrics(stream, store.table("hourly"), store.stream_table("aside"))
+    assert values(store.read("trips"), "received_at") == values(store.read("hourly"), "hour_start") == times
+
+
+def test_streamed_and_batch_tables_refuse_each_others_writers_and_ddl_drops_both(spark, store, land):
+    ingest_stream(land(trip(1)), store.stream_table("streamed"))
+    store.table("batch").append(trips(spark, trip(1)))
+    with pytest.raises(ValueError, match="only its stream"):
+        store.table("streamed").append(trips(spark, trip(2)))
+    with pytest.raises(ValueError, match="is a batch table"):
+        ingest_stream(land(trip(2)), store.stream_table("batch"))
+    execute_ddl(store, "DROP TABLE IF EXISTS streamed", "DROP TABLE batch")
+    assert store.names() == []

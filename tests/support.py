@@ -65,8 +65,14 @@ def write_in_files(table, schema, *files):
     table.append(reduce(DataFrame.union, parts).repartitionById(len(files), "_task").drop("_task"))
 
 
+def write_in_folders(table, schema, *folders):
+    """Append each list of rows to a table in a write of its own."""
+    for rows in folders:
+        write_in_files(table, schema, rows)
+
+
 def file_names(table):
-    return {name for name, *_ in table.files().collect()}
+    return set(table.read().inputFiles())
 
 
 def versions(store):

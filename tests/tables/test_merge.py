@@ -2,10 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from terrace.operators import joins
-from terrace.tables import table as table_module
-from terrace.tables.definition import FILE_BYTES, Definition
+from terrace.tables.definition import Definition
 from terrace.tables.merge import AmbiguousMergeError, insert_missing, replace_where, upsert
-from tests.support import assert_rows, file_names, frame, values, write_in_files
+from tests.support import assert_rows, file_names, frame, hour, values, write_in_folders
 
 SCHEMA = "id STRING, fare DOUBLE, zip STRING"
 
@@ -18,8 +17,8 @@ def either_join(request, monkeypatch):
 
 
 @pytest.mark.usefixtures("either_join")
-def test_an_upsert_replaces_every_match_inserts_the_rest_and_spares_other_files(spark, table):
-    write_in_files(table, SCHEMA, [("a", 1.0, "x"), ("a", 2.0, "x"), ("A", 3.0, "x")], [(None, 4.0, "x")])
+def test_an_upsert_replaces_every_match_inserts_the_rest_and_spares_other_folders(spark, table):
+    write_in_folders(table, SCHEMA, [("a", 1.0, "x"), ("a", 2.0, "x"), ("A", 3.0, "x")], [(None, 4.0, "x")])
     before = file_names(table)
     unmatched = [(None, 6.0, "y"), (None, 7.0, "y"), ("new", 8.0, "y"), ("new", 8.0, "y")]
     upsert(table, frame(spark, SCHEMA, [("a", None, "y"), *unmatched]), ["id"])
@@ -57,9 +56,9 @@ def test_a_narrower_source_and_awkward_column_names_are_accepted(spark, table):
 
 
 @pytest.mark.usefixtures("either_join")
-def test_a_condition_limits_the_updates_and_marked_rows_delete(spark, table):
+def test_a_condition_limits_the_updates_and_marked_rows_delete_regardless(spark, table):
     table.append(frame(spark, SCHEMA, [(key, 5.0, "x") for key in "abc"]))
-    source = frame(spark, SCHEMA, [("a", 4.0, "y"), ("b", 6.0, "y"), ("c", 6.0, None), ("d", 6.0, None)])
+    source = frame(spark, SCHEMA, [("a", 4.0, "y"), ("b", 6.0, "y"), ("c", 4.0, None), ("d", 6.0, None)])
     upsert(table, source, ["id"], only_when="source.fare > target.fare", delete_when=F.isnull("zip"))
     assert_rows(table.read(), [("a", 5.0, "x"), ("b", 6.0, "y")])
 
@@ -116,19 +115,24 @@ def test_a_row_moves_between_partitions_and_the_others_are_not_rewritten(spark,
     assert len(before & file_names(table)) == 2
 
 
-def test_a_merge_that_touches_too_many_files_to_list_rewrites_them_all(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_RETIRED_FILES", 1)
-    write_in_files(table, SCHEMA, *([(key, 1.0, "x")] for key in "abc"))
-    upsert(table, frame(spark, SCHEMA, [("a", 2.0, "x"), ("b", 3.0, "x")]), ["id"])
-    assert values(table.read(), "fare") == [1.0, 2.0, 3.0]
-    assert not table.current().retired
-
-
-@pytest.mark.parametrize("file_bytes", ["1", "1000000"], ids=["large table", "small table"])
-def test_inserting_missing_keys_leaves_stored_rows_and_source_repeats_alone(spark, table, file_bytes):
+@pytest.mark.usefixtures("either_join")
+def test_each_of_many_one_day_batches_rewrites_that_day_alone(spark, table):
+    schema = "id INT, at TIMESTAMP, load INT"
+    rows = frame(spark, schema, [(number, hour(12 * number), 0) for number in range(10)])
+    table.overwrite(rows, definition=Definition(rows.schema, ("at",)))
+    for number in (0, 2, 4):
+        before = file_names(table)
+        upsert(table, frame(spark, schema, [(number, hour(12 * number), 1)]), ["id"])
+        [replaced] = before - file_names(table)
+        assert f"/at_day=2025-01-{10 + number // 2}/" in replaced
+    assert_rows(table.read(), [(number, hour(12 * number), int(number in (0, 2, 4))) for number in range(10)])
+
+
+@pytest.mark.parametrize("partition_by", [(), ("id",)], ids=["whole table", "matching partitions"])
+def test_inserting_missing_keys_leaves_stored_rows_and_source_repeats_alone(spark, table, partition_by):
     stored = [("a", 1.0, "x"), ("a", 1.0, "x"), ("", 1.0, "x"), (None, 1.0, "x")]
     rows = frame(spark, SCHEMA, stored)
-    table.overwrite(rows, definition=Definition(rows.schema, properties={FILE_BYTES: file_bytes}))
+    table.overwrite(rows, definition=Definition(rows.schema, partition_by))
     before = file_names(table)
     insert_missing(table, frame(spark, SCHEMA, [(key, 2.0, "y") for key in ("a", "", None, "A", "A")]), ["id"])
     assert_rows(table.read(), [*stored, (None, 2.0, "y"), ("A", 2.0, "y"), ("A", 2.0, "y")])
@@ -136,6 +140,6 @@ def test_inserting_missing_keys_leaves_stored_rows_and_source_repeats_alone(spar
 
 
 def test_replacing_by_a_condition_removes_stale_rows_and_ignores_new_ones_outside_it(spark, table):
-    write_in_files(table, SCHEMA, [("a", 1.0, "x"), ("b", 1.0, None)], [("c", 1.0, "y")])
+    write_in_folders(table, SCHEMA, [("a", 1.0, "x"), ("b", 1.0, None)], [("c", 1.0, "y")])
     replace_where(table, frame(spark, SCHEMA, [("d", 2.0, "x"), ("e", 2.0, "y")]), F.col("zip") == "x")
     assert values(table.read(), "id") == ["b", "c", "d"]

@@ -3,11 +3,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from terrace.plans.full_refresh import refresh_layers
+from terrace.plans.incremental_run import update_layers
 from terrace.plans.layers import layer_ddl, layer_definitions
 from terrace.tables.ddl import create_statement, execute_ddl
 from terrace.tables.definition import Definition
 from terrace.tables.folders import scratch_folder
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, trip, trips
 
 
 def test_the_layers_ddl_creates_the_declared_tables_and_can_be_run_again(spark, store):
@@ -18,7 +20,7 @@ def test_the_layers_ddl_creates_the_declared_tables_and_can_be_run_again(spark,
     for name, version in created.items():
         assert version.definition == layer_definitions()[name]
         assert version == store.table(name).current()
-    assert [database.name for database in spark.catalog.listDatabases()] == ["default"]
+    assert not spark.catalog.listDatabases("terrace_ddl_*") and spark.catalog.currentDatabase() == "default"
 
 
 def test_a_definition_survives_as_ddl(spark, store):
@@ -38,7 +40,15 @@ def test_ddl_alters_and_drops_a_loaded_table(spark, store):
     assert store.names() == []
 
 
-@pytest.mark.parametrize("statement", ["ALTER TABLE a RENAME TO b", "CREATE TABLE b USING parquet AS SELECT 1 AS id"])
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "ALTER TABLE a RENAME TO b",
+        "CREATE TABLE b USING parquet AS SELECT 1 AS id",
+        "TRUNCATE TABLE a",
+        "ALTER TABLE a SET LOCATION 'elsewhere'",
+    ],
+)
 def test_ddl_that_would_move_or_write_rows_is_refused(spark, store, statement):
     store.table("a").create(Definition(spark.range(1).schema))
     with pytest.raises(ValueError, match="write"):
@@ -54,6 +64,14 @@ def test_tables_are_listed_by_pattern_and_dropping_a_missing_one_is_no_error(spa
     assert (store.names("GOLD*"), store.names("*24|s*")) == (["gold_2024"], ["gold_2024", "silver"])
 
 
+def test_published_layers_stay_current_in_the_catalog(spark, store, schema):
+    refresh_layers(trips(spark, trip(1)), store)
+    store.publish(schema.name)
+    update_layers(trips(spark, trip(1), trip(2)), store)
+    assert schema.names() == ["bronze", "gold", "reporting", "silver"]
+    assert_rows(spark.sql(f"SELECT total_trips FROM {schema.name}.reporting"), [(2,)])
+
+
 def test_a_table_name_cannot_leave_the_store(store):
     with pytest.raises(ValueError, match="table name"):
         store.table("../other")

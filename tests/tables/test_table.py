@@ -5,6 +5,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from terrace.tables.definition import AUTO_COMPACT, SIZED_WRITES, Definition, SchemaConflictError
+from terrace.tables.merge import upsert
 from terrace.tables.table import MissingTableError, Table
 from terrace.tables.versions import ConcurrentWriteError
 from tests.support import NAN, assert_rows, failing, file_names, frame, plan_of, values, write_in_files
@@ -62,8 +63,7 @@ def test_a_batch_whose_progress_was_reached_is_not_appended_again(spark, table):
 
 def test_of_two_writers_that_started_from_one_version_the_second_fails(spark, table):
     table.append(frame(spark, SCHEMA, [(1, "a")]))
-    base = table.current()
-    everything = table.portion(base, table.read_with_files(base))
+    everything = table.portion(lambda rows: rows)
     Table(spark, table.path).append(frame(spark, SCHEMA, [(2, "b")]))
     with pytest.raises(ConcurrentWriteError):
         table.rewrite(everything, frame(spark, SCHEMA, [(3, "c")]))
@@ -98,6 +98,43 @@ def test_only_folders_that_no_kept_version_needs_are_unused(spark, table):
     assert values(table.history(), "operation") == ["overwrite"] * 3
 
 
+def test_a_table_removes_its_own_unused_folders_and_only_names_those_of_earlier_runs(spark, table):
+    Table(spark, table.path).overwrite(frame(spark, "id INT", [(0,)]))
+    for number in (1, 2, 3):
+        table.overwrite(frame(spark, "id INT", [(number,)]))
+    [foreign] = table.remove_unused(keep_versions=2)
+    assert table.unused_folders(keep_versions=2) == [foreign]
+    assert [values(rows, "id") for rows in (spark.read.parquet(foreign), table.read(table.version(3)))] == [[0], [2]]
+
+
+def test_only_a_batchs_partitions_are_read_for_its_keys(spark, table):
+    rows = frame(spark, SCHEMA, [(1, "a"), (2, "b"), (3, ""), (4, None)])
+    table.overwrite(rows, definition=Definition(rows.schema, ("name",)))
+    batch = frame(spark, "name STRING", [("a",), ("",), (None,)])
+    assert values(table.read_matching(batch, ["name"]), "id") == [1, 3, 4]
+
+
+def test_a_published_view_follows_every_write_and_reads_the_tables_own_files(spark, table):
+    def assert_view_is_current():
+        seen = spark.newSession().read.table("published")
+        assert seen.dtypes == table.read().dtypes and set(seen.inputFiles()) == file_names(table)
+        assert_rows(seen, table.read())
+
+    rows = frame(spark, "id BIGINT, name STRING, fee DOUBLE", [(1, "00501", 0.5), (None, "", 1.5)])
+    table.create(Definition(rows.schema, ("id", "name")))
+    table.publish_as("default.published")
+    assert_view_is_current()
+    table.append(rows)
+    table.append(frame(spark, "name STRING, tip DOUBLE", [("b", 2.0)]))
+    assert_view_is_current()
+    upsert(table, frame(spark, "name STRING, tip DOUBLE", [("", 3.0)]), ["name"])
+    assert_view_is_current()
+    table.overwrite(rows.where("id = 1"))
+    assert_view_is_current()
+    table.drop()
+    assert not spark.catalog.tableExists("published")
+
+
 def test_compaction_joins_small_files_and_keeps_every_row(table):
     files = [[(1, NAN), (1, NAN)], [(None, None)], [(2, 0.5)]]
     write_in_files(table, "id INT, fare DOUBLE", *files)
@@ -121,7 +158,7 @@ def test_compaction_works_within_each_partition(spark, table):
     table.create(Definition(frame(spark, SCHEMA, []).schema, ("name",)))
     for rows in ([(1, "a"), (2, "b")], [(3, "a")]):
         table.append(frame(spark, SCHEMA, rows))
-    alone = {name for name in file_names(table) if "name=b" in name}
+    alone = {name for name in file_names(table) if "name_key=b" in name}
     assert table.compact().files_after == 2 and alone < file_names(table)
     assert_rows(table.read(), [(1, "a"), (2, "b"), (3, "a")])
 

@@ -2,11 +2,10 @@ from pathlib import Path
 
 import pytest
 
-from terrace.tables.definition import FILE_BYTES, Definition, SchemaConflictError
+from terrace.tables.definition import Definition, SchemaConflictError
 from terrace.tables.writers import (
     TableExistsError,
     append_deduplicated,
-    export_as_view,
     export_table,
     write_bronze,
     write_gold,
@@ -69,10 +68,10 @@ def test_a_deduplicated_append_looks_only_at_its_batch_and_refuses_new_columns(s
     assert_rows(table.read(), [(None, 2), (None, 2)])
 
 
-@pytest.mark.parametrize("file_bytes", ["1", "1000000"], ids=["large table", "small table"])
-def test_an_append_against_the_target_skips_its_keys_null_included(spark, table, file_bytes):
+@pytest.mark.parametrize("partition_by", [(), ("pickup_zip",)], ids=["whole table", "matching partitions"])
+def test_an_append_against_the_target_skips_its_keys_null_included(spark, table, partition_by):
     stored = frame(spark, SCHEMA, [*OLD, (None, 1)])
-    table.overwrite(stored, definition=Definition(stored.schema, properties={FILE_BYTES: file_bytes}))
+    table.overwrite(stored, definition=Definition(stored.schema, partition_by))
     append_deduplicated(frame(spark, SCHEMA, [*NEW, (None, 2)]), table, ["pickup_zip"], against_target=True)
     assert values(table.read(), "trips") == [1, 100, 150, 200]
 
@@ -80,8 +79,8 @@ def test_an_append_against_the_target_skips_its_keys_null_included(spark, table,
 def test_an_export_is_plain_parquet_without_the_partitions_of_the_last_one(spark, table):
     export_table(frame(spark, SCHEMA, OLD), table, ["pickup_zip"])
     folder = export_table(frame(spark, SCHEMA, NEW), table, ["pickup_zip"])
-    assert sorted(entry.name for entry in Path(folder).iterdir()) == ["pickup_zip=10001", "pickup_zip=10003"]
-    assert_rows(spark.read.schema(SCHEMA).parquet(folder).select("pickup_zip", "trips"), NEW)
+    assert sorted(entry.name for entry in Path(folder).iterdir()) == ["pickup_zip_key=10001", "pickup_zip_key=10003"]
+    assert_rows(spark.read.parquet(folder).select("pickup_zip", "trips"), NEW)
 
 
 @pytest.mark.parametrize("partition_by", [["month"], ["pickup_zip", "trips"]])
@@ -90,8 +89,11 @@ def test_unknown_partition_columns_or_all_of_them_are_refused(spark, table, part
         export_table(frame(spark, SCHEMA, OLD), table, partition_by)
 
 
-def test_a_view_in_the_catalog_always_shows_the_latest_export(spark, table):
-    for rows in (frame(spark, SCHEMA, OLD), frame(spark, SCHEMA, []), frame(spark, "other INT", [(1,)])):
-        export_as_view(rows, table, "default.zone_metrics")
-        assert_rows(spark.newSession().table("zone_metrics"), rows)
-    spark.sql("DROP VIEW zone_metrics")
+def test_plain_readers_get_the_true_zips_of_the_latest_export_under_one_name(spark, schema):
+    zips, name = ["", None, "００４４１", "N/A", "n/a", "00501", " 501"], f"{schema.name}.export"
+    expected = list(zip(zips, range(len(zips))))
+    export_table(frame(spark, SCHEMA, OLD), name, ["pickup_zip"])
+    folder = export_table(frame(spark, SCHEMA, expected), name, ["pickup_zip"])
+    for export in (spark.newSession().read.table(name), spark.read.parquet(folder)):
+        assert_rows(export.select("pickup_zip", "trips"), expected)
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == len(zips) and schema.names() == ["export"]
