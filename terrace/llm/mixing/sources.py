@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrace.llm.common.arrays import running_total
 from terrace.llm.common.cluster import broadcast_if_few, ship_code, stored_result, stored_steps
 from terrace.llm.common.documents import whole_text
 from terrace.llm.common.words import word_count
@@ -21,17 +22,23 @@ from terrace.llm.mixing.knapsack import fit_budget
 # The documents of one source and length are ranked in this many slices, so that a hot length is split.
 _SLICES = 256
 
+_LENGTH = ["source_key", "size"]
+_SLICE = [*_LENGTH, "slice"]
+
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give each ``source``, in order of code points and null last, the next ``weight`` of a repeating cycle."""
     order = F.asc_nulls_last("source")
-    in_ranges = docs.select(F.col("source").cast("string")).distinct().repartitionByRange(order)
-    sources = stored_result(in_ranges.withColumn("range", F.spark_partition_id()), "sources")
-    sizes = sources.groupBy("range").agg(F.count("*").alias("sources"))
-    ranges = sizes.select("range", (F.sum("sources").over(Window.orderBy("range")) - F.col("sources")).alias("before"))
-    place = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
-    weight = F.get(F.lit(list(map(float, cycle))), (place % len(cycle)).cast("int"))
-    return sources.join(ranges, "range").select("source", weight.alias("weight"))
+    distinct = docs.select(F.col("source").cast("string")).distinct()
+    # Spark numbers the rows of each partition in the lower 33 bits of these ids.
+    places = {"range": F.spark_partition_id(), "place_in_range": F.monotonically_increasing_id() % 2**33}
+    in_order = distinct.repartitionByRange(order).sortWithinPartitions(order)
+    sources = stored_result(in_order.withColumns(places), "sources")
+    sizes = dict(sources.groupBy("range").count().collect())
+    before = F.lit(running_total(np.array([sizes.get(number, 0) for number in range(max(sizes, default=0))], int)))
+    place = F.get(before, "range") + F.col("place_in_range")
+    weight = F.get(F.lit(np.array(cycle, float)), (place % len(cycle)).cast("int"))
+    return sources.select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -41,12 +48,13 @@ def plan_mix(
     max_epochs: int = 3,
     seed: int = 0,
     count_tokens: Callable[[Column], Column] = word_count,
+    carried: Sequence[str] = ("doc_id", "source"),
 ) -> DataFrame:
     """Decide how often the mix takes each row of ``docs``, given a ``weight`` for each ``source``.
 
     The sources share ``share`` times all tokens by weight. No target exceeds ``max_epochs`` times its
-    source's size; the excess goes to the others by weight. The result has the whole input ``row``, its
-    ``size``, its ``source_size`` and ``target``, its number of ``copies`` and the tokens ``taken``.
+    source's size; the excess goes to the others by weight. The result has the ``carried`` columns as
+    ``row``, its ``size``, its ``source_size`` and ``target``, its ``copies`` and the tokens ``taken``.
 
     Null is a source like any other. A source without a positive weight gets nothing, and repeated weights
     add up. A text that is null or has no tokens is never taken. Every row is a document of its own, even
@@ -57,43 +65,50 @@ def plan_mix(
     ship_code(docs.sparkSession)
     draw = F.xxhash64(F.lit(seed), "doc_id", F.col("text").cast("string"))
     sized = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*carried).alias("row"),
         _source_key(),
         count_tokens(whole_text()).cast("long").alias("size"),
         draw.alias("draw"),
         F.pmod(draw, F.lit(_SLICES)).alias("slice"),
     )
-    cell = ["source_key", "size", "slice"]
+    slices = stored_result(_count_slices(sized), "mix-slices")
+    lengths = slices.where("earlier = 0").select(*_LENGTH, "of_length")
     with stored_steps(docs.sparkSession, "mix") as cut:
-        slices = cut(sized.groupBy(*cell).agg(F.count("*").alias("docs")))
-        lengths = slices.groupBy("source_key", "size").agg(F.sum("docs").alias("of_length"))
         sources = _set_targets(cut(_weigh(lengths, weights)), share, max_epochs)
-        takes = _fit_sources(lengths.join(broadcast_if_few(sources), "source_key"), max_epochs, seed)
-        earlier = F.sum("docs").over(Window.partitionBy("source_key", "size").orderBy("slice")) - F.col("docs")
-        quotas = stored_result(slices.join(takes, ["source_key", "size"]).withColumn("earlier", earlier), "mix-quotas")
+        fitted = _fit_sources(lengths.join(broadcast_if_few(sources), "source_key"), max_epochs, seed)
+        takes = stored_result(fitted.drop("of_length"), "mix-takes")
 
-    place = F.col("earlier") + F.row_number().over(Window.partitionBy(*cell).orderBy("draw"))
+    quotas = slices.join(broadcast_if_few(takes), _LENGTH)
+    place = F.col("earlier") + F.row_number().over(Window.partitionBy(*_SLICE).orderBy("draw"))
     copies = F.expr("takes div of_length") + (place <= F.col("takes") % F.col("of_length")).cast("long")
-    planned = sized.join(quotas, cell).select("row", "size", "source_size", "target", copies.alias("copies"))
+    planned = sized.join(quotas, _SLICE).select("row", "size", "source_size", "target", copies.alias("copies"))
     return planned.withColumn("taken", F.col("copies") * F.col("size"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, **settings: object) -> DataFrame:
     """The mix itself: each row, with all its columns, as many times as ``plan_mix`` takes it."""
-    planned = plan_mix(docs, weights, **settings)
+    planned = plan_mix(docs, weights, carried=["*"], **settings)
     return planned.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
+def _count_slices(sized: DataFrame) -> DataFrame:
+    """For each slice, the documents ``of_length`` in its source, and those of them in ``earlier`` slices."""
+    counts, of_length = sized.groupBy(*_SLICE).agg(F.count("*").alias("docs")), Window.partitionBy(*_LENGTH)
+    earlier = F.sum("docs").over(of_length.orderBy("slice")) - F.col("docs")
+    return counts.select(*_SLICE, F.sum("docs").over(of_length).alias("of_length"), earlier.alias("earlier"))
+
+
 def _source_key() -> Column:
     """A key of fixed width that is never null."""
     return F.coalesce(F.md5(F.col("source").cast("string")), F.lit("")).alias("source_key")
 
 
 def _weigh(lengths: DataFrame, weights: DataFrame) -> DataFrame:
-    sizes = lengths.groupBy("source_key").agg(F.sum(F.col("size") * F.col("of_length")).alias("source_size"))
+    """The ``source_size`` and ``weight`` of each source that has documents."""
     weight = F.col("weight").cast("double")
-    given = weights.where((weight > 0) & ~F.isnan(weight)).groupBy(_source_key()).agg(F.sum(weight).alias("weight"))
-    return sizes.join(given, "source_key", "left").fillna({"weight": 0.0})
+    given = weights.where((weight > 0) & ~F.isnan(weight)).select(_source_key(), weight)
+    sums = F.sum(F.col("size") * F.col("of_length")).alias("source_size"), F.zeroifnull(F.sum(weight)).alias("weight")
+    return lengths.unionByName(given, allowMissingColumns=True).groupBy("source_key").agg(*sums).dropna()
 
 
 def _set_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
