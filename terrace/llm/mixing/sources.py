@@ -22,6 +22,9 @@ from terrace.llm.mixing.knapsack import fit_budget
 # The documents of one source and length are ranked in this many slices, so that a hot length is split.
 _SLICES = 256
 
+# A row with a source's key and figures takes about 200 bytes in a hash table.
+_MAX_BROADCAST_ROWS = 300_000
+
 _LENGTH = ["source_key", "size"]
 _SLICE = [*_LENGTH, "slice"]
 
@@ -75,10 +78,10 @@ def plan_mix(
     lengths = slices.where("earlier = 0").select(*_LENGTH, "of_length")
     with stored_steps(docs.sparkSession, "mix") as cut:
         sources = _set_targets(cut(_weigh(lengths, weights)), share, max_epochs)
-        fitted = _fit_sources(lengths.join(broadcast_if_few(sources), "source_key"), max_epochs, seed)
-        takes = stored_result(fitted.drop("of_length"), "mix-takes")
+        budgeted = lengths.join(broadcast_if_few(sources, _MAX_BROADCAST_ROWS), "source_key")
+        takes = stored_result(_fit_sources(budgeted, max_epochs, seed).drop("of_length"), "mix-takes")
 
-    quotas = slices.join(broadcast_if_few(takes), _LENGTH)
+    quotas = slices.join(broadcast_if_few(takes, _MAX_BROADCAST_ROWS), _LENGTH)
     place = F.col("earlier") + F.row_number().over(Window.partitionBy(*_SLICE).orderBy("draw"))
     copies = F.expr("takes div of_length") + (place <= F.col("takes") % F.col("of_length")).cast("long")
     planned = sized.join(quotas, _SLICE).select("row", "size", "source_size", "target", copies.alias("copies"))
