@@ -12,10 +12,11 @@ from terrace.operators.profiling import latest_timestamp
 from terrace.plans.corrections import merge_batch_into_layers
 from terrace.plans.datasets import Dataset, refresh_datasets
 from terrace.plans.full_refresh import refresh_layers
+from terrace.plans.history import update_history
 from terrace.plans.incremental_run import update_layers
 from terrace.plans.landed_files import update_layers_from_files
 from terrace.plans.layers import create_layers, layer_ddl
-from terrace.plans.loads import load_with_lookback, newer_than_target
+from terrace.plans.loads import load_new_rows, load_with_lookback, newer_than_target
 from terrace.plans.run_log import expectation_history
 from terrace.schemas import Fact
 from terrace.session import build_session
@@ -63,6 +64,7 @@ __all__ = [
     "keep_latest",
     "latest_timestamp",
     "layer_ddl",
+    "load_new_rows",
     "load_with_lookback",
     "merge_batch_into_layers",
     "newer_than_target",
@@ -72,6 +74,7 @@ __all__ = [
     "refresh_layers",
     "stream_layers",
     "to_silver",
+    "update_history",
     "update_layers",
     "update_layers_from_files",
     "upsert",
