@@ -53,7 +53,8 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
     with stored_steps(docs.sparkSession, "jaccard") as cut:
         surveyed = cut(survey(texts, shingle_words))
         sizes = set_sizes(surveyed)
-        linkable = cut(choose_prefixes(shared_shingles(texts, surveyed, shingle_words), sizes, similarity, max_matches))
+        shared = cut(shared_shingles(texts, surveyed, shingle_words))
+        linkable = cut(choose_prefixes(shared, sizes, similarity, max_matches))
         twins = cut(_merge_twins(linkable, similarity))
         tiles = _deal_to_tiles(twins, cut).groupBy("leader", "low", "high")
         links = cut(tiles.applyInArrow(lambda tile: link_tile(tile, similarity), LINKS_SCHEMA))

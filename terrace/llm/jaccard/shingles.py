@@ -15,7 +15,7 @@ from terrace.llm.common.words import chunks, hash_words, split_words
 
 # Shingles are counted in buckets of about this many occurrences, each of which one task sorts in memory.
 _BUCKET_SHINGLES = 1_000_000
-_LEAST_BUCKETS = 64
+_MOST_TASKS = 200_000
 
 # A shingle is hot from this many documents on, or from as many more as keeps their number within the bound.
 _LEAST_HOT_DOCUMENTS = 1_000
@@ -64,7 +64,7 @@ def shared_shingles(docs: DataFrame, surveyed: DataFrame, width: int) -> DataFra
     survey's count, a lower bound that serves as well to order them.
     """
     total = set_sizes(surveyed).agg(F.sum("size")).first()[0] or 0
-    buckets = max(total // _BUCKET_SHINGLES, _LEAST_BUCKETS)
+    buckets = max(total // _BUCKET_SHINGLES, docs.sparkSession.sparkContext.defaultParallelism)
     hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(surveyed, total))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,18 +75,23 @@ def shared_shingles(docs: DataFrame, surveyed: DataFrame, width: int) -> DataFra
             order = np.argsort(targets, kind="stable")
             used, lengths = np.unique(targets[order], return_counts=True)
             packed = [Lists.of_lengths(values[order], lengths).to_arrow() for values in (owners, sets.values)]
-            yield pa.record_batch([used.astype(np.int64), *packed], ["bucket", "doc_ids", "shingles"])
+            yield pa.record_batch([used.astype(np.int32), *packed], ["bucket", "doc_ids", "shingles"])
 
     def count(bucket: pa.Table) -> pa.Table:
         doc_ids, shingles = (Lists.from_arrow(bucket[name]).values for name in ("doc_ids", "shingles"))
-        distinct, which, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+        order = np.argsort(shingles)
+        distinct, times = np.unique(shingles[order], return_counts=True)
         is_hot, places = find_sorted(hot.value[0], distinct)
+        counts = times.copy()
         counts[is_hot] = hot.value[1][places[is_hot]]
-        postings = pa.table({"doc_id": doc_ids, "docs": counts[which], "shingle": shingles})
-        return postings.filter(pc.greater(postings["docs"], 1))
-
-    dealt = docs.where("doc_id IS NOT NULL").mapInArrow(deal, "bucket long, doc_ids array<long>, shingles array<long>")
-    return dealt.groupBy("bucket").applyInArrow(count, "doc_id long, docs long, shingle long")
+        counts = np.repeat(counts, times)
+        # In this order equal shingles follow each other, which lets them be stored compactly.
+        shared = order[counts > 1]
+        return pa.table({"doc_id": doc_ids[shared], "docs": counts[counts > 1], "shingle": shingles[shared]})
+
+    dealt = docs.where("doc_id IS NOT NULL").mapInArrow(deal, "bucket int, doc_ids array<long>, shingles array<long>")
+    evenly = dealt.repartitionById(min(buckets, _MOST_TASKS), "bucket")
+    return evenly.groupBy("bucket").applyInArrow(count, "doc_id long, docs long, shingle long")
 
 
 def _hot_shingles(surveyed: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
