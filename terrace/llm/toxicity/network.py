@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,10 @@ _SHRINKAGE = 4.0
 # A long text has many words by chance. It counts fully only for those that it has once in so many words.
 _FULL_PRESENCE_WORDS = 300
 
+# This share of the examples is lengthened by a stretch of negative texts, so that length alone raises no score.
+_LENGTHENED_SHARE = 1 / 16
+_ADDED_WORDS = 8_000
+
 _STATIC_CHANNELS = 2
 
 # The slope of the leaky rectifier below zero.
@@ -90,10 +96,11 @@ class TextCnn:
         optimiser = Adam(self.weights, 0.03, steps)
         # A text must not see itself in the counts, or the static channels would seem far better than they are.
         static = [self._static_channels(buckets[words], label) for words, label in zip(documents, labels)]
+        examples = _examples(documents, static, labels, random)
         for _ in range(steps if documents else 0):
             gradients = {name: 1e-4 * values for name, values in self.weights.items()}
-            for row in random.integers(len(documents), size=settings.batch_texts):
-                self._learn(buckets[documents[row]], static[row], labels[row], gradients)
+            for words, channels, label in islice(examples, settings.batch_texts):
+                self._learn(buckets[words], channels, label, gradients)
             optimiser.step(gradients)
         self.weights["offset"] += prior_log_odds
         return self
@@ -105,7 +112,7 @@ class TextCnn:
         embeddings = np.hstack([self._static_channels(buckets), self._learned_channels(buckets)])
         pooled = np.zeros((len(texts), *self.weights["output"].shape))
         for row, words in enumerate(terms.texts):
-            pooled[row] = self._pool(embeddings.take(words, axis=0))[0]
+            pooled[row] = self._pool(self._padded(embeddings.take(words, axis=0)))[0]
         return self._probability(pooled * _slopes(pooled))
 
     def _buckets(self, vocabulary: pa.Array) -> np.ndarray:
@@ -127,11 +134,14 @@ class TextCnn:
     def _learned_channels(self, buckets: np.ndarray) -> np.ndarray:
         return sum(self._vectors.take(column, axis=0) for column in buckets.T)
 
-    def _pool(self, embedded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's greatest responses in descending order, and the words at which they begin."""
+    def _pool(self, padded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's greatest responses in descending order, and the places at which they begin."""
         filters, maxima, values, starts = np.arange(len(self._taps)), self.settings.maxima, [], []
-        for first in range(0, len(embedded) or 1, _STRETCH_WORDS):
-            responses = self.weights["kernels"] @ self._windows(embedded[first:], _STRETCH_WORDS).T
+        windows = len(padded) - self._span + 1
+        for first in range(0, windows, _STRETCH_WORDS):
+            end = min(first + _STRETCH_WORDS, windows)
+            stretch = np.hstack([padded[first + step : end + step] for step in range(self._span)])
+            responses = self.weights["kernels"] @ stretch.T
             for _ in range(maxima):
                 at = responses.argmax(axis=1)
                 values.append(responses[filters, at])
@@ -140,14 +150,11 @@ class TextCnn:
         best = np.argsort(np.negative(values), axis=0, kind="stable")[:maxima], filters
         return np.array(values)[best].T + self.weights["biases"], np.array(starts)[best].T
 
-    def _windows(self, embedded: np.ndarray, count: int) -> np.ndarray:
-        """For each of the first ``count`` words, its embedding and those of the next; then some empty windows."""
-        shape = min(count, len(embedded)) + self.settings.maxima, self._span, embedded.shape[1]
-        windows = np.zeros(shape, np.float32)
-        for step in range(self._span):
-            following = embedded[step : step + count]
-            windows[: len(following), step] = following
-        return windows.reshape(len(windows), -1)
+    def _padded(self, embedded: np.ndarray) -> np.ndarray:
+        """Surround a text with zeros, so that every filter sees each word at each place and has enough responses."""
+        padded = np.zeros((len(embedded) + 2 * self._span + self.settings.maxima, embedded.shape[1]), np.float32)
+        padded[self._span : self._span + len(embedded)] = embedded
+        return padded
 
     def _probability(self, features: np.ndarray) -> np.ndarray:
         logits = (features * self.weights["output"]).sum(axis=(-2, -1)) + self.weights["offset"][0]
@@ -155,8 +162,8 @@ class TextCnn:
 
     def _learn(self, buckets: np.ndarray, static: np.ndarray, label: int, gradients: dict[str, np.ndarray]) -> None:
         """Add one text's share to the gradients, and take a plain descent step on the vectors of its pooled words."""
-        embedded = np.hstack([static, self._learned_channels(buckets)])
-        pooled, starts = self._pool(embedded)
+        padded = self._padded(np.hstack([static, self._learned_channels(buckets)]))
+        pooled, starts = self._pool(padded)
         slopes = _slopes(pooled)
         error = (self._probability(pooled * slopes) - label) / self.settings.batch_texts
         by_response = error * self.weights["output"] * slopes
@@ -165,12 +172,25 @@ class TextCnn:
         gradients["biases"] += by_response.sum(axis=1, keepdims=True)
 
         places = starts[:, :, None] + np.arange(self._span)
-        inside = places < len(embedded)
-        seen = np.zeros((*places.shape, embedded.shape[1]), np.float32)
-        seen[inside] = embedded[places[inside]]
+        seen, words = padded[places], places - self._span
+        inside = (words >= 0) & (words < len(buckets))
         gradients["kernels"] += (by_response[:, :, None] * seen.reshape(*starts.shape, -1)).sum(axis=1) * self._taps
         by_word = (by_response[:, :, None] * self.weights["kernels"][:, None]).reshape(seen.shape)[inside]
-        np.subtract.at(self._vectors, buckets[places[inside]], _VECTOR_RATE * by_word[:, None, _STATIC_CHANNELS:])
+        np.subtract.at(self._vectors, buckets[words[inside]], _VECTOR_RATE * by_word[:, None, _STATIC_CHANNELS:])
+
+
+def _examples(
+    documents: list[np.ndarray], static: list[np.ndarray], labels: np.ndarray, random: np.random.Generator
+) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Random texts without end, each as its words, their static channels and its label."""
+    negatives = np.flatnonzero(labels == 0)
+    lengths = np.array([len(documents[row]) for row in negatives], np.int64)
+    while True:
+        rows = [random.integers(len(documents))]
+        if random.random() < _LENGTHENED_SHARE:
+            order = random.permutation(len(negatives))
+            rows.extend(negatives[order[lengths[order].cumsum() <= _ADDED_WORDS]])
+        yield *(np.concatenate([part[row] for row in rows]) for part in (documents, static)), labels[rows[0]]
 
 
 def _presence(buckets: np.ndarray) -> np.ndarray:
