@@ -4,25 +4,21 @@ from __future__ import annotations
 
 import hashlib
 import os
-from array import array
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import Column, SparkSession
 
 from terrace.llm.common.arrays import Lists
 from terrace.llm.common.cluster import ship_code
 from terrace.llm.common.words import text_function, utf8_bytes
+from terrace.llm.tokens.memo import PieceMemo
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# A worker remembers the ids of at most so many pieces of at most so many bytes, in about 200 MB.
-_MEMO_PIECES, _MEMO_PIECE_BYTES = 1_300_000, 48
-
 # How a byte-level vocabulary spells a space.
 _BYTE_LEVEL_SPACE = "Ġ"
 
@@ -67,7 +63,7 @@ class Encoder:
     at such boundaries. For any other tokenizer a piece is a whole text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memo_bits: int = 21):
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
@@ -78,26 +74,12 @@ class Encoder:
         is_byte_level = isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel) and self._tokenizer.normalizer is None
         self._may_cut = is_byte_level and splitter.use_regex and not splitter.add_prefix_space
         self._model = self._tokenizer.model
-        self._memo: dict[bytes, bytes] = {}
+        self._memo = PieceMemo(self._encode_piece, memo_bits)
 
     def encode(self, texts: pa.Array) -> Lists:
-        pieces, offsets = _cut_into_pieces(texts) if self._may_cut else (texts, np.arange(len(texts) + 1))
-        distinct = pc.dictionary_encode(pieces.cast(pa.large_binary()))
-        return Lists(distinct.indices.to_numpy(), offsets).expand(self._ids(distinct.dictionary))
-
-    def _ids(self, distinct: pa.Array) -> Lists:
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._memo.get, pieces))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        if len(self._memo) + len(unknown) > _MEMO_PIECES:
-            self._memo = {piece: ids for piece, ids in zip(pieces, packed) if ids is not None}
-        for place in unknown:
-            piece = pieces[place]
-            packed[place] = array("I", self._encode_piece(piece)).tobytes()
-            if len(piece) <= _MEMO_PIECE_BYTES:
-                self._memo[piece] = packed[place]
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return Lists.of_lengths(np.frombuffer(b"".join(packed), np.uint32), lengths)
+        content = utf8_bytes(texts)
+        cuts = _safe_cuts(content) if self._may_cut else np.unique(content.offsets)
+        return self._memo.ids_of(Lists(content.values, cuts), np.searchsorted(cuts, content.offsets))
 
     def _encode_piece(self, piece: bytes) -> list[int]:
         if self._may_cut and piece.removeprefix(b" ").isalpha():
@@ -109,14 +91,11 @@ class Encoder:
 _encoder = lru_cache(maxsize=2)(Encoder)
 
 
-def _cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All pieces, and the first of each text. Cuts lie before a word's space and between letter and punctuation."""
-    content = utf8_bytes(texts)
+def _safe_cuts(content: Lists) -> np.ndarray:
+    """The bytes before which pieces end: between texts, before a word's space, and between letter and punctuation."""
     this, following = content.values[:-1], content.values[1:]
     is_cut = np.zeros(len(content.values) + 1, bool)
     is_cut[:-2] = (this == 0x20) & _VISIBLE[following]
     is_cut[1:-1] |= _LETTERS[this] & _PUNCTUATION[following]
     is_cut[content.offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content.values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), np.searchsorted(cuts, content.offsets)
+    return np.flatnonzero(is_cut)

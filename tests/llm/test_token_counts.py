@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from terrace.llm import TokenRollup, word_count
-from terrace.llm.tokens import tokenizer as tokenizer_module
+from terrace.llm.tokens.tokenizer import Encoder
 from terrace.tables.store import Store
 from terrace.tables.table import Table
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import assert_rows, failing, versions
 
 
+@pytest.mark.parametrize("memo_bits", [8, 16], ids=["overfull memo", "roomy memo"])
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoding_piece_by_piece_gives_the_ids_of_whole_texts(monkeypatch, file):
-    monkeypatch.setattr(tokenizer_module, "_MEMO_PIECES", 3_000)
+def test_encoding_piece_by_piece_gives_the_ids_of_whole_texts(file, memo_bits):
     definition, chance = Path(os.environ["TOKENIZER_DIR"], file).read_text(), random.Random(0)
-    encoder, library = tokenizer_module.Encoder(definition), Tokenizer.from_str(definition)
+    encoder, library = Encoder(definition, memo_bits), Tokenizer.from_str(definition)
     library.encode_special_tokens = True
     pieces = [*"   \n\t\x1c\x85\xa0\u2003\u3000.,!?'é字🙂1\0", "word", "The", "'s", "ll", "<|endoftext|>"]
     for _ in range(4):
