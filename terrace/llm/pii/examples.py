@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.llm.common.cluster import seeded_sample, ship_code, stored_result
+from terrace.llm.common.cluster import seeded_sample, ship_code, stored_result, stored_steps
 from terrace.llm.common.documents import whole_text
 from terrace.llm.pii.detector import SPANS_TYPE, spans_to_arrow
 from terrace.llm.pii.patterns import Span, digits_of, is_valid, matches, stands_alone
@@ -53,16 +53,15 @@ def weak_examples(docs: DataFrame, passages: int = 3_000, least_examples: int =
 
     ship_code(docs.sparkSession)
     texts = docs.select("doc_id", whole_text().alias("text"))
-    sign = F.regexp_instr("text", F.lit("[0-9@]"))
-    passage = F.substr("text", F.greatest(sign - _PASSAGE_CHARS // 3, F.lit(1)), F.lit(_PASSAGE_CHARS))
-    totals, draw = dict(texts.groupBy(sign > 0).count().collect()), F.xxhash64("doc_id", "text", F.lit(seed))
-
-    def sample(has_sign: bool) -> DataFrame:
-        candidates = texts.where((sign > 0) == has_sign).select(passage.alias("passage"), draw.alias("draw"))
-        return seeded_sample(candidates, totals.get(has_sign, 0), passages, F.col("draw"))
-
-    chosen = sample(True).union(sample(False)).repartition(1)
-    return stored_result(chosen.mapInArrow(label, f"text string, spans {SPANS_TYPE}"), "pii-examples")
+    located = texts.withColumn("sign", F.regexp_instr("text", F.lit("[0-9@]")))
+    passage = F.substr("text", F.greatest(F.col("sign") - _PASSAGE_CHARS // 3, F.lit(1)), F.lit(_PASSAGE_CHARS))
+    draw = F.xxhash64("doc_id", "passage", F.lit(seed))
+    with stored_steps(docs.sparkSession, "passages") as cut:
+        found = cut(located.select("doc_id", "sign", passage.alias("passage")))
+        kinds = found.where("sign > 0"), found.where("sign = 0")
+        with_sign, plain = (seeded_sample(rows, rows.count(), passages, draw) for rows in kinds)
+        examples = with_sign.union(plain).repartition(1).mapInArrow(label, f"text string, spans {SPANS_TYPE}")
+        return stored_result(examples, "pii-examples")
 
 
 def weak_spans(text: str) -> list[Span]:

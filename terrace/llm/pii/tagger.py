@@ -23,12 +23,13 @@ class _Pass:
     """What the recurrence leaves behind, for each step and direction.
 
     ``inputs`` stacks the embedding, the previous hidden state and a 1. ``gates`` stacks the input, forget
-    and output gates and the candidate.
+    and output gates and the candidate. ``scores`` are the emissions of both directions together.
     """
 
     inputs: np.ndarray
     gates: np.ndarray
     cells: np.ndarray
+    scores: np.ndarray
 
 
 class BiLstmCrf:
@@ -50,7 +51,7 @@ class BiLstmCrf:
 
     def decode(self, windows: np.ndarray) -> np.ndarray:
         """The best tags, by Viterbi's algorithm, for symbols of the shape (position, window)."""
-        scores = self._emissions(self._run(windows, remember=False))
+        scores = self._run(windows, remember=False).scores
         transitions = self.weights["transitions"]
         # Measured against the tag OUTSIDE, a window without any span scores exactly zero and needs no tracing back.
         scores -= scores[:, [OUTSIDE]]
@@ -68,7 +69,7 @@ class BiLstmCrf:
     def gradients(self, windows: np.ndarray, tags: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """The negative log-likelihood of the tags, summed over the windows, and its gradient for every weight."""
         run = self._run(windows, remember=True)
-        loss, by_emission, by_transition = _crf_gradients(self._emissions(run), self.weights["transitions"], tags)
+        loss, by_emission, by_transition = _crf_gradients(run.scores, self.weights["transitions"], tags)
         by_step = np.stack([by_emission, by_emission[::-1]], axis=1)
         by_hidden = self.weights["emission"][:, :, :-1].mT @ by_step
         by_gate = self._unroll_backwards(run, by_hidden)
@@ -83,32 +84,31 @@ class BiLstmCrf:
         }
 
     def _run(self, windows: np.ndarray, remember: bool) -> _Pass:
-        """Run both directions. Unless asked to remember them, each step overwrites the last gates and cells."""
+        """Run both directions. Unless asked to remember them, steps overwrite each other and so stay in the cache."""
         (length, count), size, hidden = windows.shape, self._embedding, self._hidden
-        recurrence = self.weights["recurrence"] * self._slopes
-        inputs = np.empty((length + 1, 2, size + hidden + 1, count), recurrence.dtype)
-        inputs[0], inputs[:, :, -1] = 0, 1
-        embedded = self.weights["embeddings"].take(windows, axis=1).swapaxes(0, 1)
-        inputs[:-1, 0, :size], inputs[:-1, 1, :size] = embedded, embedded[::-1]
-
-        gates = np.empty((length if remember else 1, 2, 4, hidden, count), recurrence.dtype)
-        cells = np.zeros((length + 1 if remember else 1, 2, hidden, count), recurrence.dtype)
+        embeddings, emission = self.weights["embeddings"], self.weights["emission"]
+        recurrence, kept = self.weights["recurrence"] * self._slopes, length if remember else 0
+        inputs = np.zeros((kept + 1, 2, size + hidden + 1, count), recurrence.dtype)
+        gates = np.empty((kept or 1, 2, 4, hidden, count), recurrence.dtype)
+        cells = np.zeros((kept + 1, 2, hidden, count), recurrence.dtype)
+        scores = np.zeros((length, emission.shape[1], count), recurrence.dtype)
+        inputs[:, :, -1] = 1
+
         for step in range(length):
-            gate, cell = gates[step % len(gates)], cells[(step + 1) % len(cells)]
-            np.matmul(recurrence, inputs[step], out=gate.reshape(2, 4 * hidden, count))
+            now, after, gate = step % (kept + 1), (step + 1) % (kept + 1), gates[step % len(gates)]
+            for direction, position in enumerate((step, -1 - step)):
+                embeddings.take(windows[position], axis=1, out=inputs[now, direction, :size], mode="clip")
+            np.matmul(recurrence, inputs[now], out=gate.reshape(2, 4 * hidden, count))
             gate[:, :3].clip(0, 1, out=gate[:, :3])
             gate[:, 3].clip(-1, 1, out=gate[:, 3])
-            np.multiply(gate[:, 1], cells[step % len(cells)], out=cell)
+            cell = np.multiply(gate[:, 1], cells[now], out=cells[after])
             cell += gate[:, 0] * gate[:, 3]
             cell.clip(-1, 1, out=cell)
-            np.multiply(gate[:, 2], cell, out=inputs[step + 1, :, size:-1])
-        return _Pass(inputs, gates, cells)
-
-    def _emissions(self, run: _Pass) -> np.ndarray:
-        forward, backward = self.weights["emission"]
-        scores = forward @ run.inputs[1:, 0, self._embedding :]
-        scores += (backward @ run.inputs[1:, 1, self._embedding :])[::-1]
-        return scores
+            np.multiply(gate[:, 2], cell, out=inputs[after, :, size:-1])
+            forward, backward = emission @ inputs[after, :, size:]
+            scores[step] += forward
+            scores[-1 - step] += backward
+        return _Pass(inputs, gates, cells, scores)
 
     def _unroll_backwards(self, run: _Pass, by_hidden: np.ndarray) -> np.ndarray:
         """The gradient of every gate before its activation, by backpropagation through time."""

@@ -18,7 +18,7 @@ from terrace.llm.pii.tagger import OUTSIDE, BiLstmCrf
 # A window decides the characters of its core, and sees a margin of its neighbours' on both sides.
 CORE, MARGIN = 320, 32
 
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 1000
 _PADDING = ord("\n")
 
 
