@@ -40,6 +40,10 @@ def new_write(version: int) -> str:
     return f"{_WRITE_PREFIX}{version}-{uuid.uuid4().hex[:12]}"
 
 
+def is_write(name: str) -> bool:
+    return name.startswith(_WRITE_PREFIX)
+
+
 def version_of(folder: str) -> int:
     return int(folder.removeprefix(_WRITE_PREFIX).partition("-")[0])
 

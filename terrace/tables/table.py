@@ -166,7 +166,7 @@ class Table:
         newest = self.latest().number
         kept = map(self.version, range(1, newest + 1)[-keep_versions:])
         used = {layout.write_of(folder) for version in kept for folder in version.folders}
-        writes = Folder(self.spark, self.data_path).names()
+        writes = filter(layout.is_write, Folder(self.spark, self.data_path).names())
         return [f"{self.data_path}/{w}" for w in writes if w not in used and layout.version_of(w) <= newest]
 
     def remove_unused(self, keep_versions: int = 100) -> list[str]:
@@ -237,10 +237,9 @@ class Table:
         self._write(emptied, "overwrite", rows, file_bytes, progress, notes)
 
     def location(self) -> str | None:
-        """The one plain Parquet folder that holds all rows, as after an overwrite; None if there is no such folder."""
-        version = self.current()
-        writes = set(map(layout.write_of, version.folders))
-        return f"{self.data_path}/{writes.pop()}" if len(writes) == 1 and version.operation != "rewrite" else None
+        """The folder of the newest write that has rows, if any. After an overwrite it holds all of them."""
+        newest = max(self.current().folders, key=layout.version_of, default=None)
+        return newest and f"{self.data_path}/{layout.write_of(newest)}"
 
     def portion(self, find: Callable[[DataFrame], DataFrame]) -> Portion:
         """The folders that hold any of the rows which ``find`` keeps of the stored ones."""
