@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from terrace.llm.common.cluster import broadcast_if_few, ship_code, stored_result, stored_steps
 from terrace.llm.common.documents import one_row_per_id, whole_text
-from terrace.llm.jaccard.shingles import set_sizes, shared_shingles, survey
+from terrace.llm.jaccard.shingles import set_sizes, shared_shingles, take_census
 from terrace.llm.jaccard.tiles import LINKS_SCHEMA, link_tile
 from terrace.operators.components import connected_components
 from terrace.session import LineageCut
@@ -51,9 +51,9 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
     ship_code(docs.sparkSession)
     with stored_steps(docs.sparkSession, "jaccard") as cut:
-        surveyed = cut(survey(texts, shingle_words))
-        sizes = set_sizes(surveyed)
-        shared = cut(shared_shingles(texts, surveyed, shingle_words))
+        census = cut(take_census(texts, shingle_words))
+        sizes = set_sizes(census)
+        shared = cut(shared_shingles(texts, census, shingle_words))
         linkable = cut(choose_prefixes(shared, sizes, similarity, max_matches))
         twins = cut(_merge_twins(linkable, similarity))
         tiles = _deal_to_tiles(twins, cut).groupBy("leader", "low", "high")

@@ -38,7 +38,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Lists:
     return Lists(shingles, hashed.offsets).where((words_left >= width) | (places == 0)).distinct()
 
 
-def survey(docs: DataFrame, width: int) -> DataFrame:
+def take_census(docs: DataFrame, width: int) -> DataFrame:
     """One row per chunk of documents: their ids and set sizes, and the shingles that repeat within the chunk."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,21 +51,21 @@ def survey(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(measure, "doc_id array<long>, size array<long>, shingle array<long>, docs array<long>")
 
 
-def set_sizes(surveyed: DataFrame) -> DataFrame:
+def set_sizes(census: DataFrame) -> DataFrame:
     """The ``size`` of the set of each ``doc_id``."""
-    return surveyed.select(F.inline(F.arrays_zip("doc_id", "size")))
+    return census.select(F.inline(F.arrays_zip("doc_id", "size")))
 
 
-def shared_shingles(docs: DataFrame, surveyed: DataFrame, width: int) -> DataFrame:
+def shared_shingles(docs: DataFrame, census: DataFrame, width: int) -> DataFrame:
     """Each ``doc_id`` with each of its ``shingle``s that other documents have too, and their number ``docs``.
 
     Shingles travel to their bucket in arrays, at about ten bytes each. Most are in one document only
-    and end there. Those that the survey found to be hot are salted over all buckets and keep the
-    survey's count, a lower bound that serves as well to order them.
+    and end there. Those that the census found to be hot are salted over all buckets and keep its
+    count, a lower bound that serves as well to order them.
     """
-    total = set_sizes(surveyed).agg(F.sum("size")).first()[0] or 0
+    total = set_sizes(census).agg(F.sum("size")).first()[0] or 0
     buckets = max(total // _BUCKET_SHINGLES, docs.sparkSession.sparkContext.defaultParallelism)
-    hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(surveyed, total))
+    hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(census, total))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, sets in _shingled(batches, width):
@@ -94,9 +94,9 @@ def shared_shingles(docs: DataFrame, surveyed: DataFrame, width: int) -> DataFra
     return evenly.groupBy("bucket").applyInArrow(count, "doc_id long, docs long, shingle long")
 
 
-def _hot_shingles(surveyed: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
+def _hot_shingles(census: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
     """The hot shingles in ascending order, and their counts. As these sum to at most ``total``, they are few."""
-    repeats = surveyed.select(F.inline(F.arrays_zip("shingle", "docs")))
+    repeats = census.select(F.inline(F.arrays_zip("shingle", "docs")))
     counts = repeats.groupBy("shingle").agg(F.sum("docs").alias("docs"))
     hot = counts.where(F.col("docs") >= max(total / _MOST_HOT_SHINGLES, _LEAST_HOT_DOCUMENTS))
     ordered = hot.toArrow().sort_by("shingle")
