@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -96,7 +96,7 @@ class TextCnn:
         optimiser = Adam(self.weights, 0.03, steps)
         # A text must not see itself in the counts, or the static channels would seem far better than they are.
         static = [self._static_channels(buckets[words], label) for words, label in zip(documents, labels)]
-        examples = _examples(documents, static, labels, random)
+        examples = _examples(documents, static, labels, random, plain=steps * settings.batch_texts // 2)
         for _ in range(steps if documents else 0):
             gradients = {name: 1e-4 * values for name, values in self.weights.items()}
             for words, channels, label in islice(examples, settings.batch_texts):
@@ -180,14 +180,17 @@ class TextCnn:
 
 
 def _examples(
-    documents: list[np.ndarray], static: list[np.ndarray], labels: np.ndarray, random: np.random.Generator
+    documents: list[np.ndarray], static: list[np.ndarray], labels: np.ndarray, random: np.random.Generator, plain: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """Random texts without end, each as its words, their static channels and its label."""
+    """Random texts without end, each as its words, their static channels and its label.
+
+    The first ``plain`` are never lengthened, since filters that have yet to find their words would lose them there.
+    """
     negatives = np.flatnonzero(labels == 0)
     lengths = np.array([len(documents[row]) for row in negatives], np.int64)
-    while True:
+    for number in count():
         rows = [random.integers(len(documents))]
-        if random.random() < _LENGTHENED_SHARE:
+        if number >= plain and random.random() < _LENGTHENED_SHARE:
             order = random.permutation(len(negatives))
             rows.extend(negatives[order[lengths[order].cumsum() <= _ADDED_WORDS]])
         yield *(np.concatenate([part[row] for row in rows]) for part in (documents, static)), labels[rows[0]]
