@@ -69,13 +69,19 @@ class Lists:
         is_new[self.offsets] = True
         return ordered.where(is_new[:-1])
 
-    def expand(self, parts: Lists) -> Lists:
-        """Replace every value ``v`` by all the values of list ``v`` of ``parts``."""
-        lengths = parts.lengths[self.values]
+    def take(self, numbers: np.ndarray) -> Lists:
+        """The lists of those numbers."""
+        firsts = self.offsets[numbers]
+        lengths = self.offsets[1:][numbers] - firsts
         starts = running_total(lengths)
-        sources = np.repeat(parts.offsets[self.values] - starts[:-1], lengths)
+        sources = np.repeat(firsts - starts[:-1], lengths)
         sources += np.arange(len(sources))
-        return Lists(parts.values[sources], starts[self.offsets])
+        return Lists(self.values[sources], starts)
+
+    def expand(self, parts: Lists) -> Lists:
+        """Replace every value ``v`` by all the values of list ``v`` of ``parts``."""
+        taken = parts.take(self.values)
+        return Lists(taken.values, taken.offsets[self.offsets])
 
 
 def running_total(counts: np.ndarray) -> np.ndarray:

@@ -21,10 +21,23 @@ MAX_BROADCAST_ROWS = 1_000_000
 # Once a step is stored, nothing will read its shuffle files again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
 _applications_with_code: set[str] = set()
 
 
-def ship_code(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the session ready to run this package's Python code on texts.
+
+    Unless the session limits the bytes of an Arrow batch itself, it keeps a limit from now on: Spark's
+    10,000 rows of documents would be held several times over by every task.
+    """
+    if not spark.conf.get(_BATCH_BYTES_SETTING, None):
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _send_package(spark)
+
+
+def _send_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that they need not have it installed."""
     context, package = spark.sparkContext, Path(terrace.__file__).parent
     if context.applicationId in _applications_with_code or not package.is_dir():

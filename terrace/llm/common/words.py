@@ -14,7 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.llm.common.arrays import Lists
-from terrace.llm.common.cluster import ship_code
+from terrace.llm.common.cluster import prepare_workers
 
 # A task works on this much text at once, which bounds its memory whatever the size of Spark's batches.
 CHUNK_BYTES = 4 * 1024 * 1024
@@ -32,12 +32,14 @@ def chunks(texts: pa.Array, most_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut a column between its rows into stretches of about ``CHUNK_BYTES``, or of ``most_bytes`` if that is less."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
     cuts = np.flatnonzero(np.diff(ends // min(most_bytes, CHUNK_BYTES))) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    yield from (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    # Arrow would keep what it has freed, and Spark reuses this process for tasks that need the memory elsewhere.
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
     """Make a Spark function of one that maps a chunk of texts, none of them null, to their results."""
-    ship_code(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def by_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts)])

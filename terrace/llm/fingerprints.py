@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.sqltext import quote
 from terrace.llm.common.arrays import Lists, find_sorted, scramble
-from terrace.llm.common.cluster import ship_code, stored_result
+from terrace.llm.common.cluster import prepare_workers, stored_result
 from terrace.llm.common.documents import whole_text
 from terrace.llm.common.words import chunks, hash_words, split_terms, text_function
 
@@ -60,7 +60,7 @@ class IMatch:
                     counts = np.bincount(terms.texts.distinct().values, minlength=len(terms.vocabulary))
                     yield pa.record_batch({"term": hash_words(terms.vocabulary), "docs": counts})
 
-        ship_code(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         total = docs.count()
         partial_counts = docs.select(whole_text().alias("text")).mapInArrow(count_terms, "term long, docs long")
         counts = partial_counts.groupBy("term").agg(F.sum("docs").alias("docs"))

@@ -21,7 +21,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrace.llm.common.cluster import broadcast_if_few, ship_code, stored_result, stored_steps
+from terrace.llm.common.cluster import broadcast_if_few, prepare_workers, stored_result, stored_steps
 from terrace.llm.common.documents import one_row_per_id, whole_text
 from terrace.llm.jaccard.shingles import set_sizes, shared_shingles, take_census
 from terrace.llm.jaccard.tiles import LINKS_SCHEMA, link_tile
@@ -49,7 +49,7 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
         raise ValueError("the threshold must lie in (0, 1], and shingle_words and max_matches must be positive")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
-    ship_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with stored_steps(docs.sparkSession, "jaccard") as cut:
         census = cut(take_census(texts, shingle_words))
         sizes = set_sizes(census)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.llm.common.arrays import running_total
-from terrace.llm.common.cluster import broadcast_if_few, ship_code, stored_result, stored_steps
+from terrace.llm.common.cluster import broadcast_if_few, prepare_workers, stored_result, stored_steps
 from terrace.llm.common.documents import whole_text
 from terrace.llm.common.words import word_count
 from terrace.llm.mixing.knapsack import fit_budget
@@ -65,7 +65,7 @@ def plan_mix(
     """
     if share < 0 or max_epochs < 1:
         raise ValueError("the share cannot be negative, and max_epochs must be positive")
-    ship_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     draw = F.xxhash64(F.lit(seed), "doc_id", F.col("text").cast("string"))
     sized = docs.select(
         F.struct(*carried).alias("row"),

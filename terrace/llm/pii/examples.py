@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.llm.common.cluster import seeded_sample, ship_code, stored_result, stored_steps
+from terrace.llm.common.cluster import prepare_workers, seeded_sample, stored_result, stored_steps
 from terrace.llm.common.documents import whole_text
 from terrace.llm.pii.detector import SPANS_TYPE, spans_to_arrow
 from terrace.llm.pii.patterns import Span, digits_of, is_valid, matches, stands_alone
@@ -51,7 +51,7 @@ def weak_examples(docs: DataFrame, passages: int = 3_000, least_examples: int =
         augmented = pa.array([text for text, _ in examples], pa.string())
         yield pa.record_batch({"text": augmented, "spans": spans_to_arrow([spans for _, spans in examples])})
 
-    ship_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select("doc_id", whole_text().alias("text"))
     located = texts.withColumn("sign", F.regexp_instr("text", F.lit("[0-9@]")))
     passage = F.substr("text", F.greatest(F.col("sign") - _PASSAGE_CHARS // 3, F.lit(1)), F.lit(_PASSAGE_CHARS))

@@ -1,9 +1,9 @@
-"""Remember the token ids of pieces of text, so that a million pieces are looked up in a few array operations."""
+"""Remember the token ids of pieces of text, so that thousands of them are looked up in a few array operations."""
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable
-from itertools import chain
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -19,6 +19,9 @@ _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB13311
 
 _MOST_PROBES = 16
 
+# The arrays for so many pieces stay small, even if a single text is huge.
+_PIECES_AT_ONCE = 32_768
+
 
 class PieceMemo:
     """An open-addressing hash table in front of ``encode``. It forgets all when it is full, at 64 bytes a slot."""
@@ -29,21 +32,32 @@ class PieceMemo:
 
     def ids_of(self, pieces: Lists, first_pieces: np.ndarray) -> Lists:
         """The ids of some texts, from the bytes of all their pieces and the number of each text's first."""
-        if len(self._ids) > 0.7 * len(self._slots) or len(self._ids.values) > 6 * len(self._slots):
+        ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for first in range(0, len(pieces), _PIECES_AT_ONCE):
+            cuts = pieces.offsets[first : first + _PIECES_AT_ONCE + 1]
+            by_piece = self._look_up(Lists(pieces.values[cuts[0] : cuts[-1]], cuts - cuts[0]))
+            ids.append(by_piece.values)
+            counts.append(by_piece.lengths)
+        return Lists(np.concatenate(ids), running_total(np.concatenate(counts))[first_pieces])
+
+    def _look_up(self, pieces: Lists) -> Lists:
+        if self._entries > 0.7 * len(self._slots) or len(self._ids) > 6 * len(self._slots):
             self._forget()
         entries, unseen = self._find_or_claim(pieces)
-        content, starts, ends = pieces.values.tobytes(), pieces.offsets[unseen], pieces.offsets[unseen + 1]
-        # Tuples of numbers, unlike lists, soon drop out of the garbage collector's rounds.
-        encoded = [tuple(self._encode(content[start:end])) for start, end in zip(starts.tolist(), ends.tolist())]
-        offsets = len(self._ids.values) + running_total(np.fromiter(map(len, encoded), np.int64))
-        values = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        self._ids = Lists(np.append(self._ids.values, values), np.append(self._ids.offsets, offsets[1:]))
-        return Lists(entries, first_pieces).expand(self._ids)
+        content = pieces.values.tobytes()
+        for start, end in zip(pieces.offsets[unseen].tolist(), pieces.offsets[unseen + 1].tolist()):
+            self._ids.extend(self._encode(content[start:end]))
+            self._offsets.append(len(self._ids))
+        return Lists(np.frombuffer(self._ids, np.uint32), np.frombuffer(self._offsets, np.int64)).take(entries)
 
     def _forget(self) -> None:
         # A slot holds a key and the number of its entry in the lists of ids. Entry 0 marks a free slot.
         self._slots = np.zeros((2**self._slot_bits, 4), np.uint64)
-        self._ids = Lists(np.zeros(0, np.uint32), np.zeros(2, np.int64))
+        self._ids, self._offsets = array("I"), array("q", [0, 0])
+
+    @property
+    def _entries(self) -> int:
+        return len(self._offsets) - 1
 
     def _find_or_claim(self, pieces: Lists) -> tuple[np.ndarray, np.ndarray]:
         """Every piece's entry, and in the order of their entries the pieces that are yet to be encoded."""
@@ -56,15 +70,17 @@ class PieceMemo:
             free = np.flatnonzero(slots[:, 3] == 0)
             claimed, firsts = np.unique(places[free], return_index=True)
             self._slots[claimed, :3] = keys[free[firsts]]
-            self._slots[claimed, 3] = len(self._ids) + len(unseen) + np.arange(len(claimed))
+            self._slots[claimed, 3] = self._entries + len(unseen) + np.arange(len(claimed))
             slots[free], unseen = self._slots[places[free]], np.append(unseen, pending[free[firsts]])
 
             entries[pending] = slots[:, 3]
             missed = np.flatnonzero(np.logical_or.reduce([slots[:, word] != keys[:, word] for word in range(3)]))
             pending, keys, places = pending[missed], keys[missed], (places[missed] + probe) % len(self._slots)
+            if not len(pending):
+                break
 
         homeless = np.append(pending, np.flatnonzero(~is_short))
-        entries[homeless] = len(self._ids) + len(unseen) + np.arange(len(homeless))
+        entries[homeless] = self._entries + len(unseen) + np.arange(len(homeless))
         return entries, np.append(unseen, homeless)
 
 

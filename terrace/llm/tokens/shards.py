@@ -16,8 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terrace.llm.common.arrays import Lists, running_total
-from terrace.llm.common.cluster import broadcast_if_few, ship_code
+from terrace.llm.common.arrays import running_total
+from terrace.llm.common.cluster import broadcast_if_few, prepare_workers
 from terrace.llm.common.documents import whole_text
 from terrace.llm.common.words import chunks
 from terrace.llm.tokens.tokenizer import SharedTokenizer
@@ -43,7 +43,7 @@ class TokenShards:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
-        ship_code(spark)
+        prepare_workers(spark)
 
     @classmethod
     def write(
@@ -58,10 +58,8 @@ class TokenShards:
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             offset = 0
-            for doc_ids, encoded in _fill_shards(batches, tokenizer, shard_tokens):
-                ids = np.concatenate([np.insert(texts.values, texts.offsets[1:], end_id) for texts in encoded])
-                lengths = np.concatenate([texts.lengths + 1 for texts in encoded])
-                lists = (pa.ListArray.from_arrays([0, len(lengths)], values) for values in (doc_ids, lengths))
+            for doc_ids, lengths, ids in _fill_shards(batches, tokenizer, end_id, shard_tokens):
+                lists = (pa.array([values], pa.list_(pa.int64())) for values in (doc_ids, lengths))
                 columns = [[TaskContext.get().partitionId()], [offset], [len(ids)], *lists]
                 names = ["part", "offset", "n_tokens", "doc_ids", "lengths", "matrix"]
                 yield pa.record_batch([*columns, [WaveletMatrix.build(ids).to_bytes()]], names)
@@ -147,16 +145,18 @@ class TokenShards:
 
 
 def _fill_shards(
-    batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, shard_tokens: int
-) -> Iterator[tuple[pa.Array, list[Lists]]]:
-    """The document ids and the encoded chunks of each shard."""
-    doc_ids, encoded = [], []
+    batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, end_id: int, shard_tokens: int
+) -> Iterator[tuple[list[int | None], list[int], np.ndarray]]:
+    """For each shard, its documents' ids, their lengths and all their token ids."""
+    doc_ids, lengths, ids = [], [], bytearray()
     for batch in batches:
-        for chunk in chunks(batch["text"], shard_tokens):
-            doc_ids.append(batch["doc_id"][chunk])
-            encoded.append(tokenizer.encode(batch["text"][chunk]))
-            if sum(len(texts.values) + len(texts) for texts in encoded) >= shard_tokens:
-                yield pa.concat_arrays(doc_ids), encoded
-                doc_ids, encoded = [], []
-    if sum(map(len, doc_ids)):
-        yield pa.concat_arrays(doc_ids), encoded
+        for chunk in chunks(batch["text"], shard_tokens // 4 + 1):
+            texts = tokenizer.encode(batch["text"][chunk])
+            doc_ids.extend(batch["doc_id"][chunk].to_pylist())
+            lengths.extend((texts.lengths + 1).tolist())
+            ids.extend(np.insert(texts.values, texts.offsets[1:], end_id))
+            if len(ids) >= 4 * shard_tokens:
+                yield doc_ids, lengths, np.frombuffer(ids, np.uint32)
+                doc_ids, lengths, ids = [], [], bytearray()
+    if ids:
+        yield doc_ids, lengths, np.frombuffer(ids, np.uint32)

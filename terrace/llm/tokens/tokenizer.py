@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from functools import lru_cache
+import threading
 from pathlib import Path
 
 import numpy as np
@@ -13,12 +13,15 @@ import tokenizers
 from pyspark.sql import Column, SparkSession
 
 from terrace.llm.common.arrays import Lists
-from terrace.llm.common.cluster import ship_code
+from terrace.llm.common.cluster import prepare_workers
 from terrace.llm.common.words import text_function, utf8_bytes
 from terrace.llm.tokens.memo import PieceMemo
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
+# An encoder with its memo takes about 150 MB, which a worker gives back after so long without using it.
+_IDLE_SECONDS = 5
+
 # How a byte-level vocabulary spells a space.
 _BYTE_LEVEL_SPACE = "Ġ"
 
@@ -45,11 +48,11 @@ class SharedTokenizer:
         definition = file.read_text(encoding="utf-8")
         self.version = f"{file.stem}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
         self._definition = spark.sparkContext.broadcast(definition)
-        ship_code(spark)
+        prepare_workers(spark)
 
     def encode(self, texts: pa.Array) -> Lists:
         """The ids of each of a chunk of texts."""
-        return _encoder(self._definition.value).encode(texts)
+        return _RECENT.encode(self._definition.value, texts)
 
     def count(self, text: Column) -> Column:
         """The number of tokens of a text that is not null."""
@@ -88,7 +91,25 @@ class Encoder:
         return self._tokenizer.encode_batch_fast([piece.decode()], add_special_tokens=False)[0].ids
 
 
-_encoder = lru_cache(maxsize=2)(Encoder)
+class _RecentEncoders:
+    """Keeps a worker's encoders from one task to the next, and frees their memory once it has turned to other work."""
+
+    def __init__(self) -> None:
+        self._encoders: dict[str, Encoder] = {}
+        self._expiry: threading.Timer | None = None
+
+    def encode(self, definition: str, texts: pa.Array) -> Lists:
+        if self._expiry:
+            self._expiry.cancel()
+        encoder = self._encoders[definition] = self._encoders.get(definition) or Encoder(definition)
+        encoded = encoder.encode(texts)
+        self._expiry = threading.Timer(_IDLE_SECONDS, self._encoders.clear)
+        self._expiry.daemon = True
+        self._expiry.start()
+        return encoded
+
+
+_RECENT = _RecentEncoders()
 
 
 def _safe_cuts(content: Lists) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,6 +13,9 @@ from terrace.llm.common.arrays import running_total
 # The rank directory has one count for each block of bits.
 _BLOCK_WORDS, _BLOCK_BITS = 8, 512
 
+# NumPy counts and selects through 64-bit indices, so it is given this many ids at a time.
+_IDS_AT_ONCE = 2**16
+
 
 @dataclass(frozen=True)
 class BitPlane:
@@ -77,7 +81,8 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        counts = np.bincount(ids)
+        limit = int(ids.max(initial=0)) + 1
+        counts = sum(np.bincount(ids[part], minlength=limit) for part in _parts(len(ids)))
         alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
         code_of = np.zeros(len(counts), np.min_scalar_type(len(alphabet)))
         code_of[alphabet] = np.arange(len(alphabet))
@@ -86,7 +91,7 @@ class WaveletMatrix:
             bits = (codes & (1 << shift)) != 0
             planes.append(BitPlane.pack(bits))
             if shift:
-                codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
+                codes = np.concatenate([codes[part].take(places) for part, places in _zeros_then_ones(bits)])
         return cls(alphabet.astype("<u4"), tuple(planes), len(ids))
 
     @classmethod
@@ -105,10 +110,10 @@ class WaveletMatrix:
         """All ids, much sooner than by accessing each."""
         codes = np.zeros(self.length, np.min_scalar_type(len(self.alphabet)))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, below = plane.unpack(), codes
-            codes = np.empty_like(below)
-            codes[np.flatnonzero(~bits)] = below[: plane.zeros]
-            codes[np.flatnonzero(bits)] = below[plane.zeros :] | (1 << shift)
+            codes[plane.zeros :] |= 1 << shift
+            below, codes = codes, np.empty_like(codes)
+            for part, places in _zeros_then_ones(plane.unpack()):
+                codes[part][places], below = below[: len(places)], below[len(places) :]
         return self.alphabet[codes]
 
     def access(self, places: np.ndarray) -> np.ndarray:
@@ -145,5 +150,16 @@ class WaveletMatrix:
         return [(plane, bool(code >> (len(self.planes) - 1 - level) & 1)) for level, plane in enumerate(self.planes)]
 
 
+def _parts(length: int) -> Iterator[slice]:
+    return (slice(start, start + _IDS_AT_ONCE) for start in range(0, length or 1, _IDS_AT_ONCE))
+
+
+def _zeros_then_ones(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The order of the next plane, as parts of this one and places within them."""
+    for side in (~bits, bits):
+        for part in _parts(len(bits)):
+            yield part, np.flatnonzero(side[part])
+
+
 def _plane_bytes(length: int) -> int:
     return (length // _BLOCK_BITS + 1) * _BLOCK_BITS // 8
