@@ -70,7 +70,8 @@ def plan_mix(
     sized = docs.select(
         F.struct(*carried).alias("row"),
         _source_key(),
-        count_tokens(whole_text()).cast("long").alias("size"),
+        # If this could be null, Spark would count every text a second time just to test that before the join.
+        F.coalesce(count_tokens(whole_text()).cast("long"), F.lit(0)).alias("size"),
         draw.alias("draw"),
         F.pmod(draw, F.lit(_SLICES)).alias("slice"),
     )

@@ -10,7 +10,7 @@ from terrace.llm import cycling_weights, mix_sources, plan_mix
 from terrace.llm.mixing.knapsack import bounded_knapsack, fit_budget
 from terrace.session import temporary_settings
 from tests.llm.corpus import documents, with_clashing_columns
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 
 def weights(spark, given):
@@ -74,7 +74,7 @@ def test_odd_rows_are_repeated_with_all_their_columns_and_unweighted_or_empty_on
     docs = with_clashing_columns(documents(spark, [*taken, (3, None), (4, " "), (5, "a", "en", "unweighted")]))
     given = weights(spark, [("web", 1.0), ("unweighted", None)])
     mixed = mix_sources(docs, given, share=5.0, max_epochs=2)
-    assert mixed.columns == docs.columns
+    assert mixed.columns == docs.columns and plan_of(mixed).count("- ArrowEvalPython") == 1
     assert_rows(mixed.select("doc_id", "text"), taken * 2)
     assert mix_sources(documents(spark, []), given).isEmpty()
 
