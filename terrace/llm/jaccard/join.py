@@ -10,8 +10,10 @@ takes the m of least estimated cost, and a pair is verified only if it has that
    are exact copies, and copies that differ only by text of their own, such as a date or a number.
 3. Each shingle of a head has a *leader*, the smallest id with it. Documents meet in the groups of their
    leaders, which for near copies are one or two, however many shingles they share.
-4. Large groups are cut into blocks. Each pair of blocks is a *tile* of bounded size, which any task can take.
-5. Tiles return a count and one edge per document, from which connected components are found.
+4. The members of a large group that lie close to its centre are a *clique*, and link without a comparison.
+5. Groups are cut into blocks. Each pair of blocks, unless both are of one clique, is a *tile* of bounded
+   size, which any task can take.
+6. Cliques and tiles return a count and one edge per document, from which connected components are found.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from terrace.llm.common.cluster import broadcast_if_few, prepare_workers, stored_result, stored_steps
 from terrace.llm.common.documents import one_row_per_id, whole_text
+from terrace.llm.jaccard.cliques import link_cliques
 from terrace.llm.jaccard.shingles import set_sizes, shared_shingles, take_census
 from terrace.llm.jaccard.tiles import LINKS_SCHEMA, link_tile
 from terrace.operators.components import connected_components
@@ -56,8 +59,10 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
         shared = cut(shared_shingles(texts, census, shingle_words))
         linkable = cut(choose_prefixes(shared, sizes, similarity, max_matches))
         twins = cut(_merge_twins(linkable, similarity))
-        tiles = _deal_to_tiles(twins, cut).groupBy("leader", "low", "high")
-        links = cut(tiles.applyInArrow(lambda tile: link_tile(tile, similarity), LINKS_SCHEMA))
+        members = cut(_form_groups(twins, cut))
+        cliques = cut(link_cliques(twins, members, similarity, _SMALL_BLOCK_DOCUMENTS, cut))
+        tiles = _deal_to_tiles(twins, members, cliques, cut).groupBy("leader", "low", "high")
+        links = cut(tiles.applyInArrow(lambda tile: link_tile(tile, similarity), LINKS_SCHEMA)).unionByName(cliques)
         linked = linkable.select("doc_id", "twin").join(cut(_linked_twins(twins, links, cut)), "twin")
         result = sizes.join(linked, "doc_id", "left").select(
             "doc_id",
@@ -108,29 +113,54 @@ def _merge_twins(linkable: DataFrame, similarity: Fraction) -> DataFrame:
     return twins.withColumn("are_linked", are_linked)
 
 
-def _deal_to_tiles(twins: DataFrame, cut: LineageCut) -> DataFrame:
-    """Copy each row to its tiles, which are named by a ``leader`` and two blocks, ``low`` and ``high``.
+def _form_groups(twins: DataFrame, cut: LineageCut) -> DataFrame:
+    """Each ``doc_id`` with its ``weight`` and each ``leader`` of its head, and the shingles ``led`` by that one.
 
-    ``led`` are the shingles of the row's head that have this leader. The small sides of the joins are
-    stored first, because Spark splits the hot keys of a join only if it shuffles both sides for it.
+    Here and below, the small sides of the joins are stored first, because Spark splits the hot keys of
+    a join only if it shuffles both sides for it.
     """
     head_shingle = F.explode(F.slice("shingles", 1, F.col("head"))).alias("shingle")
     heads = twins.select("doc_id", F.size("shingles").alias("weight"), head_shingle)
     by_shingle = heads.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.count("*").alias("docs"))
     leaders = cut(by_shingle.where("docs > 1").drop("docs"))
     by_member = heads.join(leaders, "shingle").groupBy("doc_id", "leader", "weight")
-    members = cut(by_member.agg(F.collect_list("shingle").alias("led")))
+    return by_member.agg(F.collect_list("shingle").alias("led"))
 
-    documents = F.count("*")
-    small_blocks = F.least(documents / _SMALL_BLOCK_DOCUMENTS, F.lit(_MOST_SMALL_BLOCKS))
-    wanted = F.greatest(small_blocks, documents / _BLOCK_DOCUMENTS, F.sum("weight") / _BLOCK_SHINGLES)
-    groups = cut(members.groupBy("leader").agg(F.least(F.ceil(wanted), documents).alias("blocks")))
 
-    placed = members.join(groups, "leader").join(twins, "doc_id")
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+def _deal_to_tiles(twins: DataFrame, members: DataFrame, cliques: DataFrame, cut: LineageCut) -> DataFrame:
+    """Copy each row to its tiles, which are named by a ``leader`` and two blocks, ``low`` and ``high``."""
+    marked = members.join(cliques, "doc_id", "left").withColumn("clique", F.coalesce("root", "doc_id"))
+    placed = marked.join(cut(_plan_blocks(marked)), "leader").join(twins, "doc_id")
+
+    is_in_main, draw, mixed = F.col("clique") == F.col("main_clique"), F.xxhash64("doc_id"), F.col("mixed_blocks")
+    block = F.when(is_in_main, mixed + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, mixed))
+    blocks_to_meet = F.when(is_in_main, mixed).otherwise(mixed + F.col("main_blocks"))
+    paired = placed.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
     tile = "leader", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    return paired.select(*tile, "block", "doc_id", "copies", "size", "head", "matches", "shingles", "led")
+    return paired.select(*tile, "block", "doc_id", "clique", "copies", "size", "head", "matches", "shingles", "led")
+
+
+def _plan_blocks(marked: DataFrame) -> DataFrame:
+    """Give each group ``main_blocks`` for its ``main_clique``, if one fills a block, and ``mixed_blocks`` for the rest.
+
+    A group that is all one clique has nothing left to compare, and is left out.
+    """
+    figures = F.count("*").alias("documents"), F.sum("weight").alias("weight")
+    by_clique = marked.groupBy("leader", "clique").agg(*figures)
+    main = F.max(F.when(F.col("documents") >= _SMALL_BLOCK_DOCUMENTS, F.struct("documents", "weight", "clique")))
+    documents, weight = F.zeroifnull(main.documents), F.zeroifnull(main.weight)
+    groups = by_clique.groupBy("leader").agg(
+        F.count("*").alias("cliques"),
+        main.clique.alias("main_clique"),
+        _count_blocks(documents, weight).alias("main_blocks"),
+        _count_blocks(F.sum("documents") - documents, F.sum("weight") - weight).alias("mixed_blocks"),
+    )
+    return groups.where("cliques > 1").drop("cliques")
+
+
+def _count_blocks(documents: Column, weight: Column) -> Column:
+    small_blocks = F.least(documents / _SMALL_BLOCK_DOCUMENTS, F.lit(_MOST_SMALL_BLOCKS))
+    return F.least(F.ceil(F.greatest(small_blocks, documents / _BLOCK_DOCUMENTS, weight / _BLOCK_SHINGLES)), documents)
 
 
 def _linked_twins(twins: DataFrame, links: DataFrame, cut: LineageCut) -> DataFrame:

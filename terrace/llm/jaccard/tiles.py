@@ -16,7 +16,8 @@ LINKS_SCHEMA = "doc_id long, root long, links long"
 def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """For each row with a link in this tile: how many documents it links to, and a ``root`` that it reaches.
 
-    A row stands for ``copies`` documents. Rows that the tile's links connect get the same root.
+    A row stands for ``copies`` documents. Rows that the tile's links connect get the same root. Links
+    within a ``clique`` are known already, and are left out.
     """
     doc_ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
@@ -42,9 +43,10 @@ def _linked_rows(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.
     sets = _bit_sets(shingles, np.unique(shingles.values))
 
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    second_block = np.flatnonzero(block == high)
+    second_block, cliques = np.flatnonzero(block == high), tile["clique"].to_numpy()
     for row in np.flatnonzero(block == low):
         others = second_block[second_block > row] if low == high else second_block
+        others = others[cliques[others] != cliques[row]]
         others = others[_count_bits(prefixes[others] & prefixes[row]) >= np.minimum(matches[others], matches[row])]
         others = others[_first_bit_is_in(heads[others] & heads[row], led[row])]
         overlap = _count_bits(sets[others] & sets[row])

@@ -55,6 +55,27 @@ def test_components_and_links_equal_those_of_comparing_all_pairs(spark, monkeypa
     assert_rows(result, brute_force(texts, percent, width))
 
 
+def variants(seed, words, edits, count):
+    """Near copies whose edits recur in each other, so that they are no twins."""
+    chance, original = random.Random(edits), [f"{seed}{number}" for number in range(words)]
+    places = (chance.sample(range(words), edits) for _ in range(count))
+    return [" ".join(word + "x" * (at in edited) for at, word in enumerate(original)) for edited in places]
+
+
+def test_cliques_with_copies_and_neighbours_on_either_side_of_their_edge_are_counted_exactly(spark, monkeypatch):
+    monkeypatch.setattr(join, "_SMALL_BLOCK_DOCUMENTS", 8)
+    # Two edits in 38 words leave a similarity of exactly 0.9 to the original.
+    crowds = [text for seed in "ab" for edits in range(6) for text in variants(seed, 38, edits, 30)]
+    texts = crowds + crowds[::7]
+    assert_rows(jaccard_join(documents(spark, texts), shingle_words=1), brute_force(texts, 80, 1))
+
+
+def test_a_crowd_of_near_copies_is_linked_without_comparing_any_pair(spark, monkeypatch):
+    monkeypatch.setattr(join, "link_tile", lambda tile, similarity: pytest.fail("a tile was compared"))
+    result = jaccard_join(documents(spark, variants("a", 300, 2, 3_000)))
+    assert_rows(result.drop("doc_id").distinct(), [(296, 0, 2_999)])
+
+
 def test_a_prefix_grows_through_rare_shingles_and_stops_before_frequent_ones(spark):
     counts = {1: [2] * 20, 2: [2] * 7 + [10_000] * 13, 3: [2] * 15}
     postings = [(doc, count, shingle) for doc, row in counts.items() for shingle, count in enumerate(row)]
