@@ -15,6 +15,9 @@ from terrace.llm.common.words import chunks, hash_words, split_words
 
 # Shingles are counted in buckets of about this many occurrences, each of which one task sorts in memory.
 _BUCKET_SHINGLES = 1_000_000
+
+# A task takes several buckets in turn, since a single one leaves a file of only a megabyte or two.
+_BUCKETS_PER_TASK = 5
 _MOST_TASKS = 200_000
 
 # A shingle is hot from this many documents on, or from as many more as keeps their number within the bound.
@@ -64,7 +67,9 @@ def shared_shingles(docs: DataFrame, census: DataFrame, width: int) -> DataFrame
     count, a lower bound that serves as well to order them.
     """
     total = set_sizes(census).agg(F.sum("size")).first()[0] or 0
-    buckets = max(total // _BUCKET_SHINGLES, docs.sparkSession.sparkContext.defaultParallelism)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    buckets = max(total // _BUCKET_SHINGLES, cores)
+    tasks = min(max(buckets // _BUCKETS_PER_TASK, cores), _MOST_TASKS)
     hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(census, total))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +95,7 @@ def shared_shingles(docs: DataFrame, census: DataFrame, width: int) -> DataFrame
         return pa.table({"doc_id": doc_ids[shared], "docs": counts[counts > 1], "shingle": shingles[shared]})
 
     dealt = docs.where("doc_id IS NOT NULL").mapInArrow(deal, "bucket int, doc_ids array<long>, shingles array<long>")
-    evenly = dealt.repartitionById(min(buckets, _MOST_TASKS), "bucket")
+    evenly = dealt.repartitionById(tasks, "bucket")
     return evenly.groupBy("bucket").applyInArrow(count, "doc_id long, docs long, shingle long")
 
 
