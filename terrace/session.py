@@ -20,6 +20,9 @@ _PARQUET_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# For tasks that sort what they scan: rows take about six times more bytes in memory than in a Parquet file.
+SORTED_SCANS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session that suits the jobs. They give the same results in any other session."""
@@ -64,9 +67,14 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
                 spark.conf.set(key, value)
 
 
+def unless_set(spark: SparkSession, settings: Mapping[str, object]) -> dict[str, object]:
+    """Those of the settings that the session has not set itself."""
+    return {key: value for key, value in settings.items() if not spark.conf.get(key, None)}
+
+
 def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> AbstractContextManager[None]:
     """Like ``temporary_settings``, but whatever the session has set itself takes precedence."""
-    return temporary_settings(spark, {key: value for key, value in settings.items() if not spark.conf.get(key, None)})
+    return temporary_settings(spark, unless_set(spark, settings))
 
 
 def parquet_defaults(spark: SparkSession) -> AbstractContextManager[None]:

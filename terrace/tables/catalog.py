@@ -143,16 +143,25 @@ class CatalogTable:
         return Portion(conform(touched, entry.declared.schema), partitions)
 
     def rewrite(
-        self, portion: Portion, rows: DataFrame, *, progress: Progress | None = None, notes: Notes | None = None
+        self,
+        portion: Portion,
+        rows: DataFrame,
+        *,
+        unchanged: DataFrame | None = None,
+        progress: Progress | None = None,
+        notes: Notes | None = None,
     ) -> None:
-        """Swap a portion for ``rows``. Those of them that belong to other partitions are then inserted there."""
+        """Swap a portion for ``rows``. Those of them that belong to other partitions are then inserted there.
+
+        ``unchanged`` are rows of the portion that stay beside them. They are copied without a shuffle.
+        """
         entry = self._entry()
         if not portion.folders:
             self.append(rows, progress=progress)
         elif entry.stored.partition_by:
-            self._swap_partitions(entry, portion.folders, self._write_new_folder(entry, rows))
+            self._swap_partitions(entry, portion.folders, self._write_new_folder(entry, rows, unchanged=unchanged))
         else:
-            self._alter(f"SET LOCATION {literal(self._write_new_folder(entry, rows))}")
+            self._alter(f"SET LOCATION {literal(self._write_new_folder(entry, rows, unchanged=unchanged))}")
         self._note(notes)
 
     def _swap_partitions(self, entry: _Entry, partitions: Sequence[str], folder: str) -> None:
@@ -186,11 +195,14 @@ class CatalogTable:
         self._alter(f"ADD COLUMNS ({wider.column_list(added)})")
         return self._entry()
 
-    def _write_new_folder(self, entry: _Entry, rows: DataFrame, file_bytes: int | None = None) -> str:
+    def _write_new_folder(
+        self, entry: _Entry, rows: DataFrame, file_bytes: int | None = None, unchanged: DataFrame | None = None
+    ) -> str:
         if entry.provider != "parquet":
             raise ValueError(f"rows can only be replaced in Parquet tables, unlike {self.name}")
         folder = self._new_folder()
-        layout.write_files(entry.arrange(rows), entry.stored, folder, file_bytes)
+        gathered = None if unchanged is None else entry.arrange(unchanged)
+        layout.write_files(entry.arrange(rows), entry.stored, folder, file_bytes, gathered)
         return folder
 
     def _new_folder(self) -> str:

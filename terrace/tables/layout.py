@@ -20,8 +20,8 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 
 from terrace.functions.sqltext import literal, named, quote, quote_all, type_name
 from terrace.functions.utc import utc_date
-from terrace.session import few_listing_tasks, parquet_defaults, temporary_settings
-from terrace.tables.definition import Definition
+from terrace.session import SORTED_SCANS, few_listing_tasks, parquet_defaults, temporary_settings, unless_set
+from terrace.tables.definition import FILE_BYTES, Definition
 
 # The column that names a row's folder, relative to the table's data: "_write=<write>/<partition folders>".
 FOLDER = "_folder"
@@ -88,9 +88,16 @@ def with_keys(rows: DataFrame, columns: Iterable[StructField]) -> DataFrame:
     return rows.withColumns(keys) if keys else rows
 
 
-def write_files(rows: DataFrame, stored: Definition, folder: str, file_bytes: int | None) -> None:
-    """Write rows, which have their keys, to a new folder."""
+def write_files(
+    rows: DataFrame, stored: Definition, folder: str, file_bytes: int | None, gathered: DataFrame | None = None
+) -> None:
+    """Write rows, which have their keys, to a new folder.
+
+    ``gathered`` are further rows that are read from the table's own partitions, and so need no shuffle.
+    """
     rows, settings = sized_for_writing(rows, stored, file_bytes)
+    if gathered is not None:
+        rows = rows.union(gathered)
     with parquet_defaults(rows.sparkSession), settings:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.parquet(folder, partitionBy=list(stored.partition_by) or None)
@@ -102,14 +109,17 @@ def sized_for_writing(
     """The rows to write, and the settings to write them under.
 
     With partitions or ``file_bytes``, a rebalancing shuffle first gathers each partition's rows,
-    joining small tasks and splitting hot partitions, so that files come out near that size.
-    Otherwise every task writes what it holds.
+    joining small tasks and splitting hot partitions. Otherwise every task writes what it holds.
+
+    If the caller or the table names a file size, the tasks are made to fit it. That also sizes every join
+    and sort that leads up to the write, so without one they keep the session's advisory size.
     """
-    settings = {}
+    settings = unless_set(rows.sparkSession, SORTED_SCANS) if stored.partition_by else {}
     if file_bytes or stored.partition_by:
         rows = rows.hint("rebalance", *map(named, stored.partition_by))
-        task_bytes = _SHUFFLE_INFLATION * (file_bytes or stored.file_bytes)
-        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = task_bytes
+        if file_bytes or FILE_BYTES in stored.properties:
+            task_bytes = _SHUFFLE_INFLATION * (file_bytes or stored.file_bytes)
+            settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = task_bytes
         settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = 1
         # Tasks of a partitioned write hold different folders, so more of them do not mean more files.
         settings["spark.sql.adaptive.coalescePartitions.parallelismFirst"] = bool(stored.partition_by)

@@ -1,8 +1,9 @@
 """Merge a batch into a table, rewriting only the partition folders that hold its keys.
 
-A merge first reads the table's key columns alone, to find those folders, and then joins their rows to
-the batch once. A batch that is measured to be small is broadcast; with a large one, hot keys are salted.
-So a table that is merged into should be partitioned by something that a batch's rows share, such as days.
+A merge first reads the table's key columns alone, to find those folders. So a table that is merged into
+should be partitioned by something that a batch's rows share, such as days. A batch that is measured to be
+small is then broadcast to their rows. With a large one, only the rows that match are joined, with hot keys
+salted, and the others are copied without a shuffle.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from terrace.operators.changes import ambiguous_keys
 from terrace.operators.columns import columns_except, conform, require_columns, require_keys
 from terrace.operators.dedup import keep_latest
 from terrace.operators.joins import BatchSize, KeyProfile, join_on, lookup, measure_batch
-from terrace.tables.catalog import Target, resolve
+from terrace.operators.positions import mark_matches, split_marked
+from terrace.tables.catalog import CatalogTable, Target, resolve
 from terrace.tables.definition import Definition
-from terrace.tables.folders import staged
+from terrace.tables.folders import lineage_cutter, staged
+from terrace.tables.table import Table
 from terrace.tables.versions import Notes, Progress
 
 
@@ -120,9 +123,12 @@ def upsert(
                 f"several source rows match one row of {target.name} on {list(keys)}; deduplicate the source",
                 ambiguous_keys(target.read(), source, keys, null_safe=null_safe),
             )
-        if size.rows or progress or notes:
+        if not size.fits_broadcast:
+            _merge_large(target, batch, size, clauses, progress, notes)
+        elif size.rows or progress or notes:
             touched = target.portion(lambda stored: _in_batch(stored, batch, size, clauses))
-            target.rewrite(touched, _merged(touched.rows, batch, size, clauses), progress=progress, notes=notes)
+            taken = _in_batch(touched.rows.select(*quote_all(keys)), batch, size, clauses).distinct()
+            target.rewrite(touched, _merged(touched.rows, batch, taken, size, clauses), progress=progress, notes=notes)
 
 
 def replace_where(target: Target, rows: DataFrame, condition: Column) -> None:
@@ -137,17 +143,46 @@ def replace_where(target: Target, rows: DataFrame, condition: Column) -> None:
     target.rewrite(touched, kept.union(conform(rows, kept.schema).where(condition)))
 
 
+def _merge_large(
+    target: Table | CatalogTable,
+    batch: DataFrame,
+    size: BatchSize,
+    clauses: _Clauses,
+    progress: Progress | None,
+    notes: Notes | None,
+) -> None:
+    """Merge a batch that cannot be broadcast, keeping the unmatched rows of both sides out of the join."""
+    keys, names, marks = clauses.keys, quote_all(clauses.keys), None
+    wanted = batch.select(*names).distinct() if size.has_repeated_keys else batch
+
+    def matching(stored: DataFrame) -> DataFrame:
+        return _in_batch(stored, batch, size, clauses) if marks is None else split_marked(stored, marks)[0]
+
+    with lineage_cutter(batch.sparkSession, "merge") as cut:
+
+        def find(stored: DataFrame) -> DataFrame:
+            nonlocal marks
+            marks = mark_matches(stored, wanted, keys, cut, null_safe=clauses.null_safe)
+            return matching(stored)
+
+        touched = target.portion(find)
+        taken = cut(matching(touched.rows).select(*names).distinct()).hint("merge")
+        changing, unchanged = split_marked(touched.rows, marks)
+        known, new = split_marked(batch, mark_matches(batch, taken, keys, cut, null_safe=clauses.null_safe))
+        merged = _merged(changing, known, taken, size, clauses)
+        rows = merged.unionByName(_inserted(new, clauses), allowMissingColumns=True)
+        target.rewrite(touched, rows, unchanged=unchanged, progress=progress, notes=notes)
+
+
 def _in_batch(stored: DataFrame, batch: DataFrame, size: BatchSize, clauses: _Clauses) -> DataFrame:
     """The stored rows whose key the batch has."""
     wanted = batch.select(*quote_all(clauses.keys))
     return _join(stored, wanted.distinct() if size.has_repeated_keys else wanted, "left_semi", size, clauses)
 
 
-def _merged(stored: DataFrame, batch: DataFrame, size: BatchSize, clauses: _Clauses) -> DataFrame:
-    """The rows of the touched folders after the merge, followed by the new rows."""
+def _merged(stored: DataFrame, batch: DataFrame, taken: DataFrame, size: BatchSize, clauses: _Clauses) -> DataFrame:
+    """The stored rows after the merge, followed by the new rows. ``taken`` has the keys that both sides share."""
     keys = clauses.keys
-    stored_keys = stored.select(*quote_all(keys))
-    taken = (_in_batch(stored_keys, batch, size, clauses) if size.fits_broadcast else stored_keys).distinct()
     profile = None if size.has_repeated_keys else KeyProfile(size.rows, hot=())
     new = _inserted(lookup(batch, taken, keys, "left_anti", null_safe=clauses.null_safe, profile=profile), clauses)
 

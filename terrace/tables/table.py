@@ -251,11 +251,20 @@ class Table:
         return Portion(rows.drop(FOLDER), folders, base)
 
     def rewrite(
-        self, portion: Portion, rows: DataFrame, *, progress: Progress | None = None, notes: Notes | None = None
+        self,
+        portion: Portion,
+        rows: DataFrame,
+        *,
+        unchanged: DataFrame | None = None,
+        progress: Progress | None = None,
+        notes: Notes | None = None,
     ) -> None:
-        """Swap a portion of the version that is still current for ``rows``, in one step."""
+        """Swap a portion of the version that is still current for ``rows``, in one step.
+
+        ``unchanged`` are rows of the portion that stay beside them. They are copied without a shuffle.
+        """
         operation = "rewrite" if portion.folders else "append"
-        self._write(portion.base.without(portion.folders), operation, rows, None, progress, notes)
+        self._write(portion.base.without(portion.folders), operation, rows, None, progress, notes, unchanged)
 
     def compact(self, file_bytes: int | None = None) -> CompactionReport:
         """In each partition, join the folders whose files average at most half of ``file_bytes``.
@@ -285,6 +294,7 @@ class Table:
         file_bytes: int | None = None,
         progress: Progress | None = None,
         notes: Notes | None = None,
+        unchanged: DataFrame | None = None,
     ) -> None:
         if base.is_sink:
             raise ValueError(f"only its stream can write to {self.name}; land the rows in that stream's folder")
@@ -292,7 +302,8 @@ class Table:
         target = OwnFolder(self.spark, f"{self.data_path}/{write}")
         self._own_writes[target.path] = target
         keyed = layout.with_keys(conform(rows, definition.schema), definition.partition_columns)
-        layout.write_files(keyed, layout.as_stored(definition), target.path, file_bytes)
+        gathered = None if unchanged is None else layout.with_keys(unchanged, definition.partition_columns)
+        layout.write_files(keyed, layout.as_stored(definition), target.path, file_bytes, gathered)
         new = {
             "/".join([write, *partition]): Contents(files, size, len(definition.schema))
             for partition, (files, size) in target.usage_below(len(definition.partition_by)).items()
