@@ -50,3 +50,15 @@ def test_the_tasks_of_a_partitioned_write_keep_to_the_size_that_the_session_advi
     with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": TABLE_BYTES // 4}):
         partitioned(table, rows, "day")
     assert table.usage()[0] == 4
+
+
+def test_rows_move_between_days_without_a_shuffle_of_the_day_that_they_leave(spark, stored, batch):
+    leaves = "id % 50 = 0 AND at = timestamp_seconds(0)"
+    moved = batch.where(leaves).withColumn("at", F.timestamp_seconds(F.lit(86_400)))
+    expected, before = stored.read().where(f"NOT ({leaves})").union(moved), set(stored.current().folders)
+    with costs_of(spark) as costs:
+        upsert(stored, moved, ["id"])
+    assert_rows(stored.read(), expected)
+    [replaced] = before - set(stored.current().folders)
+    assert replaced.endswith("at_day=1970-01-01")
+    assert costs.shuffled_bytes < TABLE_BYTES / 8
