@@ -62,3 +62,13 @@ def test_rows_move_between_days_without_a_shuffle_of_the_day_that_they_leave(spa
     [replaced] = before - set(stored.current().folders)
     assert replaced.endswith("at_day=1970-01-01")
     assert costs.shuffled_bytes < TABLE_BYTES / 8
+
+
+def test_chosen_columns_reach_every_repeat_of_a_key_without_a_shuffle_of_the_table(spark, stored, batch):
+    stored.append(wide_rows(spark, 0, 100))
+    updated = stored.read().withColumn("load", F.expr("int(id % 50 = 0)"))
+    expected = updated.unionByName(batch.where(f"id >= {ROWS}").select("id", "load"), allowMissingColumns=True)
+    with costs_of(spark) as costs:
+        upsert(stored, batch, ["id"], update=["load"], insert=["id", "load"])
+    assert_rows(stored.read(), expected)
+    assert costs.shuffled_bytes < TABLE_BYTES / 4
