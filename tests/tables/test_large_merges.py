@@ -72,3 +72,11 @@ def test_chosen_columns_reach_every_repeat_of_a_key_without_a_shuffle_of_the_tab
         upsert(stored, batch, ["id"], update=["load"], insert=["id", "load"])
     assert_rows(stored.read(), expected)
     assert costs.shuffled_bytes < TABLE_BYTES / 4
+
+
+def test_a_list_of_keys_deletes_its_rows_without_a_shuffle_of_the_table(spark, stored, batch):
+    expected = stored.read().where("id % 50 <> 0")
+    with costs_of(spark) as costs:
+        upsert(stored, batch.select("id"), ["id"], delete_when=True, is_stored=True)
+    assert_rows(stored.read(), expected)
+    assert costs.shuffled_bytes < TABLE_BYTES / 4
