@@ -111,8 +111,9 @@ def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = new_store(spark).table("trip_history")
     trips, corrections = _trips_and_corrections(spark, data_dir)
     batches = deliveries(labelled(trips, corrected=False).union(labelled(corrections, corrected=True)))
+    order = ("received_at", "corrected", "record_id")
     for number in (1, 2, 2, 3):
-        update_history(history, batches[number], {"delivery": number}, order=("received_at", "corrected", "record_id"))
+        update_history(history, batches[number], {"delivery": number}, order=order, is_stored=True)
     return history.read().select(*trips.columns, VERSION, "corrected", VALID_TO)
 
 

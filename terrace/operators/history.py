@@ -8,20 +8,51 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.sqltext import named, quote, quote_all
+from terrace.operators.dedup import keep_latest
+from terrace.operators.joins import has_hot_key, profile_keys
 
 VERSION = "version_number"
 VALID_TO = "valid_to"
 
 
-def to_versions(states: DataFrame, keys: Sequence[str], time: str, compared: Sequence[str]) -> DataFrame:
+def to_versions(
+    states: DataFrame, keys: Sequence[str], time: str, compared: Sequence[str], ties: Sequence[str] = ()
+) -> DataFrame:
     """Keep each key's first state and those that differ from the one before, with ``VERSION`` and ``VALID_TO``.
 
-    ``states`` has one row per key and timestamp, neither of them null. A key's first state may bring its
-    ``VERSION`` along, from which the numbering then goes on. Null equals null, and NaN equals NaN.
+    No key or timestamp may be null. Of the rows that share both, the greatest in the ``ties`` columns counts.
+    A key's first state may bring its ``VERSION`` along, from which the numbering then goes on. Null equals
+    null, and NaN equals NaN.
 
-    A key's states are sorted hour by hour, and the hours are then connected through one summary row
-    each. So even a key with a third of all rows is spread over many tasks.
+    Most rows are shuffled once. A hot key's states are sorted hour by hour, and the hours are then connected
+    through one summary row each. So even a key with a third of all rows is spread over many tasks.
     """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return keep_latest(rows, [*keys, time], [time, *ties])
+
+    profile = profile_keys(states, keys)
+    is_hot = has_hot_key(states, keys, profile)
+    versions = _key_by_key(counted(states.where(~is_hot).repartition(*quote_all(keys))), keys, time, compared)
+    if not profile.hot:
+        return versions
+    return versions.unionByName(_hour_by_hour(counted(states.where(is_hot)), keys, time, compared))
+
+
+def _key_by_key(states: DataFrame, keys: Sequence[str], time: str, compared: Sequence[str]) -> DataFrame:
+    in_time = Window.partitionBy(*quote_all(keys)).orderBy(quote(time))
+    content = F.struct(*quote_all(compared))
+    numbered_before = F.zeroifnull(F.max(VERSION).over(in_time) - 1)
+    number, valid_to = numbered_before + F.row_number().over(in_time), F.lead(named(time)).over(in_time)
+    return (
+        states.withColumn("_repeats", content.eqNullSafe(F.lag(content).over(in_time)))
+        .where("NOT _repeats")
+        .drop("_repeats")
+        .withColumns({VERSION: number.cast("int"), VALID_TO: valid_to})
+    )
+
+
+def _hour_by_hour(states: DataFrame, keys: Sequence[str], time: str, compared: Sequence[str]) -> DataFrame:
     packed = states.select(
         F.struct(*quote_all(keys)).alias("key"),
         F.expr(f"unix_seconds({quote(time)}) div 3600").alias("hour"),

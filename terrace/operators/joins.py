@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
@@ -65,6 +65,11 @@ def profile_keys(rows: DataFrame, keys: Sequence[str]) -> KeyProfile:
     return KeyProfile(count, tuple(key_hash for key_hash, _ in frequent.collect()))
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str], profile: KeyProfile) -> Column:
+    """Whether a row's key is one of those that ``profile_keys`` found to be hot in ``rows``."""
+    return is_among(_key_hash(rows, keys), profile.hot)
+
+
 def measure_batch(batch: DataFrame, keys: Sequence[str]) -> BatchSize:
     """Only key hashes are shuffled, so on rare occasions two keys count as one."""
     row_bytes = " + ".join(_bytes(quote(column.name), column.dataType) for column in batch.schema)

@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 
 from terrace.functions.sqltext import quote, quote_all
 from terrace.operators.columns import columns_except
-from terrace.operators.dedup import keep_latest
 from terrace.operators.history import VALID_TO, VERSION, to_versions
 from terrace.operators.joins import join_on
+from terrace.operators.positions import mark_matches, split_marked
 from terrace.schemas import ARRIVAL_ORDER, TRIP_KEY
+from terrace.session import LineageCut
 from terrace.tables.definition import Definition
 from terrace.tables.folders import lineage_cutter
 from terrace.tables.merge import upsert
@@ -27,6 +28,8 @@ def update_history(
     progress: Progress,
     keys: Sequence[str] = TRIP_KEY,
     order: Sequence[str] = ARRIVAL_ORDER,
+    *,
+    is_stored: bool = False,
 ) -> None:
     """Close the versions that a delivery replaces and add its own, in one merge.
 
@@ -34,6 +37,7 @@ def update_history(
     greatest in the other columns counts. A row opens a version if it differs from the one before in any
     column outside ``order``. Rows with a null key or time are ignored. A delivery whose ``progress`` was
     reached changes nothing, and one that is not later than a version which it would close is refused.
+    As in ``upsert``, the delivery is staged first unless it ``is_stored`` in files that do not change.
     """
     if history.has_reached(progress):
         return
@@ -43,11 +47,20 @@ def update_history(
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in quote_all([*keys, time]))
 
     with lineage_cutter(history.spark, "history") as cut:
-        states = cut(keep_latest(delivery.where(is_complete), [*keys, time], order))
-        earliest = states.groupBy(*quote_all(keys)).agg(F.min(quote(time)).alias("_earliest"))
-        current = cut(join_on(history.read().where(F.isnull(VALID_TO)), earliest, keys))
-        if not current.where(f"_earliest <= {quote(time)}").isEmpty():
-            raise ValueError(f"the delivery has rows from before the current versions in {history.name}")
-        timeline = current.drop("_earliest").unionByName(states, allowMissingColumns=True)
-        versions = to_versions(timeline, keys, time, columns_except(delivery.columns, order))
+        states = delivery.where(is_complete) if is_stored else cut(delivery.where(is_complete))
+        timeline = _current_versions(history, states, keys, time, cut).unionByName(states, allowMissingColumns=True)
+        versions = to_versions(timeline, keys, time, columns_except(delivery.columns, order), ties=order[1:])
         upsert(history, versions, [*keys, VERSION], progress=progress)
+
+
+def _current_versions(history: Table, states: DataFrame, keys: Sequence[str], time: str, cut: LineageCut) -> DataFrame:
+    """The open versions of the keys that have new states. Of the other versions, only keys are shuffled."""
+    still_open = history.read().where(F.isnull(VALID_TO))
+    if not history.has_files():
+        return still_open
+    earliest = states.groupBy(*quote_all(keys)).agg(F.min(quote(time)).alias("_earliest"))
+    affected, _ = split_marked(still_open, mark_matches(still_open, earliest, keys, cut))
+    current = cut(join_on(affected, earliest, keys))
+    if not current.where(f"_earliest <= {quote(time)}").isEmpty():
+        raise ValueError(f"the delivery has rows from before the current versions in {history.name}")
+    return current.drop("_earliest")

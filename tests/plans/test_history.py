@@ -2,8 +2,11 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
+from terrace.operators import joins
 from terrace.plans.history import update_history
+from tests.costs import costs_of, wide_rows
 from tests.support import NAN, assert_rows, frame, hour
 
 SCHEMA = "id STRING, fare DOUBLE, at TIMESTAMP"
@@ -35,3 +38,26 @@ def test_equal_odd_values_open_no_version_a_repeated_delivery_is_skipped_and_a_l
     with pytest.raises(ValueError, match="before the current versions"):
         update(table, 2, [("a", 5.0, hour(1))])
     assert_rows(table.read().select("fare", "version_number"), [(NAN, 1), (0.0, 2), (None, 3)])
+
+
+def test_a_delivery_is_shuffled_twice_and_the_stored_history_not_at_all(spark, table, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    update_history(table, wide_rows(spark, 0, 4_000), {"delivery": 1}, ["id"], ["at"])
+    later = wide_rows(spark, 3_950, 7_950, load=1).withColumn("at", F.expr("at + INTERVAL 240 HOURS"))
+    with costs_of(spark) as costs:
+        update_history(table, later, {"delivery": 2}, ["id"], ["at"])
+    counts = table.read().groupBy("version_number", F.isnull("valid_to")).count()
+    assert_rows(counts, [(1, True, 7_900), (1, False, 50), (2, True, 50)])
+    assert costs.shuffled_bytes < 3 * 4_000 * 1_024
+
+
+def test_a_hot_key_gets_its_versions_beside_ordinary_ones(table):
+    chance = random.Random(0)
+    states = [("hot", chance.choice([1.0, 1.0, 1.0, 2.0, None]), hour(step / 400)) for step in range(16_000)]
+    for number, (start, end) in enumerate([(0, 8_100), (8_100, 16_000)]):
+        update(table, number, [*states[start:end], states[start], ("rare", float(number), hour(number))])
+
+    opening = [next(run) for _, run in groupby(states, lambda state: state[1])]
+    ends = [*(at for _, _, at in opening[1:]), None]
+    expected = [(*state, number, end) for number, (state, end) in enumerate(zip(opening, ends), start=1)]
+    assert_rows(table.read(), [*expected, ("rare", 0.0, hour(0), 1, hour(1)), ("rare", 1.0, hour(1), 2, None)])
