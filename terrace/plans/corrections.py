@@ -18,6 +18,7 @@ from terrace.operators.dedup import keep_latest
 from terrace.operators.expectations import TRIP_EXPECTATIONS, Expectation, fails_any, meets_all
 from terrace.operators.joins import join_on
 from terrace.operators.metrics import group_metrics
+from terrace.operators.positions import mark_matches, split_marked
 from terrace.plans.following import backlog
 from terrace.plans.layers import BRONZE, GOLD, REPORTING, SILVER, create_layers, layer_definitions
 from terrace.plans.run_log import expectation_notes, run_notes
@@ -25,7 +26,7 @@ from terrace.schemas import ARRIVAL_ORDER, TRIP_KEY, TRIPS, Fact
 from terrace.sources.named import Source, read_source, read_stamped
 from terrace.tables.catalog import CatalogSchema, CatalogTable
 from terrace.tables.definition import Definition
-from terrace.tables.folders import staged
+from terrace.tables.folders import lineage_cutter, staged
 from terrace.tables.merge import replace_where, upsert
 from terrace.tables.store import Store
 from terrace.tables.table import Table
@@ -84,10 +85,14 @@ def upsert_with_audit(
 ) -> None:
     """Upsert records, one per key, and append to ``audit`` what each of them changed.
 
-    The audit goes first, because it can no longer be worked out once the target has changed.
+    The audit goes first, because it can no longer be worked out once the target has changed. Only the
+    stored rows that the source matches are shuffled for it.
     """
-    with staged(source) as batch:
-        changes = describe_changes(target.read_matching(batch, keys), batch, keys, ignore=ARRIVAL_ORDER)
+    with lineage_cutter(target.spark, "audit") as cut:
+        batch = cut(source)
+        stored = target.read_matching(batch, keys)
+        compared, _ = split_marked(stored, mark_matches(stored, batch, keys, cut))
+        changes = describe_changes(compared, batch, keys, ignore=ARRIVAL_ORDER)
         audit.append(changes.select(*quote_all(keys), "record_id", "change_type", "changed_columns"), progress=progress)
         upsert(target, batch, keys, is_stored=True, progress=progress)
 
