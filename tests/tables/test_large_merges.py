@@ -80,3 +80,16 @@ def test_a_list_of_keys_deletes_its_rows_without_a_shuffle_of_the_table(spark, s
         upsert(stored, batch.select("id"), ["id"], delete_when=True, is_stored=True)
     assert_rows(stored.read(), expected)
     assert costs.shuffled_bytes < TABLE_BYTES / 4
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_rows_that_match_on_only_one_of_two_keys_are_not_shuffled(spark, table, null_safe):
+    rows = wide_rows(spark, 0, ROWS).withColumns({"vendor": F.expr("nullif(id % 100, 0)"), "id": F.expr("7L")})
+    source = wide_rows(spark, 7, 8, load=1).withColumn("vendor", F.explode(F.expr("array(NULL, 1L, 100L)")))
+    partitioned(table, rows, "at")
+    with costs_of(spark) as costs:
+        upsert(table, source, ["vendor", "id"], null_safe=null_safe)
+    changed = table.read().where("load = 1").groupBy("vendor").count()
+    assert_rows(changed, [(None, 40 if null_safe else 1), (1, 40), (100, 1)])
+    assert table.read().where("load = 0").count() == ROWS - (80 if null_safe else 40)
+    assert costs.shuffled_bytes < TABLE_BYTES / 4
