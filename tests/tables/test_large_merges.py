@@ -93,3 +93,12 @@ def test_rows_that_match_on_only_one_of_two_keys_are_not_shuffled(spark, table,
     assert_rows(changed, [(None, 40 if null_safe else 1), (1, 40), (100, 1)])
     assert table.read().where("load = 0").count() == ROWS - (80 if null_safe else 40)
     assert costs.shuffled_bytes < TABLE_BYTES / 4
+
+
+def test_a_catalog_table_is_merged_into_without_a_shuffle_of_its_rows(spark, schema, batch):
+    table = partitioned(schema.table("trips"), wide_rows(spark, 0, ROWS), "at")
+    with costs_of(spark) as costs:
+        upsert(table.name, batch, ["id"])
+    seen_by_sql = spark.sql(f"SELECT id, at, text, load FROM {table.name}")
+    assert_rows(seen_by_sql, wide_rows(spark, 0, ROWS).where("id % 50 <> 0").union(batch))
+    assert costs.shuffled_bytes < TABLE_BYTES / 4
