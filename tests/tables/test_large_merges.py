@@ -102,3 +102,13 @@ def test_a_catalog_table_is_merged_into_without_a_shuffle_of_its_rows(spark, sch
     seen_by_sql = spark.sql(f"SELECT id, at, text, load FROM {table.name}")
     assert_rows(seen_by_sql, wide_rows(spark, 0, ROWS).where("id % 50 <> 0").union(batch))
     assert costs.shuffled_bytes < TABLE_BYTES / 4
+
+
+def test_deletes_and_refused_updates_need_no_shuffle_of_the_table(spark, stored, batch):
+    outranked = f"id % 100 = 50 AND id < {ROWS // 2}"
+    staying = stored.read().where(f"id % 50 <> 0 OR {outranked}")
+    expected = staying.union(batch.where(f"id % 100 <> 0 AND NOT ({outranked})"))
+    with costs_of(spark) as costs:
+        upsert(stored, batch, ["id"], only_when=f"target.id >= {ROWS // 2}", delete_when=F.expr("id % 100 = 0"))
+    assert_rows(stored.read(), expected)
+    assert costs.shuffled_bytes < TABLE_BYTES / 4
