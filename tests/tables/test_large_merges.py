@@ -112,3 +112,13 @@ def test_deletes_and_refused_updates_need_no_shuffle_of_the_table(spark, stored,
         upsert(stored, batch, ["id"], only_when=f"target.id >= {ROWS // 2}", delete_when=F.expr("id % 100 = 0"))
     assert_rows(stored.read(), expected)
     assert costs.shuffled_bytes < TABLE_BYTES / 4
+
+
+def test_a_batch_of_mostly_new_rows_is_shuffled_once(spark, stored):
+    arriving = wide_rows(spark, ROWS - 50, 2 * ROWS - 50, load=1)
+    expected = stored.read().where(f"id < {ROWS - 50}").union(arriving)
+    with costs_of(spark) as costs, temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        upsert(stored, arriving, ["id"], progress={"batch": 2})
+    assert_rows(stored.read(), expected)
+    assert stored.has_reached({"batch": 2})
+    assert costs.shuffled_bytes < 1.5 * TABLE_BYTES
