@@ -122,3 +122,14 @@ def test_a_batch_of_mostly_new_rows_is_shuffled_once(spark, stored):
     assert_rows(stored.read(), expected)
     assert stored.has_reached({"batch": 2})
     assert costs.shuffled_bytes < 1.5 * TABLE_BYTES
+
+
+def test_null_keys_of_both_sides_stay_and_each_day_gains_one_file(spark, table, batch):
+    nulled = {"id": F.expr("IF(id % 3 = 0, NULL, id)")}
+    rows, source = wide_rows(spark, 0, ROWS).withColumns(nulled), batch.withColumns(nulled)
+    partitioned(table, rows, "at")
+    with costs_of(spark) as costs:
+        upsert(table, source, ["id"])
+    assert_rows(table.read(), rows.where("id IS NULL OR id % 50 <> 0").union(source))
+    assert table.usage()[0] == 2 * 4
+    assert costs.shuffled_bytes < TABLE_BYTES / 4
