@@ -24,9 +24,12 @@ _PIECES_AT_ONCE = 32_768
 
 
 class PieceMemo:
-    """An open-addressing hash table in front of ``encode``. It forgets all when it is full, at 64 bytes a slot."""
+    """An open-addressing hash table in front of ``encode``, which maps the bytes of many pieces to their ids.
 
-    def __init__(self, encode: Callable[[bytes], list[int]], slot_bits: int):
+    It forgets all when it is full, at 64 bytes a slot.
+    """
+
+    def __init__(self, encode: Callable[[Lists], Lists], slot_bits: int):
         self._encode, self._slot_bits = encode, slot_bits
         self._forget()
 
@@ -44,10 +47,10 @@ class PieceMemo:
         if self._entries > 0.7 * len(self._slots) or len(self._ids) > 6 * len(self._slots):
             self._forget()
         entries, unseen = self._find_or_claim(pieces)
-        content = pieces.values.tobytes()
-        for start, end in zip(pieces.offsets[unseen].tolist(), pieces.offsets[unseen + 1].tolist()):
-            self._ids.extend(self._encode(content[start:end]))
-            self._offsets.append(len(self._ids))
+        if len(unseen):
+            encoded = self._encode(Lists.from_arrow(pieces.to_arrow().take(unseen)))
+            self._offsets.frombytes((len(self._ids) + encoded.offsets[1:]).tobytes())
+            self._ids.frombytes(encoded.values.tobytes())
         return Lists(np.frombuffer(self._ids, np.uint32), np.frombuffer(self._offsets, np.int64)).take(entries)
 
     def _forget(self) -> None:
@@ -75,7 +78,8 @@ class PieceMemo:
 
             entries[pending] = slots[:, 3]
             missed = np.flatnonzero(np.logical_or.reduce([slots[:, word] != keys[:, word] for word in range(3)]))
-            pending, keys, places = pending[missed], keys[missed], (places[missed] + probe) % len(self._slots)
+            pending, keys = pending[missed], keys.take(missed, axis=0)
+            places = (places[missed] + probe) & (len(self._slots) - 1)
             if not len(pending):
                 break
 

@@ -2,16 +2,17 @@ import os
 import random
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import ByteLevelBPETokenizer, Tokenizer
 
 from terrace.llm import TokenRollup, word_count
-from terrace.llm.tokens.tokenizer import Encoder
+from terrace.llm.tokens.tokenizer import DEFAULT_FILE, Encoder
 from terrace.tables.store import Store
 from terrace.tables.table import Table
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -31,6 +32,26 @@ def test_encoding_piece_by_piece_gives_the_ids_of_whole_texts(file, memo_bits):
         assert [ids.tolist() for ids in encoder.encode(pa.array(["skipped", *texts])[1:])] == expected
 
 
+def test_unseen_words_are_encoded_many_to_a_call(encode):
+    encoder, chance = Encoder(Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE).read_text()), random.Random(0)
+    encoder._tokenizer = library = Mock(wraps=encoder._tokenizer)
+    text = "".join(chance.choice([" ", ".\n"]) + "".join(chance.choices("aeéñöst", k=8)) for _ in range(5_000))
+    assert encoder.encode(pa.array([text])).values.tolist() == encode(text)
+    assert 0 < library.encode_batch_fast.call_count < 100
+
+
+@pytest.mark.parametrize("added", [[], ["a-b", "b a"]], ids=["plain", "added words"])
+def test_pieces_that_share_a_call_keep_their_own_ids(added):
+    signs, chance = [*"  \n\n\r\t\xa0ab'sé1-.\0", "ll", "字"], random.Random(0)
+    texts = ["".join(chance.choices(signs, k=chance.randrange(9))) for _ in range(20_000)]
+    # Learned from these texts, the vocabulary merges whatever the split pattern leaves together.
+    library = ByteLevelBPETokenizer()
+    library.train_from_iterator(texts, vocab_size=3_000, min_frequency=1, show_progress=False)
+    library.add_tokens(added)
+    expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in Encoder(library.to_str(), 8).encode(pa.array(texts))] == expected
+
+
 def test_totals_equal_a_recount_after_any_inserts_revisions_and_deletes(spark, store, tokenizer, encode):
     rollup, chance, corpus = TokenRollup(store, {"bpe": tokenizer.count, "words": word_count}), random.Random(0), {}
     for batch in range(3):
