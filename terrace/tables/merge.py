@@ -128,7 +128,11 @@ def upsert(
         elif size.rows or progress or notes:
             touched = target.portion(lambda stored: _in_batch(stored, batch, size, clauses))
             taken = _in_batch(touched.rows.select(*quote_all(keys)), batch, size, clauses).distinct()
-            target.rewrite(touched, _merged(touched.rows, batch, taken, size, clauses), progress=progress, notes=notes)
+            kept, new = _merged(touched.rows, batch, taken, size, clauses)
+            # So few new rows belong in one file, unless the write gathers them by partition. Coalescing them
+            # would also make a single task run the whole join that finds them.
+            rows = kept.unionByName(new if definition.partition_by else new.repartition(1), allowMissingColumns=True)
+            target.rewrite(touched, rows, progress=progress, notes=notes)
 
 
 def replace_where(target: Target, rows: DataFrame, condition: Column) -> None:
@@ -169,8 +173,8 @@ def _merge_large(
         taken = cut(matching(touched.rows).select(*names).distinct()).hint("merge")
         changing, unchanged = split_marked(touched.rows, marks)
         known, new = split_marked(batch, mark_matches(batch, taken, keys, cut, null_safe=clauses.null_safe))
-        merged = _merged(changing, known, taken, size, clauses)
-        rows = merged.unionByName(_inserted(new, clauses), allowMissingColumns=True)
+        kept, unmatched = _merged(changing, known, taken, size, clauses)
+        rows = kept.unionByName(unmatched.union(_inserted(new, clauses)), allowMissingColumns=True)
         target.rewrite(touched, rows, unchanged=unchanged, progress=progress, notes=notes)
 
 
@@ -180,8 +184,10 @@ def _in_batch(stored: DataFrame, batch: DataFrame, size: BatchSize, clauses: _Cl
     return _join(stored, wanted.distinct() if size.has_repeated_keys else wanted, "left_semi", size, clauses)
 
 
-def _merged(stored: DataFrame, batch: DataFrame, taken: DataFrame, size: BatchSize, clauses: _Clauses) -> DataFrame:
-    """The stored rows after the merge, followed by the new rows. ``taken`` has the keys that both sides share."""
+def _merged(
+    stored: DataFrame, batch: DataFrame, taken: DataFrame, size: BatchSize, clauses: _Clauses
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows after the merge, and the new rows. ``taken`` has the keys that both sides share."""
     keys = clauses.keys
     profile = None if size.has_repeated_keys else KeyProfile(size.rows, hot=())
     new = _inserted(lookup(batch, taken, keys, "left_anti", null_safe=clauses.null_safe, profile=profile), clauses)
@@ -189,9 +195,7 @@ def _merged(stored: DataFrame, batch: DataFrame, taken: DataFrame, size: BatchSi
     # Repeated keys are known to match nothing by now, but a hot one would still skew the join.
     unique = keep_latest(batch, keys, order=()) if size.has_repeated_keys else batch
     side = unique.select(*quote_all(keys), F.struct("*", clauses.is_delete.alias("_delete")).alias("_source"))
-    kept = _updated(_join(stored, side, "left", size, clauses), clauses)
-    # The new rows of a batch that is small enough to broadcast belong in one file.
-    return kept.unionByName(new.coalesce(1) if size.fits_broadcast else new, allowMissingColumns=True)
+    return _updated(_join(stored, side, "left", size, clauses), clauses), new
 
 
 def _join(stored: DataFrame, side: DataFrame, how: str, size: BatchSize, clauses: _Clauses) -> DataFrame:

@@ -10,6 +10,7 @@ from pathlib import Path
 @dataclass
 class Costs:
     shuffled_bytes: int = 0
+    most_task_memory: int = 0
 
 
 @contextmanager
@@ -22,6 +23,7 @@ def costs_of(spark):
         for line in Path(folder, "events").read_text().splitlines():
             if metrics := json.loads(line).get("Task Metrics"):
                 costs.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                costs.most_task_memory = max(costs.most_task_memory, metrics["Peak Execution Memory"])
 
 
 def wide_rows(spark, start, end, step=1, load=0):
