@@ -50,3 +50,10 @@ def test_a_merge_into_partitions(stored, batch, assert_even_memory):
 def test_a_merge_without_partitions_still_adds_one_file(stored, batch, assert_even_memory):
     target = assert_even_memory(batch, ["id"], stored.where("id < 300").union(batch), by_day=False)
     assert target.usage()[0] == 2
+
+
+def test_a_merge_of_chosen_columns(stored, batch, assert_even_memory):
+    updated = stored.selectExpr("id", "at", "text", "int(id >= 300) AS load")
+    inserted = batch.where("id >= 400").select("id", "load")
+    expected = updated.unionByName(inserted, allowMissingColumns=True)
+    assert_even_memory(batch, ["id"], expected, update=["load"], insert=["id", "load"])
