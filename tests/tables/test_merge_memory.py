@@ -57,3 +57,7 @@ def test_a_merge_of_chosen_columns(stored, batch, assert_even_memory):
     inserted = batch.where("id >= 400").select("id", "load")
     expected = updated.unionByName(inserted, allowMissingColumns=True)
     assert_even_memory(batch, ["id"], expected, update=["load"], insert=["id", "load"])
+
+
+def test_a_merge_on_a_text_key_that_only_inserts(stored, batch, assert_even_memory):
+    assert_even_memory(batch.union(stored.where("id = 0")), ["text"], stored.union(batch))
