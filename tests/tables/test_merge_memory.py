@@ -61,3 +61,7 @@ def test_a_merge_of_chosen_columns(stored, batch, assert_even_memory):
 
 def test_a_merge_on_a_text_key_that_only_inserts(stored, batch, assert_even_memory):
     assert_even_memory(batch.union(stored.where("id = 0")), ["text"], stored.union(batch))
+
+
+def test_a_merge_on_two_keys(stored, batch, assert_even_memory):
+    assert_even_memory(batch, ["at", "id"], stored.where("id < 300").union(batch))
