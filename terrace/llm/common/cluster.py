@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import gc
 import io
+import math
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import terrace
+from terrace.operators.joins import shuffle_tasks
 from terrace.session import LineageCut, default_settings, new_shared_path, parquet_defaults
 from terrace.tables.folders import Folder, lineage_cutter
 
@@ -23,6 +27,12 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 
+# With both of these, Spark itself joins the small partitions of a shuffle.
+_COALESCING = "spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"
+
+# The least input that is worth a file of its own, and the most that is gathered into one.
+_LEAST_FILE_BYTES, _MOST_FILE_BYTES = 2**20, 32 * 2**20
+
 _applications_with_code: set[str] = set()
 
 
@@ -52,11 +62,18 @@ def _send_package(spark: SparkSession) -> None:
     _applications_with_code.add(context.applicationId)
 
 
+def release_memory() -> None:
+    """Return to the system what this process no longer uses. Cycles and allocators would keep it while it idles."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 @contextmanager
 def stored_steps(spark: SparkSession, label: str) -> Iterator[LineageCut]:
     """Yield a function that stores a step in shared storage until the end of the block."""
     with default_settings(spark, _FREE_SHUFFLES), lineage_cutter(spark, label) as cut:
-        yield cut
+        yield lambda rows: cut(gather_if_small(rows))
 
 
 def stored_result(rows: DataFrame, label: str) -> DataFrame:
@@ -64,10 +81,32 @@ def stored_result(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_shared_path(spark, label)
     with default_settings(spark, _FREE_SHUFFLES), parquet_defaults(spark):
-        rows.write.parquet(path)
+        gather_if_small(rows).write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def gather_if_small(rows: DataFrame) -> DataFrame:
+    """Deal rows that come from little input to few tasks, if the session would not join small partitions itself.
+
+    Otherwise each shuffle partition writes a file of a few rows. Every file takes a writer's buffers and,
+    on a local disk, child processes of the executor. The work that leads to the rows keeps all its tasks.
+    """
+    spark = rows.sparkSession
+    if all(spark.conf.get(setting).lower() == "true" for setting in _COALESCING):
+        return rows
+    size = _input_bytes(rows)
+    if size >= shuffle_tasks(rows) * _LEAST_FILE_BYTES:
+        return rows
+    busy_cores = min(size / _LEAST_FILE_BYTES, spark.sparkContext.defaultParallelism)
+    return rows.repartition(math.ceil(max(busy_cores, size / _MOST_FILE_BYTES, 1)))
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are made from. Spark takes a source of unknown size to be huge."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
+
+
 def broadcast_if_few(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count stored rows of bounded width, and have a join broadcast them if they are few.
 

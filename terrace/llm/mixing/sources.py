@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.llm.common.arrays import running_total
-from terrace.llm.common.cluster import broadcast_if_few, prepare_workers, stored_result, stored_steps
+from terrace.llm.common.cluster import broadcast_if_few, gather_if_small, prepare_workers, stored_result, stored_steps
 from terrace.llm.common.documents import whole_text
 from terrace.llm.common.words import word_count
 from terrace.llm.mixing.knapsack import fit_budget
@@ -91,7 +91,7 @@ def plan_mix(
 
 def mix_sources(docs: DataFrame, weights: DataFrame, **settings: object) -> DataFrame:
     """The mix itself: each row, with all its columns, as many times as ``plan_mix`` takes it."""
-    planned = plan_mix(docs, weights, carried=["*"], **settings)
+    planned = gather_if_small(plan_mix(docs, weights, carried=["*"], **settings))
     return planned.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 

@@ -15,7 +15,7 @@ import tokenizers
 from pyspark.sql import Column, SparkSession
 
 from terrace.llm.common.arrays import Lists, running_total
-from terrace.llm.common.cluster import prepare_workers
+from terrace.llm.common.cluster import prepare_workers, release_memory
 from terrace.llm.common.words import text_function, utf8_bytes
 from terrace.llm.tokens.memo import PieceMemo
 
@@ -102,11 +102,15 @@ class _RecentEncoders:
             self._expiry.cancel()
         encoder = self._encoders[definition] = self._encoders.get(definition) or Encoder(definition)
         encoded = encoder.encode(texts)
-        self._expiry = threading.Timer(_IDLE_SECONDS, self._encoders.clear)
+        self._expiry = threading.Timer(_IDLE_SECONDS, self._release)
         self._expiry.daemon = True
         self._expiry.start()
         return encoded
 
+    def _release(self) -> None:
+        self._encoders.clear()
+        release_memory()
+
 
 _RECENT = _RecentEncoders()
 

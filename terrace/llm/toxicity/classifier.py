@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrace.llm.common.cluster import seeded_sample, stored_steps
+from terrace.llm.common.cluster import release_memory, seeded_sample, stored_steps
 from terrace.llm.common.documents import join_listed, text_hash, whole_text
 from terrace.llm.common.words import text_function
 from terrace.llm.toxicity.network import NetworkSettings, TextCnn
@@ -66,6 +66,8 @@ class ToxicityClassifier:
             sample = cut(_draw_sample(learnable, totals, max_texts_per_class, max_bytes_per_class, settings.seed))
             network = _fit_network(join_listed(texts, sample, "inner"), totals, settings)
             fitted = cls(docs.sparkSession.sparkContext.broadcast(network))
+            del network
+            release_memory()
             set_aside = join_listed(texts, labelled.where(is_set_aside), "inner")
             scored = set_aside.select("lang", "label", fitted._scorer()(whole_text()).alias("score"))
             return replace(fitted, thresholds=calibrate(scored))

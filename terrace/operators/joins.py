@@ -57,7 +57,7 @@ class BatchSize:
 def profile_keys(rows: DataFrame, keys: Sequence[str]) -> KeyProfile:
     """Count the rows, and find the hot keys in a sample. There are at most about twice as many as tasks."""
     count = rows.count()
-    too_many = max(count / (2 * _shuffle_tasks(rows)), _LEAST_HOT_ROWS)
+    too_many = max(count / (2 * shuffle_tasks(rows)), _LEAST_HOT_ROWS)
     if count <= too_many:
         return KeyProfile(count, ())
     sample = rows.selectExpr(f"{_key_hash(rows, keys)} AS key_hash").sample(_SAMPLED_ROWS_PER_HOT_KEY / too_many, 0)
@@ -96,7 +96,7 @@ def lookup(
     hot = (profile or profile_keys(rows, keys)).hot
     if not hot:
         return join_on(rows, side, keys, how, null_safe=null_safe)
-    salts = F.when(is_among(_key_hash(rows, keys), hot), 4 * _shuffle_tasks(rows)).otherwise(1)
+    salts = F.when(is_among(_key_hash(rows, keys), hot), 4 * shuffle_tasks(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, copied, [*keys, "_salt"], how, null_safe=null_safe).drop("_salt")
@@ -129,7 +129,8 @@ def _bytes(value: str, data_type: DataType) -> str:
     return "8L"
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The partitions of a shuffle of these rows, before any small ones are joined."""
     conf = rows.sparkSession.conf
     initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
