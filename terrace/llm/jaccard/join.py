@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from terrace.llm.common.cluster import broadcast_if_few, prepare_workers, stored_result, stored_steps
 from terrace.llm.common.documents import one_row_per_id, whole_text
+from terrace.llm.common.stalls import ending_silent_workers
 from terrace.llm.jaccard.cliques import link_cliques
 from terrace.llm.jaccard.shingles import set_sizes, shared_shingles, take_census
 from terrace.llm.jaccard.tiles import LINKS_SCHEMA, link_tile
@@ -54,9 +55,10 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
     prepare_workers(docs.sparkSession)
     with stored_steps(docs.sparkSession, "jaccard") as cut:
-        census = cut(take_census(texts, shingle_words))
+        with ending_silent_workers(docs.sparkSession):
+            census = cut(take_census(texts, shingle_words))
+            shared = cut(shared_shingles(texts, census, shingle_words))
         sizes = set_sizes(census)
-        shared = cut(shared_shingles(texts, census, shingle_words))
         linkable = cut(choose_prefixes(shared, sizes, similarity, max_matches))
         twins = cut(_merge_twins(linkable, similarity))
         members = cut(_form_groups(twins, cut))

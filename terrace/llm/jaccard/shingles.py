@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.llm.common.arrays import Lists, find_sorted, scramble
+from terrace.llm.common.stalls import reading_first
 from terrace.llm.common.words import chunks, hash_words, split_words
 
 # Shingles are counted in buckets of about this many occurrences, each of which one task sorts in memory.
@@ -82,7 +84,7 @@ def shared_shingles(docs: DataFrame, census: DataFrame, width: int) -> DataFrame
             packed = [Lists.of_lengths(values[order], lengths).to_arrow() for values in (owners, sets.values)]
             yield pa.record_batch([used.astype(np.int32), *packed], ["bucket", "doc_ids", "shingles"])
 
-    def count(bucket: pa.Table) -> pa.Table:
+    def count(bucket: pa.Table) -> pa.RecordBatch:
         doc_ids, shingles = (Lists.from_arrow(bucket[name]).values for name in ("doc_ids", "shingles"))
         order = np.argsort(shingles)
         distinct, times = np.unique(shingles[order], return_counts=True)
@@ -92,11 +94,24 @@ def shared_shingles(docs: DataFrame, census: DataFrame, width: int) -> DataFrame
         counts = np.repeat(counts, times)
         # In this order equal shingles follow each other, which lets them be stored compactly.
         shared = order[counts > 1]
-        return pa.table({"doc_id": doc_ids[shared], "docs": counts[counts > 1], "shingle": shingles[shared]})
+        return pa.record_batch({"doc_id": doc_ids[shared], "docs": counts[counts > 1], "shingle": shingles[shared]})
 
-    dealt = docs.where("doc_id IS NOT NULL").mapInArrow(deal, "bucket int, doc_ids array<long>, shingles array<long>")
-    evenly = dealt.repartitionById(tasks, "bucket")
-    return evenly.groupBy("bucket").applyInArrow(count, "doc_id long, docs long, shingle long")
+    with_id = docs.where("doc_id IS NOT NULL")
+    dealt = with_id.mapInArrow(reading_first(deal), "bucket int, doc_ids array<long>, shingles array<long>")
+    evenly = dealt.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
+    count_each = reading_first(lambda batches: map(count, _whole_buckets(batches)))
+    return evenly.mapInArrow(count_each, "doc_id long, docs long, shingle long")
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one bucket at a time, from batches that are sorted by bucket."""
+
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, starts, lengths = np.unique(batch["bucket"].to_numpy(), return_index=True, return_counts=True)
+            yield from map(batch.slice, starts, lengths)
+
+    return (pa.Table.from_batches(same) for _, same in groupby(parts(), lambda part: part["bucket"][0].as_py()))
 
 
 def _hot_shingles(census: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:

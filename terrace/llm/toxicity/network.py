@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from terrace.llm.common.adam import Adam
 from terrace.llm.common.arrays import scramble
-from terrace.llm.common.words import hash_words, split_terms
+from terrace.llm.common.words import chunks, hash_words, split_terms
 
 # A word and its stem, its first so many letters, are each hashed to two buckets.
 _STEM_LETTERS = 5
@@ -85,8 +85,7 @@ class TextCnn:
     def fit(self, texts: pa.Array, labels: np.ndarray, prior_log_odds: float = 0.0) -> TextCnn:
         """Learn from texts with labels of 0 and 1. ``prior_log_odds`` undoes any oversampling of a class."""
         settings, random = self.settings, np.random.default_rng(self.settings.seed)
-        terms = split_terms(texts)
-        buckets, documents = self._buckets(terms.vocabulary), list(terms.texts)
+        buckets, documents = self._split(texts)
         for words, label in zip(documents, labels):
             self._counts[buckets[words], label] += _presence(buckets[words])
         totals = self._counts.sum(axis=0, dtype=np.float64) + 1
@@ -115,6 +114,15 @@ class TextCnn:
             pooled[row] = self._pool(self._padded(embeddings.take(words, axis=0)))[0]
         return self._probability(pooled * _slopes(pooled))
 
+    def _split(self, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The buckets of words, and each text as positions in them. Splitting takes much memory, hence the chunks."""
+        buckets, documents = [], []
+        for chunk in chunks(texts):
+            terms, earlier_words = split_terms(texts[chunk]), sum(map(len, buckets))
+            buckets.append(self._buckets(terms.vocabulary))
+            documents.extend(words + earlier_words for words in terms.texts)
+        return np.concatenate(buckets), documents
+
     def _buckets(self, vocabulary: pa.Array) -> np.ndarray:
         """Four buckets per word: two for itself and two for its stem."""
         stems = pc.dictionary_encode(pc.utf8_slice_codeunits(vocabulary, 0, _STEM_LETTERS))
